@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,9 +21,8 @@ MONTH_NUMBERS = {
 } | {"sept": 9}
 
 
-class Period(NamedTuple):
-    month: Column
-    year: Column
+def _period(month: Column, year: Column) -> Column:
+    return F.struct(month.alias("month"), year.alias("year"))
 
 
 def month_from_name(text: Column) -> Column:
@@ -35,8 +32,8 @@ def month_from_name(text: Column) -> Column:
     return F.coalesce(F.try_element_at(numbers, name).cast("int"), to_whole_number(text))
 
 
-def split_period(text: Column) -> Period:
-    """Month and year of a full date, '3.2021', '03/2021', '2021-3', 'enero 2021', 'marzo' or '3'.
+def split_period(text: Column) -> Column:
+    """A struct of ``month`` and ``year``, from a full date, '3.2021', '03/2021', '2021-3', 'enero 2021', 'marzo' or '3'.
 
     '10.202' is read too, since that is what a numeric cell makes of 10.2020. Nothing is checked or repaired.
     """
@@ -53,7 +50,7 @@ def split_period(text: Column) -> Period:
         captured(text, r"(\d{4})-\d\d?").cast("int"),
         captured(F.lower(text), rf"(?:\d\d?/|(?:{'|'.join(MONTH_NUMBERS)}){SPACE}++)(\d{{4}})").cast("int"),
     )
-    return Period(month, year)
+    return _period(month, year)
 
 
 def repair_year(year: Column) -> Column:
@@ -61,13 +58,17 @@ def repair_year(year: Column) -> Column:
     return F.when(year.between(100, 999), year * 10).otherwise(year)
 
 
-def resolve_period(date: Column, month_text: Column, year_text: Column) -> Period:
-    """An order's period: that of its date, or else what its month and year cells say."""
-    written = split_period(month_text)
-    return Period(
-        month=F.coalesce(F.month(date), written.month),
-        year=F.coalesce(F.year(date), to_whole_number(year_text), written.year),
-    )
+def resolve_period(date: Column, month_text: Column, year_text: Column) -> Column:
+    """A struct of an order's ``month`` and ``year``: those of its date, or else what its two period cells say."""
+
+    def from_cells(month_cell: Column) -> Column:
+        written = split_period(month_cell)
+        return _period(written["month"], F.coalesce(to_whole_number(year_text), written["year"]))
+
+    # The lambda keeps this long fallback out of generated code. Inlined there, it makes a method too large for
+    # the JVM to compile, and typing orders takes more than twice as long.
+    fallback = F.transform(F.array(month_text), from_cells)[0]
+    return F.when(date.isNotNull(), _period(F.month(date), F.year(date))).otherwise(fallback)
 
 
 def has_valid_period(years: YearRange = PLAUSIBLE_YEARS) -> Column:

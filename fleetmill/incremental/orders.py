@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmill.incremental.parts import order_part
-from fleetmill.operators.dedupe import newest_versions
+from fleetmill.operators.dedupe import summarize_versions
 from fleetmill.operators.orders import order_versions
 from fleetmill.sources.store import Table, TableStore
 
@@ -25,7 +25,7 @@ def upsert_orders(store: TableStore, export: DataFrame) -> None:
     )
 
     def keep_newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return newest_versions(stored.unionByName(arrived), ["orden"], first_loaded_at=F.min("first_loaded_at"))
+        return summarize_versions(stored.unionByName(arrived), ["orden"], first_loaded_at=F.min("first_loaded_at"))
 
     with store.transaction():
         store.merge(CURRENT_ORDERS, versions, keep_newest)

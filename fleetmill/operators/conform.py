@@ -53,20 +53,21 @@ def type_order_cells(rows: DataFrame, cells: Mapping[str, Column], has_span: Col
         parse_date(cells["start"]).alias("inicio"),
         parse_date(cells["end"]).alias("fin"),
         parse_date(cells["date"]).alias("_date"),
-        *(cells[role].alias(f"_{role}") for role in ("month", "year", "duration")),
-        has_span.alias("_has_span"),
+        cells["month"].alias("_month"),
+        cells["year"].alias("_year"),
+        to_number(F.when(~has_span, cells["duration"])).alias("_duration"),
     )
     period = resolve_period(F.col("_date"), F.col("_month"), F.col("_year"))
     span = whole_days_between(F.col("inicio"), F.col("fin")).cast("double")
-    return parsed.withColumns(period._asdict()).select(
+    return parsed.withColumn("_period", period).select(
         *keep,
         "equipo",
         "clase",
         "inicio",
         "fin",
-        repair_year(F.col("year")).alias("year"),
-        "month",
-        F.when(F.col("_has_span"), span).otherwise(to_number(F.col("_duration"))).alias("dias_om"),
+        repair_year(F.col("_period.year")).alias("year"),
+        "_period.month",
+        F.coalesce("_duration", span).alias("dias_om"),
     )
 
 

@@ -4,19 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LINEAGE = ("origen_file", "origen_hoja", "loaded_at")
 
 
-def newest_versions(rows: DataFrame, keys: Sequence[str], version: str = "loaded_at", **others: Column) -> DataFrame:
+def newest_versions(rows: DataFrame, keys: Sequence[str], version: str = "loaded_at") -> DataFrame:
     """One row per key: the one with the greatest ``version``, whole, nulls included.
 
-    ``others`` are aggregates over all versions, which replace or add columns.
+    Spark runs this as a top-1 per key inside every input task, so a task passes on one row of a key at most.
+    Unlike an aggregate over a struct, it still lets later steps prune the columns that they don't use.
     """
-    newest = {name: F.max_by(name, version) for name in rows.columns if name not in keys}
-    return rows.groupBy(*keys).agg(*(value.alias(name) for name, value in (newest | others).items()))
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc(version))
+    return rows.withColumn("_recency", F.row_number().over(newest_first)).where("_recency = 1").drop("_recency")
+
+
+def summarize_versions(rows: DataFrame, keys: Sequence[str], version: str = "loaded_at", **summaries: Column) -> DataFrame:
+    """``newest_versions`` together with aggregates over all versions, which replace or add columns."""
+    newest = F.max_by(F.struct(*rows.drop(*keys, *summaries).columns), version).alias("_newest")
+    grouped = rows.groupBy(*keys).agg(newest, *(summary.alias(name) for name, summary in summaries.items()))
+    return grouped.select("*", "_newest.*").select(*dict.fromkeys([*rows.columns, *summaries]))
 
 
 def collapse_copies(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetmill.functions.dates import hours_between
 from fleetmill.functions.equipment import is_named
 from fleetmill.functions.numbers import total
-from fleetmill.operators.ordering import SortedGroups, nearest, running_sum
+from fleetmill.operators.ordering import SortedGroups, first_after, last_before, sum_after, sum_before
 from fleetmill.operators.orders import is_preventive
 from fleetmill.workspace import computed_once
 
@@ -28,9 +28,9 @@ def repeat_failures(orders: DataFrame, within_hours: float = THIRTY_DAYS) -> Dat
     gap = hours_between(F.col("previous.inicio"), F.col("inicio"))
     is_repeat = F.coalesce(gap <= within_hours, F.lit(False))
     chained = (
-        SortedGroups.of(failures, ["equipo", "componente"], ["inicio", "orden"])
-        .look_back(previous=nearest(F.struct("orden", "inicio", "centro_trabajo")), earlier=running_sum(F.lit(1)))
-        .look_back(before_streak=nearest(F.when(~is_repeat, F.col("earlier"))))
+        SortedGroups(failures, ["equipo", "componente"], ["inicio", "orden"])
+        .scan(previous=last_before(F.struct("orden", "inicio", "centro_trabajo")), earlier=sum_before(F.lit(1)))
+        .scan(before_streak=last_before(F.when(~is_repeat, F.col("earlier"))))
         .rows
     )
     return chained.where(is_repeat).select(
@@ -54,9 +54,8 @@ def usage_between_failures(orders: DataFrame, trips: DataFrame) -> DataFrame:
     # Failures come first among equal times, so a trip at the very start of one counts towards the next.
     failure_start = F.when(F.col("orden").isNotNull(), F.col("at"))
     timeline = (
-        SortedGroups.of(failures.unionByName(hauled, allowMissingColumns=True), ["equipo"], ["at", F.asc_nulls_last("orden")])
-        .look_ahead(next_failure=nearest(F.col("orden")))
-        .look_back(last_start=nearest(failure_start))
+        SortedGroups(failures.unionByName(hauled, allowMissingColumns=True), ["equipo"], ["at", F.asc_nulls_last("orden")])
+        .scan(next_failure=first_after(F.col("orden")), last_start=last_before(failure_start))
         .rows
     )
     runs = timeline.groupBy(F.coalesce("orden", "next_failure").alias("ended_by"), "equipo").agg(
@@ -75,8 +74,8 @@ def preventive_effectiveness(orders: DataFrame) -> DataFrame:
         *("orden", "equipo", "centro_trabajo", "falla"),
         F.when(F.col("falla"), F.col("inicio")).otherwise(F.col("fin")).alias("at"),
     )
-    timeline = SortedGroups.of(marks, ["equipo"], ["at", "falla", "orden"]).look_ahead(
-        failure=nearest(F.when(F.col("falla"), F.struct("orden", "at")))
+    timeline = SortedGroups(marks, ["equipo"], ["at", "falla", "orden"]).scan(
+        failure=first_after(F.when(F.col("falla"), F.struct("orden", "at")))
     )
     hours = hours_between(F.col("at"), F.col("failure.at"))
     return timeline.rows.where("not falla").select(
@@ -95,9 +94,8 @@ def failure_pareto(orders: DataFrame, vital_percent: int = 80) -> DataFrame:
     )
     failures, above = F.col("failures"), F.col("above")
     ranked = (
-        SortedGroups.of(components, ["centro_trabajo"], [F.desc("failures"), F.asc_nulls_last("componente")])
-        .look_back(above=running_sum(failures), ranks_above=running_sum(F.lit(1)))
-        .look_ahead(below=running_sum(failures))
+        SortedGroups(components, ["centro_trabajo"], [F.desc("failures"), F.asc_nulls_last("componente")])
+        .scan(above=sum_before(failures), below=sum_after(failures), ranks_above=sum_before(F.lit(1)))
         .rows
     )
     workshop_total = above + failures + F.col("below")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmill.functions.dates import seconds_between
-from fleetmill.operators.ordering import SortedGroups, running_max
+from fleetmill.operators.ordering import SortedGroups, max_before
 
 
 def merge_intervals(
@@ -24,9 +24,9 @@ def merge_intervals(
     )
     opens_run = F.coalesce(seconds_between(F.col("_reach"), F.col(start)) > gap_seconds, F.lit(True))
     placed = (
-        SortedGroups.of(by_start, keys, [start])
-        .look_back(_reach=running_max(F.col(end)))
-        .look_back(_last_opened=running_max(F.when(opens_run, F.col(start))))
+        SortedGroups(by_start, keys, [start])
+        .scan(_reach=max_before(F.col(end)))
+        .scan(_last_opened=max_before(F.when(opens_run, F.col(start))))
         .rows
     )
     run_start = F.when(opens_run, F.col(start)).otherwise(F.col("_last_opened"))

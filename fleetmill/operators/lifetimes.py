@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetmill.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR, seconds_between
 from fleetmill.operators.joins import lookup
-from fleetmill.operators.ordering import SortedGroups, nearest
+from fleetmill.operators.ordering import SortedGroups, first_after
 from fleetmill.workspace import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,9 +30,9 @@ def component_spells(orders: DataFrame) -> DataFrame:
     The last spell of each is still running when the records end, at the latest failure of the fleet.
     """
     failures = orders.where("falla and componente is not null").select("equipo", "componente", "inicio", "orden")
-    history = SortedGroups.of(failures, ["equipo", "componente"], ["inicio", "orden"])
+    history = SortedGroups(failures, ["equipo", "componente"], ["inicio", "orden"])
     records_end = history.rows.agg(F.max("inicio")).scalar()
-    return history.look_ahead(next_start=nearest(F.col("inicio"))).rows.select(
+    return history.scan(next_start=first_after(F.col("inicio"))).rows.select(
         "componente",
         seconds_between(F.col("inicio"), F.coalesce("next_start", records_end)).alias("seconds"),
         F.col("next_start").isNotNull().alias("failed"),

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from copy import copy
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -25,86 +27,94 @@ _POSITION = "_position"
 # monotonically_increasing_id() holds a row's number within its partition in its lower 33 bits.
 _POSITION_MASK = 2**33 - 1
 
+_BEFORE, _AFTER = 1, -1
+
 
 @dataclass(frozen=True)
 class Scan:
-    """An aggregate over the rows on one side of a row, in the three forms that slicing needs."""
+    """An aggregate of ``value`` over the rows of a group on one side of each row, the row itself left out."""
 
     value: Column
+    side: int
     over_frame: Callable[[Column], Column]
-    of_slice: Callable[[Column], Column]
+    of_slice: Column
     combine: Callable[[Column, Column], Column]
 
 
-def running_sum(value: Column) -> Scan:
-    """The sum of the values; 0 if there are none."""
-    return Scan(value, F.sum, lambda _: F.sum(value), lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
+def sum_before(value: Column) -> Scan:
+    """The sum over the earlier rows; 0 if there are none."""
+    return _sum(value, _BEFORE)
 
 
-def running_max(value: Column) -> Scan:
-    """The greatest value; null if there is none."""
-    return Scan(value, F.max, lambda _: F.max(value), F.greatest)
+def sum_after(value: Column) -> Scan:
+    """The sum over the later rows; 0 if there are none."""
+    return _sum(value, _AFTER)
 
 
-def nearest(value: Column) -> Scan:
-    """The closest value that isn't null; null if there is none."""
-    return Scan(
-        value,
-        lambda column: F.last(column, ignorenulls=True),
-        lambda closeness: F.max_by(value, F.when(value.isNotNull(), closeness)),
-        F.coalesce,
-    )
+def max_before(value: Column) -> Scan:
+    """The greatest value of the earlier rows."""
+    return Scan(value, _BEFORE, F.max, F.max(value), F.greatest)
 
 
-@dataclass(frozen=True)
-class SortedGroups:
-    """Rows sorted within groups, to which columns computed from earlier or later rows can be added."""
+def last_before(value: Column) -> Scan:
+    """The closest earlier value that isn't null."""
+    return _nearest(value, _BEFORE)
 
-    sliced: DataFrame
-    keys: Sequence[str]
-    slice_count: int
 
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> SortedGroups:
-        """Sort now. ``order`` should leave few ties, because tied rows cannot be cut apart."""
-        sliced = _sort_into_slices(rows, [*keys, *order])
-        return cls(sliced, keys, max(1, sliced.rdd.getNumPartitions()))
+def first_after(value: Column) -> Scan:
+    """The closest later value that isn't null."""
+    return _nearest(value, _AFTER)
 
-    @property
-    def rows(self) -> DataFrame:
-        return self.sliced.drop(_SLICE, _POSITION)
 
-    def look_back(self, **scans: Scan) -> SortedGroups:
-        """Add one column per scan, computed over the rows of the group before each row."""
-        return self._scan(scans, direction=1)
+def _sum(value: Column, side: int) -> Scan:
+    return Scan(value, side, F.sum, F.sum(value), lambda near, far: F.coalesce(near + far, near, far, F.lit(0)))
 
-    def look_ahead(self, **scans: Scan) -> SortedGroups:
-        """Add one column per scan, computed over the rows of the group after each row."""
-        return self._scan(scans, direction=-1)
 
-    def _scan(self, scans: dict[str, Scan], direction: int) -> SortedGroups:
-        position = F.col(_POSITION) * direction
-        rows_passed = _preceding(Window.partitionBy(_SLICE, *self.keys).orderBy(position))
-        slices_passed = _preceding(Window.partitionBy(*self.keys).orderBy(F.col(_SLICE) * direction))
+def _nearest(value: Column, side: int) -> Scan:
+    of_slice = F.max_by(value, F.when(value.isNotNull(), F.col(_POSITION) * side))
+    return Scan(value, side, partial(F.last, ignorenulls=True), of_slice, F.coalesce)
 
-        summaries = self.sliced.groupBy(_SLICE, *self.keys).agg(
-            *(scan.of_slice(position).alias(name) for name, scan in scans.items())
-        )
-        carried = F.struct(*(scan.over_frame(F.col(name)).over(slices_passed).alias(name) for name, scan in scans.items()))
-        # Only one group can cross each cut, so there are fewer carries than slices and they can be broadcast.
-        carries = (
-            summaries.withColumns({"_carried": carried, "_crosses": F.count("*").over(slices_passed) > 0})
-            .where("_crosses")
-            .select(_SLICE, *self.keys, "_carried")
-        )
 
-        local = self.sliced.repartitionById(self.slice_count, _SLICE).withColumns(
-            {name: scan.over_frame(scan.value).over(rows_passed) for name, scan in scans.items()}
+class SortedGroups:
+    """Rows sorted within groups, to which columns computed from earlier or later rows can be added."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> None:
+        """Sort now. ``order`` should leave few ties, because tied rows cannot be cut apart."""
+        self._keys = keys
+        self._sliced = _sort_into_slices(rows, [*keys, *order])
+        # Each slice goes to a task of its own. Hashing would let several slices of a hot group collide.
+        self._placed = self._sliced.repartitionById(max(1, self._sliced.rdd.getNumPartitions()), _SLICE)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self._sliced.drop(_SLICE, _POSITION)
+
+    def scan(self, **scans: Scan) -> SortedGroups:
+        """Add one column per scan. A scan that uses the result of another needs a call of its own."""
+        local = self._placed.withColumns(
+            {
+                name: scan.over_frame(scan.value).over(_one_side([_SLICE, *self._keys], _POSITION, scan.side))
+                for name, scan in scans.items()
+            }
         )
-        whole = lookup(local, F.broadcast(carries), [_SLICE, *self.keys]).withColumns(
+        # Only one group can cross each cut, so there are at most two carries per slice and they can be broadcast.
+        whole = lookup(local, F.broadcast(self._carries(scans)), [_SLICE, *self._keys]).withColumns(
             {name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()}
         )
-        return SortedGroups(whole.drop("_carried"), self.keys, self.slice_count)
+        extended = copy(self)
+        extended._sliced = extended._placed = whole.drop("_carried")
+        return extended
+
+    def _carries(self, scans: dict[str, Scan]) -> DataFrame:
+        """For each slice of a group that has several, the scans' results over the group's other slices."""
+        summaries = self._sliced.groupBy(_SLICE, *self._keys).agg(*(scan.of_slice.alias(name) for name, scan in scans.items()))
+        carried = (
+            scan.over_frame(F.col(name)).over(_one_side(self._keys, _SLICE, scan.side)).alias(name)
+            for name, scan in scans.items()
+        )
+        slices = F.count("*").over(Window.partitionBy(*self._keys))
+        spread = summaries.select(_SLICE, *self._keys, F.struct(*carried).alias("_carried"), slices.alias("_slices"))
+        return spread.where("_slices > 1").drop("_slices")
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
@@ -123,5 +133,6 @@ def _sort_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFra
     return materialize(ordered.withColumns({_SLICE: F.spark_partition_id(), _POSITION: position}))
 
 
-def _preceding(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+def _one_side(partition: Sequence[str], order: str, side: int) -> WindowSpec:
+    towards_row = F.asc(order) if side == _BEFORE else F.desc(order)
+    return Window.partitionBy(*partition).orderBy(towards_row).rowsBetween(Window.unboundedPreceding, -1)

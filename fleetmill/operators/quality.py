@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +16,13 @@ from fleetmill.operators.conform import conform_orders, conform_trips
 from fleetmill.operators.dedupe import LINEAGE
 from fleetmill.operators.facts import is_productive
 from fleetmill.operators.joins import lookup
+from fleetmill.operators.roles import bind_roles
 from fleetmill.settings import PLAUSIBLE_YEARS, USAGE, YearRange
 from fleetmill.workspace import computed_once, materialize
 
 KEPT = "kept"
 FATES = ("bad_period", "no_tonnage", "no_name", KEPT)
-DEFECTS = ("unnamed", "bad_period", "bad_measure")
+LATE_AFTER_MONTHS = 2
 
 
 class ControlTotalError(RuntimeError):
@@ -73,40 +75,46 @@ def control_totals(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), map(totals, tables))
 
 
-def flag_defects(raw: DataFrame, kind: str, years: YearRange = PLAUSIBLE_YEARS) -> DataFrame:
-    """Each raw row as a ``record`` struct, with its ``source`` and origin, one flag per defect, and ``late``."""
-    packed = raw.withColumn("record", F.struct(*(name for name in raw.columns if name not in LINEAGE)))
-    if kind == USAGE:
-        typed, bad_measure = conform_trips(packed, ["record", *LINEAGE]), F.zeroifnull("toneladas") <= 0
-    else:
-        typed, bad_measure = conform_orders(packed, ["record", *LINEAGE]), F.zeroifnull("dias_om") < 0
-    flagged = typed.select(
-        F.lit(kind).alias("source"),
-        *LINEAGE,
-        "record",
-        (~is_named()).alias("unnamed"),
-        (~has_valid_period(years)).alias("bad_period"),
-        bad_measure.alias("bad_measure"),
-        (months_apart(period_start(years), F.col("loaded_at")) >= 2).alias("late"),
-    )
-    return computed_once(flagged).withColumn("quarantined", F.greatest(*DEFECTS))
+class Screening(NamedTuple):
+    """An export's ``report`` per file and sheet, and its ``quarantine`` of defective rows."""
+
+    report: DataFrame
+    quarantine: DataFrame
 
 
-def quarantine(raw: DataFrame, kind: str, years: YearRange = PLAUSIBLE_YEARS) -> DataFrame:
-    """The defective rows of an export, unchanged, with all their ``reasons``."""
-    reasons = F.array_compact(F.array(*(F.when(F.col(defect), defect) for defect in DEFECTS)))
-    return flag_defects(raw, kind, years).where("quarantined").select("record.*", *LINEAGE, reasons.alias("reasons"))
+def screen_export(raw: DataFrame, kind: str, years: YearRange = PLAUSIBLE_YEARS) -> Screening:
+    """Validate a raw export in one pass.
 
+    Equal rows are counted first and typed once. Sound rows then shrink to counts, while defective ones keep their
+    raw values for the quarantine, where each has all its ``reasons`` and its number of ``copies``.
+    """
+    record = F.struct(*raw.columns).alias("record")
+    distinct = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies")).select("*", record)
+    if kind == USAGE:
+        conform, bad_measure = conform_trips, F.zeroifnull("toneladas") <= 0
+    else:
+        conform, bad_measure = conform_orders, F.zeroifnull("dias_om") < 0
+    defects = {"unnamed": ~is_named(), "bad_period": ~has_valid_period(years), "bad_measure": bad_measure}
+    late = months_apart(period_start(years), F.col("loaded_at")) >= LATE_AFTER_MONTHS
+    flagged = (
+        conform(distinct, ["record", "copies", *LINEAGE], bind_roles(raw, kind))
+        .withColumns({**defects, "late": late})
+        .withColumn("quarantined", F.greatest(*defects))
+    )
 
-def defect_report(raw: DataFrame, kind: str, years: YearRange = PLAUSIBLE_YEARS) -> DataFrame:
-    """Rows, defects, late rows and repeats per export file and sheet. Copies are counted first and typed once."""
-    flagged = flag_defects(raw.groupBy(*raw.columns).agg(F.count("*").alias("copies")), kind, years)
-    copies = F.col("record.copies")
-    return flagged.groupBy("source", "origen_file", "origen_hoja").agg(
+    origin, flags, copies = ["origen_file", "origen_hoja"], [*defects, "quarantined", "late"], F.col("copies")
+    screened = materialize(
+        flagged.groupBy(*origin, *flags, F.when(F.col("quarantined"), F.col("record")).alias("record")).agg(
+            F.sum(copies).alias("copies"), F.sum(copies - 1).alias("repeated")
+        )
+    )
+    report = screened.groupBy(F.lit(kind).alias("source"), *origin).agg(
         F.sum(copies).alias("n_rows"),
-        *(F.sum(F.when(F.col(flag), copies).otherwise(0)).alias(flag) for flag in (*DEFECTS, "quarantined", "late")),
-        F.sum(copies - 1).alias("repeated"),
+        *(F.sum(F.when(F.col(flag), copies).otherwise(0)).alias(flag) for flag in flags),
+        F.sum("repeated").alias("repeated"),
     )
+    reasons = F.array_compact(F.array(*(F.when(F.col(defect), defect) for defect in defects)))
+    return Screening(report, screened.where("quarantined").select("record.*", reasons.alias("reasons"), "copies"))
 
 
 def code_spellings(codes: DataFrame) -> DataFrame:

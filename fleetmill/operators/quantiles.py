@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmill.operators.ordering import SortedGroups, running_sum
+from fleetmill.operators.ordering import SortedGroups, sum_after, sum_before
 
 
 def exact_median(tallies: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
@@ -18,9 +18,8 @@ def exact_median(tallies: DataFrame, keys: Sequence[str], value: str, count: str
     """
     times = F.col(count)
     ranked = (
-        SortedGroups.of(tallies.select(*keys, value, count).dropna(subset=value), keys, [value])
-        .look_back(_smaller=running_sum(times))
-        .look_ahead(_greater=running_sum(times))
+        SortedGroups(tallies.select(*keys, value, count).dropna(subset=value), keys, [value])
+        .scan(_smaller=sum_before(times), _greater=sum_after(times))
         .rows
     )
     middle = ranked.where(F.abs(F.col("_smaller") - F.col("_greater")) <= times)

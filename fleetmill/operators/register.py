@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmill.functions.equipment import equipment_key, is_named
-from fleetmill.operators.dedupe import newest_versions
+from fleetmill.operators.dedupe import summarize_versions
 from fleetmill.workspace import computed_once
 
 
 def registered_trucks(master: DataFrame) -> DataFrame:
     """One row per named truck: its latest registration, and in ``master_rows`` how many it has."""
     keyed = computed_once(master.withColumn("equipo", equipment_key(F.col("equipo")))).where(is_named())
-    return newest_versions(keyed, ["equipo"], "activo_id", master_rows=F.count("*"))
+    return summarize_versions(keyed, ["equipo"], "activo_id", master_rows=F.count("*"))

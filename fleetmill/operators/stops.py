@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetmill.functions.dates import hours_between, month_start, seconds_between
 from fleetmill.functions.equipment import equipment_key, is_named
 from fleetmill.operators.intervals import merge_intervals
-from fleetmill.operators.ordering import SortedGroups, nearest, running_sum
+from fleetmill.operators.ordering import SortedGroups, first_after, last_before, sum_before
 from fleetmill.settings import PLANNED_STOP, RUNNING, UNPLANNED_STOP
 from fleetmill.workspace import computed_once
 
@@ -33,7 +33,7 @@ def unplanned_stop_hours(raw: DataFrame) -> DataFrame:
     """Number and hours of unplanned stops per truck and month. A stop lasts until the truck's next change of state."""
     changes = usable_events(raw, [UNPLANNED_STOP, PLANNED_STOP, RUNNING])
     changes = changes.select("evento_id", "equipo", "momento", _is_unplanned().alias("unplanned")).distinct()
-    timeline = SortedGroups.of(changes, ["equipo"], ["momento", "evento_id"]).look_ahead(until=nearest(F.col("momento")))
+    timeline = SortedGroups(changes, ["equipo"], ["momento", "evento_id"]).scan(until=first_after(F.col("momento")))
     hours = hours_between(F.col("momento"), F.col("until"))
     return timeline.rows.where("unplanned").groupBy("equipo", month_start(F.col("momento")).alias("periodo")).agg(
         F.count("*").alias("stops"),
@@ -59,9 +59,12 @@ def stops_before_failure(orders: DataFrame, raw: DataFrame, warning_hours: int =
     # Marks have no event id and so come first among equal times: the period includes its start but not its end.
     stop_time = F.when(F.col("opens").isNull(), F.col("at"))
     timeline = (
-        SortedGroups.of(marks.unionByName(stops, allowMissingColumns=True), ["equipo"], ["at", "evento_id", "orden"])
-        .look_back(stops_so_far=running_sum(stop_time.isNotNull().cast("int")), last_stop=nearest(stop_time))
-        .look_ahead(first_stop=nearest(stop_time))
+        SortedGroups(marks.unionByName(stops, allowMissingColumns=True), ["equipo"], ["at", "evento_id", "orden"])
+        .scan(
+            stops_so_far=sum_before(stop_time.isNotNull().cast("int")),
+            first_stop=first_after(stop_time),
+            last_stop=last_before(stop_time),
+        )
         .rows
     )
 

@@ -9,7 +9,7 @@ from fleetmill.operators import quality
 from fleetmill.plans.fleet import Fleet
 from fleetmill.settings import ORDERS, USAGE
 from fleetmill.sources.store import TableStore
-from fleetmill.workspace import materialize
+from fleetmill.workspace import materialize, run_together
 
 
 def qc_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,14 +33,21 @@ def source_quality_report(spark: SparkSession, data_dir: str, output_dir: str |
     """Count defective, late and repeated rows per export file and sheet, and quarantine the defective ones."""
     fleet = Fleet(spark, data_dir)
     sources = {USAGE: fleet.raw("haulage_records"), ORDERS: fleet.raw("work_orders")}
+    usage, orders = run_together(spark, lambda kind: quality.screen_export(sources[kind], kind), sources)
     store = TableStore(spark, output_dir)
-    store.publish({f"quarantine_{kind}": quality.quarantine(raw, kind) for kind, raw in sources.items()})
-    report = materialize(DataFrame.unionByName(*(quality.defect_report(raw, kind) for kind, raw in sources.items())))
+    store.publish(
+        {
+            "source_quality": usage.report.unionByName(orders.report),
+            f"quarantine_{USAGE}": usage.quarantine,
+            f"quarantine_{ORDERS}": orders.quarantine,
+        }
+    )
+    report = store.read("source_quality")
 
     passed = dict(report.groupBy("source").agg(F.sum(F.col("n_rows") - F.col("quarantined"))).collect())
     for kind, raw in sources.items():
-        accounted = passed.get(kind, 0) + store.read(f"quarantine_{kind}").count()
-        quality.check_total(f"Passed and quarantined {kind} rows", raw.count(), accounted)
+        quarantined = store.read(f"quarantine_{kind}").agg(F.sum("copies")).first()[0] or 0
+        quality.check_total(f"Passed and quarantined {kind} rows", raw.count(), passed.get(kind, 0) + quarantined)
     return report
 
 

@@ -7,9 +7,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from fleetmill.plans import audits, cleaning, dashboards, extract, facts, modelling, publishing, refresh, reliability, streams
-
-AREAS = (extract, cleaning, facts, publishing, refresh, audits, reliability, dashboards, modelling, streams)
+from fleetmill.plans import (
+    audits,
+    cleaning,
+    dashboards,
+    extract,
+    facts,
+    modelling,
+    publishing,
+    refresh,
+    reliability,
+    steps,
+    streams,
+)
+
+AREAS = (extract, cleaning, facts, publishing, refresh, audits, reliability, dashboards, modelling, streams, steps)
 
 
 def _is_job(function: Callable) -> bool:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmill.functions import dates, numbers, periods, text
-from fleetmill.operators.dedupe import collapse_copies, newest_versions
+from fleetmill.operators.dedupe import collapse_copies, summarize_versions
 from fleetmill.plans.fleet import Fleet
 
 
@@ -38,7 +38,7 @@ def dedupe_haulage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the last raw row of each order, untouched, with the number of rows that were exported for it."""
-    return newest_versions(Fleet(spark, data_dir).raw("work_orders"), ["orden"], exported_rows=F.count("*"))
+    return summarize_versions(Fleet(spark, data_dir).raw("work_orders"), ["orden"], exported_rows=F.count("*"))
 
 
 def canonical_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,13 @@ def split_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the month and year that are read from each distinct posting-month text."""
     period = periods.split_period(F.col("mes"))
     texts = _tally(Fleet(spark, data_dir).raw("work_orders"), "mes", "n_rows")
-    return texts.select("mes", period.month.alias("month"), period.year.alias("year"), "n_rows")
+    return texts.select("mes", period["month"].alias("month"), period["year"].alias("year"), "n_rows")
+
+
+def month_from_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which distinct posting-month texts are a Spanish or English month name or a plain month number."""
+    texts = _tally(Fleet(spark, data_dir).raw("work_orders"), "mes", "n_rows")
+    return texts.select("mes", periods.month_from_name(F.col("mes")).alias("month"), "n_rows")
 
 
 def repair_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,8 +38,7 @@ def validate_workbooks(drop_dir: str, store: TableStore) -> DataFrame:
 def land_csv(drop_dir: str, store: TableStore) -> DataFrame:
     """Store the cells of all CSV files in a drop folder, each file read by its own header. Returns the cells."""
     cells = sheets.named_cells(materialize(read_csv_rows(store.spark, drop_dir)))
-    record_no = (F.col("row_no") - 1).alias("record_no")
-    store.publish({"csv_cells": cells.select("file_name", "kind", record_no, "column_no", "column_name", "value")})
+    store.publish({"csv_cells": _by_record(cells)})
     return store.read("csv_cells")
 
 
@@ -59,6 +58,12 @@ def ingest_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return land_csv(unpack_archive(spark, data_dir, "csv_files"), TableStore(spark, output_dir))
 
 
+def conform_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the archived CSV files, whatever their headers, into typed trips and orders with one schema."""
+    rows = materialize(read_csv_rows(spark, unpack_archive(spark, data_dir, "csv_files")))
+    return _by_record(sheets.conform_sheets(rows))
+
+
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every header cell of the uploaded sheets a stable column name."""
     return sheets.header_columns(sheets.sheet_headers(read_table(spark, data_dir, "sheet_rows"))).drop("kind")
@@ -85,3 +90,8 @@ def ingest_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.groupBy("equipo", "year", "month", "kind", "file_name", "sheet_no", "sheet_name").agg(
         F.count("*").alias("n_rows"), F.min("row_no").alias("first_row"), F.max("row_no").alias("last_row")
     )
+
+
+def _by_record(rows: DataFrame) -> DataFrame:
+    """A CSV file has no sheets, and its records are counted from the one after the header."""
+    return rows.drop("sheet_no").withColumn("row_no", F.col("row_no") - 1).withColumnRenamed("row_no", "record_no")

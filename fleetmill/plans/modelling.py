@@ -70,6 +70,18 @@ def train_forest(
     return predict(forest, held_out_rows(split)).select(*PANEL_KEY, LABEL, "probability", "prediction")
 
 
+def predict_corrective(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ForestSettings = FULL_FOREST
+) -> DataFrame:
+    """Flag every truck-month with the forest stored in ``output_dir``, training one first if there is none."""
+    split, store = Fleet(spark, data_dir).split_panel(), TableStore(spark, output_dir)
+    forest = stored_forest(store)
+    if forest is None:
+        forest = fit_forest(train_rows(split), settings=settings)
+        store_forest(store, forest)
+    return predict(forest, split).select(*PANEL_KEY, "split", LABEL, "probability", "prediction")
+
+
 def forest_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ForestSettings = FULL_FOREST
 ) -> DataFrame:
@@ -79,7 +91,7 @@ def forest_report(
     store.publish({"forest_report": metrics.evaluation(scored).drop("occurs")})
     report = store.read("forest_report")
     with store.transaction():
-        Location(spark, store.new_attachment("forest_report.txt")).create_text(metrics.report_text(report))
+        store.attach("forest_report.txt", lambda path: Location(spark, path).create_text(metrics.report_text(report)))
     return report
 
 

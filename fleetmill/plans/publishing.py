@@ -85,6 +85,11 @@ def publish_tables(
     return control_totals({name: store.read(name) for name in tables})
 
 
+def export_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the six dashboard tables as XLSX files, and return control totals read back from those files."""
+    return publish_tables(spark, data_dir, output_dir, "xlsx")
+
+
 def full_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run everything on the archived workbooks, and return the labelled panel as it was published."""
     drop_dir = unpack_archive(spark, data_dir, "workbook_files")

@@ -1,5 +1 @@
-SELECT
-    dense_rank() OVER (ORDER BY equipo) AS equipo_id, equipo, year, month,
-    coalesce(toneladas_total, 0) AS toneladas_total, dias_registros,
-    coalesce(om_total, 0) AS om_total, coalesce(om_pmm1, 0) AS om_pmm1, coalesce(om_pmm2, 0) AS om_pmm2, dias_om_prom
-FROM {{join_usage_orders}}
+SELECT dense_rank() OVER (ORDER BY equipo) AS equipo_id, * FROM {{fill_measures}}

@@ -1,7 +1,7 @@
 """Backfills of the streaming jobs: the raw tables are replayed through a stream into a new store.
 
-The query stops after every wave and resumes from its saved progress. To follow live feeds instead, call the
-``start_`` functions of ``fleetmill.streaming`` with an interval.
+The query stops after every wave and resumes from its saved progress. To follow live feeds instead, start one of
+``STREAMS`` with an interval.
 """
 
 from __future__ import annotations
@@ -16,9 +16,17 @@ from fleetmill.sources.store import TableStore
 from fleetmill.sources.tables import read_table
 from fleetmill.streaming import facts, service, stops, workbooks
 from fleetmill.streaming.replay import replay_files, replay_tables
-from fleetmill.streaming.runner import read_feed
 from fleetmill.workspace import new_folder
 
+# The live jobs. Each takes the folder to watch, the store to keep current, and the interval between batches.
+STREAMS = {
+    "workbook_ingest": workbooks.start_workbook_ingest,
+    "clean_fact": facts.start_clean_fact,
+    "tonnes_since_service": service.start_tonnes_since_service,
+    "daily_stops": stops.start_daily_stops,
+    "stop_bursts": stops.start_stop_bursts,
+}
+
 # A replay delivers events strictly in order of arrival, so any allowance for disorder is enough.
 _REPLAY_DISORDER = "1 day"
 
@@ -64,5 +72,5 @@ def _replay(
 ) -> TableStore:
     store, feed_dir = TableStore(spark), new_folder(spark, "feeds")
     tables = {name: read_table(spark, data_dir, name) for name in names}
-    replay_tables(tables, arrival, feed_dir, lambda: start(*(read_feed(spark, feed_dir, name) for name in names), store))
+    replay_tables(tables, arrival, feed_dir, partial(start, feed_dir, store))
     return store

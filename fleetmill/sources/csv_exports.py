@@ -1,7 +1,8 @@
 """Folders of CSV exports as sheet rows.
 
-Spark's CSV reader needs one schema for all files and doesn't number records, while every depot has a header of
-its own. So records and fields are cut out with regular expressions, in the JVM.
+Spark's CSV reader needs one schema for all files, doesn't number records and cannot split a file whose fields
+hold line breaks. Every depot has a header of its own, so records and fields are cut out here instead, with
+regular expressions in the JVM.
 """
 
 from __future__ import annotations
@@ -9,38 +10,90 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmill.sources.filesystem import Location
-from fleetmill.sources.folders import origin, scan_files
+from fleetmill.operators.ordering import SortedGroups, last_before, sum_after, sum_before
+from fleetmill.operators.sheets import FILE
+from fleetmill.sources.filesystem import Location, as_pattern
+from fleetmill.sources.folders import origin, plain_path, scan_files
+
+WHOLE_FILE_BYTES = 16 * 2**20
 
 # A field is an optional quoted part, which runs to the end of the text if it is never closed, and plain text.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _PLAIN_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+{_PLAIN_TEXT}'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_ENDS_IN_QUOTES = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
 
+def read_csv_rows(
+    spark: SparkSession, folder: str, kind: str | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The records of every file in a drop folder, or in a folder of one ``kind``. Each file is one sheet.
 
-def read_csv_rows(spark: SparkSession, folder: str, kind: str | None = None) -> DataFrame:
-    """The records of every file in a drop folder, or in a folder of one ``kind``. Each file is one sheet."""
+    A file of up to ``whole_file_bytes`` is read by one task, without a shuffle. A larger one is shared by many.
+    """
     location = Location(spark, folder).require_folder()
-    text = F.regexp_replace(F.col("content").cast("string"), _BYTE_ORDER_MARK, "")
+    files, is_small = scan_files(spark, location), F.col("length") <= whole_file_bytes
+    records = _records_of_files(files.where(is_small).select(*origin(F.col("path"), location, kind), "content"))
+    if not files.where(~is_small).isEmpty():
+        lines = spark.read.text(as_pattern(location), lineSep="\n", recursiveFileLookup=True)
+        lines = lines.where(F.col("_metadata.file_size") > whole_file_bytes).select(
+            *origin(plain_path(F.col("_metadata.file_path")), location, kind),
+            "_metadata.file_size",
+            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+            F.col("value").alias("line"),
+        )
+        records = records.unionByName(_records_of_lines(lines))
+    return records.select(*FILE, F.lit(1).alias("sheet_no"), "row_no", _fields(F.col("record")).alias("cells"))
+
+
+def _records_of_files(files: DataFrame) -> DataFrame:
+    text = F.regexp_replace(F.col("content").cast("string"), rf"\A{_BYTE_ORDER_MARK}", "")
     records = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 0), "")
-    numbered = scan_files(spark, location).select(
-        *origin(F.col("path"), location, kind), F.posexplode(records).alias("index", "record")
-    )
-    return numbered.select(
-        "file_name",
-        "kind",
-        F.lit(1).alias("sheet_no"),
-        (F.col("index") + 1).alias("row_no"),
-        _fields(F.col("record")).alias("cells"),
+    numbered = files.select(*FILE, F.posexplode(records).alias("index", "record"))
+    return numbered.select(*FILE, (F.col("index") + 1).alias("row_no"), "record")
+
+
+def _records_of_lines(lines: DataFrame) -> DataFrame:
+    """Put lines together as records, finding those that start inside quotes without reading a file in sequence.
+
+    A line keeps the state of being inside quotes, flips it, or settles it whatever it was. So the state at any
+    line is that of the last settling line, flipped once for each flipping line since.
+    """
+    line = F.col("line")
+    from_outside, from_inside = line.rlike(_ENDS_IN_QUOTES), F.concat(F.lit('"'), line).rlike(_ENDS_IN_QUOTES)
+    effects = {
+        "flips": (from_outside & ~from_inside).cast("int"),
+        "settles": F.when(from_outside == from_inside, from_outside.cast("int")),
+    }
+    # Only a file's last line can lack its line break. The text reader has dropped any byte-order mark.
+    bytes_left = F.col("file_size") - F.col("offset") - F.octet_length(line)
+    is_unterminated = (F.col("lines_left") == 0) & bytes_left.isin(0, len(_BYTE_ORDER_MARK.encode()))
+    text = F.when(is_unterminated, line).otherwise(F.concat(line, F.lit("\n")))
+    inside = (F.zeroifnull("settled") + F.col("flipped")) % 2 == 1
+    starts = ~inside & ~text.isin("", "\n", "\r\n")
+
+    placed = (
+        SortedGroups(lines.withColumns(effects), FILE, ["place"])
+        .scan(
+            flipped=sum_before(F.col("flips")),
+            offset=sum_before(F.octet_length(line) + 1),
+            lines_left=sum_after(F.lit(1)),
+        )
+        .scan(settled=last_before(F.col("settles") + F.col("flipped")))
+        .scan(started=sum_before(starts.cast("int")))
+        .rows.where(inside | starts)
     )
+    row_no = (F.col("started") + starts.cast("int")).cast("int")
+    pieces = F.sort_array(F.collect_list(F.struct("offset", text.alias("text"))))["text"]
+    record = F.regexp_extract(F.array_join(pieces, ""), _RECORD, 0)
+    return placed.groupBy(*FILE, row_no.alias("row_no")).agg(record.alias("record"))
 
 
 def _fields(record: Column) -> Column:
     """The unquoted fields of a record."""
-    padded = F.concat(F.lit(","), record)
     pattern = F.lit(rf',(?:"({_QUOTED_TEXT})"?+)?+([^,]*+)')
-    quoted, plain = (F.regexp_extract_all(padded, pattern, group) for group in (1, 2))
-    unquoted = F.zip_with(quoted, plain, lambda inside, rest: F.concat(F.replace(inside, F.lit('""'), F.lit('"')), rest))
+    quoted, plain = (F.regexp_extract_all(F.concat(F.lit(","), record), pattern, group) for group in (1, 2))
+    unquoted = F.zip_with(quoted, plain, lambda text, rest: F.concat(F.replace(text, F.lit('""'), F.lit('"')), rest))
     return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))

@@ -23,10 +23,6 @@ class Location:
     def __str__(self) -> str:
         return self._path.toString()
 
-    def as_pattern(self) -> str:
-        """The path as Spark's readers need it, since they take brackets and stars for wildcards."""
-        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(self))
-
     def require_folder(self) -> Location:
         if not self._system.isDirectory(self._path):
             raise FileNotFoundError(f"No such folder: {self}")
@@ -61,6 +57,11 @@ class Location:
             raise FileExistsError(f"{self} was written by someone else")
 
 
+def as_pattern(path: Location | str) -> str:
+    """A path as Spark's readers need it, since they take brackets and stars for wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
 def listed_paths(scan: DataFrame) -> DataFrame:
     """The ``path`` of every file that Spark listed for a scan, URL-encoded, without passing them through Python."""
     spark = scan.sparkSession

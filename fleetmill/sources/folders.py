@@ -16,7 +16,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmill.sources.filesystem import Location, listed_paths
+from fleetmill.sources.filesystem import Location, as_pattern, listed_paths
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -39,7 +39,7 @@ def unpack_files(archive: DataFrame, folder: str) -> None:
                 parent = f"{base}/{encoded(kind.as_py())}".rstrip("/")
                 draft = f"{parent}/.{uuid.uuid4().hex}"
                 system.create_dir(parent)
-                with system.open_output_stream(draft) as stream:
+                with system.open_output_stream(draft, compression=None) as stream:
                     stream.write(content.as_buffer())
                 system.move(draft, f"{parent}/{encoded(name.as_py())}")
             yield batch.select(["file_name"])
@@ -49,9 +49,9 @@ def unpack_files(archive: DataFrame, folder: str) -> None:
 
 
 def read_files(spark: SparkSession, folder: str, kind: str | None = None) -> DataFrame:
-    """``file_name``, ``kind`` and ``content`` of every file in a drop folder, or in a folder of one ``kind``."""
+    """``file_name``, ``kind``, ``length`` and ``content`` of the files of a drop folder, or of a folder of one kind."""
     location = Location(spark, folder).require_folder()
-    files = scan_files(spark, location).select(*origin(F.col("path"), location, kind), "content")
+    files = scan_files(spark, location).select(*origin(F.col("path"), location, kind), "length", "content")
     return files.unionByName(empty_files(spark, folder, kind))
 
 
@@ -59,20 +59,20 @@ def stream_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files of a drop folder as they arrive, except the empty ones."""
     location = Location(spark, folder).require_folder()
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
-    return reader.load(location.as_pattern()).select(*origin(F.col("path"), location), "content")
+    return reader.load(as_pattern(location)).select(*origin(F.col("path"), location), "length", "content")
 
 
 def empty_files(spark: SparkSession, folder: str, kind: str | None = None) -> DataFrame:
     """The files of length zero, which Spark lists but leaves out of a scan. No file is opened."""
     location = Location(spark, folder)
     scan = scan_files(spark, location)
-    listed = listed_paths(scan).select(F.regexp_replace(_decoded(F.col("path")), r"\A(\w+):///", "$1:/").alias("path"))
+    listed = listed_paths(scan).select(plain_path(F.col("path")).alias("path"))
     empty = listed.join(scan.select("path"), "path", "left_anti")
-    return empty.select(*origin(F.col("path"), location, kind), F.lit(b"").alias("content"))
+    return empty.select(*origin(F.col("path"), location, kind), F.lit(0).alias("length"), F.lit(b"").alias("content"))
 
 
 def scan_files(spark: SparkSession, location: Location) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location.as_pattern())
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(as_pattern(location))
 
 
 def origin(path: Column, location: Location, kind: str | None = None) -> tuple[Column, Column]:
@@ -84,5 +84,10 @@ def origin(path: Column, location: Location, kind: str | None = None) -> tuple[C
     return _decoded(name).alias("file_name"), _decoded(subfolder).alias("kind")
 
 
+def plain_path(url: Column) -> Column:
+    """A URL-encoded path of Spark's file listing in the form that ``origin`` takes."""
+    return F.regexp_replace(_decoded(url), r"\A(\w+):///", "$1:/")
+
+
 def _decoded(name: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)

@@ -12,23 +12,19 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from copy import deepcopy
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetmill.sources.filesystem import Location
-from fleetmill.workspace import materialize, new_folder, run_together
-
-_CSV = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_CSV["timestampNTZFormat"] = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
-# Null is written as nothing and '' as "". The reader tells them apart only if its null marker isn't ''.
-_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": "true", "lineSep": "\n", "nullValue": "\0null"}}
+from fleetmill.sources.formats import FORMATS
+from fleetmill.workspace import materialize, new_folder, no_rows, run_together
 
 _WHOLE = 0
+_ATTACHMENTS = "attachments"
 
 
 @dataclass(frozen=True)
@@ -43,61 +39,88 @@ class Table:
         return {row[0] for row in rows.select(self.part()).distinct().collect()} if self.part else {_WHOLE}
 
 
+@dataclass
+class _Version:
+    """The content of a version file. Each table has a ``format``, a ``schema`` and the part of each of its ``folders``."""
+
+    number: int = 0
+    tables: dict[str, dict[str, Any]] = field(default_factory=dict)
+    attachments: dict[str, str] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
+
+
 class TableStore:
-    """The tables in one folder. Changes are made inside ``transaction`` and can be read back there at once."""
+    """The tables in one folder, as they were when it was opened, plus the changes made through this object.
+
+    ``publish`` is a transaction of its own. All other changes belong inside ``transaction``.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         """Open a store, which need not exist yet. Without a folder, a new one in the shared folder is used."""
         self.spark = spark
         self.folder = str(folder or new_folder(spark, "tables")).rstrip("/")
-        self._load()
-
-    def _load(self) -> None:
-        versions = [name for name in Location(self.spark, f"{self.folder}/_versions").names() if name.endswith(".json")]
-        self._state: dict[str, Any] = {"version": 0, "notes": {}, "tables": {}, "attachments": {}}
-        if versions:
-            self._state = json.loads(Location(self.spark, f"{self.folder}/_versions/{max(versions)}").read_text())
+        files = [name for name in self._at("_versions").names() if name.endswith(".json")]
+        self._version = _Version(**json.loads(self._at(f"_versions/{max(files)}").read_text())) if files else _Version()
 
     @property
     def notes(self) -> dict[str, Any]:
         """Progress that is committed together with the tables, such as the loads applied so far."""
-        return self._state["notes"]
+        return self._version.notes
 
     @property
     def table_names(self) -> list[str]:
-        return sorted(self._state["tables"])
+        return sorted(self._version.tables)
+
+    def folders(self, name: str, parts: Collection[int] | None = None) -> list[str]:
+        """Where a table's current files are, for tools that read them directly."""
+        listed = self._version.tables[name]["folders"]
+        return [f"{self.folder}/{folder}" for folder, part in listed.items() if parts is None or part in parts]
+
+    def read(self, table: Table | str, parts: Collection[int] | None = None) -> DataFrame:
+        """A table's current rows, or those of some parts. A declared table that was never written is empty."""
+        if isinstance(table, Table):
+            return self.read(table.name, parts) if table.name in self.table_names else no_rows(self.spark, table.schema)
+        entry = self._version.tables[table]
+        return FORMATS[entry["format"]].read(self.spark, StructType.fromJson(entry["schema"]), self.folders(table, parts))
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
-        """Publish all changes made in the block at its end. If it fails, none of them is ever seen."""
-        before = json.dumps(self._state)
-        self._state["version"] += 1
+        """Publish all changes made in the block at its end. If it fails, no reader ever sees any of them."""
+        committed = deepcopy(self._version)
+        self._version.number += 1
         try:
             yield
-            version_file = Location(self.spark, f"{self.folder}/_versions/{self._state['version']:010d}.json")
-            version_file.create_text(json.dumps(self._state, indent=1))
+            self._at(f"_versions/{self._version.number:010d}.json").create_text(json.dumps(asdict(self._version)))
         except BaseException:
-            self._state = json.loads(before)
+            self._version = committed
             raise
 
-    def read(self, table: Table | str, parts: Collection[int] | None = None) -> DataFrame:
-        """A table's current rows, or those of some parts. A declared table that was never written is empty."""
-        if isinstance(table, Table) and table.name not in self._state["tables"]:
-            return self.spark.read.schema(table.schema).parquet()
-        entry = self._state["tables"][table.name if isinstance(table, Table) else table]
-        root = Location(self.spark, self.folder).as_pattern()
-        paths = [f"{root}/{folder}" for folder, part in entry["folders"].items() if parts is None or part in parts]
-        reader = self.spark.read.format(entry["format"]).options(**_READ_OPTIONS[entry["format"]])
-        return reader.schema(StructType.fromJson(entry["schema"])).load(paths)
-
     def publish(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> None:
         """Replace whole tables in one transaction, writing them side by side."""
+
+        def write(name: str) -> None:
+            folder = self._new_folder(name)
+            FORMATS[file_format].write(tables[name], f"{self.folder}/{folder}")
+            self._record(name, tables[name], {folder: _WHOLE}, file_format)
+
         with self.transaction():
-            run_together(self.spark, lambda name: self._write(name, tables[name], file_format=file_format), tables)
+            run_together(self.spark, write, tables)
 
     def replace(self, table: Table, rows: DataFrame, parts: Collection[int] | None = None) -> None:
         """Replace the table, or only the given parts, with ``rows``."""
-        self._write(table.name, rows, table.part, parts)
+        folder = self._new_folder(table.name)
+        if table.part:
+            # Rebalancing gives a small part one file and spreads a large one over many tasks.
+            divided = rows.withColumn("part", table.part()).hint("rebalance", "part")
+            divided.write.partitionBy("part").parquet(f"{self.folder}/{folder}")
+            subfolders = (name for name in self._at(folder).names() if name.startswith("part="))
+            written = {f"{folder}/{name}": int(name.removeprefix("part=")) for name in subfolders}
+        else:
+            rows.write.parquet(f"{self.folder}/{folder}")
+            written = {folder: _WHOLE}
+        earlier = self._version.tables.get(table.name, {}).get("folders", {})
+        kept = {folder: part for folder, part in earlier.items() if parts is not None and part not in parts}
+        self._record(table.name, rows, kept | written, "parquet")
 
     def append(self, table: Table, rows: DataFrame) -> None:
         self.replace(table, rows, parts=())
@@ -105,48 +128,32 @@ class TableStore:
     def merge(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the parts that ``rows`` touch with ``combine(stored rows, rows)``. No other part is read."""
         rows = materialize(rows)
-        parts = table.parts_of(rows)
-        self.replace(table, combine(self.read(table, parts), rows), parts)
+        if parts := table.parts_of(rows):
+            self.replace(table, combine(self.read(table, parts), rows), parts)
 
-    def new_attachment(self, name: str) -> str:
-        """The path at which to save something that is no table, such as a model, as part of the transaction."""
-        self._state["attachments"][name] = f"{self._new_folder('attachments')}/{name}"
-        return self.attachment(name)
+    def attach(self, name: str, save: Callable[[str], None]) -> None:
+        """Store something that is no table, such as a model. ``save`` is given a path that doesn't exist yet."""
+        self._version.attachments[name] = self._new_folder(_ATTACHMENTS)
+        save(self.attachment(name))
 
-    def attachment(self, name: str) -> str | None:
-        path = self._state["attachments"].get(name)
-        return path and f"{self.folder}/{path}"
+    def detach(self, name: str) -> None:
+        self._version.attachments.pop(name, None)
 
-    def retire_attachment(self, name: str) -> None:
-        self._state["attachments"].pop(name, None)
+    def attachment(self, name: str) -> str | None:
+        folder = self._version.attachments.get(name)
+        return folder and f"{self.folder}/{folder}/{name}"
 
     def superseded(self) -> list[str]:
-        """The folders that no table uses any more. Ask only while no job is writing."""
-        current = {"/".join(path.split("/")[:2]) for entry in self._state["tables"].values() for path in entry["folders"]}
-        written = (f"{name}/{run}" for name in self.table_names for run in Location(self.spark, f"{self.folder}/{name}").names())
-        return sorted(f"{self.folder}/{folder}" for folder in written if folder not in current)
+        """The folders that nothing current lies in. Ask only while no job is writing."""
+        current = {folder.split("/part=")[0] for entry in self._version.tables.values() for folder in entry["folders"]}
+        written = {f"{name}/{run}" for name in (*self.table_names, _ATTACHMENTS) for run in self._at(name).names()}
+        return sorted(f"{self.folder}/{folder}" for folder in written - current - {*self._version.attachments.values()})
+
+    def _at(self, path: str) -> Location:
+        return Location(self.spark, f"{self.folder}/{path}")
 
     def _new_folder(self, name: str) -> str:
-        return f"{name}/v{self._state['version']}-{uuid.uuid4().hex[:12]}"
-
-    def _write(
-        self,
-        name: str,
-        rows: DataFrame,
-        part: Callable[[], Column] | None = None,
-        replaced: Collection[int] | None = None,
-        file_format: str = "parquet",
-    ) -> None:
-        folder = self._new_folder(name)
-        path = f"{self.folder}/{folder}"
-        if part:
-            # Rebalancing gives a small part one file and spreads a large one over many tasks.
-            rows.withColumn("part", part()).hint("rebalance", "part").write.partitionBy("part").parquet(path)
-            subfolders = (entry for entry in Location(self.spark, path).names() if entry.startswith("part="))
-            written = {f"{folder}/{entry}": int(entry.removeprefix("part=")) for entry in subfolders}
-        else:
-            rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).save(path)
-            written = {folder: _WHOLE}
-        earlier = self._state["tables"].get(name, {}).get("folders", {})
-        kept = {} if replaced is None else {folder: part for folder, part in earlier.items() if part not in replaced}
-        self._state["tables"][name] = {"format": file_format, "schema": rows.schema.jsonValue(), "folders": kept | written}
+        return f"{name}/v{self._version.number}-{uuid.uuid4().hex[:12]}"
+
+    def _record(self, name: str, rows: DataFrame, folders: dict[str, int], file_format: str) -> None:
+        self._version.tables[name] = {"format": file_format, "schema": rows.schema.jsonValue(), "folders": folders}

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetmill.operators.joins import lookup
-from fleetmill.operators.sheets import SHEET, data_rows, sheet_headers
+from fleetmill.operators.sheets import FILE, SHEET, data_rows, sheet_headers
 from fleetmill.sources import xlsx
 from fleetmill.workspace import materialize
 
 OK, BAD_SHEET, BAD_FILE = "ok", "bad_sheet", "bad_file"
 
+BYTES_PER_TASK = 2 * 2**20
+_MOST_TASKS_PER_FILE = 16
 _ROWS_PER_BATCH = 5000
 _DECODED = pa.schema(
     {
@@ -61,13 +63,18 @@ def read_delivery(files: DataFrame) -> Delivery:
     return split_delivery(materialize(decode_files(files)))
 
 
-def decode_files(files: DataFrame) -> DataFrame:
+def decode_files(files: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
     """Decode each ``content`` on the executors into sheet rows and verdicts. Works on streams as well.
 
-    Damage to one file or sheet affects no other. A workbook is a compressed archive and cannot be split, so
-    files are the unit of parallelism. Rows leave a task in batches as they are read.
+    A sheet is one compressed stream and cannot be split, but the format limits it to a million rows, and they
+    leave the task in batches as they are read. The sheets of a large workbook are dealt out to several tasks.
     """
-    return files.select("file_name", "kind", "content").mapInArrow(_decode_batches, from_arrow_schema(_DECODED))
+    is_large = F.col("length") > bytes_per_task
+    tasks = F.least(F.ceil(F.col("length") / bytes_per_task), F.lit(_MOST_TASKS_PER_FILE))
+    small = files.where(~is_large).withColumns({"tasks": F.lit(1), "task": F.lit(0)})
+    large = files.where(is_large).withColumns({"tasks": tasks, "task": F.explode(F.sequence(F.lit(0), tasks - 1))})
+    shares = small.unionByName(large.repartition(*FILE, "task")).select(*FILE, "content", "task", "tasks")
+    return shares.mapInArrow(_decode_batches, from_arrow_schema(_DECODED))
 
 
 def split_delivery(decoded: DataFrame) -> Delivery:
@@ -78,23 +85,22 @@ def split_delivery(decoded: DataFrame) -> Delivery:
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    records = (
-        record
-        for batch in batches
-        for name, kind, content in zip(*batch.columns)
-        for record in _decode_file({"file_name": name.as_py(), "kind": kind.as_py()}, content.as_py())
-    )
+    shares = ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
+    records = (record for share in shares for record in _decode_share(*share))
     while chunk := list(islice(records, _ROWS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(chunk, _DECODED)
 
 
-def _decode_file(file: dict, content: bytes) -> Iterator[dict]:
+def _decode_share(file_name: str, kind: str, content: bytes, task: int, tasks: int) -> Iterator[dict]:
+    """One task's sheets of a workbook. Damage to one file or sheet affects no other."""
+    file = {"file_name": file_name, "kind": kind}
     try:
         workbook = xlsx.Workbook(content)
     except xlsx.DAMAGE as error:
-        yield {**file, "sheet_no": 0, "status": BAD_FILE, "reason": f"{type(error).__name__}: {error}"}
+        if task == 0:
+            yield {**file, "sheet_no": 0, "status": BAD_FILE, "reason": f"{type(error).__name__}: {error}"}
         return
-    for sheet_no, (sheet_name, member) in enumerate(workbook.sheets, start=1):
+    for sheet_no, (sheet_name, member) in islice(enumerate(workbook.sheets, start=1), task, None, tasks):
         sheet = {**file, "sheet_no": sheet_no, "sheet_name": sheet_name}
         try:
             workbook.check(member)

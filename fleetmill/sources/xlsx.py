@@ -8,24 +8,23 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from datetime import datetime, timedelta
-from functools import reduce
 from xml.etree import ElementTree
-from xml.etree.ElementTree import Element
-from xml.parsers import expat
+from xml.etree.ElementTree import Element, ParseError
+from xml.parsers.expat import ExpatError, ParserCreate
 
 from numpy import format_float_positional
 
-# What a damaged, encrypted or incomplete archive or XML part raises.
-DAMAGE = (
-    zipfile.BadZipFile, zlib.error, ElementTree.ParseError, expat.ExpatError,
-    EOFError, LookupError, OSError, RuntimeError, ValueError,
-)
+# What a damaged, encrypted or incomplete archive or XML member raises.
+DAMAGE = (zipfile.BadZipFile, zlib.error, ParseError, ExpatError, EOFError, LookupError, OSError, RuntimeError, ValueError)
 
 # The built-in number formats that show a date or time, and what is mere text in a custom format.
-_DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+_DATE_FORMAT_IDS = (*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59))
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
-_COLUMN_LETTERS = re.compile("[A-Z]{1,3}")
+# How the format writes a control character, or an underscore that would look like the start of one.
+_ESCAPED_CHARACTER = re.compile("_x(00[01][0-9A-F]|005F|FFF[EF])_")
+_COLUMN_LETTERS = re.compile("[A-Z]{0,3}")
 
 
 class Workbook:
@@ -33,23 +32,20 @@ class Workbook:
 
     def __init__(self, content: bytes) -> None:
         self._archive = zipfile.ZipFile(io.BytesIO(content))
-        main = dict(self._links("").values()).get("officeDocument", "xl/workbook.xml")
+        main = self._links("").get("officeDocument", "xl/workbook.xml")
         book, links = self._parse(main), self._links(main)
-        if book.find("{*}sheets/{*}sheet") is None:
+        self.sheets = [(tab.get("name"), links.get(_link_id(tab), "")) for tab in book.iterfind("{*}sheets/{*}sheet")]
+        if not self.sheets:
             raise ValueError("the workbook lists no sheets")
-        self.sheets = [
-            (tab.get("name"), next((links[link][1] for key, link in tab.items() if key.endswith("}id") and link in links), ""))
-            for tab in book.iterfind("{*}sheets/{*}sheet")
-        ]
-        self._counts_from_1904 = any(pr.get("date1904") in ("1", "true") for pr in book.iterfind("{*}workbookPr"))
-        members = dict(links.values())
-        self._date_styles = _date_styles(self._parse(members["styles"])) if "styles" in members else set()
-        self._strings = list(map(_text, self._elements(members["sharedStrings"], "si"))) if "sharedStrings" in members else []
+        self._from_1904 = any(entry.get("date1904") in ("1", "true") for entry in book.iterfind("{*}workbookPr"))
+        self._date_styles = _date_styles(self._parse(links["styles"])) if "styles" in links else set()
+        shared = self._elements(links["sharedStrings"], "si") if "sharedStrings" in links else ()
+        self._strings = [_text(item) for item in shared]
 
     def check(self, member: str) -> None:
         """Raise unless a sheet is well-formed to its end, so that its rows can be passed on as they are read."""
         with self._archive.open(member) as stream:
-            expat.ParserCreate(namespace_separator="}").ParseFile(stream)
+            ParserCreate(namespace_separator="}").ParseFile(stream)
 
     def rows(self, member: str) -> Iterator[tuple[int, list[str | None]]]:
         """Each row's own number and its cells from column A on, with None in the gaps."""
@@ -58,8 +54,7 @@ class Workbook:
             row_no = int(row.get("r")) if re.fullmatch("[0-9]{1,9}", row.get("r", "")) else row_no + 1
             namespace, column_no, values = row.tag.removesuffix("row"), 0, {}
             for cell in row.findall(f"{namespace}c"):
-                letters = _COLUMN_LETTERS.match(cell.get("r", ""))
-                column_no = reduce(lambda n, letter: n * 26 + ord(letter) - 64, letters[0], 0) if letters else column_no + 1
+                column_no = _column_no(cell.get("r", "")) or column_no + 1
                 values[column_no] = self._value(cell, namespace)
             yield row_no, [values.get(number) for number in range(1, max(values, default=0) + 1)]
 
@@ -83,10 +78,12 @@ class Workbook:
         return stored
 
     def _number(self, number: float, is_date: bool) -> str:
-        # The 1900 system counts a 29 February 1900 that never was, which shifts the days before it by one.
-        day_zero = datetime(1904, 1, 1) if self._counts_from_1904 else datetime(1899, 12, 31 if 0 < number < 60 else 30)
-        if is_date and (datetime.min - day_zero).days <= number < (datetime.max - day_zero).days + 0.99999:
-            return _to_the_second(day_zero + timedelta(days=number))
+        """A number that is formatted as a date but lies beyond the calendar stays a number."""
+        if is_date:
+            # The 1900 system counts a 29 February 1900 that never was, which shifts the days before it by one.
+            day_zero = datetime(1904, 1, 1) if self._from_1904 else datetime(1899, 12, 31 if 0 < number < 60 else 30)
+            with suppress(OverflowError, ValueError):
+                return _to_the_second(day_zero + timedelta(days=number))
         return format_float_positional(number, trim="-")
 
     def _parse(self, member: str) -> Element:
@@ -100,23 +97,34 @@ class Workbook:
                     yield element
                     element.clear()
 
-    def _links(self, member: str) -> dict[str, tuple[str, str]]:
-        """What a member refers to: the type and the archive member of each link, by link id."""
+    def _links(self, member: str) -> dict[str, str]:
+        """The archive members that a member refers to, both by link id and by type of link."""
         folder, name = posixpath.split(member)
         listing = posixpath.join(folder, "_rels", f"{name}.rels")
         return {
-            link.attrib["Id"]: (
-                posixpath.basename(link.attrib["Type"]),
-                posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/"),
-            )
+            key: posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
             for link in (self._parse(listing) if listing in self._archive.namelist() else ())
+            for key in (link.attrib["Id"], posixpath.basename(link.attrib["Type"]))
         }
 
 
+def _link_id(tab: Element) -> str | None:
+    return next((value for key, value in tab.items() if key.endswith("}id")), None)
+
+
+def _column_no(address: str) -> int:
+    """28 for 'AB7', and 0 for a cell without an address."""
+    number = 0
+    for letter in _COLUMN_LETTERS.match(address)[0]:
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return number
+
+
 def _text(item: Element) -> str:
     """A plain or rich string, without its phonetic guides."""
     namespace = item.tag[: item.tag.find("}") + 1]
-    return "".join(run.findtext(f"{namespace}t", "") for run in (item, *item.findall(f"{namespace}r")))
+    text = "".join(run.findtext(f"{namespace}t", "") for run in (item, *item.findall(f"{namespace}r")))
+    return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
 
 
 def _date_styles(styles: Element) -> set[str]:

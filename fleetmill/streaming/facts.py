@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetmill.functions.equipment import is_named
+from fleetmill.functions.periods import has_valid_period
 from fleetmill.incremental.parts import period_part
 from fleetmill.operators.conform import conform_orders, conform_trips
-from fleetmill.operators.facts import add_up, clean_months, filter_named, filter_valid_period, ledger_entries, measures_of, MONTH_KEY
+from fleetmill.operators.facts import MONTH_KEY, add_up, clean_months, ledger_entries, measures_of
 from fleetmill.sources.store import Table, TableStore
-from fleetmill.streaming.runner import keep_current
+from fleetmill.streaming.runner import keep_current, read_feed
 
 CLEAN_FACT = Table(
     "fct_mes_equipo_clean",
@@ -19,14 +21,15 @@ CLEAN_FACT = Table(
 )
 
 
-def start_clean_fact(haulage: DataFrame, orders: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
-    """Keep ``CLEAN_FACT`` current from two raw streams.
+def start_clean_fact(feed_dir: str, store: TableStore, every: str | None = None) -> StreamingQuery:
+    """Keep ``CLEAN_FACT`` current from the feeds of haulage records and work orders.
 
     The state is one row of totals per truck-month. There is no watermark, because a credit note can correct a
     month years later; it can also take the month's tonnage back to zero, and then the stored row is removed.
     """
+    haulage, orders = (read_feed(store.spark, feed_dir, table) for table in ("haulage_records", "work_orders"))
     entries = ledger_entries(conform_trips(haulage), conform_orders(orders))
-    months = measures_of(add_up(filter_named(filter_valid_period(entries)).drop("periodo")))
+    months = measures_of(add_up(entries.where(is_named() & has_valid_period())))
 
     def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
         return stored.join(changed, list(MONTH_KEY), "left_anti").unionByName(clean_months(changed))

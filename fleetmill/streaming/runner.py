@@ -8,10 +8,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetmill.sources.filesystem import Location
+from fleetmill.sources.filesystem import Location, as_pattern
 from fleetmill.sources.store import TableStore
 from fleetmill.sources.tables import SCHEMAS
-from fleetmill.workspace import materialize
+from fleetmill.workspace import materialize, no_rows
 
 # State grows with the fleet, so it is kept off the executors' heaps unless the session has chosen otherwise.
 _STATE_SETTINGS = {
@@ -23,7 +23,7 @@ _STATE_SETTINGS = {
 def read_feed(spark: SparkSession, feed_dir: str, table: str) -> DataFrame:
     """The stream of Parquet files that arrive in ``<feed_dir>/<table>``, with that raw table's schema."""
     folder = Location(spark, f"{feed_dir}/{table}").require_folder()
-    return spark.readStream.schema(SCHEMAS[table]).parquet(folder.as_pattern())
+    return spark.readStream.schema(SCHEMAS[table]).parquet(as_pattern(folder))
 
 
 def keep_current(
@@ -46,7 +46,7 @@ def keep_current(
         if batch_no > store.notes.get("last_batch", -1):
             with store.transaction():
                 # A batch belongs to the stream's private session, in which adaptive execution is off.
-                apply(store.spark.read.schema(rows.schema).parquet().unionByName(rows))
+                apply(no_rows(store.spark, rows.schema).unionByName(rows))
                 store.notes["last_batch"] = batch_no
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{store.folder}/_progress")

@@ -15,7 +15,7 @@ from fleetmill.operators.joins import lookup
 from fleetmill.operators.orders import if_plausible, is_preventive, order_versions
 from fleetmill.settings import PLAUSIBLE_YEARS
 from fleetmill.sources.store import Table, TableStore
-from fleetmill.streaming.runner import keep_current
+from fleetmill.streaming.runner import keep_current, read_feed
 from fleetmill.workspace import computed_once, materialize
 
 SINCE_SERVICE = Table("tonnes_since_service", "equipo string, last_service timestamp_ntz, trips bigint, toneladas double")
@@ -27,10 +27,9 @@ TRIP_HISTORY = Table(
 SERVICES = Table("services", "orden bigint, loaded_at timestamp_ntz, equipo string, service timestamp_ntz", order_part)
 
 
-def start_tonnes_since_service(
-    haulage: DataFrame, orders: DataFrame, store: TableStore, every: str | None = None
-) -> StreamingQuery:
-    """Keep ``SINCE_SERVICE`` current from two raw streams, which one query reads so that they commit together."""
+def start_tonnes_since_service(feed_dir: str, store: TableStore, every: str | None = None) -> StreamingQuery:
+    """Keep ``SINCE_SERVICE`` current from both feeds, which one query reads so that they commit together."""
+    haulage, orders = (read_feed(store.spark, feed_dir, table) for table in ("haulage_records", "work_orders"))
     trips = computed_once(conform_trips(haulage).select("equipo", if_plausible("fecha").alias("fecha"), "toneladas"))
     versions = order_versions(orders).select(
         "orden", "loaded_at", "equipo", F.when(is_preventive(), F.col("inicio")).alias("service")

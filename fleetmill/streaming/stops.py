@@ -16,7 +16,7 @@ from fleetmill.incremental.parts import month_part
 from fleetmill.operators.stops import BURST_GAP_MINUTES, daily_stops, merge_bursts, single_stop_bursts, usable_events
 from fleetmill.settings import PLANNED_STOP, UNPLANNED_STOP
 from fleetmill.sources.store import Table, TableStore
-from fleetmill.streaming.runner import keep_current
+from fleetmill.streaming.runner import keep_current, read_feed
 from fleetmill.workspace import materialize
 
 STOPS_PER_ALERT = 3
@@ -58,22 +58,23 @@ def first_deliveries(events: DataFrame, states: Sequence[str], feed_disorder: st
 
 
 def start_daily_stops(
-    events: DataFrame, store: TableStore, every: str | None = None, feed_disorder: str | None = None
+    feed_dir: str, store: TableStore, every: str | None = None, feed_disorder: str | None = None
 ) -> StreamingQuery:
-    """Keep ``DAILY_STOPS`` current from a raw event stream."""
+    """Keep ``DAILY_STOPS`` current from the event feed."""
 
     def add_counts(stored: DataFrame, new: DataFrame) -> DataFrame:
         counts = (F.sum(name).alias(name) for name in ("unplanned", "planned", "late"))
         return stored.unionByName(new).groupBy("equipo", "day").agg(*counts)
 
+    events = read_feed(store.spark, feed_dir, "machine_events")
     stops = first_deliveries(events, [UNPLANNED_STOP, PLANNED_STOP], feed_disorder)
     return keep_current(stops, store, lambda batch: store.merge(DAILY_STOPS, daily_stops(batch), add_counts), every)
 
 
 def start_stop_bursts(
-    events: DataFrame, store: TableStore, every: str | None = None, feed_disorder: str | None = None
+    feed_dir: str, store: TableStore, every: str | None = None, feed_disorder: str | None = None
 ) -> StreamingQuery:
-    """Keep ``ALERTS`` current from a raw event stream. An alert that a late stop extends or joins is replaced."""
+    """Keep ``ALERTS`` current from the event feed. An alert that a late stop extends or joins is replaced."""
 
     def extend_bursts(stops: DataFrame) -> None:
         new = single_stop_bursts(stops)
@@ -85,4 +86,5 @@ def start_stop_bursts(
             store.replace(BURSTS, bursts, parts)
             store.replace(ALERTS, bursts.where(F.col("stops") >= STOPS_PER_ALERT), parts)
 
+    events = read_feed(store.spark, feed_dir, "machine_events")
     return keep_current(first_deliveries(events, [UNPLANNED_STOP], feed_disorder), store, extend_bursts, every)

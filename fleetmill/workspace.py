@@ -14,6 +14,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -45,6 +46,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that unions and joins with it cost nothing."""
+    return spark.createDataFrame([], schema).where(F.lit(False))
+
+
 def computed_once(rows: DataFrame) -> DataFrame:
     """The same rows, with later filters kept from being pushed into the column expressions.
 

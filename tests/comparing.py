@@ -18,7 +18,7 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
