@@ -5,15 +5,17 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 from xml.sax.saxutils import escape, quoteattr
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetmill.sources.filesystem import Location
 from fleetmill.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -74,6 +76,18 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def failing_commits(after_writing: bool = False) -> AbstractContextManager:
+    """Make every commit of a store fail, either just before or just after it takes effect."""
+    create_text = Location.create_text
+
+    def fail(location: Location, text: str) -> None:
+        if after_writing:
+            create_text(location, text)
+        raise OSError("storage went away")
+
+    return patch.object(Location, "create_text", fail)
+
+
 def sheet_xml(*rows: str | Sequence[str | None]) -> str:
     """A sheet from rows given as ready XML or as lists of texts."""
 

@@ -13,6 +13,13 @@ from pyspark.sql import DataFrame
 from fleetmill.plans.sql import statement
 from fleetmill.sources.tables import SCHEMAS
 
+# Every filled cell under a header of the sheet_rows table.
+FILLED_CELLS = f"""
+    SELECT file_name, kind, sheet_no, sheet_name, row_no, column_no, column_name, cells[column_no] AS value
+    FROM sheet_rows JOIN ({statement("normalize_headers")}) USING (file_name, sheet_no)
+    WHERE row_no > 1 AND cells[column_no] <> ''
+"""
+
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
