@@ -23,9 +23,8 @@ def upsert_orders(store: TableStore, export: DataFrame) -> None:
     versions = order_versions(export).select(
         "orden", "equipo", "clase", "inicio", "fin", "costo", F.col("loaded_at").alias("first_loaded_at"), "loaded_at"
     )
-
-    def keep_newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return summarize_versions(stored.unionByName(arrived), ["orden"], first_loaded_at=F.min("first_loaded_at"))
-
+    parts = CURRENT_ORDERS.parts_of(export)
+    known = store.read(CURRENT_ORDERS, parts).unionByName(versions)
+    merged = summarize_versions(known, ["orden"], first_loaded_at=F.min("first_loaded_at"))
     with store.transaction():
-        store.merge(CURRENT_ORDERS, versions, keep_newest)
+        store.replace(CURRENT_ORDERS, merged, parts)

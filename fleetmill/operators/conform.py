@@ -12,7 +12,7 @@ from fleetmill.functions.equipment import equipment_key
 from fleetmill.functions.numbers import to_number
 from fleetmill.functions.periods import repair_year, resolve_period
 from fleetmill.functions.text import normalize_class, strip
-from fleetmill.operators.joins import lookup
+from fleetmill.operators.joins import broadcast_if_small, lookup
 from fleetmill.operators.roles import bind_roles
 from fleetmill.settings import ORDERS, USAGE
 
@@ -74,7 +74,7 @@ def type_order_cells(rows: DataFrame, cells: Mapping[str, Column], has_span: Col
 def measure_trips(raw: DataFrame, factors: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Conformed trips with operating time in hours and distance in kilometres; null for a unit that doesn't fit."""
     cells = [name for value, unit, _ in UNIT_MEASURES.values() for name in (value, unit)]
-    trips = conform_trips(raw, [*keep, *cells])
+    trips, factors = conform_trips(raw, [*keep, *cells]), broadcast_if_small(factors)
     for measure, (value, unit, base_unit) in UNIT_MEASURES.items():
         spellings = factors.where(F.col("unidad_base") == base_unit).select(F.col("unidad").alias(unit), "factor")
         trips = lookup(trips.withColumn(unit, F.lower(strip(F.col(unit)))), spellings, [unit])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetmill.functions.equipment import is_named
 from fleetmill.functions.numbers import total
 from fleetmill.functions.periods import has_valid_period, period_start
-from fleetmill.operators.joins import lookup
+from fleetmill.operators.joins import lookup, salted_lookup
 from fleetmill.operators.ordering import number_rows
 from fleetmill.operators.orders import is_corrective, is_preventive
 from fleetmill.settings import PLAUSIBLE_YEARS, YearRange
@@ -43,10 +43,10 @@ def build_fact_tables(trips: DataFrame, orders: DataFrame, years: YearRange = PL
     ids = number_rows(distinct_equipment(months), ["equipo"], "equipo_id")
     clean = clean_months(months, years)
     return FactTables(
-        dim_equipos=of_valid_equipment(ids, clean),
+        dim_equipos=prune_dimension(ids, clean),
         fct_mes_equipo=attach_equipment_id(months, ids),
         fct_mes_equipo_clean=attach_equipment_id(clean, ids),
-        mantenimiento_detalle=of_valid_equipment(computed_once(orders.select(*MONTH_KEY, "clase", "dias_om")), clean),
+        mantenimiento_detalle=maintenance_detail(orders, clean),
     )
 
 
@@ -169,6 +169,13 @@ def attach_equipment_id(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return lookup(rows, ids, ["equipo"]).select("equipo_id", *rows.columns)
 
 
-def of_valid_equipment(rows: DataFrame, clean: DataFrame) -> DataFrame:
-    """The rows of trucks that have at least one clean month."""
-    return lookup(rows, distinct_equipment(clean), ["equipo"], "left_semi")
+def prune_dimension(ids: DataFrame, clean: DataFrame) -> DataFrame:
+    """The trucks that have at least one clean month. They keep their ids, which may therefore have gaps."""
+    return ids.join(distinct_equipment(clean), "equipo", "left_semi")
+
+
+def maintenance_detail(orders: DataFrame, clean: DataFrame) -> DataFrame:
+    """Every order row of the trucks that have at least one clean month."""
+    detail = computed_once(orders.select(*MONTH_KEY, "clase", "dias_om"))
+    trucks = distinct_equipment(clean)
+    return salted_lookup(detail, trucks, ["equipo"], "left_semi", spread_by="month", counted_in=orders)

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmill.operators.joins import lookup
+from fleetmill.operators.joins import salted_lookup
 from fleetmill.workspace import materialize
 
 
@@ -16,11 +16,11 @@ def trace_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
 
     A node is a root if its parent is null or unknown. In each pass every unsettled node skips to its ancestor's
     ancestor, so chains of any length settle in a logarithmic number of passes. A pass that settles nothing
-    leaves only nodes that never will. ``nodes`` is read three times and should be materialized.
+    leaves only nodes that never will. ``nodes`` is read several times and should be materialized.
     """
     known = nodes.select(F.col(node).alias("ancestor"))
     links = nodes.select(F.col(node).alias("child"), F.col(parent).alias("ancestor")).dropna()
-    links = lookup(links, known, ["ancestor"], "left_semi")
+    links = salted_lookup(links, known, ["ancestor"], "left_semi", spread_by="child")
     links = materialize(links.withColumns({"depth": F.lit(1).cast("long"), "settled": F.lit(False)}))
 
     settled: list[DataFrame] = []
@@ -34,7 +34,7 @@ def trace_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
 
     traced = reduce(DataFrame.unionByName, settled, links).withColumnRenamed("child", node)
     is_root = F.col("settled").isNull()
-    return lookup(nodes, traced, [node]).select(
+    return nodes.join(traced, node, "left").select(
         *nodes.columns,
         F.when(is_root, F.col(node)).when(F.col("settled"), F.col("ancestor")).alias("root"),
         F.when(is_root, 0).when(F.col("settled"), F.col("depth")).cast("int").alias("depth"),
@@ -44,7 +44,7 @@ def trace_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
 def _skip_ahead(unsettled: DataFrame, links: DataFrame) -> DataFrame:
     """Follow one more link. An ancestor that has no link of its own is a root."""
     onward = links.select(F.col("child").alias("ancestor"), F.struct("ancestor", "depth", "settled").alias("onward"))
-    return lookup(unsettled, onward, ["ancestor"]).select(
+    return salted_lookup(unsettled, onward, ["ancestor"], spread_by="child").select(
         "child",
         F.coalesce("onward.ancestor", "ancestor").alias("ancestor"),
         (F.col("depth") + F.zeroifnull("onward.depth")).alias("depth"),

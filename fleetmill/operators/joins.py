@@ -1,21 +1,61 @@
-"""The many-to-one join used throughout the library."""
+"""Joins of a large table to a smaller one that describes its rows.
+
+The tables looked up mostly grow with the fleet, so they get no broadcast hint: Spark broadcasts one while it is
+small and shuffles both sides beyond that.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_ROWS = 10_000
+ROWS_PER_SALT = 10_000
+MOST_SALTS = 2048
+MOST_SALTED_KEYS = 2048
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join each row to the one row of ``table`` with its keys. Null is a key like any other.
 
-    There is no broadcast hint, since the tables looked up grow with the fleet: Spark broadcasts one only while
-    it is small. Beyond that it shuffles both sides and splits the partitions of a hot key. It can do so only
-    when both inputs come straight from a shuffle, which the null-safe condition ensures even for a ``table``
-    that was just grouped by the same keys.
-    """
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join each row to what ``table`` holds for its keys. Null is a key like any other."""
     renamed = {key: f"_lookup_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    spread_by: str,
+    counted_in: DataFrame | None = None,
+) -> DataFrame:
+    """``lookup`` for rows of which one key may hold a large share.
+
+    The rows of each frequent key are dealt out over several salts by their ``spread_by`` column, and the key's
+    entry in ``table`` is repeated once per salt. Only the salt counts of the most frequent keys are broadcast;
+    any other key holds too small a share to matter and joins unsalted. Finding them takes one pass over the keys
+    of ``counted_in``, which is ``rows`` itself unless something cheaper has the same keys.
+    """
+    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MOST_SALTS))
+    counts = (rows if counted_in is None else counted_in).groupBy(F.xxhash64(*keys).alias("_key")).count()
+    frequent = counts.where(salts > 1).orderBy(F.desc("count"), "_key").limit(MOST_SALTED_KEYS)
+    salt_counts = F.broadcast(frequent.select("_key", salts.alias("_salts")))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        with_count = side.join(salt_counts, F.xxhash64(*keys) == F.col("_key"), "left")
+        return with_count.withColumn("_salt", salt).drop("_key", "_salts")
+
+    # The partition is mixed in so that copies of one row spread out too. A repeated task salts its rows alike.
+    salt_count = F.coalesce("_salts", F.lit(1))
+    one_salt = F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), salt_count)
+    every_salt = F.explode(F.sequence(F.lit(0), salt_count - 1))
+    return lookup(salted(rows, one_salt), salted(table, every_salt), [*keys, "_salt"], how).drop("_salt")
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a narrow code table for broadcast after counting it. A longer one is left to be joined by shuffle."""
+    return F.broadcast(table) if table.limit(max_rows + 1).count() <= max_rows else table

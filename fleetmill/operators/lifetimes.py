@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmill.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR, seconds_between
-from fleetmill.operators.joins import lookup
+from fleetmill.operators.joins import salted_lookup
 from fleetmill.operators.ordering import SortedGroups, first_after
 from fleetmill.workspace import materialize
 
@@ -69,7 +69,7 @@ def fit_weibull(spells: DataFrame, horizon_hours: int = 720) -> DataFrame:
 
     v, centre = F.col("v"), F.col("centre")
     bins = (
-        lookup(lasting, components.where("can_fit"), ["componente"], "inner")
+        salted_lookup(lasting, components.where("can_fit"), ["componente"], "inner", spread_by="seconds")
         .withColumn("v", F.log(F.col("longest") / F.col("seconds")))
         .withColumn("centre", F.zeroifnull(F.exp(F.rint(F.log(v) * _BINS_PER_E_FOLD) / _BINS_PER_E_FOLD)))
         .groupBy("componente", "centre")
@@ -82,7 +82,7 @@ def fit_weibull(spells: DataFrame, horizon_hours: int = 720) -> DataFrame:
     fits = bins.groupBy("componente").applyInPandas(_maximize_likelihood, "componente string, shape double, ratio double")
 
     scale = F.col("ratio") * F.col("longest") / SECONDS_PER_HOUR
-    return lookup(components, fits, ["componente"]).select(
+    return components.join(fits, "componente", "left").select(
         *("componente", "failures", "censored", "shape"),
         scale.alias("scale_hours"),
         F.exp(-((horizon_hours / scale) ** F.col("shape"))).alias(f"reliability_{horizon_hours}h"),

@@ -15,7 +15,7 @@ from fleetmill.functions.periods import has_valid_period, period_start
 from fleetmill.operators.conform import conform_orders, conform_trips
 from fleetmill.operators.dedupe import LINEAGE
 from fleetmill.operators.facts import is_productive
-from fleetmill.operators.joins import lookup
+from fleetmill.operators.joins import salted_lookup
 from fleetmill.operators.roles import bind_roles
 from fleetmill.settings import PLAUSIBLE_YEARS, USAGE, YearRange
 from fleetmill.workspace import computed_once, materialize
@@ -134,7 +134,8 @@ def key_conflicts(spellings: DataFrame) -> DataFrame:
     # One key such as 'TRACTOMULA' can cover the whole fleet, so the counts are grouped and joined, not windowed.
     per_key = pairs.groupBy("equipo").agg(F.count("*").alias("numbers_in_key"))
     per_number = pairs.groupBy("truck_number").agg(F.count("*").alias("keys_of_number"))
-    counted = lookup(lookup(pairs, per_key, ["equipo"]), per_number, ["truck_number"])
+    counted = salted_lookup(pairs, per_key, ["equipo"], spread_by="truck_number")
+    counted = salted_lookup(counted, per_number, ["truck_number"], spread_by="equipo", counted_in=pairs)
     return counted.where("numbers_in_key > 1 or keys_of_number > 1")
 
 

@@ -14,7 +14,7 @@ from fleetmill.functions.headers import column_names, header_cells, is_filled
 from fleetmill.functions.numbers import to_number
 from fleetmill.functions.text import null_if_empty
 from fleetmill.operators.conform import type_order_cells
-from fleetmill.operators.joins import lookup
+from fleetmill.operators.joins import lookup, salted_lookup
 from fleetmill.operators.roles import ROLES, role_patterns
 from fleetmill.workspace import computed_once, materialize
 
@@ -42,13 +42,12 @@ def header_columns(headers: DataFrame) -> DataFrame:
 def data_rows(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     """The rows with a filled cell under their header, joined to ``layouts``: one row per sheet with its ``width``."""
     first_filled = F.array_position(F.transform("cells", is_filled), True)
-    below_header = lookup(rows.where(F.col("row_no") > 1), layouts, SHEET, "inner")
-    return below_header.where(first_filled.between(1, F.col("width")))
+    return _below_header(rows, layouts).where(first_filled.between(1, F.col("width")))
 
 
 def named_cells(rows: DataFrame) -> DataFrame:
     """One row per filled cell under a header: ``column_no``, ``column_name`` and ``value``, with its origin."""
-    named = lookup(rows.where(F.col("row_no") > 1), sheet_headers(rows).drop("header"), SHEET, "inner")
+    named = _below_header(rows, sheet_headers(rows).drop("header"))
     cells = named.select("*", F.posexplode(F.slice("cells", 1, F.size("names"))).alias("index", "value"))
     return cells.where(is_filled(F.col("value"))).select(
         *rows.drop("cells").columns,
@@ -67,7 +66,7 @@ def stack_sheets(rows: DataFrame) -> DataFrame:
     columns = first_seen.select(*FILE, stacked_no.alias("stacked_no"), "column_name")
 
     records = data_rows(rows, headers.select(*SHEET, "names", F.size("names").alias("width")))
-    return lookup(records, columns, FILE, "inner").select(
+    return salted_lookup(records, columns, FILE, "inner", spread_by="row_no", counted_in=rows).select(
         *rows.drop("cells").columns,
         "stacked_no",
         "column_name",
@@ -116,6 +115,10 @@ def conform_sheets(rows: DataFrame) -> DataFrame:
     return typed.select(*origin, "equipo", "year", "month", "toneladas", "clase", "dias_om")
 
 
+def _below_header(rows: DataFrame, per_sheet: DataFrame) -> DataFrame:
+    return salted_lookup(rows.where(F.col("row_no") > 1), per_sheet, SHEET, "inner", spread_by="row_no")
+
+
 def _place() -> Column:
     """Where a column stands in its workbook: by sheet, then from the left."""
     return F.struct("sheet_no", "column_no")

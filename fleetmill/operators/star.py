@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmill.functions.dates import each_day
-from fleetmill.operators.joins import lookup
+from fleetmill.operators.joins import lookup, salted_lookup
 from fleetmill.operators.ordering import number_rows
 from fleetmill.workspace import materialize, run_together
 
@@ -31,21 +32,32 @@ def build_star(orders: DataFrame, trucks: DataFrame) -> dict[str, DataFrame]:
     day = F.col("inicio").cast("date").alias("day")
     orders = materialize(orders.select("orden", "equipo", "componente", "centro_trabajo", day, *MEASURES))
 
-    coded = [name for name in DIMENSIONS if name != "dim_fecha"]
-    tables = dict(zip(coded, run_together(orders.sparkSession, lambda name: _members(orders, *DIMENSIONS[name]), coded)))
+    coded = [DIMENSIONS[name] for name in ("dim_vehiculo", "dim_componente", "dim_centro_trabajo")]
+    vehicles, components, centres = run_together(orders.sparkSession, lambda pair: _members(orders, *pair), coded)
     fact = orders.withColumn("date_id", _date_id())
-    for name in coded:
-        fact = lookup(fact, tables[name], [DIMENSIONS[name][1]])
+    for members, (_, value) in zip((vehicles, components, centres), coded):
+        fact = salted_lookup(fact, members, [value], spread_by="orden", counted_in=orders)
 
-    tables["dim_vehiculo"] = lookup(tables["dim_vehiculo"], trucks.drop("master_rows"), ["equipo"])
-    return {**tables, "dim_fecha": _calendar(orders), FACT: fact.select("orden", *KEYS, *MEASURES)}
+    return {
+        FACT: fact.select("orden", *KEYS, *MEASURES),
+        "dim_vehiculo": lookup(vehicles, trucks.drop("master_rows"), ["equipo"]),
+        "dim_componente": components,
+        "dim_centro_trabajo": centres,
+        "dim_fecha": _calendar(orders),
+    }
+
+
+def count_orphans(tables: Mapping[str, DataFrame]) -> int:
+    """The number of distinct ids in the fact that their dimension doesn't have."""
+    missing = (tables[FACT].select(key).distinct().join(tables[name], key, "left_anti") for name, (key, _) in DIMENSIONS.items())
+    return reduce(DataFrame.union, missing).count()
 
 
 def join_star(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The fact with the attributes of its dimensions. An order whose id is missing from one would drop out."""
+    """The fact with the attributes of its dimensions."""
     joined = tables[FACT]
     for name, (key, _) in DIMENSIONS.items():
-        joined = joined.join(tables[name], key)
+        joined = salted_lookup(joined, tables[name], [key], "inner", spread_by="orden", counted_in=tables[FACT])
     return joined.select("orden", *KEYS, "equipo", "modelo", "componente", "centro_trabajo", "day", *MEASURES)
 
 

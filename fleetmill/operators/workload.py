@@ -11,7 +11,7 @@ from fleetmill.functions.numbers import total
 from fleetmill.functions.text import standard_code
 from fleetmill.operators.facts import MONTH_KEY, ORDER_COUNTS
 from fleetmill.operators.hierarchy import trace_roots
-from fleetmill.operators.joins import lookup
+from fleetmill.operators.joins import lookup, salted_lookup
 from fleetmill.operators.orders import if_plausible, is_corrective, is_preventive
 from fleetmill.operators.quantiles import exact_median
 from fleetmill.settings import PLAUSIBLE_YEARS, YearRange
@@ -91,7 +91,8 @@ def notice_response(notices: DataFrame, orders: DataFrame, years: YearRange = PL
         standard_code(F.col("prioridad")).alias("prioridad"),
     ).distinct()
     starts = orders.select("orden", "inicio", F.lit(True).alias("known"))
-    linked = lookup(distinct.withColumn("reported", if_plausible("reported", years)), starts, ["orden"])
+    dated = distinct.withColumn("reported", if_plausible("reported", years))
+    linked = salted_lookup(dated, starts, ["orden"], spread_by="aviso", counted_in=notices)
 
     wait = F.when(F.col("inicio") >= F.col("reported"), hours_between(F.col("reported"), F.col("inicio")))
     tallies = materialize(
@@ -117,6 +118,6 @@ def order_family_costs(orders: DataFrame) -> DataFrame:
     families = traced.dropna(subset="root").groupBy("root").agg(
         F.count("*").alias("family_orders"), total("costo").alias("family_cost")
     )
-    return lookup(traced, families, ["root"]).select(
+    return salted_lookup(traced, families, ["root"], spread_by="orden").select(
         "orden", F.col("root").alias("root_orden"), "depth", "family_orders", "family_cost"
     )

@@ -70,9 +70,9 @@ def star_schema(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     fleet, store = Fleet(spark, data_dir), TableStore(spark, output_dir)
     tables = star.build_star(fleet.latest_orders(), fleet.trucks())
     store.publish(tables)
-    joined = star.join_star({name: store.read(name) for name in tables})
-    check_total("Orders whose ids all exist in their dimensions", store.read(star.FACT).count(), joined.count())
-    return joined
+    written = {name: store.read(name) for name in tables}
+    check_total("Ids of the fact that are missing from their dimension", 0, star.count_orphans(written))
+    return star.join_star(written)
 
 
 def approx_payload_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,11 @@ class Delivery(NamedTuple):
 
 def read_delivery(files: DataFrame) -> Delivery:
     """Decode workbook files once, for all the steps that read them."""
-    return split_delivery(materialize(decode_files(files)))
+    decoded = materialize(decode_files(files))
+    return Delivery(
+        rows=decoded.where(F.col("status").isNull()).drop("status", "reason"),
+        verdicts=decoded.where(F.col("status").isNotNull()).drop("row_no", "cells"),
+    )
 
 
 def decode_files(files: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
@@ -77,13 +81,6 @@ def decode_files(files: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> Data
     return shares.mapInArrow(_decode_batches, from_arrow_schema(_DECODED))
 
 
-def split_delivery(decoded: DataFrame) -> Delivery:
-    return Delivery(
-        rows=decoded.where(F.col("status").isNull()).drop("status", "reason"),
-        verdicts=decoded.where(F.col("status").isNotNull()).drop("row_no", "cells"),
-    )
-
-
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     shares = ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
     records = (record for share in shares for record in _decode_share(*share))

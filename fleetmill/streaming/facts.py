@@ -34,4 +34,4 @@ def start_clean_fact(feed_dir: str, store: TableStore, every: str | None = None)
     def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
         return stored.join(changed, list(MONTH_KEY), "left_anti").unionByName(clean_months(changed))
 
-    return keep_current(months, store, lambda changed: store.merge(CLEAN_FACT, changed, upsert), every, "update")
+    return keep_current(months, store, lambda changed: store.merge(CLEAN_FACT, changed, upsert), every)

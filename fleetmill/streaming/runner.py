@@ -11,12 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetmill.sources.filesystem import Location, as_pattern
 from fleetmill.sources.store import TableStore
 from fleetmill.sources.tables import SCHEMAS
-from fleetmill.workspace import materialize, no_rows
+from fleetmill.workspace import no_rows
 
-# State grows with the fleet, so it is kept off the executors' heaps unless the session has chosen otherwise.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+# Used unless the session has chosen otherwise. State grows with the fleet, so it is kept off the executors' heaps.
+# No result waits for a watermark, so a batch without data has nothing to do.
+_STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -27,31 +31,28 @@ def read_feed(spark: SparkSession, feed_dir: str, table: str) -> DataFrame:
 
 
 def keep_current(
-    stream: DataFrame,
-    store: TableStore,
-    apply: Callable[[DataFrame], None],
-    every: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, store: TableStore, apply: Callable[[DataFrame], None], every: str | None = None
 ) -> StreamingQuery:
-    """Start a query that hands each micro-batch to ``apply`` inside one transaction of the store.
+    """Start a query that hands the new and changed rows of each batch to ``apply``, which reads them once.
 
-    The batch number is committed with the tables, so a batch that Spark replays after a stop is not applied
-    twice. Progress is saved in the store's folder, which therefore serves one stream. With ``every``, such as
-    '5 minutes', the query keeps running; without it, it stops when it has caught up.
+    Each batch is one transaction, and its number is committed with the tables, so a batch that Spark replays
+    after a stop is not applied twice. Progress is saved in the store's folder, which therefore serves one stream.
+    With ``every``, such as '5 minutes', the query keeps running; without it, it stops when it has caught up.
     """
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:
-        # Even a replayed batch has to be computed, or the stream's own state would miss it.
-        rows = materialize(batch)
-        if batch_no > store.notes.get("last_batch", -1):
-            with store.transaction():
-                # A batch belongs to the stream's private session, in which adaptive execution is off.
-                apply(no_rows(store.spark, rows.schema).unionByName(rows))
-                store.notes["last_batch"] = batch_no
+        if batch_no <= store.notes.get("last_batch", -1):
+            # The batch is still computed, or the stream's own state would miss it.
+            batch.write.format("noop").mode("append").save()
+            return
+        with store.transaction():
+            # The union moves the batch out of the stream's private session, in which adaptive execution is off.
+            apply(no_rows(store.spark, batch.schema).unionByName(batch))
+            store.notes["last_batch"] = batch_no
 
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{store.folder}/_progress")
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{store.folder}/_progress")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _defaults(stream.sparkSession, _STATE_SETTINGS):
+    with _defaults(stream.sparkSession, _STREAM_SETTINGS):
         return writer.foreachBatch(apply_once).start()
 
 

@@ -11,7 +11,7 @@ from fleetmill.functions.numbers import total
 from fleetmill.incremental.parts import month_part, order_part
 from fleetmill.operators.conform import conform_trips
 from fleetmill.operators.dedupe import newest_versions
-from fleetmill.operators.joins import lookup
+from fleetmill.operators.joins import salted_lookup
 from fleetmill.operators.orders import if_plausible, is_preventive, order_versions
 from fleetmill.settings import PLAUSIBLE_YEARS
 from fleetmill.sources.store import Table, TableStore
@@ -37,6 +37,7 @@ def start_tonnes_since_service(feed_dir: str, store: TableStore, every: str | No
     both = trips.where(is_named() & F.col("fecha").isNotNull()).unionByName(versions, allowMissingColumns=True)
 
     def apply(batch: DataFrame) -> None:
+        batch = materialize(batch)
         new_versions = batch.where("fecha is null").select(*versions.columns)
         store.merge(SERVICES, new_versions, lambda stored, new: newest_versions(stored.unionByName(new), ["orden"]))
         new_trips = batch.where("fecha is not null").select("equipo", "fecha", F.lit(1).cast("long").alias("trips"), "toneladas")
@@ -61,7 +62,7 @@ def _updated_totals(store: TableStore, new_trips: DataFrame) -> DataFrame:
     months = () if first_month is None else range(first_month, (PLAUSIBLE_YEARS.last + 1) * 100)
 
     def since_service(trips: DataFrame, of: DataFrame) -> DataFrame:
-        dated = lookup(trips, of.select("equipo", "last_service"), ["equipo"], "inner")
+        dated = salted_lookup(trips, of.select("equipo", "last_service"), ["equipo"], "inner", spread_by="fecha")
         return dated.where("last_service is null or fecha >= last_service").drop("fecha")
 
     standing = trucks.select("equipo", "last_service", *(F.when(~F.col("moved"), F.col(name)).alias(name) for name in ("trips", "toneladas")))

@@ -42,19 +42,21 @@ DAILY_STOPS = Table(
 
 
 def first_deliveries(events: DataFrame, states: Sequence[str], feed_disorder: str | None) -> DataFrame:
-    """Drop repeated deliveries from a raw event stream.
+    """Drop repeated deliveries from a raw event stream. The query must run in update mode.
 
     If the feed hands events over in ``received_at`` order, give or take ``feed_disorder`` (such as '7 days'),
     ids are forgotten after that time: a repeat carries its first arrival time, so the watermark stops the older
     ones. With None nothing is assumed about the feed, and every id is remembered.
     """
     usable = usable_events(events, states)
-    if feed_disorder is None:
-        return usable.dropDuplicates(["evento_id"])
-    # A watermark starts at 1970, so a clock that was reset to before then must not count as late.
-    arrived = F.greatest(F.col("received_at").cast("timestamp"), F.timestamp_seconds(F.lit(1)))
-    watched = usable.withColumn("arrived", arrived).withWatermark("arrived", feed_disorder)
-    return watched.dropDuplicates(["evento_id", "arrived"]).drop("arrived")
+    if feed_disorder is not None:
+        # A watermark starts at 1970, so a clock that was reset to before then must not count as late.
+        arrived = F.greatest(F.col("received_at").cast("timestamp"), F.timestamp_seconds(F.lit(1)))
+        usable = usable.withColumn("arrived", arrived).withWatermark("arrived", feed_disorder)
+    # Unlike dropDuplicates, an aggregate collapses a flood of copies before the shuffle. Each batch has a
+    # timestamp of its own, so an event is new if the first and the last batch that brought it are the same.
+    deliveries = usable.withColumn("batch", F.current_timestamp()).groupBy(*usable.columns)
+    return deliveries.agg((F.min("batch") == F.max("batch")).alias("is_new")).where("is_new").drop("is_new", "arrived")
 
 
 def start_daily_stops(
@@ -77,9 +79,9 @@ def start_stop_bursts(
     """Keep ``ALERTS`` current from the event feed. An alert that a late stop extends or joins is replaced."""
 
     def extend_bursts(stops: DataFrame) -> None:
-        new = single_stop_bursts(stops)
+        new = materialize(single_stop_bursts(stops))
         # A stop near the turn of a month can still reach a burst that lies well inside its own month.
-        months = {row[0] for row in stops.select(month_part(F.col("momento"))).distinct().collect()}
+        months = {row[0] for row in new.select(month_part(F.col("first_stop"))).distinct().collect()}
         if months:
             parts = {*months, _ACROSS_MONTHS}
             bursts = materialize(merge_bursts(store.read(BURSTS, parts).unionByName(new)))

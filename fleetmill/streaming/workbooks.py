@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetmill.operators.sheets import FILE, conform_sheets
 from fleetmill.sources.folders import empty_files, stream_files
 from fleetmill.sources.store import Table, TableStore
-from fleetmill.sources.workbooks import decode_files, split_delivery
+from fleetmill.sources.workbooks import read_delivery
 from fleetmill.streaming.runner import keep_current
 
 _ORIGIN = "file_name string, kind string, sheet_no int, sheet_name string"
@@ -24,11 +24,11 @@ def start_workbook_ingest(drop_dir: str, store: TableStore, every: str | None =
     Files must appear in the folder complete, for instance by being renamed into it.
     """
 
-    def land(decoded: DataFrame) -> None:
-        delivery = split_delivery(decoded)
+    def land(files: DataFrame) -> None:
         # Spark passes no row for an empty file, so those are found by listing the folder.
         unreported = empty_files(store.spark, drop_dir).join(store.read(REJECTS), list(FILE), "left_anti")
+        delivery = read_delivery(files.unionByName(unreported))
         store.append(RECORDS, conform_sheets(delivery.rows))
-        store.append(REJECTS, delivery.rejects.unionByName(split_delivery(decode_files(unreported)).rejects))
+        store.append(REJECTS, delivery.rejects)
 
-    return keep_current(decode_files(stream_files(store.spark, drop_dir)), store, land, every)
+    return keep_current(stream_files(store.spark, drop_dir), store, land, every)

@@ -8,9 +8,7 @@ from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fleetmill.operators.joins import lookup
 from fleetmill.plans.catalog import JOBS
 from fleetmill.plans.fleet import Fleet
 from tests.building import session_settings
@@ -57,21 +55,6 @@ def test_no_pairing_of_all_rows_no_python_and_no_window_over_everything(spark, s
     assert not re.search(r"windowspecdefinition\((\S+ (ASC|DESC)|specifiedwindowframe)", plan)
 
 
-def test_the_partitions_of_a_hot_key_are_split_in_a_lookup(spark):
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-        "spark.sql.shuffle.partitions": "32",
-    }
-    with session_settings(spark, settings):
-        rows = spark.range(0, 60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS load")
-        joined = lookup(rows, rows.groupBy("key").agg(F.count("*").alias("n")), ["key"])
-        assert len(joined.collect()) == 60_000
-        assert "skew=true" in plan_of(joined)
-
-
 @pytest.mark.parametrize("job", ["filter_valid_period", "latest_orders", "standardize_units", "conform_sheets"])
 def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, sample_dir, job):
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):

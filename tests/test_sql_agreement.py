@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from concurrent.futures import Future, ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
 
+from fleetmill.operators import joins
 from fleetmill.plans.catalog import JOBS
 from fleetmill.plans.sql import statement_names
 from tests.building import session_settings
@@ -13,12 +15,11 @@ from tests.comparing import assert_matches_sql
 
 STATED_JOBS = [name for name in JOBS if name in statement_names()]
 
-# The awkward fleet runs the way large data does: in many slices, and with joins that shuffle.
+# The awkward fleet runs the way large data does: in many slices, and with salted joins that shuffle.
 AT_SCALE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-SETTINGS = {"awkward_dir": AT_SCALE, "sample_dir": {}, "empty_dir": {}}
 
 
-@pytest.fixture(scope="module", params=list(SETTINGS))
+@pytest.fixture(scope="module", params=["awkward_dir", "sample_dir", "empty_dir"])
 def comparisons(request, spark) -> dict[str, Future]:
     """The outcome for each selected job on one data folder. Small jobs mostly wait, so they run side by side."""
     folder = request.getfixturevalue(request.param)
@@ -28,7 +29,9 @@ def comparisons(request, spark) -> dict[str, Future]:
     def compare(job: str) -> None:
         assert_matches_sql(JOBS[job](spark, folder), job, folder)
 
-    with session_settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(6) as pool:
+    at_scale = request.param == "awkward_dir"
+    salting = patch.object(joins, "ROWS_PER_SALT", 3 if at_scale else joins.ROWS_PER_SALT)
+    with session_settings(spark, AT_SCALE if at_scale else {}), salting, ThreadPoolExecutor(6) as pool:
         return {job: pool.submit(compare, job) for job in selected}
 
 
