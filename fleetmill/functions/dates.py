@@ -32,6 +32,11 @@ def parse_date(text: Column) -> Column:
     return F.nullif(iso, F.lit(_ISO_WITHOUT_GROUPS)).try_cast("timestamp_ntz")
 
 
+def year_and_month(moment: Column | str) -> tuple[Column, Column]:
+    """The ``year`` and ``month`` columns of a date or time."""
+    return F.year(moment).alias("year"), F.month(moment).alias("month")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(20, 6)").cast("double")
 

@@ -33,7 +33,7 @@ def month_from_name(text: Column) -> Column:
 
 
 def split_period(text: Column) -> Column:
-    """A struct of ``month`` and ``year``, from a full date, '3.2021', '03/2021', '2021-3', 'enero 2021', 'marzo' or '3'.
+    """A struct of ``month`` and ``year`` from a date, '3.2021', '03/2021', '2021-3', 'enero 2021', 'marzo' or '3'.
 
     '10.202' is read too, since that is what a numeric cell makes of 10.2020. Nothing is checked or repaired.
     """

@@ -12,7 +12,9 @@ from fleetmill.sources.store import Table, TableStore
 from fleetmill.workspace import computed_once, materialize
 
 # Nearly every load mentions every working truck, so dividing this table into parts would save nothing.
-EQUIPMENT = Table("equipment", "equipo string, equipo_id bigint, first_loaded_at timestamp_ntz, last_loaded_at timestamp_ntz")
+EQUIPMENT = Table(
+    "equipment", "equipo string, equipo_id bigint, first_loaded_at timestamp_ntz, last_loaded_at timestamp_ntz"
+)
 
 
 def register_equipment(store: TableStore, haulage: DataFrame, orders: DataFrame) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetmill.incremental.parts import order_part, period_part
 from fleetmill.operators.conform import conform_orders, conform_trips
 from fleetmill.operators.dedupe import newest_versions
-from fleetmill.operators.facts import MONTH_KEY, add_up, ledger_entries, measures_of, order_entries, reversed_entries
+from fleetmill.operators.facts import add_up, ledger_entries, measures_of, order_entries, reversed_entries
 from fleetmill.sources.store import Table, TableStore
 from fleetmill.workspace import materialize
 
@@ -30,7 +30,7 @@ def refresh_fact(store: TableStore, load: str, haulage: DataFrame, orders: DataF
     """Add the raw rows of one named load, rewriting only the months they touch. A known name is skipped."""
     if load in applied_loads(store):
         return
-    versions = conform_orders(orders, ["orden", "loaded_at"]).select("orden", "loaded_at", *MONTH_KEY, "clase", "dias_om")
+    versions = conform_orders(orders, ["orden", "loaded_at"]).drop("inicio", "fin")
     arrived = materialize(newest_versions(versions, ["orden"]))
     parts = COUNTED_ORDERS.parts_of(arrived)
     counted = store.read(COUNTED_ORDERS, parts)

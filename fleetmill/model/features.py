@@ -59,7 +59,10 @@ def panel_with_conditions(trips: DataFrame, orders: DataFrame, trucks: DataFrame
 
     ``trips`` must have kept ``clima`` and ``tipo_ruta``. They are counted in the same pass that builds the fact.
     """
-    conditions = {"rainy": normalize_class(F.col("clima")) == RAIN, "unpaved": normalize_class(F.col("tipo_ruta")) == UNPAVED}
+    conditions = {
+        "rainy": normalize_class(F.col("clima")) == RAIN,
+        "unpaved": normalize_class(F.col("tipo_ruta")) == UNPAVED,
+    }
     flagged = trips.withColumns({name: holds.cast("int") for name, holds in conditions.items()})
     entries = trip_entries(flagged, also=list(conditions)).unionByName(order_entries(orders), allowMissingColumns=True)
     months = lookup(clean_months(measures_of(add_up(entries))), trucks.select("equipo", "fecha_alta"), ["equipo"])

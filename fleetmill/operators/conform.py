@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetmill.functions.dates import parse_date, whole_days_between
+from fleetmill.functions.dates import parse_date, whole_days_between, year_and_month
 from fleetmill.functions.equipment import equipment_key
 from fleetmill.functions.numbers import to_number
 from fleetmill.functions.periods import repair_year, resolve_period
@@ -34,8 +34,7 @@ def conform_trips(raw: DataFrame, keep: Sequence[str] = (), roles: RoleOverrides
         parse_date(cells["date"]).alias("fecha"),
         to_number(cells["tonnage"]).alias("toneladas"),
     )
-    period = F.year("fecha").alias("year"), F.month("fecha").alias("month")
-    return parsed.select(*keep, "equipo", "fecha", *period, "toneladas")
+    return parsed.select(*keep, "equipo", "fecha", *year_and_month("fecha"), "toneladas")
 
 
 def conform_orders(raw: DataFrame, keep: Sequence[str] = (), roles: RoleOverrides | None = None) -> DataFrame:

@@ -20,7 +20,9 @@ def newest_versions(rows: DataFrame, keys: Sequence[str], version: str = "loaded
     return rows.withColumn("_recency", F.row_number().over(newest_first)).where("_recency = 1").drop("_recency")
 
 
-def summarize_versions(rows: DataFrame, keys: Sequence[str], version: str = "loaded_at", **summaries: Column) -> DataFrame:
+def summarize_versions(
+    rows: DataFrame, keys: Sequence[str], version: str = "loaded_at", **summaries: Column
+) -> DataFrame:
     """``newest_versions`` together with aggregates over all versions, which replace or add columns."""
     newest = F.max_by(F.struct(*rows.drop(*keys, *summaries).columns), version).alias("_newest")
     grouped = rows.groupBy(*keys).agg(newest, *(summary.alias(name) for name, summary in summaries.items()))

@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetmill.functions.dates import SECONDS_PER_HOUR, each_day, each_month, hours_between, month_start, seconds_between
+from fleetmill.functions.dates import (
+    SECONDS_PER_HOUR,
+    each_day,
+    each_month,
+    hours_between,
+    month_start,
+    seconds_between,
+)
 from fleetmill.functions.equipment import is_named
 from fleetmill.functions.numbers import total
 from fleetmill.operators.intervals import merge_intervals

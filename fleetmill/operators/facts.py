@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,26 +28,36 @@ LEDGER_AMOUNTS = ("toneladas_total", "order_days")
 LEDGER_COUNTS = ("trips", *ORDER_COUNTS, "timed_orders")
 
 
-class FactTables(NamedTuple):
-    """The results of one transform run, under the names they are published with."""
+class FactTables:
+    """The four tables of one transform run, under their published names. The trips are read once for all of them."""
 
-    dim_equipos: DataFrame
-    fct_mes_equipo: DataFrame
-    fct_mes_equipo_clean: DataFrame
-    mantenimiento_detalle: DataFrame
+    NAMES = ("dim_equipos", "fct_mes_equipo", "fct_mes_equipo_clean", "mantenimiento_detalle")
 
+    def __init__(self, trips: DataFrame, orders: DataFrame, years: YearRange = PLAUSIBLE_YEARS) -> None:
+        self._orders = orders
+        self._months = materialize(monthly_measures(trips, orders))
+        self._clean = clean_months(self._months, years)
 
-def build_fact_tables(trips: DataFrame, orders: DataFrame, years: YearRange = PLAUSIBLE_YEARS) -> FactTables:
-    """Turn conformed trips and orders into the four tables. The trips are read once for all of them."""
-    months = materialize(monthly_measures(trips, orders))
-    ids = number_rows(distinct_equipment(months), ["equipo"], "equipo_id")
-    clean = clean_months(months, years)
-    return FactTables(
-        dim_equipos=prune_dimension(ids, clean),
-        fct_mes_equipo=attach_equipment_id(months, ids),
-        fct_mes_equipo_clean=attach_equipment_id(clean, ids),
-        mantenimiento_detalle=maintenance_detail(orders, clean),
-    )
+    @cached_property
+    def _ids(self) -> DataFrame:
+        """Keys are numbered before cleaning, so an id means the same truck in all four tables."""
+        return number_rows(distinct_equipment(self._months), ["equipo"], "equipo_id")
+
+    @property
+    def dim_equipos(self) -> DataFrame:
+        return prune_dimension(self._ids, self._clean)
+
+    @property
+    def fct_mes_equipo(self) -> DataFrame:
+        return attach_equipment_id(self._months, self._ids)
+
+    @property
+    def fct_mes_equipo_clean(self) -> DataFrame:
+        return attach_equipment_id(self._clean, self._ids)
+
+    @property
+    def mantenimiento_detalle(self) -> DataFrame:
+        return maintenance_detail(self._orders, self._clean)
 
 
 def monthly_measures(trips: DataFrame, orders: DataFrame) -> DataFrame:
@@ -166,6 +176,7 @@ def distinct_equipment(rows: DataFrame) -> DataFrame:
 
 
 def attach_equipment_id(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Put the id first. A truck has only one fact row per month, so this join needs no salt."""
     return lookup(rows, ids, ["equipo"]).select("equipo_id", *rows.columns)
 
 

@@ -34,7 +34,7 @@ def repeat_failures(orders: DataFrame, within_hours: float = THIRTY_DAYS) -> Dat
         .rows
     )
     return chained.where(is_repeat).select(
-        *("orden", "equipo", "componente", "inicio"),
+        "orden", "equipo", "componente", "inicio",
         F.col("previous.orden").alias("previous_orden"),
         F.col("previous.centro_trabajo").alias("previous_centro"),
         gap.alias("gap_hours"),
@@ -51,10 +51,11 @@ def usage_between_failures(orders: DataFrame, trips: DataFrame) -> DataFrame:
         .groupBy("equipo", "at")
         .agg(F.count("*").alias("trips"), *(F.sum(name).alias(name) for name in TRIP_MEASURES))
     )
+    both = failures.unionByName(hauled, allowMissingColumns=True)
     # Failures come first among equal times, so a trip at the very start of one counts towards the next.
     failure_start = F.when(F.col("orden").isNotNull(), F.col("at"))
     timeline = (
-        SortedGroups(failures.unionByName(hauled, allowMissingColumns=True), ["equipo"], ["at", F.asc_nulls_last("orden")])
+        SortedGroups(both, ["equipo"], ["at", F.asc_nulls_last("orden")])
         .scan(next_failure=first_after(F.col("orden")), last_start=last_before(failure_start))
         .rows
     )
@@ -71,7 +72,7 @@ def preventive_effectiveness(orders: DataFrame) -> DataFrame:
     """For each finished preventive order, the truck's first failure from its end on, if there is one."""
     is_service = is_preventive() & is_named() & F.col("horas").isNotNull()
     marks = orders.where(is_service | F.col("falla")).select(
-        *("orden", "equipo", "centro_trabajo", "falla"),
+        "orden", "equipo", "centro_trabajo", "falla",
         F.when(F.col("falla"), F.col("inicio")).otherwise(F.col("fin")).alias("at"),
     )
     timeline = SortedGroups(marks, ["equipo"], ["at", "falla", "orden"]).scan(
@@ -79,7 +80,7 @@ def preventive_effectiveness(orders: DataFrame) -> DataFrame:
     )
     hours = hours_between(F.col("at"), F.col("failure.at"))
     return timeline.rows.where("not falla").select(
-        *("orden", "equipo", "centro_trabajo"),
+        "orden", "equipo", "centro_trabajo",
         F.col("at").alias("fin"),
         F.col("failure.orden").alias("next_failure_orden"),
         hours.alias("hours_to_failure"),

@@ -42,7 +42,9 @@ def component_spells(orders: DataFrame) -> DataFrame:
 def survival_curve(spells: DataFrame) -> DataFrame:
     """The Kaplan-Meier estimate per component, at each length in whole days at which a spell ended in failure."""
     days = F.floor(F.col("seconds") / SECONDS_PER_DAY).cast("int").alias("days")
-    lengths = spells.groupBy("componente", days).agg(F.count("*").alias("ended"), F.count_if("failed").alias("failures"))
+    lengths = spells.groupBy("componente", days).agg(
+        F.count("*").alias("ended"), F.count_if("failed").alias("failures")
+    )
     # Each window partition has at most one row per day of the plausible years.
     by_length = Window.partitionBy("componente")
     at_risk = lengths.withColumn("at_risk", F.sum("ended").over(by_length.orderBy(F.desc("days"))))
@@ -79,11 +81,13 @@ def fit_weibull(spells: DataFrame, horizon_hours: int = 720) -> DataFrame:
             F.array(*(F.sum((v - centre) ** order) for order in range(_MOMENTS + 1))).alias("moments"),
         )
     )
-    fits = bins.groupBy("componente").applyInPandas(_maximize_likelihood, "componente string, shape double, ratio double")
+    fits = bins.groupBy("componente").applyInPandas(
+        _maximize_likelihood, "componente string, shape double, ratio double"
+    )
 
     scale = F.col("ratio") * F.col("longest") / SECONDS_PER_HOUR
     return components.join(fits, "componente", "left").select(
-        *("componente", "failures", "censored", "shape"),
+        "componente", "failures", "censored", "shape",
         scale.alias("scale_hours"),
         F.exp(-((horizon_hours / scale) ** F.col("shape"))).alias(f"reliability_{horizon_hours}h"),
     )

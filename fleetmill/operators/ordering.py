@@ -107,7 +107,9 @@ class SortedGroups:
 
     def _carries(self, scans: dict[str, Scan]) -> DataFrame:
         """For each slice of a group that has several, the scans' results over the group's other slices."""
-        summaries = self._sliced.groupBy(_SLICE, *self._keys).agg(*(scan.of_slice.alias(name) for name, scan in scans.items()))
+        summaries = self._sliced.groupBy(_SLICE, *self._keys).agg(
+            *(scan.of_slice.alias(name) for name, scan in scans.items())
+        )
         carried = (
             scan.over_frame(F.col(name)).over(_one_side(self._keys, _SLICE, scan.side)).alias(name)
             for name, scan in scans.items()

@@ -50,8 +50,8 @@ def latest_orders(raw: DataFrame, years: YearRange = PLAUSIBLE_YEARS) -> DataFra
     hours = F.when(F.col("fin") >= F.col("inicio"), hours_between(F.col("inicio"), F.col("fin")))
     is_failure = is_corrective() & F.col("inicio").isNotNull() & is_named()
     return newest_versions(order_versions(raw, years), ["orden"]).select(
-        *("orden", "equipo", "clase", "year", "month", "inicio", "fin"),
+        "orden", "equipo", "clase", "year", "month", "inicio", "fin",
         hours.alias("horas"),
-        *("costo", *CODE_COLUMNS, "orden_superior"),
+        "costo", *CODE_COLUMNS, "orden_superior",
         is_failure.alias("falla"),
     )

@@ -36,8 +36,13 @@ def check_total(what: str, expected: int, found: int) -> None:
 
 def with_fate(months: DataFrame, years: YearRange = PLAUSIBLE_YEARS) -> DataFrame:
     """Mark each fact row with the first cleaning rule that drops it, or as 'kept'."""
-    fate = F.when(~has_valid_period(years), "bad_period").when(~is_productive(), "no_tonnage").when(~is_named(), "no_name")
-    return months.withColumn("fate", fate.otherwise(KEPT))
+    fate = (
+        F.when(~has_valid_period(years), "bad_period")
+        .when(~is_productive(), "no_tonnage")
+        .when(~is_named(), "no_name")
+        .otherwise(KEPT)
+    )
+    return months.withColumn("fate", fate)
 
 
 def fate_totals(fated: DataFrame) -> DataFrame:
@@ -60,7 +65,10 @@ def activity_counts(fact: DataFrame) -> DataFrame:
 
 
 def _activity() -> list[Column]:
-    return [F.count_if(F.col("om_total") > 0).alias("rows_with_orders"), F.count_if(is_productive()).alias("rows_with_tonnage")]
+    return [
+        F.count_if(F.col("om_total") > 0).alias("rows_with_orders"),
+        F.count_if(is_productive()).alias("rows_with_tonnage"),
+    ]
 
 
 def control_totals(tables: dict[str, DataFrame]) -> DataFrame:

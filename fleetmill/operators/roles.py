@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Mapping
 from functools import reduce
@@ -61,15 +60,19 @@ def bind_roles(table: DataFrame, kind: str, overrides: Mapping[str, str | None]
     return found | dict(overrides or {})
 
 
-def role_patterns(kind: Column) -> Column:
-    """All ``(role, priority, pattern)`` entries of a kind as an array; null for an unknown kind."""
-    entries = {
-        name: [
-            {"role": role, "priority": priority, "pattern": pattern}
-            for role, patterns in roles.items()
-            for priority, pattern in enumerate(patterns)
-        ]
-        for name, roles in ROLE_PATTERNS.items()
-    }
-    schema = "map<string, array<struct<role string, priority int, pattern string>>>"
-    return F.try_element_at(F.from_json(F.lit(json.dumps(entries)), schema), kind)
+def best_column(role: str) -> Column:
+    """Aggregate: ``bind_roles`` for one role, over rows that hold a sheet's ``kind``, ``sheet_no`` and ``names``."""
+    # With one name per line, the first line that fits a pattern is the leftmost such column.
+    lines = F.array_join("names", "\n")
+
+    def candidate(kind: str, priority: int, pattern: str) -> Column:
+        name = F.regexp_extract(lines, f"(?m)^.*(?:{pattern}).*", 0)
+        rank = F.struct(F.lit(priority).alias("priority"), "sheet_no", name.alias("name"))
+        return F.when((F.col("kind") == kind) & lines.rlike(f"(?m){pattern}"), rank)
+
+    candidates = (
+        candidate(kind, priority, pattern)
+        for kind, roles in ROLE_PATTERNS.items()
+        for priority, pattern in enumerate(roles.get(role, ()))
+    )
+    return F.min(F.coalesce(*candidates))["name"]

@@ -14,8 +14,8 @@ from fleetmill.functions.headers import column_names, header_cells, is_filled
 from fleetmill.functions.numbers import to_number
 from fleetmill.functions.text import null_if_empty
 from fleetmill.operators.conform import type_order_cells
-from fleetmill.operators.joins import lookup, salted_lookup
-from fleetmill.operators.roles import ROLES, role_patterns
+from fleetmill.operators.joins import salted_lookup
+from fleetmill.operators.roles import ROLE_PATTERNS, ROLES, best_column
 from fleetmill.workspace import computed_once, materialize
 
 FILE = ("file_name", "kind")
@@ -75,29 +75,27 @@ def stack_sheets(rows: DataFrame) -> DataFrame:
 
 
 def workbook_roles(headers: DataFrame) -> DataFrame:
-    """For each workbook and role of its kind, the best-fitting ``column_name`` over all its sheets, or null."""
-    candidates = header_columns(headers).select("*", F.inline(role_patterns(F.col("kind"))))
-    rank = F.when(F.rlike("column_name", "pattern"), F.struct("priority", _place()))
-    return candidates.groupBy(*FILE, "role").agg(F.min_by("column_name", rank).alias("column_name"))
+    """One row per workbook, with the name of the column that serves each role over all its sheets, or null."""
+    return headers.groupBy(*FILE).agg(*(best_column(role).alias(role) for role in ROLES))
 
 
 def role_report(rows: DataFrame) -> DataFrame:
-    """``workbook_roles`` for every workbook, including those without any header."""
-    roles = F.array_distinct(role_patterns(F.col("kind"))["role"])
-    expected = rows.select(*FILE).distinct().withColumn("role", F.explode(roles))
-    return lookup(expected, workbook_roles(sheet_headers(rows)), [*FILE, "role"])
+    """The ``column_name`` for each ``role`` of every workbook's kind, including workbooks without any header."""
+    workbooks = rows.select(*FILE).distinct().join(workbook_roles(sheet_headers(rows)), list(FILE), "left")
+    by_kind = (
+        F.when(F.col("kind") == kind, F.map_from_arrays(F.lit(list(roles)), F.array(*roles)))
+        for kind, roles in ROLE_PATTERNS.items()
+    )
+    return workbooks.select(*FILE, F.explode(F.coalesce(*by_kind)).alias("role", "column_name"))
 
 
 def conform_sheets(rows: DataFrame) -> DataFrame:
     """Typed trips and orders in one schema, each workbook read through its own roles.
 
-    Roles that a kind lacks read as null, so one projection types both kinds.
+    Roles that a kind lacks read as null, so one projection types both kinds. Other kinds give no rows.
     """
-    headers = materialize(sheet_headers(rows))
-    bound = workbook_roles(headers).groupBy(*FILE).agg(
-        *(F.max(F.when(F.col("role") == role, F.col("column_name"))).alias(role) for role in ROLES)
-    )
-    layouts = lookup(headers, bound, FILE, "inner").select(
+    headers = materialize(sheet_headers(rows.where(F.col("kind").isin(*ROLE_PATTERNS))))
+    layouts = headers.join(workbook_roles(headers), list(FILE)).select(
         *SHEET,
         F.size("names").alias("width"),
         (F.col("start").isNotNull() & F.col("end").isNotNull()).alias("has_span"),

@@ -13,7 +13,7 @@ from fleetmill.workspace import computed_once
 
 # A quantile's position is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
-# 2^14 registers take at most 8 KB per sketch and give a standard error of 0.8%.
+# 2^14 registers take at most 16 KB per sketch and give a standard error of 0.8%.
 SKETCH_BITS = 14
 
 
@@ -54,7 +54,13 @@ def estimate_activity(sketches: DataFrame) -> DataFrame:
     estimates = sketches.rollup("year", "month").agg(
         level.alias("level"),
         F.sum("trips").alias("trips"),
-        F.hll_sketch_estimate(F.hll_union_agg("trucks")).alias("n_equipment"),
-        F.hll_sketch_estimate(F.hll_union_agg("truck_days")).alias("truck_days"),
+        _distinct_count("trucks").alias("n_equipment"),
+        _distinct_count("truck_days").alias("truck_days"),
     )
     return estimates.select("level", "year", "month", "trips", "n_equipment", "truck_days")
+
+
+def _distinct_count(sketch: str) -> Column:
+    """Aggregate. A sketch remembers the order of its rows until it is merged, so each is also merged with itself."""
+    merged = F.hll_union_agg(sketch)
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))

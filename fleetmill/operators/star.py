@@ -49,7 +49,10 @@ def build_star(orders: DataFrame, trucks: DataFrame) -> dict[str, DataFrame]:
 
 def count_orphans(tables: Mapping[str, DataFrame]) -> int:
     """The number of distinct ids in the fact that their dimension doesn't have."""
-    missing = (tables[FACT].select(key).distinct().join(tables[name], key, "left_anti") for name, (key, _) in DIMENSIONS.items())
+    missing = (
+        tables[FACT].select(key).distinct().join(tables[name], key, "left_anti")
+        for name, (key, _) in DIMENSIONS.items()
+    )
     return reduce(DataFrame.union, missing).count()
 
 

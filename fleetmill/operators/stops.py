@@ -92,7 +92,9 @@ def daily_stops(stops: DataFrame) -> DataFrame:
 def single_stop_bursts(stops: DataFrame) -> DataFrame:
     """Each distinct stop event as a burst of its own, ready for ``merge_bursts``."""
     moment = F.col("momento")
-    return stops.select("equipo", moment.alias("first_stop"), moment.alias("last_stop"), F.lit(1).cast("long").alias("stops"))
+    return stops.select(
+        "equipo", moment.alias("first_stop"), moment.alias("last_stop"), F.lit(1).cast("long").alias("stops")
+    )
 
 
 def merge_bursts(bursts: DataFrame, gap_minutes: int = BURST_GAP_MINUTES) -> DataFrame:

@@ -52,9 +52,9 @@ def idle_spells(months: DataFrame, years: YearRange = PLAUSIBLE_YEARS) -> DataFr
     dated = filter_named(filter_valid_period(months, years)).withColumn("stopped", F.max(worked).over(earlier))
 
     idle_counts = {"haulage_rows": "dias_registros", "om_total": "om_total", "om_pmm1": "om_pmm1"}
+    while_idle = {name: F.sum(F.when(~is_productive(), F.col(count))) for name, count in idle_counts.items()}
     gaps = dated.groupBy("equipo", "stopped").agg(
-        F.max(worked).alias("resumed"),
-        *(F.zeroifnull(F.sum(F.when(~is_productive(), F.col(count)))).alias(name) for name, count in idle_counts.items()),
+        F.max(worked).alias("resumed"), *(F.zeroifnull(count).alias(name) for name, count in while_idle.items())
     )
     return gaps.select(
         "equipo",
@@ -108,14 +108,16 @@ def failure_rate_by_age(clean: DataFrame, trucks: DataFrame) -> DataFrame:
 def equipment_scorecard(clean: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per valid truck with its tonnes, failure and repair times, availability and cost."""
     orders = materialize(orders.select("equipo", "clase", "inicio", "fin", "horas", "costo", "falla"))
-    hauled = clean.groupBy("equipo", "equipo_id").agg(F.count("*").alias("active_months"), total("toneladas_total").alias("toneladas"))
+    hauled = clean.groupBy("equipo", "equipo_id").agg(
+        F.count("*").alias("active_months"), total("toneladas_total").alias("toneladas")
+    )
     card = (
         hauled.join(truck_indicators(orders), "equipo", "left")
         .join(overall_availability(downtime_episodes(orders)), "equipo", "left")
         .fillna({"failures": 0, "availability_pct": 100.0, "total_cost": 0.0})
     )
     return card.select(
-        *("equipo", "equipo_id", "active_months", "toneladas"),
-        *("failures", "mtbf_hours", "mttr_hours", "corrective_rate", "availability_pct", "total_cost"),
+        "equipo", "equipo_id", "active_months", "toneladas",
+        "failures", "mtbf_hours", "mttr_hours", "corrective_rate", "availability_pct", "total_cost",
         F.try_divide("total_cost", "toneladas").alias("cost_per_tonne"),
     )

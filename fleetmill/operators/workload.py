@@ -32,7 +32,9 @@ def orders_rollup(orders: DataFrame) -> DataFrame:
     ``level`` adds 4, 2 and 1 for each of the three that is left out, which tells a subtotal from a missing period.
     The cube multiplies its input by eight, so it runs on truck-months and not on orders.
     """
-    months = orders.groupBy(*MONTH_KEY).agg(*_order_counts(), F.sum("horas").alias("hours"), F.count("horas").alias("timed"))
+    months = orders.groupBy(*MONTH_KEY).agg(
+        *_order_counts(), F.sum("horas").alias("hours"), F.count("horas").alias("timed")
+    )
     totals = months.cube(*MONTH_KEY).agg(
         F.grouping_id().cast("int").alias("level"),
         *(F.sum(name).alias(name) for name in ORDER_COUNTS),
@@ -46,7 +48,7 @@ def orders_year_over_year(orders: DataFrame, years: YearRange = PLAUSIBLE_YEARS)
     yearly = orders.where(is_named() & years.holds(F.col("year"))).groupBy("equipo", "year").agg(*_order_counts())
     year_before = Window.partitionBy("equipo").orderBy("year").rangeBetween(-1, -1)
     return yearly.select(
-        *("equipo", "year", "om_pmm1", "om_pmm2"),
+        "equipo", "year", "om_pmm1", "om_pmm2",
         (F.col("om_total") - F.col("om_pmm1") - F.col("om_pmm2")).alias("om_other"),
         "om_total",
         F.max("om_total").over(year_before).alias("prev_total"),

@@ -50,7 +50,7 @@ def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each distinct date text of both sources is read; null marks those that cannot be."""
     cells = Fleet(spark, data_dir).cells("raw_text", ["fecha_de_movimiento"], ["fecha_inicio", "fecha_fin"])
     texts = _tally(cells, "raw_text", "n_cells").withColumn("parsed", dates.parse_date(F.col("raw_text")))
-    return texts.select("raw_text", "parsed", F.year("parsed").alias("year"), F.month("parsed").alias("month"), "n_cells")
+    return texts.select("raw_text", "parsed", *dates.year_and_month("parsed"), "n_cells")
 
 
 def split_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,8 @@ def repair_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the number that is read from each distinct weight, time, distance or cost text."""
     cells = Fleet(spark, data_dir).cells("raw_text", ["peso_neto", "operacion", "distancia"], ["costo"])
-    return _tally(cells, "raw_text", "n_cells").select("raw_text", numbers.to_number(F.col("raw_text")).alias("number"), "n_cells")
+    texts = _tally(cells, "raw_text", "n_cells")
+    return texts.select("raw_text", numbers.to_number(F.col("raw_text")).alias("number"), "n_cells")
 
 
 def normalize_class(spark: SparkSession, data_dir: str) -> DataFrame:

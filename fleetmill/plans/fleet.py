@@ -58,7 +58,7 @@ class Fleet:
         return facts.clean_months(self.months(), self.years)
 
     def fact_tables(self) -> facts.FactTables:
-        return facts.build_fact_tables(self.trips(), self.order_rows(), self.years)
+        return facts.FactTables(self.trips(), self.order_rows(), self.years)
 
     def panel(self) -> DataFrame:
         return build_panel(self.clean_months())

@@ -16,7 +16,7 @@ from fleetmill.model.forest import (
     store_forest,
     stored_forest,
 )
-from fleetmill.model.schedule import PlanningSettings, plan_maintenance
+from fleetmill.model.schedule import USUAL_PLANNING, PlanningSettings, plan_maintenance
 from fleetmill.model.splits import held_out_rows, train_rows
 from fleetmill.operators.panel import LABEL, PANEL_KEY, build_panel
 from fleetmill.plans.fleet import Fleet
@@ -51,7 +51,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the confusion matrix, on the held-out months, of the rule that a truck which failed last time fails again."""
+    """Give the held-out confusion matrix of the rule that a truck which failed last time fails again."""
     return metrics.confusion_matrix(metrics.failed_last_time(held_out_rows(Fleet(spark, data_dir).split_panel())))
 
 
@@ -131,7 +131,7 @@ def forest_with_conditions(spark: SparkSession, data_dir: str, settings: ForestS
     return scored.select(*PANEL_KEY, LABEL, *features.CONDITION_FEATURES, "probability", "prediction")
 
 
-def maintenance_schedule(spark: SparkSession, data_dir: str, settings: PlanningSettings = PlanningSettings()) -> DataFrame:
+def maintenance_schedule(spark: SparkSession, data_dir: str, settings: PlanningSettings = USUAL_PLANNING) -> DataFrame:
     """Book the coming month's preventive services for the trucks whose failure is likeliest and costliest."""
     coming = next_month_forecast(spark, data_dir).where(F.col("split") == forecast.NEXT)
     risks = coming.select(*PANEL_KEY, F.col("probability").alias("risk"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetmill.model import metrics
 from fleetmill.model.forest import FULL_FOREST, Forest, ForestSettings, fit_forest, predict, rank_features
 from fleetmill.model.splits import held_out_rows, temporal_split, train_rows
-from fleetmill.operators.facts import FactTables, build_fact_tables
+from fleetmill.operators.facts import FactTables
 from fleetmill.operators.panel import LABEL, build_sorted_panel
 from fleetmill.operators.quality import activity_counts, control_totals
 from fleetmill.operators.sheets import conform_sheets
@@ -39,7 +39,8 @@ class Run:
 def dashboard_tables(facts: FactTables) -> dict[str, DataFrame]:
     """The six published tables. Dashboards know the panel under two names."""
     panel = materialize(build_sorted_panel(facts.fct_mes_equipo_clean))
-    return {**facts._asdict(), "ml_equipo_mes": panel, "ml_equipo_mes_clean": panel}
+    transformed = {name: getattr(facts, name) for name in FactTables.NAMES}
+    return {**transformed, "ml_equipo_mes": panel, "ml_equipo_mes_clean": panel}
 
 
 def run_from_workbooks(
@@ -58,7 +59,7 @@ def run_from_workbooks(
     """
     delivery = read_delivery(read_files(spark, usage_dir, USAGE).unionByName(read_files(spark, orders_dir, ORDERS)))
     records = materialize(conform_sheets(delivery.rows).drop("file_name", "sheet_no", "sheet_name", "row_no"))
-    facts = build_fact_tables(records.where(F.col("kind") == USAGE), records.where(F.col("kind") == ORDERS), years)
+    facts = FactTables(records.where(F.col("kind") == USAGE), records.where(F.col("kind") == ORDERS), years)
     store = TableStore(spark, output_dir)
     store.publish({**dashboard_tables(facts), "rejects": delivery.rejects}, file_format)
 

@@ -1,6 +1,7 @@
 WITH fated AS (
     SELECT *, CASE
-        WHEN year IS NULL OR year NOT BETWEEN 2000 AND 2100 OR month IS NULL OR month NOT BETWEEN 1 AND 12 THEN 'bad_period'
+        WHEN year IS NULL OR year NOT BETWEEN 2000 AND 2100 OR month IS NULL OR month NOT BETWEEN 1 AND 12
+            THEN 'bad_period'
         WHEN toneladas_total <= 0 THEN 'no_tonnage'
         WHEN equipo = '' THEN 'no_name'
         ELSE 'kept'

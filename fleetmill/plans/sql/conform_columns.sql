@@ -15,6 +15,7 @@ SELECT
     file_name, kind, role,
     first(column_name ORDER BY priority, stacked_no) FILTER (regexp_matches(column_name, pattern)) AS column_name
 FROM (SELECT DISTINCT file_name, kind FROM sheet_rows)
-JOIN (SELECT kind, role, unnest(patterns) AS pattern, generate_subscripts(patterns, 1) AS priority FROM roles) USING (kind)
+JOIN (SELECT kind, role, unnest(patterns) AS pattern, generate_subscripts(patterns, 1) AS priority FROM roles)
+    USING (kind)
 LEFT JOIN {{workbook_columns}} USING (file_name)
 GROUP BY file_name, kind, role

@@ -1,5 +1,6 @@
 WITH spans AS (
-    SELECT *, max(fin) OVER (PARTITION BY equipo ORDER BY inicio, orden ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+    SELECT *, max(fin)
+        OVER (PARTITION BY equipo ORDER BY inicio, orden ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
     FROM {{latest_orders}}
     WHERE equipo <> '' AND horas > 0
 ), numbered AS (

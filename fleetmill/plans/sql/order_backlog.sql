@@ -3,7 +3,8 @@ WITH used AS (
     FROM {{latest_orders}}
     WHERE inicio IS NOT NULL AND (fin IS NULL OR fin >= inicio)
 ), calendar AS (
-    SELECT centro_trabajo, unnest(generate_series(min(started), (SELECT max(started) FROM used), INTERVAL 1 DAY))::DATE AS day
+    SELECT centro_trabajo,
+        unnest(generate_series(min(started), (SELECT max(started) FROM used), INTERVAL 1 DAY))::DATE AS day
     FROM used
     GROUP BY centro_trabajo
 )

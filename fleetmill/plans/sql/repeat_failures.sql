@@ -7,9 +7,11 @@ WITH gaps AS (
     WHERE falla AND componente IS NOT NULL
     WINDOW history AS (PARTITION BY equipo, componente ORDER BY inicio, orden)
 ), chains AS (
-    SELECT *, count(*) FILTER (gap_hours > 720) OVER (PARTITION BY equipo, componente ORDER BY inicio, orden) AS chain_no
+    SELECT *,
+        count(*) FILTER (gap_hours > 720) OVER (PARTITION BY equipo, componente ORDER BY inicio, orden) AS chain_no
     FROM gaps
 )
-SELECT * EXCLUDE (chain_no), row_number() OVER (PARTITION BY equipo, componente, chain_no ORDER BY inicio, orden) AS streak
+SELECT * EXCLUDE (chain_no),
+    row_number() OVER (PARTITION BY equipo, componente, chain_no ORDER BY inicio, orden) AS streak
 FROM chains
 QUALIFY streak >= 2

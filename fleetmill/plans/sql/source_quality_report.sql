@@ -5,7 +5,8 @@ WITH typed AS (
     UNION ALL
     SELECT 'orders', origen_file, origen_hoja, loaded_at, equipo, year, month, dias_om < 0 FROM {{typed_orders}}
 ), distinct_rows AS (
-    SELECT 'usage' AS source, origen_file, origen_hoja, count(*) AS n FROM (SELECT DISTINCT * FROM haulage_records) GROUP BY ALL
+    SELECT 'usage' AS source, origen_file, origen_hoja, count(*) AS n
+    FROM (SELECT DISTINCT * FROM haulage_records) GROUP BY ALL
     UNION ALL
     SELECT 'orders', origen_file, origen_hoja, count(*) FROM (SELECT DISTINCT * FROM work_orders) GROUP BY ALL
 )

@@ -1,4 +1,5 @@
-WITH by_position AS {{positional_split}}, periods AS (SELECT list(DISTINCT periodo ORDER BY periodo) AS known FROM by_position)
+WITH by_position AS {{positional_split}},
+    periods AS (SELECT list(DISTINCT periodo ORDER BY periodo) AS known FROM by_position)
 SELECT
     equipo, periodo, y_pmm1, cutoff,
     CASE WHEN cutoff IS NULL THEN split WHEN periodo < cutoff THEN 'train' ELSE 'test' END AS split

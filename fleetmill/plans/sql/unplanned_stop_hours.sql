@@ -1,5 +1,6 @@
 WITH states AS (
-    SELECT *, date_diff('microsecond', momento, lead(momento) OVER (PARTITION BY equipo ORDER BY momento, evento_id)) / 3600e6 AS hours
+    SELECT *, date_diff('microsecond', momento,
+        lead(momento) OVER (PARTITION BY equipo ORDER BY momento, evento_id)) / 3600e6 AS hours
     FROM {{distinct_events}}
     WHERE tipo IN ('PARADA_NO_PROGRAMADA', 'PARADA_PROGRAMADA', 'MARCHA')
 )

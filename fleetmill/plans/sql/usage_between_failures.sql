@@ -7,5 +7,6 @@ WITH runs AS (
 SELECT
     runs.*, count(fecha) AS trips, coalesce(fsum(toneladas), 0) AS toneladas,
     coalesce(fsum(horas_operacion), 0) AS horas_operacion, coalesce(fsum(km), 0) AS km
-FROM runs LEFT JOIN {{measured_trips}} hauled ON hauled.equipo = runs.equipo AND fecha >= previous_inicio AND fecha < inicio
+FROM runs
+LEFT JOIN {{measured_trips}} hauled ON hauled.equipo = runs.equipo AND fecha >= previous_inicio AND fecha < inicio
 GROUP BY ALL

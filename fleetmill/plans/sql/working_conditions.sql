@@ -1,6 +1,7 @@
 SELECT
     equipo, periodo, rain_share, unpaved_share,
-    CASE WHEN date_diff('month', fecha_alta, periodo) >= 0 THEN date_diff('month', fecha_alta, periodo)::INTEGER END AS age_months
+    CASE WHEN date_diff('month', fecha_alta, periodo) >= 0
+        THEN date_diff('month', fecha_alta, periodo)::INTEGER END AS age_months
 FROM {{clean_fact}}
 JOIN (
     SELECT

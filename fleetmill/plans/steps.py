@@ -62,7 +62,8 @@ def filter_named(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_corrective(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each clean truck-month's corrective orders next to the label that the models learn."""
-    return panel.label_corrective(Fleet(spark, data_dir).clean_months()).select(*panel.PANEL_KEY, "om_pmm1", panel.LABEL)
+    labelled = panel.label_corrective(Fleet(spark, data_dir).clean_months())
+    return labelled.select(*panel.PANEL_KEY, "om_pmm1", panel.LABEL)
 
 
 def lag_features(spark: SparkSession, data_dir: str, steps: int = 1) -> DataFrame:

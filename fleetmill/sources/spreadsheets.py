@@ -30,7 +30,7 @@ ROWS_PER_WORKBOOK = 100_000
 # A spreadsheet holds numbers as doubles, so larger whole numbers are written as text.
 _LARGEST_EXACT_NUMBER = 2**53 - 1
 _TEXT_CELL = '<c t="inlineStr"><is><t xml:space="preserve">%s</t></is></c>'
-_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f￾￿]|_(?=x[0-9A-Fa-f]{4})")
+_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
 
 # The fixed members of a workbook with one sheet. Style 1 shows a date.
 _SCHEMAS = "http://schemas.openxmlformats.org"
@@ -74,7 +74,9 @@ def read_spreadsheets(spark: SparkSession, schema: StructType, folders: Sequence
     decoded = decode_files(reduce(DataFrame.unionByName, (read_files(spark, folder) for folder in folders)))
     damaged = F.raise_error(F.concat_ws(": ", "file_name", "reason"))
     records = decoded.where(F.when(F.col("reason").isNotNull(), damaged).otherwise(F.col("row_no") > 1))
-    return records.select(*(F.get("cells", index).cast(field.dataType).alias(field.name) for index, field in enumerate(schema)))
+    return records.select(
+        *(F.get("cells", index).cast(field.dataType).alias(field.name) for index, field in enumerate(schema))
+    )
 
 
 def _cell(field: StructField) -> Column:

@@ -41,7 +41,7 @@ class Table:
 
 @dataclass
 class _Version:
-    """The content of a version file. Each table has a ``format``, a ``schema`` and the part of each of its ``folders``."""
+    """A version file. Each table has a ``format``, a ``schema`` and its ``folders`` with the part each one holds."""
 
     number: int = 0
     tables: dict[str, dict[str, Any]] = field(default_factory=dict)
@@ -81,7 +81,8 @@ class TableStore:
         if isinstance(table, Table):
             return self.read(table.name, parts) if table.name in self.table_names else no_rows(self.spark, table.schema)
         entry = self._version.tables[table]
-        return FORMATS[entry["format"]].read(self.spark, StructType.fromJson(entry["schema"]), self.folders(table, parts))
+        schema = StructType.fromJson(entry["schema"])
+        return FORMATS[entry["format"]].read(self.spark, schema, self.folders(table, parts))
 
     @contextmanager
     def transaction(self) -> Iterator[None]:

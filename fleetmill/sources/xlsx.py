@@ -17,7 +17,17 @@ from xml.parsers.expat import ExpatError, ParserCreate
 from numpy import format_float_positional
 
 # What a damaged, encrypted or incomplete archive or XML member raises.
-DAMAGE = (zipfile.BadZipFile, zlib.error, ParseError, ExpatError, EOFError, LookupError, OSError, RuntimeError, ValueError)
+DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    ParseError,
+    ExpatError,
+    EOFError,
+    LookupError,
+    OSError,
+    RuntimeError,
+    ValueError,
+)
 
 # The built-in number formats that show a date or time, and what is mere text in a custom format.
 _DATE_FORMAT_IDS = (*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59))

@@ -13,8 +13,10 @@ from fleetmill.operators.ordering import number_rows
 from fleetmill.sources.folders import unpack_files
 from fleetmill.workspace import run_together
 
+Starter = Callable[[], StreamingQuery]
 
-def replay_tables(tables: Mapping[str, DataFrame], arrival: str, feed_dir: str, start: Callable[[], StreamingQuery]) -> None:
+
+def replay_tables(tables: Mapping[str, DataFrame], arrival: str, feed_dir: str, start: Starter) -> None:
     """Feed raw tables in the order of their ``arrival`` column. The job resumes, catches up and stops per wave."""
     spark = next(iter(tables.values())).sparkSession
     for load in cut_into_loads(list(tables.values()), arrival):
@@ -23,7 +25,7 @@ def replay_tables(tables: Mapping[str, DataFrame], arrival: str, feed_dir: str,
         start().awaitTermination()
 
 
-def replay_files(archive: DataFrame, drop_dir: str, start: Callable[[], StreamingQuery], waves: int = BACKFILL_LOADS) -> None:
+def replay_files(archive: DataFrame, drop_dir: str, start: Starter, waves: int = BACKFILL_LOADS) -> None:
     """Deliver archived files in waves of consecutive names. The job resumes, catches up and stops per wave."""
     names = number_rows(archive.select("file_name"), ["file_name"], "file_no")
     count = names.count()

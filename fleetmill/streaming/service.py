@@ -18,10 +18,12 @@ from fleetmill.sources.store import Table, TableStore
 from fleetmill.streaming.runner import keep_current, read_feed
 from fleetmill.workspace import computed_once, materialize
 
-SINCE_SERVICE = Table("tonnes_since_service", "equipo string, last_service timestamp_ntz, trips bigint, toneladas double")
+SINCE_SERVICE = Table(
+    "tonnes_since_service", "equipo string, last_service timestamp_ntz, trips bigint, toneladas double"
+)
 # A corrected order can move a service backwards, so the trips have to be kept to count them again.
 TRIP_HISTORY = Table(
-    "trip_history", "equipo string, fecha timestamp_ntz, trips bigint, toneladas double", lambda: month_part(F.col("fecha"))
+    "trip_history", "equipo string, fecha timestamp_ntz, toneladas double", lambda: month_part(F.col("fecha"))
 )
 # Every order's newest version; ``service`` is its start if it is a preventive one.
 SERVICES = Table("services", "orden bigint, loaded_at timestamp_ntz, equipo string, service timestamp_ntz", order_part)
@@ -40,7 +42,7 @@ def start_tonnes_since_service(feed_dir: str, store: TableStore, every: str | No
         batch = materialize(batch)
         new_versions = batch.where("fecha is null").select(*versions.columns)
         store.merge(SERVICES, new_versions, lambda stored, new: newest_versions(stored.unionByName(new), ["orden"]))
-        new_trips = batch.where("fecha is not null").select("equipo", "fecha", F.lit(1).cast("long").alias("trips"), "toneladas")
+        new_trips = batch.where("fecha is not null").select(*trips.columns)
         store.replace(SINCE_SERVICE, _updated_totals(store, new_trips))
         store.append(TRIP_HISTORY, new_trips)
 
@@ -49,11 +51,12 @@ def start_tonnes_since_service(feed_dir: str, store: TableStore, every: str | No
 
 def _updated_totals(store: TableStore, new_trips: DataFrame) -> DataFrame:
     """Add the new trips to each truck's totals. Only a truck whose last service moved is counted afresh."""
-    services = store.read(SERVICES).dropna(subset="service").groupBy("equipo").agg(F.max("service").alias("last_service"))
+    services = store.read(SERVICES).dropna(subset="service")
+    last_services = services.groupBy("equipo").agg(F.max("service").alias("last_service"))
     known = store.read(SINCE_SERVICE).withColumnRenamed("last_service", "counted_from")
     trucks = materialize(
         known.join(new_trips.select("equipo").distinct(), "equipo", "full")
-        .join(services, "equipo", "left")
+        .join(last_services, "equipo", "left")
         .withColumn("moved", F.col("trips").isNotNull() & ~F.col("last_service").eqNullSafe(F.col("counted_from")))
     )
 
@@ -63,9 +66,10 @@ def _updated_totals(store: TableStore, new_trips: DataFrame) -> DataFrame:
 
     def since_service(trips: DataFrame, of: DataFrame) -> DataFrame:
         dated = salted_lookup(trips, of.select("equipo", "last_service"), ["equipo"], "inner", spread_by="fecha")
-        return dated.where("last_service is null or fecha >= last_service").drop("fecha")
+        return dated.where("last_service is null or fecha >= last_service").drop("fecha").withColumn("trips", F.lit(1))
 
-    standing = trucks.select("equipo", "last_service", *(F.when(~F.col("moved"), F.col(name)).alias(name) for name in ("trips", "toneladas")))
+    still_valid = (F.when(~F.col("moved"), F.col(name)).alias(name) for name in ("trips", "toneladas"))
+    standing = trucks.select("equipo", "last_service", *still_valid)
     return (
         standing.unionByName(since_service(new_trips, trucks))
         .unionByName(since_service(store.read(TRIP_HISTORY, months), trucks.where("moved")))

@@ -12,9 +12,8 @@ from fleetmill.sources.workbooks import read_delivery
 from fleetmill.streaming.runner import keep_current
 
 _ORIGIN = "file_name string, kind string, sheet_no int, sheet_name string"
-RECORDS = Table(
-    "records", f"{_ORIGIN}, row_no int, equipo string, year int, month int, toneladas double, clase string, dias_om double"
-)
+_TYPED = "equipo string, year int, month int, toneladas double, clase string, dias_om double"
+RECORDS = Table("records", f"{_ORIGIN}, row_no int, {_TYPED}")
 REJECTS = Table("rejects", f"{_ORIGIN}, status string, reason string")
 
 

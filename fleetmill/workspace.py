@@ -5,10 +5,11 @@ Nothing is left on an executor's own disk or memory, so losing an executor only
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from tempfile import TemporaryDirectory
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,12 +30,18 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="fleetmill-")
+        folder = _own_temporary_folder().name
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+@cache
+def _own_temporary_folder() -> TemporaryDirectory:
+    """Made by this process, and removed again when it ends."""
+    return TemporaryDirectory(prefix="fleetmill-", ignore_cleanup_errors=True)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

@@ -12,18 +12,28 @@ from datetime import date, datetime, timedelta
 
 HOT_TRUCK = ["CONTRATISTA", "contratista ", "CONTRATISTA-7"] * 4
 CODES = [
-    *("TM-101", "tm_101", "101.0", "Mula 101 (caña)", "TM101", "Tractomula 101", "Tractomula 102", "TM\xa0102", "0102"),
-    *("T-00-04", "t0004", "Camión 103", "camio\N{COMBINING ACUTE ACCENT}n 104", "12.0", "123-456", "ø", "# ?"),
-    *("\N{TRACTOR}", "\N{FULLWIDTH LATIN CAPITAL LETTER T}", "--", " ", "", None),
+    "TM-101", "tm_101", "101.0", "Mula 101 (caña)", "TM101", "Tractomula 101", "Tractomula 102", "TM\xa0102", "0102",
+    "T-00-04", "t0004", "Camión 103", "camio\N{COMBINING ACUTE ACCENT}n 104", "12.0", "123-456", "ø", "# ?",
+    "\N{TRACTOR}", "\N{FULLWIDTH LATIN CAPITAL LETTER T}", "--", " ", "", None,
 ]
 DATE_FORMATS = ["%d/%m/%Y", "%d.%m.%Y %H:%M", "%d-%m-%Y %H:%M:%S", "%Y-%m-%d %H:%M", " %Y-%m-%d\xa0"]
-BAD_DATES = ["sin fecha", "31/02/2021", "03/04/21", "44289", "01/01/1900", "7/8/2201", "31.12.9999", "1/1/2018 24:00", "", None]
-NUMBERS = ["30.1", "10.2", "-40.3", "-30.1", "0", " 25\xa0", "+30.", ".5", "1e2", "1,5", "1d", "NaN", "inf", "1e999", "", None]
-MONTHS = ["3", "3.0", "marzo", " SEPT ", "10.2017", "10.202", "enero 2018", "2018-2", "13", "0", "-1", "5/10/2017", "setiembre"]
+BAD_DATES = [
+    "sin fecha", "31/02/2021", "03/04/21", "44289", "01/01/1900", "7/8/2201", "31.12.9999", "1/1/2018 24:00", "",
+    None,
+]
+NUMBERS = [
+    "30.1", "10.2", "-40.3", "-30.1", "0", " 25\xa0", "+30.", ".5", "1e2", "1,5", "1d", "NaN", "inf", "1e999", "",
+    None,
+]
+MONTHS = [
+    "3", "3.0", "marzo", " SEPT ", "10.2017", "10.202", "enero 2018", "2018-2", "13", "0", "-1", "5/10/2017",
+    "setiembre",
+]
 YEARS = ["2017", "2018.0", "202", "999", "21", "2017.5", "1e10", "n/d", None, None]
 HEADERS = [
-    *("Tractor", " TRACTOMULA ", "Equipo", "EQUIPO", "equipo_2", "Fecha", "Fecha Inicio", "Fecha\xa0 Fin", "Posting Date"),
-    *("Peso Bruto", "Peso Neto (Tn)", "Clase", "Mes / Año", "Month", "Año", "Mano de obra", "Días OM", "col_2", "%", "", None),
+    "Tractor", " TRACTOMULA ", "Equipo", "EQUIPO", "equipo_2", "Fecha", "Fecha Inicio", "Fecha\xa0 Fin",
+    "Posting Date", "Peso Bruto", "Peso Neto (Tn)", "Clase", "Mes / Año", "Month", "Año", "Mano de obra",
+    "Días OM", "col_2", "%", "", None,
 ]
 UNITS = {"h": ("h", 1.0), "min": ("h", 1 / 60), "día": ("h", 24.0), "km": ("km", 1.0), "m": ("km", 0.001)}
 FIRST_DAY = datetime(2017, 9, 1)
@@ -35,7 +45,9 @@ class _Dice(random.Random):
 
     def day(self) -> datetime:
         """Mostly the days around the turn of a month and around 15 October 2017, when some clocks changed."""
-        return FIRST_DAY + timedelta(days=self.choice([self.randrange(500), self.randrange(27, 33), self.randrange(42, 47), 60]))
+        return FIRST_DAY + timedelta(
+            days=self.choice([self.randrange(500), self.randrange(27, 33), self.randrange(42, 47), 60])
+        )
 
     def date_text(self, moment: datetime) -> str | None:
         return self.choice(BAD_DATES) if self.random() < 0.12 else moment.strftime(self.choice(DATE_FORMATS))
@@ -54,12 +66,18 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     return {
         "haulage_records": dice.with_repeats([_trip(dice, number) for number in range(900)]),
         "work_orders": dice.with_repeats(
-            [_order(dice, number, load) for number in range(500) for load in dice.sample(range(8), dice.choice([1, 1, 2, 3]))]
+            [
+                _order(dice, number, load)
+                for number in range(500)
+                for load in dice.sample(range(8), dice.choice([1, 1, 2, 3]))
+            ]
         ),
         "failure_notices": dice.with_repeats([_notice(dice, number) for number in range(300)]),
         "machine_events": dice.with_repeats([_event(dice, number) for number in range(1200)]),
         "equipment_master": [_registration(dice, number) for number in range(20)],
-        "unit_factors": [{"unidad": unit, "unidad_base": base, "factor": factor} for unit, (base, factor) in UNITS.items()],
+        "unit_factors": [
+            {"unidad": unit, "unidad_base": base, "factor": factor} for unit, (base, factor) in UNITS.items()
+        ],
         "sheet_rows": [row for number in range(40) for row in _uploaded_file(dice, number)],
     }
 
@@ -85,7 +103,9 @@ def _trip(dice: _Dice, number: int) -> dict:
 
 def _order(dice: _Dice, index: int, load: int) -> dict:
     start = dice.day() + timedelta(hours=dice.choice([0, 12]))
-    parent = dice.choice([None, index - 1, index - 1, index - 1, index + 1, 3, dice.randrange(600), index if index % 9 == 0 else 3])
+    parent = dice.choice(
+        [None, index - 1, index - 1, index - 1, index + 1, 3, dice.randrange(600), index if index % 9 == 0 else 3]
+    )
     return {
         "orden": _order_number(index),
         "equipo": dice.code(),
@@ -137,7 +157,10 @@ def _registration(dice: _Dice, number: int) -> dict:
 
 
 def _uploaded_file(dice: _Dice, number: int) -> list[dict]:
-    file = {"file_name": f"upload{number}.xlsx", "kind": dice.choice(["usage", "usage", "orders", "orders", "orders", "other"])}
+    file = {
+        "file_name": f"upload{number}.xlsx",
+        "kind": dice.choice(["usage", "usage", "orders", "orders", "orders", "other"]),
+    }
 
     def any_cell() -> str | None:
         return dice.choice([dice.code(), dice.date_text(dice.day()), *map(dice.choice, (NUMBERS, MONTHS, YEARS)), None])

@@ -37,11 +37,28 @@ def trip(tractor: str | None, fecha: str | None, peso: str | None, **others: obj
     return {"tractor": tractor, "fecha_de_movimiento": fecha, "peso_neto": peso, **_ORIGIN, **others}
 
 
-def order(orden: int, equipo: str | None, clase: str | None, inicio: str | None = None, fin: str | None = None, **others: object) -> dict:
-    return {"orden": orden, "equipo": equipo, "clase_de_orden": clase, "fecha_inicio": inicio, "fecha_fin": fin, **_ORIGIN, **others}
-
-
-def event(number: int, tractor: str, momento: str, tipo: str = "PARADA_NO_PROGRAMADA", received: str | None = None) -> dict:
+def order(
+    orden: int,
+    equipo: str | None,
+    clase: str | None,
+    inicio: str | None = None,
+    fin: str | None = None,
+    **others: object,
+) -> dict:
+    return {
+        "orden": orden,
+        "equipo": equipo,
+        "clase_de_orden": clase,
+        "fecha_inicio": inicio,
+        "fecha_fin": fin,
+        **_ORIGIN,
+        **others,
+    }
+
+
+def event(
+    number: int, tractor: str, momento: str, tipo: str = "PARADA_NO_PROGRAMADA", received: str | None = None
+) -> dict:
     times = {"momento": datetime.fromisoformat(momento), "received_at": datetime.fromisoformat(received or momento)}
     return {"evento_id": number, "tractor": tractor, "tipo": tipo, **times}
 
@@ -103,7 +120,9 @@ def workbook(sheets: Mapping[str, str | None], strings: str = "", styles: str =
     members = {f"tab{number}.xml": ("worksheet", xml) for number, xml in enumerate(sheets.values())}
     members["strings.xml"] = ("sharedStrings", f'<sst xmlns="{_MAIN}">{strings}</sst>')
     members["styles.xml"] = ("styles", f'<styleSheet xmlns="{_MAIN}">{styles}</styleSheet>')
-    links = (f'<Relationship Id="{name}" Type="{_LINKS}/{kind}" Target="/xl/{name}"/>' for name, (kind, _) in members.items())
+    links = (
+        f'<Relationship Id="{name}" Type="{_LINKS}/{kind}" Target="/xl/{name}"/>' for name, (kind, _) in members.items()
+    )
     tabs = (f'<sheet name={quoteattr(name)} r:id="tab{number}.xml"/>' for number, name in enumerate(sheets))
     book = f'<workbookPr date1904="{int(from_1904)}"/><sheets>{"".join(tabs)}</sheets>'
 

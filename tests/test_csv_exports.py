@@ -28,13 +28,18 @@ def test_random_texts(spark, tmp_path, many_slices, whole_file_bytes):
     dice = random.Random(4)
     pieces = ["a", "ñ", " ", ",", ",", '"', '"', '""', "\n", "\n", "\r\n"]
     sizes = [*(dice.randrange(25) for _ in range(150)), 20_000]
-    texts = {f"file {no}+.csv": dice.choice(["", MARK]) + "".join(dice.choices(pieces, k=size)) for no, size in enumerate(sizes)}
+    texts = {
+        f"file {no}+.csv": dice.choice(["", MARK]) + "".join(dice.choices(pieces, k=size))
+        for no, size in enumerate(sizes)
+    }
     for name, text in texts.items():
         (tmp_path / name).write_bytes(text.encode())
 
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "50"}):
-        found = read_csv_rows(spark, tmp_path, "usage", whole_file_bytes).select("file_name", "row_no", "cells").collect()
-    assert_same_rows(found, [(name, *record) for name, text in texts.items() for record in enumerate(records_of(text), 1)])
+    small_splits = {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "50"}
+    with session_settings(spark, small_splits):
+        found = read_csv_rows(spark, tmp_path, "usage", whole_file_bytes).drop("kind", "sheet_no").collect()
+    expected = [(name, *record) for name, text in texts.items() for record in enumerate(records_of(text), 1)]
+    assert_same_rows(found, expected)
 
 
 @BOTH_WAYS

@@ -36,7 +36,8 @@ def weibull_on_all_values(seconds, failed) -> tuple:
 
 
 def test_weibull_fits_of_the_components(spark, folder):
-    sql = f"SELECT componente, list(seconds), list(failed) FROM ({statement('component_spells')}) WHERE seconds > 0 GROUP BY ALL"
+    all_spells = statement("component_spells")
+    sql = f"SELECT componente, list(seconds), list(failed) FROM ({all_spells}) WHERE seconds > 0 GROUP BY ALL"
     expected = [(component, *weibull_on_all_values(*spells)) for component, *spells in rows_of(run_sql(sql, folder))]
     assert_same_rows(reliability.weibull_reliability(spark, folder).collect(), expected)
 
@@ -65,7 +66,8 @@ def assert_quantiles(values, estimates, fractions, tolerance):
 
 
 def test_repair_quantiles(spark, folder):
-    sql = f"SELECT tipo_averia, list(horas) FROM ({statement('latest_orders')}) WHERE falla AND horas IS NOT NULL GROUP BY ALL"
+    orders = statement("latest_orders")
+    sql = f"SELECT tipo_averia, list(horas) FROM ({orders}) WHERE falla AND horas IS NOT NULL GROUP BY ALL"
     hours, found = dict(rows_of(run_sql(sql, folder))), reliability.approx_repair_quantiles(spark, folder).collect()
     assert_same_rows((row[:2] for row in found), [(fault, len(values)) for fault, values in hours.items()])
     for fault, _, *estimates in found:
@@ -73,7 +75,9 @@ def test_repair_quantiles(spark, folder):
 
 
 def test_repair_quantiles_of_one_large_group(spark):
-    orders = spark.range(200_000).selectExpr("'FUGA' AS tipo_averia", "true AS falla", "double(id * 7919 % 200000) AS horas")
+    orders = spark.range(200_000).selectExpr(
+        "'FUGA' AS tipo_averia", "true AS falla", "double(id * 7919 % 200000) AS horas"
+    )
     assert_quantiles(range(200_000), repair_quantiles(orders).first()[2:], (0.5, 0.9, 0.99), 0.005)
 
 
@@ -84,7 +88,9 @@ def test_payload_quantiles(spark, folder):
         WHERE equipo <> '' AND toneladas > 0 GROUP BY ALL"""
     trucks = {truck: (capacity, loads) for truck, capacity, loads in rows_of(run_sql(sql, folder))}
     found = dashboards.approx_payload_quantiles(spark, folder).collect()
-    assert_same_rows((row[:3] for row in found), [(truck, len(loads), capacity) for truck, (capacity, loads) in trucks.items()])
+    assert_same_rows(
+        (row[:3] for row in found), [(truck, len(loads), capacity) for truck, (capacity, loads) in trucks.items()]
+    )
     for truck, _, _, *estimates in found:
         assert_quantiles(trucks[truck][1], estimates, (0.05, 0.5, 0.95), 0.01)
 
@@ -102,7 +108,17 @@ def test_active_equipment(spark, folder):
 
 
 def test_monthly_sketches_stay_small_for_a_large_fleet(spark):
-    trips = spark.range(300_000).selectExpr("string(id % 100000) AS equipo", "date_add('2021-01-31', int(id % 3)) AS fecha")
+    trips = spark.range(300_000).selectExpr(
+        "string(id % 100000) AS equipo", "date_add('2021-01-31', int(id % 3)) AS fecha"
+    )
     sketches = activity_sketches(trips.withColumns({"year": F.year("fecha"), "month": F.month("fecha")}))
     assert all(len(row.trucks) + len(row.truck_days) < 40_000 for row in sketches.collect())
     assert estimate_activity(sketches).where("level = 'all'").first()[4:] == pytest.approx((100_000, 300_000), rel=0.05)
+
+
+def test_repeating_and_reordering_trips_changes_no_estimate(spark):
+    trips = spark.range(0, 30_000, numPartitions=1).selectExpr(
+        "string(id) AS equipo", "2021 AS year", "if(id < 900, 1, 2) AS month", "date'2021-01-01' AS fecha"
+    )
+    once, twice = (estimate_activity(activity_sketches(rows)) for rows in (trips, trips.union(trips).repartition(5)))
+    assert_same_rows(once.drop("trips").collect(), twice.drop("trips").collect())

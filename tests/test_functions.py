@@ -71,38 +71,56 @@ def test_equipment_key_on_random_codes(check):
 
 
 def test_long_cells_are_read_whole(check):
-    check(equipment.equipment_key, {"a-" * 50_000 + "77777": "77777", "é " * 50_000 + "cola": "COLA", "#" * 50_000: "#" * 50_000})
+    check(
+        equipment.equipment_key,
+        {"a-" * 50_000 + "77777": "77777", "é " * 50_000 + "cola": "COLA", "#" * 50_000: "#" * 50_000},
+    )
     check(numbers.to_number, {" " * 50_000 + "0" * 50_000 + "7": 7.0, "1" * 50_000 + "x": None})
     check(dates.parse_date, {" " * 50_000 + "3/4/2021": datetime(2021, 4, 3), "3/4/2021" + " " * 50_000 + "x": None})
 
 
 def test_truck_number(check):
-    check(equipment.truck_number, {"TM007": "007", "123-456": "123", "12 3456 789": "3456", "T-00-04": None, None: None})
+    check(
+        equipment.truck_number, {"TM007": "007", "123-456": "123", "12 3456 789": "3456", "T-00-04": None, None: None}
+    )
 
 
 def test_numbers(check):
     readable = {"30.5": 30.5, ".5": 0.5, "+30.": 30.0, "1e3": 1000.0, "\xa0-4 ": -4.0, "1e300": 1e300, "1e-999": 0.0}
-    unreadable = ["", ".", "1,5", "1d", "2f", "0x1p3", "inf", "NaN", "1e999", "-1e999", "1 2", "e5", "\N{ARABIC-INDIC DIGIT ONE}", None]
+    unreadable = [
+        "", ".", "1,5", "1d", "2f", "0x1p3", "inf", "NaN", "1e999", "-1e999", "1 2", "e5",
+        "\N{ARABIC-INDIC DIGIT ONE}", None,
+    ]
     check(numbers.to_number, readable | dict.fromkeys(unreadable))
-    check(numbers.to_whole_number, {"3.0": 3, "-2": -2, "2e3": 2000, "999999999": 999999999, "1e9": None, "3.5": None, "1e999": None})
+    check(
+        numbers.to_whole_number,
+        {"3.0": 3, "-2": -2, "2e3": 2000, "999999999": 999999999, "1e9": None, "3.5": None, "1e999": None},
+    )
 
 
 def test_weights_that_cancel_add_up_to_exactly_zero_in_any_order(spark):
     orders = list(permutations([30.1, 10.2, -40.3, 0.07, -0.07]))
-    rows = spark.createDataFrame([(no, value) for no, values in enumerate(orders) for value in values], "no int, t double")
+    rows = spark.createDataFrame(
+        [(no, value) for no, values in enumerate(orders) for value in values], "no int, t double"
+    )
     assert {row[1] for row in rows.groupBy("no").agg(numbers.total("t")).collect()} == {0.0}
 
 
 def test_sums_keep_huge_and_tiny_values(spark):
     rows = spark.createDataFrame([(1, sys.float_info.max), (1, 1.0), (2, 1e-12), (3, None)], "no int, t double")
-    assert dict(rows.groupBy("no").agg(numbers.decimal_sum("t")).collect()) == {1: sys.float_info.max, 2: 1e-12, 3: None}
+    assert dict(rows.groupBy("no").agg(numbers.decimal_sum("t")).collect()) == {
+        1: sys.float_info.max,
+        2: 1e-12,
+        3: None,
+    }
 
 
 def test_parse_date(check):
     third_of_april = ["3/4/2021", "03.04.2021", "3-4-2021", "2021-04-03", " 2021-4-3\xa0", "3/4/2021 0:00\n"]
     unreadable = [
-        *("31/02/2021", "04/25/2022", "03/04/21", "44289", "31.12.9999", "31/12/1677", "1/1/2262", "3/4.2021", "2021/4/3"),
-        *("3/4/2021 24:00", "3/4/2021 7:5", "3/4/2021 23:59:60", "3/4/2021  7:05", "2021-04-03T07:05", "0/1/2021", "--", "", None),
+        "31/02/2021", "04/25/2022", "03/04/21", "44289", "31.12.9999", "31/12/1677", "1/1/2262", "3/4.2021",
+        "2021/4/3", "3/4/2021 24:00", "3/4/2021 7:5", "3/4/2021 23:59:60", "3/4/2021  7:05", "2021-04-03T07:05",
+        "0/1/2021", "--", "", None,
     ]
     others = {
         "29/2/2020 7:05:09": datetime(2020, 2, 29, 7, 5, 9),
@@ -114,7 +132,10 @@ def test_parse_date(check):
 
 
 def test_parse_date_accepts_exactly_its_years(check):
-    check(lambda cell: F.year(dates.parse_date(cell)), {f"1/1/{y}": y if 1678 <= y <= 2261 else None for y in range(1500, 2400)})
+    check(
+        lambda cell: F.year(dates.parse_date(cell)),
+        {f"1/1/{y}": y if 1678 <= y <= 2261 else None for y in range(1500, 2400)},
+    )
 
 
 def test_whole_days_are_floored_and_ignore_clock_changes(check):
@@ -125,23 +146,32 @@ def test_whole_days_are_floored_and_ignore_clock_changes(check):
 
 def test_month_names(check):
     assert len(periods.MONTH_NUMBERS) == 40
-    check(periods.month_from_name, {" ENE ": 1, "sept": 9, "August": 8, "dic": 12, "13": 13, "setiembre": None, "": None})
+    check(
+        periods.month_from_name, {" ENE ": 1, "sept": 9, "August": 8, "dic": 12, "13": 13, "setiembre": None, "": None}
+    )
 
 
 def test_split_period(check):
     check(
         periods.split_period,
         {
-            **dict.fromkeys(["3.2021", "03/2021", "2021-3", "Marzo\xa0 2021", "5/3/2021", "2021-03-05 10:00:00"], (3, 2021)),
+            **dict.fromkeys(
+                ["3.2021", "03/2021", "2021-3", "Marzo\xa0 2021", "5/3/2021", "2021-03-05 10:00:00"], (3, 2021)
+            ),
             **dict.fromkeys(["marzo", "3", "3.0", "3.00", "+3"], (3, None)),
             **{"10.202": (10, 202), "13": (13, None), "99.2021": (99, 2021), "3.000": (3, 0), "2021": (2021, None)},
-            **dict.fromkeys(["setiembre 2021", "3/202", "marzo 21", "ene-feb", "3.5", "31/02/2021", "", None], (None, None)),
+            **dict.fromkeys(
+                ["setiembre 2021", "3/202", "marzo 21", "ene-feb", "3.5", "31/02/2021", "", None], (None, None)
+            ),
         },
     )
 
 
 def test_repair_year(check):
-    check(lambda cell: periods.repair_year(cell.cast("int")), {"2021": 2021, "202": 2020, "999": 9990, "99": 99, None: None})
+    check(
+        lambda cell: periods.repair_year(cell.cast("int")),
+        {"2021": 2021, "202": 2020, "999": 9990, "99": 99, None: None},
+    )
 
 
 def test_period_start(spark):
@@ -158,7 +188,10 @@ def test_a_year_range_must_be_one():
 @pytest.mark.parametrize(
     ("cells", "names"),
     [
-        ([" Año ", "Peso Neto (Tn)", "Mes / Año", "Horas\nOperación"], ["ano", "peso_neto_tn", "mes__ano", "horas_operacion"]),
+        (
+            [" Año ", "Peso Neto (Tn)", "Mes / Año", "Horas\nOperación"],
+            ["ano", "peso_neto_tn", "mes__ano", "horas_operacion"],
+        ),
         (["Año", "ano_2", "AÑO", "Año 3", "año"], ["ano", "ano_2", "ano_3", "ano_3_2", "ano_4"]),
         (["col_2", None, "%", " ", "", None], ["col_2", "col_2_2", "col_3", "col_4"]),
         ([None, ""], []),

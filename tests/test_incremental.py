@@ -41,7 +41,9 @@ def test_upserts_may_come_in_any_order(spark, awkward_dir):
 
 
 def test_a_new_version_moves_an_order_and_a_stop_or_a_repeat_counts_nothing_twice(spark, tmp_path):
-    first = exports(spark, [trip("101", "1/1/2021", "5")], [order(1, "102", "PMM1", "1/2/2021", "3/2/2021", loaded_at=FEBRUARY)])
+    first = exports(
+        spark, [trip("101", "1/1/2021", "5")], [order(1, "102", "PMM1", "1/2/2021", "3/2/2021", loaded_at=FEBRUARY)]
+    )
     moved = exports(spark, [trip("101", "1/3/2021", "7")], [order(1, "101", "PMM2", "1/3/2021", loaded_at=MARCH)])
     stale = exports(spark, orders=[order(1, "103", "PMM1", "1/4/2021", loaded_at=JANUARY)])
     january = ("101", 2021, 1, 5.0, 1, 0, 0, 0, None)

@@ -35,20 +35,20 @@ def outcomes(spark, actual, predicted):
 
 @pytest.mark.parametrize(("periods", "held_out"), [(10, 1), (11, 2), (20, 2)])
 def test_the_last_tenth_of_the_periods_is_held_out(spark, periods, held_out):
-    panel = spark.createDataFrame([("a", date(2000 + 2 * step, 1, 1)) for step in range(periods)], "equipo string, periodo date")
-    assert [row.split for row in temporal_split(panel).orderBy("periodo").collect()] == ["train"] * (periods - held_out) + ["test"] * held_out
+    panel = spark.createDataFrame(
+        [("a", date(2000 + 2 * step, 1, 1)) for step in range(periods)], "equipo string, periodo date"
+    )
+    sides = [row.split for row in temporal_split(panel).orderBy("periodo").collect()]
+    assert sides == ["train"] * (periods - held_out) + ["test"] * held_out
 
 
 def test_metrics_by_hand(spark):
     scored = outcomes(spark, [0, 0, 0, 0, 1, 1], [0, 0, 1, 1, 1, 0])
     assert_same_rows(metrics.confusion_matrix(scored).collect(), [(0, 0, 2), (0, 1, 2), (1, 0, 1), (1, 1, 1)])
-    assert [" ".join(line.split()) for line in metrics.report_text(metrics.classification_report(scored)).splitlines()] == [
-        "precision recall f1 support",
-        "0 0.667 0.500 0.571 4",
-        "1 0.333 0.500 0.400 2",
-        "accuracy 0.500 0.500 0.500 6",
-        "macro avg 0.500 0.500 0.486 6",
-        "weighted avg 0.556 0.500 0.514 6",
+    text = metrics.report_text(metrics.classification_report(scored))
+    assert [" ".join(line.split()) for line in text.splitlines()] == [
+        "precision recall f1 support", "0 0.667 0.500 0.571 4", "1 0.333 0.500 0.400 2",
+        "accuracy 0.500 0.500 0.500 6", "macro avg 0.500 0.500 0.486 6", "weighted avg 0.556 0.500 0.514 6",
     ]
 
 
@@ -74,7 +74,8 @@ def planted(spark):
         for step in range(36):
             failed, tonnes = int((tonnes > 50) != (dice.random() < 0.05)), dice.uniform(1, 100)
             day = date(2020 + step // 12, step % 12 + 1, 1)
-            rows.append((f"T{truck}", truck, day.year, day, tonnes, failed + dice.randrange(3), failed, 0, dice.choice([None, 2.0])))
+            orders = failed + dice.randrange(3), failed, 0, dice.choice([None, 2.0])
+            rows.append((f"T{truck}", truck, day.year, day, tonnes, *orders))
     schema = (
         "equipo string, equipo_id long, year int, periodo date, toneladas_total double, "
         "om_total long, om_pmm1 long, om_pmm2 long, dias_om_prom double"
@@ -103,7 +104,10 @@ def test_a_stored_forest_ranks_the_fleet_as_the_original_does(spark, planted, fo
     store_forest(TableStore(spark, tmp_path), forest)
     reloaded = stored_forest(TableStore(spark, tmp_path))
     assert reloaded.features == list(FEATURES)
-    latest = sorted(predict(forest, planted.where("periodo = '2022-12-01'")).collect(), key=lambda row: (-row.probability, row.equipo))
+    latest = sorted(
+        predict(forest, planted.where("periodo = '2022-12-01'")).collect(),
+        key=lambda row: (-row.probability, row.equipo),
+    )
     expected = [(row.equipo, row.equipo_id, row.periodo, row.probability, rank) for rank, row in enumerate(latest, 1)]
     assert sorted(forecast.rank_by_risk(reloaded, planted).collect()) == sorted(expected)
 
@@ -112,14 +116,19 @@ def test_a_stored_forest_ranks_the_fleet_as_the_original_does(spark, planted, fo
 
 
 def test_absurd_tonnage_does_not_stop_training(planted):
-    absurd = planted.withColumn("toneladas_total", F.when(F.col("equipo") == "T1", float("inf")).otherwise(F.col("toneladas_total")))
-    assert predict(fit_forest(absurd, settings=SMALL), absurd).where("probability between 0 and 1").count() == planted.count()
+    absurd = planted.withColumn(
+        "toneladas_total", F.when(F.col("equipo") == "T1", float("inf")).otherwise(F.col("toneladas_total"))
+    )
+    scored = predict(fit_forest(absurd, settings=SMALL), absurd)
+    assert scored.where("probability between 0 and 1").count() == planted.count()
 
 
 def test_a_forecast_knows_nothing_of_the_month_it_predicts(planted):
     before = forecast.forecast_next_month(planted, SMALL)
     in_last_month = F.col("periodo") == "2022-12-01"
-    altered = planted.withColumns({name: F.when(in_last_month, 0).otherwise(F.col(name)) for name in ("toneladas_total", "y_pmm1")})
+    altered = planted.withColumns(
+        {name: F.when(in_last_month, 0).otherwise(F.col(name)) for name in ("toneladas_total", "y_pmm1")}
+    )
     after = forecast.forecast_next_month(altered, SMALL)
     assert_same_rows(*(scores.where("split = 'test'").drop("y_pmm1").collect() for scores in (before, after)))
 
@@ -132,19 +141,22 @@ def test_a_fold_of_the_backtest_knows_nothing_of_its_own_or_later_years(planted)
     scores = forecast.backtest(planted, SMALL)
     assert_same_rows(scores.groupBy("year", "train_rows").count().collect(), [(2021, 360, 360), (2022, 720, 360)])
     flipped = planted.withColumn("y_pmm1", F.when(F.col("year") > 2020, 1 - F.col("y_pmm1")).otherwise(F.col("y_pmm1")))
-    assert_same_rows(*(fold.where("year = 2021").drop("y_pmm1").collect() for fold in (scores, forecast.backtest(flipped, SMALL))))
+    assert_same_rows(
+        *(fold.where("year = 2021").drop("y_pmm1").collect() for fold in (scores, forecast.backtest(flipped, SMALL)))
+    )
 
 
 @pytest.mark.parametrize(
     "job",
     [
-        *(modelling.train_forest, modelling.predict_corrective, modelling.forest_report, modelling.feature_importance),
-        *(modelling.risk_scores, modelling.next_month_forecast, modelling.forest_backtest),
-        *(modelling.forest_with_conditions, modelling.maintenance_schedule),
+        modelling.train_forest, modelling.predict_corrective, modelling.forest_report, modelling.feature_importance,
+        modelling.risk_scores, modelling.next_month_forecast, modelling.forest_backtest,
+        modelling.forest_with_conditions, modelling.maintenance_schedule,
     ],
 )
 def test_one_label_gives_no_rows(spark, data_dir, job):
-    assert job(spark, data_dir(haulage_records=[trip("101", f"1/1/{year}", "5") for year in range(2010, 2022)])).isEmpty()
+    trips = [trip("101", f"1/1/{year}", "5") for year in range(2010, 2022)]
+    assert job(spark, data_dir(haulage_records=trips)).isEmpty()
 
 
 def test_working_conditions(spark, awkward_dir):
@@ -155,7 +167,13 @@ def test_working_conditions(spark, awkward_dir):
 
 
 @pytest.mark.parametrize(
-    "job", [modelling.train_forest, modelling.next_month_forecast, modelling.forest_backtest, modelling.forest_with_conditions]
+    "job",
+    [
+        modelling.train_forest,
+        modelling.next_month_forecast,
+        modelling.forest_backtest,
+        modelling.forest_with_conditions,
+    ]
 )
 def test_held_out_months_of_the_sample_are_predicted_well(spark, sample_dir, job):
     scored = job(spark, sample_dir).where("y_pmm1 is not null").toPandas()

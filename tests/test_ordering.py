@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from fleetmill.operators.hierarchy import trace_roots
 from fleetmill.operators.intervals import merge_intervals
-from fleetmill.operators.ordering import SortedGroups, first_after, last_before, max_before, number_rows, sum_after, sum_before
+from fleetmill.operators.ordering import (
+    SortedGroups,
+    first_after,
+    last_before,
+    max_before,
+    number_rows,
+    sum_after,
+    sum_before,
+)
 from fleetmill.operators.quantiles import exact_median
 from fleetmill.workspace import materialize
 from tests.comparing import assert_same_rows
@@ -29,12 +37,15 @@ def test_scans_across_slices(spark):
     rows.append(("alone", 400, 5))
     value = F.col("value")
     groups = SortedGroups(spark.createDataFrame(rows, "key string, place int, value int"), ["key"], [F.desc("place")])
-    found = groups.scan(a=sum_before(value), b=sum_after(value), c=max_before(value), d=last_before(value), e=first_after(value))
+    found = groups.scan(
+        a=sum_before(value), b=sum_after(value), c=max_before(value), d=last_before(value), e=first_after(value)
+    )
 
     def expected(key, place, own):
         present = [(other, value) for group, other, value in reversed(rows) if group == key and value is not None]
         before, after = [v for other, v in present if other > place], [v for other, v in present if other < place]
-        return key, place, own, sum(before), sum(after), max(before, default=None), [None, *before][-1], [*after, None][0]
+        neighbours = before[-1] if before else None, after[0] if after else None
+        return key, place, own, sum(before), sum(after), max(before, default=None), *neighbours
 
     assert_same_rows(found.rows.collect(), [expected(*row) for row in rows])
 
@@ -42,7 +53,9 @@ def test_scans_across_slices(spark):
 def test_one_group_is_shared_evenly_by_all_tasks(spark):
     rows = spark.range(8000).withColumn("key", F.lit("hot"))
     scanned = SortedGroups(rows, ["key"], ["id"]).scan(earlier=sum_before(F.lit(1))).rows
-    tasks = scanned.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.every(F.col("earlier") == F.col("id")).alias("right"))
+    tasks = scanned.groupBy(F.spark_partition_id()).agg(
+        F.count("*").alias("n"), F.every(F.col("earlier") == F.col("id")).alias("right")
+    )
     assert all(task.right and task.n < 2000 for task in tasks.collect())
 
 
@@ -67,7 +80,10 @@ def test_merge_intervals(spark, gap):
             expected.append([key, start, end, 1])
 
     def timed(rows):
-        return [(key, *(datetime(2021, 1, 1) + timedelta(hours=hour) for hour in (start, end)), *rest) for key, start, end, *rest in rows]
+        return [
+            (key, *(datetime(2021, 1, 1) + timedelta(hours=hour) for hour in (start, end)), *rest)
+            for key, start, end, *rest in rows
+        ]
 
     frame = spark.createDataFrame(timed(spans), "key string, start timestamp_ntz, end timestamp_ntz")
     assert_same_rows(merge_intervals(frame, ["key"], "start", "end", gap * 3600, n=F.lit(1)).collect(), timed(expected))
@@ -77,7 +93,9 @@ def test_exact_median(spark):
     dice = random.Random(3)
     values = [(dice.choice(KEYS), float(dice.randrange(60))) for _ in range(500)]
     values += [("one", 4.0), ("two", 1.0), ("two", 2.0), *[("tied", value) for value in (1.0, 1.0, 1.0, 9.0)]]
-    tallies = spark.createDataFrame([(*pair, n) for pair, n in Counter(values).items()], "key string, value double, n long")
+    tallies = spark.createDataFrame(
+        [(*pair, n) for pair, n in Counter(values).items()], "key string, value double, n long"
+    )
     expected = {key: statistics.median(value for other, value in values if other == key) for key, _ in values}
     assert dict(exact_median(tallies, ["key"], "value", "n").collect()) == expected
 
@@ -94,4 +112,6 @@ def test_trace_roots_through_long_chains_and_cycles(spark):
         return None, None
 
     nodes = materialize(spark.createDataFrame(list(parents.items()), "node long, parent long"))
-    assert_same_rows(trace_roots(nodes, "node", "parent").collect(), [(*link, *follow(link[0])) for link in parents.items()])
+    assert_same_rows(
+        trace_roots(nodes, "node", "parent").collect(), [(*link, *follow(link[0])) for link in parents.items()]
+    )

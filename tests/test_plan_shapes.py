@@ -15,7 +15,8 @@ from tests.building import session_settings
 
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
-    with session_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}), redirect_stdout(io.StringIO()) as text:
+    unabridged = {"spark.sql.maxMetadataStringLength": "2000"}
+    with session_settings(rows.sparkSession, unabridged), redirect_stdout(io.StringIO()) as text:
         rows.explain(mode=mode)
     return text.getvalue()
 
@@ -44,9 +45,10 @@ def test_lags_and_the_final_order_share_one_shuffle(spark, sample_dir):
 @pytest.mark.parametrize(
     "job",
     [
-        *("availability", "repeat_failures", "usage_between_failures", "preventive_effectiveness", "stops_before_failure"),
-        *("unplanned_stop_hours", "haulage_during_downtime", "order_backlog", "notice_response", "corrective_rate"),
-        *("positional_split", "fleet_monthly_kpis", "baseline_report", "conform_sheets", "union_sheets"),
+        "availability", "repeat_failures", "usage_between_failures", "preventive_effectiveness",
+        "stops_before_failure", "unplanned_stop_hours", "haulage_during_downtime", "order_backlog",
+        "notice_response", "corrective_rate", "positional_split", "fleet_monthly_kpis", "baseline_report",
+        "conform_sheets", "union_sheets",
     ],
 )
 def test_no_pairing_of_all_rows_no_python_and_no_window_over_everything(spark, sample_dir, job):

@@ -16,7 +16,10 @@ from fleetmill.plans.fleet import Fleet
 from tests.comparing import assert_same_rows
 
 MONTH = date(2022, 2, 1)
-ORDER_SCHEMA = "orden long, equipo string, clase string, year int, month int, centro_trabajo string, horas double, costo double, falla boolean"
+ORDER_SCHEMA = (
+    "orden long, equipo string, clase string, year int, month int, centro_trabajo string, "
+    "horas double, costo double, falla boolean"
+)
 
 
 def test_the_plan_equals_one_made_truck_by_truck(spark, many_slices):
@@ -27,7 +30,10 @@ def test_the_plan_equals_one_made_truck_by_truck(spark, many_slices):
     repairs = [(dice.choice(trucks), float(dice.randrange(1, 40)), float(dice.randrange(5000))) for _ in range(64)]
     rows = [(truck, "PMM2", 2021, 12, shop, 1.0, 1.0, False) for truck, shop in services]
     rows += [(truck, "PMM1", 2020, 1, "A", hours, cost, True) for truck, hours, cost in repairs]
-    rows += [("T1", "PMM2", *period, shop, None, None, False) for period, shop in (((2021, 10), "OLD"), ((2022, 1), None), ((None, 13), "A"))]
+    rows += [
+        ("T1", "PMM2", *period, shop, None, None, False)
+        for period, shop in (((2021, 10), "OLD"), ((2022, 1), None), ((None, 13), "A"))
+    ]
 
     def loss(truck: str) -> float:
         own = [cost + 10 * hours for other, hours, cost in repairs if other == truck]
@@ -51,7 +57,9 @@ def test_the_plan_equals_one_made_truck_by_truck(spark, many_slices):
             expected[truck] = status, shop, MONTH + timedelta(days=place * 28 // capacity[shop])
 
     plan = plan_maintenance(
-        spark.createDataFrame([(truck, MONTH, risk) for truck, risk in risks.items()], "equipo string, periodo date, risk double"),
+        spark.createDataFrame(
+            [(truck, MONTH, risk) for truck, risk in risks.items()], "equipo string, periodo date, risk double"
+        ),
         spark.createDataFrame([(number, *row) for number, row in enumerate(rows)], ORDER_SCHEMA),
         PlanningSettings(downtime_cost_per_hour=10, average_repairs_blended=2, capacity_months=3),
     )
@@ -64,7 +72,8 @@ def test_the_plan_equals_one_made_truck_by_truck(spark, many_slices):
 
 def test_without_any_history_everything_is_deferred(spark):
     risks = spark.createDataFrame([("T1", MONTH, 0.9)], "equipo string, periodo date, risk double")
-    assert [row.status for row in plan_maintenance(risks, spark.createDataFrame([], ORDER_SCHEMA)).collect()] == ["deferred"]
+    plan = plan_maintenance(risks, spark.createDataFrame([], ORDER_SCHEMA))
+    assert [row.status for row in plan.collect()] == ["deferred"]
 
 
 def test_the_sample_plan_covers_every_working_truck_and_serves_the_costliest(spark, sample_dir):
@@ -72,5 +81,6 @@ def test_the_sample_plan_covers_every_working_truck_and_serves_the_costliest(spa
     last_month = Fleet(spark, sample_dir).clean_months().groupBy("periodo").count().orderBy(F.desc("periodo")).first()
     assert len(plan) == plan.equipo.nunique() == last_month["count"]
     served = plan[plan.status != "deferred"]
-    assert not served.empty and all(day.replace(day=1) == month for day, month in zip(served.service_day, served.periodo))
+    assert not served.empty
+    assert all(day.replace(day=1) == month for day, month in zip(served.service_day, served.periodo))
     assert served.expected_loss.sum() == pytest.approx(plan.expected_loss.nlargest(len(served)).sum())

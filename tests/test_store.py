@@ -28,7 +28,9 @@ def ids(store: TableStore, table: Table | str = NUMBERS) -> list[int]:
 def test_values_survive_every_format(spark, tmp_path, file_format):
     # Deliberately troublesome texts, made up for the test.
     texts = ["", None, " a ", 'x,"y"\r\nz\n', "<&>", "\\N", "null", "007", "\x01_x0041__x000D_", "%s", "caña"]
-    rows = [(text, 2**62 + 1, 0.1 + 0.2, True, date(2017, 10, 15), datetime(2017, 10, 15, 0, 30, 0, 7)) for text in texts]
+    rows = [
+        (text, 2**62 + 1, 0.1 + 0.2, True, date(2017, 10, 15), datetime(2017, 10, 15, 0, 30, 0, 7)) for text in texts
+    ]
     rows += [(None,) * 6, ("a", -3, math.inf, False, date(1900, 1, 1), None), ("b", 0, 1e-20, None, None, None)]
     table = spark.createDataFrame(rows, "z string, y long, x double, w boolean, v date, u timestamp_ntz")
 

@@ -57,13 +57,18 @@ def test_a_repeat_is_still_dropped_after_its_id_was_forgotten(arrive):
 
     first = event(1, "101", "2021-01-05 10:00")
     arrive(start, stops.DAILY_STOPS, machine_events=[first, event(2, "101", "2021-01-05 11:00", received="2021-06-01")])
-    counts = arrive(start, stops.DAILY_STOPS, machine_events=[first, event(3, "101", "2021-01-05 09:00", received="2021-07-01")])
+    counts = arrive(
+        start, stops.DAILY_STOPS, machine_events=[first, event(3, "101", "2021-01-05 09:00", received="2021-07-01")]
+    )
     assert_same_rows(counts, [("101", date(2021, 1, 5), 3, 0, 2)])
 
 
 def test_a_late_stop_joins_two_alerts_across_the_turn_of_a_month(arrive):
     job = stops.start_stop_bursts, stops.ALERTS
-    times = ["2021-01-31 21:00", "2021-01-31 21:00", "2021-01-31 22:00", "2021-02-01 00:00", "2021-02-01 01:00", "2021-02-01 02:00"]
+    times = [
+        "2021-01-31 21:00", "2021-01-31 21:00", "2021-01-31 22:00", "2021-02-01 00:00", "2021-02-01 01:00",
+        "2021-02-01 02:00",
+    ]
     events = [event(number, "101", moment) for number, moment in enumerate(times)]
     assert_same_rows(arrive(*job, machine_events=events[:5]), [("101", at(times[0]), at(times[2]), 3)])
     assert len(arrive(*job, machine_events=events[4:])) == 2
@@ -74,7 +79,11 @@ def test_a_late_stop_joins_two_alerts_across_the_turn_of_a_month(arrive):
 def test_a_corrected_order_withdraws_a_service(arrive):
     job = service.start_tonnes_since_service, service.SINCE_SERVICE
     trips = [trip("101", "1/1/2021", "1"), trip("101", "1/3/2021", "10"), trip("101", "1/5/2021", "100")]
-    services = [order(1, "101", "PMM2", "1/2/2021"), order(2, "101", "PMM2", "1/5/2021"), order(3, "102", "PMM2", "1/5/2021")]
+    services = [
+        order(1, "101", "PMM2", "1/2/2021"),
+        order(2, "101", "PMM2", "1/5/2021"),
+        order(3, "102", "PMM2", "1/5/2021"),
+    ]
     assert_same_rows(arrive(*job, haulage_records=trips, work_orders=services), [("101", at("2021-05-01"), 1, 100.0)])
 
     reclassified = order(2, "101", "PMM1", "1/5/2021", loaded_at=at("2023-01-01"))
@@ -95,6 +104,8 @@ def test_each_workbook_lands_once_and_each_reject_is_recorded_once(spark, tmp_pa
         workbooks.start_workbook_ingest(folder.parent, TableStore(spark, tmp_path / "out")).awaitTermination()
 
     store = TableStore(spark, tmp_path / "out")
-    assert_same_rows(store.read(workbooks.RECORDS).select("file_name", "toneladas").collect(), [("a.xlsx", 30.0), ("b.xlsx", 30.0)])
+    assert_same_rows(
+        store.read(workbooks.RECORDS).select("file_name", "toneladas").collect(), [("a.xlsx", 30.0), ("b.xlsx", 30.0)]
+    )
     rejects = store.read(workbooks.REJECTS).select("file_name", "sheet_no").collect()
     assert_same_rows(rejects, [("a.xlsx", 2), ("b.xlsx", 2), ("empty.xlsx", 0), ("also empty.xlsx", 0)])

@@ -77,7 +77,12 @@ def damaged_dir(tmp_path_factory):
         "Headless": sheet_xml('<row r="2"><c><v>1</v></c></row>'),
         "Good": sheet_xml(["Año", None, "AÑO", ""], ["1", " ", "", "beyond"], ["", None, None, "beyond"], ["1"]),
     }
-    files = {"mixed.xlsx": workbook(tabs), "empty.xlsx": b"", "page.xlsx": b"<html/>", "cut.XLSX": workbook({"A": GOOD})[:-30]}
+    files = {
+        "mixed.xlsx": workbook(tabs),
+        "empty.xlsx": b"",
+        "page.xlsx": b"<html/>",
+        "cut.XLSX": workbook({"A": GOOD})[:-30],
+    }
     archive = [{"file_name": name, "kind": "usage", "content": content} for name, content in files.items()]
     return write_tables(tmp_path_factory.mktemp("damaged"), workbook_files=archive)
 
@@ -101,11 +106,17 @@ def test_damage_is_reported_and_affects_nothing_else(spark, damaged_dir, tmp_pat
 
 def test_only_filled_cells_under_a_header_land(spark, damaged_dir):
     cells = [(2, 1, "ano", "1"), (2, 2, "col_2", " "), (4, 1, "ano", "1")]
-    assert_same_rows(extract.ingest_workbooks(spark, damaged_dir).collect(), [("mixed.xlsx", "usage", 5, "Good", *cell) for cell in cells])
+    assert_same_rows(
+        extract.ingest_workbooks(spark, damaged_dir).collect(),
+        [("mixed.xlsx", "usage", 5, "Good", *cell) for cell in cells],
+    )
 
 
 def test_any_file_name_and_kind_survive_the_drop_folder(spark, data_dir):
-    names = ["_a.xlsx", ".b.xlsx", "c:d.xlsx", "[e]*{f}?.xlsx", "50%20+año #1.xlsx", "g.gz", "h._COPYING_", "i=j", "k\nl"]
+    names = [
+        "_a.xlsx", ".b.xlsx", "c:d.xlsx", "[e]*{f}?.xlsx", "50%20+año #1.xlsx", "g.gz", "h._COPYING_", "i=j",
+        "k\nl",
+    ]
     kinds = ["usage", "", "_x/y"]
     archive = [
         {"file_name": prefix + name, "kind": kinds[index % 3], "content": content}
@@ -144,7 +155,8 @@ def rows_by_text_search(file: dict) -> list[dict]:
         return html.unescape("".join(re.findall(r"<t\b[^>]*>([^<]*)</t>", xml)))
 
     strings = [texts(item) for item in members.get("xl/sharedStrings.xml", "").split("<si>")[1:]]
-    day_zero = datetime(1904, 1, 1) if re.search('date1904="(1|true)"', members["xl/workbook.xml"]) else datetime(1899, 12, 30)
+    book = members["xl/workbook.xml"]
+    day_zero = datetime(1904, 1, 1) if re.search('date1904="(1|true)"', book) else datetime(1899, 12, 30)
 
     def value(cell: str) -> str | None:
         stored = html.unescape("".join(re.findall("<v>([^<]*)</v>", cell)))
@@ -164,7 +176,7 @@ def rows_by_text_search(file: dict) -> list[dict]:
 
     targets = dict(re.findall(r'Id="(\w+)"[^>]*Target="/?(?:xl/)?([^"]+)"', members["xl/_rels/workbook.xml.rels"]))
     rows = []
-    for sheet_no, (name, link) in enumerate(re.findall(r'<sheet name="([^"]*)"[^>]*r:id="(\w+)"', members["xl/workbook.xml"]), 1):
+    for sheet_no, (name, link) in enumerate(re.findall(r'<sheet name="([^"]*)"[^>]*r:id="(\w+)"', book), 1):
         sheet = members.get(f"xl/{targets[link]}", "")
         for row in sheet.split('<row r="')[1:] if sheet.endswith("</worksheet>") else ():
             cells = {cell.partition('"')[0].rstrip(digits): value(cell) for cell in row.split('<c r="')[1:]}
@@ -176,16 +188,22 @@ def rows_by_text_search(file: dict) -> list[dict]:
 @pytest.fixture(scope="module")
 def sample_as_sheet_rows(sample_dir, tmp_path_factory):
     files = pq.read_table(f"{sample_dir}/workbook_files.parquet").to_pylist()
-    return write_tables(tmp_path_factory.mktemp("decoded"), sheet_rows=[row for file in files for row in rows_by_text_search(file)])
+    return write_tables(
+        tmp_path_factory.mktemp("decoded"), sheet_rows=[row for file in files for row in rows_by_text_search(file)]
+    )
 
 
 def test_sample_cells_agree_with_the_second_reader(spark, sample_dir, sample_as_sheet_rows):
-    assert_same_rows(rows_of(extract.ingest_workbooks(spark, sample_dir)), rows_of(run_sql(FILLED_CELLS, sample_as_sheet_rows)))
+    assert_same_rows(
+        rows_of(extract.ingest_workbooks(spark, sample_dir)), rows_of(run_sql(FILLED_CELLS, sample_as_sheet_rows))
+    )
 
 
 def test_sample_record_counts_agree_with_the_second_reader(spark, sample_dir, sample_as_sheet_rows):
-    found = extract.ingest_rejects(spark, sample_dir).where("data_rows > 0").select("file_name", "sheet_no", "data_rows")
-    expected = run_sql(f"SELECT file_name, sheet_no, count(DISTINCT row_no) FROM ({FILLED_CELLS}) GROUP BY ALL", sample_as_sheet_rows)
+    found = extract.ingest_rejects(spark, sample_dir).where("data_rows > 0").drop("sheet_name", "status", "reason")
+    expected = run_sql(
+        f"SELECT file_name, sheet_no, count(DISTINCT row_no) FROM ({FILLED_CELLS}) GROUP BY ALL", sample_as_sheet_rows
+    )
     assert_same_rows(rows_of(found), rows_of(expected))
 
 
