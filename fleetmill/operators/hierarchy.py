@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmill.operators.joins import salted_lookup
+from fleetmill.operators.joins import dimension_lookup, salted_lookup
 from fleetmill.workspace import materialize
 
 
@@ -44,7 +44,7 @@ def trace_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
 def _skip_ahead(unsettled: DataFrame, links: DataFrame) -> DataFrame:
     """Follow one more link. An ancestor that has no link of its own is a root."""
     onward = links.select(F.col("child").alias("ancestor"), F.struct("ancestor", "depth", "settled").alias("onward"))
-    return salted_lookup(unsettled, onward, ["ancestor"], spread_by="child").select(
+    return dimension_lookup(unsettled, onward, ["ancestor"], spread_by="child").select(
         "child",
         F.coalesce("onward.ancestor", "ancestor").alias("ancestor"),
         (F.col("depth") + F.zeroifnull("onward.depth")).alias("depth"),

@@ -1,7 +1,6 @@
 """Joins of a large table to a smaller one that describes its rows.
 
-The tables looked up mostly grow with the fleet, so they get no broadcast hint: Spark broadcasts one while it is
-small and shuffles both sides beyond that.
+The tables looked up mostly grow with the fleet, so none is marked for broadcast without being measured first.
 """
 
 from __future__ import annotations
@@ -56,6 +55,27 @@ def salted_lookup(
     return lookup(salted(rows, one_salt), salted(table, every_salt), [*keys, "_salt"], how).drop("_salt")
 
 
+def dimension_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    spread_by: str,
+    counted_in: DataFrame | None = None,
+) -> DataFrame:
+    """Broadcast ``table`` if it is within the session's broadcast threshold, and use ``salted_lookup`` beyond it.
+
+    Spark guesses a derived table's size from its source, so it would shuffle all ``rows`` before noticing that a
+    dozen components fit in memory. Measuring takes a pass over ``table``, which should be materialized or stored.
+    """
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * (len(table.columns) + 1)
+    table_bytes = table.agg(F.sum(row_bytes)).first()[0] or 0
+    if table_bytes <= table.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return lookup(rows, F.broadcast(table), keys, how)
+    return salted_lookup(rows, table, keys, how, spread_by=spread_by, counted_in=counted_in)
+
+
 def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a narrow code table for broadcast after counting it. A longer one is left to be joined by shuffle."""
     return F.broadcast(table) if table.limit(max_rows + 1).count() <= max_rows else table

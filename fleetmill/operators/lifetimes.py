@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmill.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR, seconds_between
-from fleetmill.operators.joins import salted_lookup
+from fleetmill.operators.joins import dimension_lookup
 from fleetmill.operators.ordering import SortedGroups, first_after
 from fleetmill.workspace import materialize
 
@@ -62,16 +62,18 @@ def fit_weibull(spells: DataFrame, horizon_hours: int = 720) -> DataFrame:
     """
     lasting = materialize(spells.where("seconds > 0"))
     failed_seconds = F.when(F.col("failed"), F.col("seconds"))
-    components = lasting.groupBy("componente").agg(
-        F.count_if("failed").alias("failures"),
-        F.count_if(~F.col("failed")).alias("censored"),
-        F.max("seconds").alias("longest"),
-        (F.min(failed_seconds) < F.max(failed_seconds)).alias("can_fit"),
+    components = materialize(
+        lasting.groupBy("componente").agg(
+            F.count_if("failed").alias("failures"),
+            F.count_if(~F.col("failed")).alias("censored"),
+            F.max("seconds").alias("longest"),
+            (F.min(failed_seconds) < F.max(failed_seconds)).alias("can_fit"),
+        )
     )
 
     v, centre = F.col("v"), F.col("centre")
     bins = (
-        salted_lookup(lasting, components.where("can_fit"), ["componente"], "inner", spread_by="seconds")
+        dimension_lookup(lasting, components.where("can_fit"), ["componente"], "inner", spread_by="seconds")
         .withColumn("v", F.log(F.col("longest") / F.col("seconds")))
         .withColumn("centre", F.zeroifnull(F.exp(F.rint(F.log(v) * _BINS_PER_E_FOLD) / _BINS_PER_E_FOLD)))
         .groupBy("componente", "centre")

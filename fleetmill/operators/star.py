@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmill.functions.dates import each_day
-from fleetmill.operators.joins import lookup, salted_lookup
+from fleetmill.operators.joins import lookup, dimension_lookup
 from fleetmill.operators.ordering import number_rows
 from fleetmill.workspace import materialize, run_together
 
@@ -36,7 +36,7 @@ def build_star(orders: DataFrame, trucks: DataFrame) -> dict[str, DataFrame]:
     vehicles, components, centres = run_together(orders.sparkSession, lambda pair: _members(orders, *pair), coded)
     fact = orders.withColumn("date_id", _date_id())
     for members, (_, value) in zip((vehicles, components, centres), coded):
-        fact = salted_lookup(fact, members, [value], spread_by="orden", counted_in=orders)
+        fact = dimension_lookup(fact, members, [value], spread_by="orden", counted_in=orders)
 
     return {
         FACT: fact.select("orden", *KEYS, *MEASURES),
@@ -60,7 +60,7 @@ def join_star(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The fact with the attributes of its dimensions."""
     joined = tables[FACT]
     for name, (key, _) in DIMENSIONS.items():
-        joined = salted_lookup(joined, tables[name], [key], "inner", spread_by="orden", counted_in=tables[FACT])
+        joined = dimension_lookup(joined, tables[name], [key], "inner", spread_by="orden", counted_in=tables[FACT])
     return joined.select("orden", *KEYS, "equipo", "modelo", "componente", "centro_trabajo", "day", *MEASURES)
 
 

@@ -6,6 +6,7 @@ on, such as those starting with '_' or containing ':'.
 
 from __future__ import annotations
 
+import posixpath
 import re
 import uuid
 from collections.abc import Iterator
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from fleetmill.sources.filesystem import Location, as_pattern, listed_paths
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+# Encoding can make a name too long for the file system. It then continues in a subfolder.
+_CONTINUED = "%/%"
 
 
 def unpack_files(archive: DataFrame, folder: str) -> None:
@@ -30,18 +33,19 @@ def unpack_files(archive: DataFrame, folder: str) -> None:
     uri = quote(re.sub(r"\As3[an]:", "s3:", root), safe=":/@")
 
     def encoded(name: str) -> str:
-        return re.sub(r"\A[._]|_\Z", lambda match: f"%{ord(match[0]):02X}", quote(name, safe=" ()"))
+        plain = re.sub(r"\A[._]|_\Z", lambda match: f"%{ord(match[0]):02X}", quote(name, safe=" ()"))
+        return _CONTINUED.join(re.findall(".{1,200}", plain))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = FileSystem.from_uri(uri)
         for batch in batches:
             for name, kind, content in zip(*batch.columns):
-                parent = f"{base}/{encoded(kind.as_py())}".rstrip("/")
-                draft = f"{parent}/.{uuid.uuid4().hex}"
-                system.create_dir(parent)
+                path = posixpath.join(base, encoded(kind.as_py()), encoded(name.as_py()))
+                draft = posixpath.join(base, f".{uuid.uuid4().hex}")
+                system.create_dir(posixpath.dirname(path))
                 with system.open_output_stream(draft, compression=None) as stream:
                     stream.write(content.as_buffer())
-                system.move(draft, f"{parent}/{encoded(name.as_py())}")
+                system.move(draft, path)
             yield batch.select(["file_name"])
 
     files = archive.select("file_name", "kind", F.col("content").cast("binary"))
@@ -77,7 +81,7 @@ def scan_files(spark: SparkSession, location: Location) -> DataFrame:
 
 def origin(path: Column, location: Location, kind: str | None = None) -> tuple[Column, Column]:
     """A file's ``file_name`` and ``kind``. Deeper subfolders stay part of the name, which keeps names unique."""
-    relative = F.substr(path, F.lit(len(str(location).rstrip("/")) + 2))
+    relative = F.replace(F.substr(path, F.lit(len(str(location).rstrip("/")) + 2)), F.lit(_CONTINUED))
     if kind is not None:
         return _decoded(relative).alias("file_name"), F.lit(kind).alias("kind")
     subfolder, name = (F.regexp_extract(relative, r"(?s)\A(?:([^/]*)/)?(.*)", group) for group in (1, 2))

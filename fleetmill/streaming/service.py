@@ -11,7 +11,7 @@ from fleetmill.functions.numbers import total
 from fleetmill.incremental.parts import month_part, order_part
 from fleetmill.operators.conform import conform_trips
 from fleetmill.operators.dedupe import newest_versions
-from fleetmill.operators.joins import salted_lookup
+from fleetmill.operators.joins import dimension_lookup
 from fleetmill.operators.orders import if_plausible, is_preventive, order_versions
 from fleetmill.settings import PLAUSIBLE_YEARS
 from fleetmill.sources.store import Table, TableStore
@@ -65,7 +65,7 @@ def _updated_totals(store: TableStore, new_trips: DataFrame) -> DataFrame:
     months = () if first_month is None else range(first_month, (PLAUSIBLE_YEARS.last + 1) * 100)
 
     def since_service(trips: DataFrame, of: DataFrame) -> DataFrame:
-        dated = salted_lookup(trips, of.select("equipo", "last_service"), ["equipo"], "inner", spread_by="fecha")
+        dated = dimension_lookup(trips, of.select("equipo", "last_service"), ["equipo"], "inner", spread_by="fecha")
         return dated.where("last_service is null or fecha >= last_service").drop("fecha").withColumn("trips", F.lit(1))
 
     still_valid = (F.when(~F.col("moved"), F.col(name)).alias(name) for name in ("trips", "toneladas"))

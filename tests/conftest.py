@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -11,6 +12,9 @@ from fleetmill.session import build_session
 from tests.awkward import awkward_tables
 from tests.building import session_settings, write_tables
 
+# Without its native library, Hadoop starts a process for every local file that it writes.
+JVM_OPTIONS = "-XX:+UseParallelGC" + (" -Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -20,6 +24,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
+        "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

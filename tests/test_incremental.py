@@ -32,6 +32,11 @@ def test_loads_are_never_empty_and_hold_every_row_once(spark, times):
     assert (len(sizes), sum(sizes), all(sizes)) == (min(times, 3), len(rows), True)
 
 
+def test_a_placeholder_arrival_time_is_not_cut_off(spark):
+    table = spark.createDataFrame([(datetime(9999, 1, 1, microsecond=1),)], "loaded_at timestamp_ntz")
+    assert sum(load.rows_of(table).count() for load in cut_into_loads([table])) == 1
+
+
 def test_upserts_may_come_in_any_order(spark, awkward_dir):
     store, table = TableStore(spark), read_table(spark, awkward_dir, "work_orders")
     loads = cut_into_loads([table], count=4)

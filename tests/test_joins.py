@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from fleetmill.operators.joins import broadcast_if_small, lookup, salted_lookup
+from fleetmill.operators.joins import broadcast_if_small, dimension_lookup, lookup, salted_lookup
 from tests.building import session_settings
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, plan_of, rows_of
 
 
 @pytest.mark.parametrize(("how", "hot_key"), [("left", "null"), ("inner", "null"), ("left_semi", "7")])
@@ -25,3 +25,11 @@ def test_only_a_small_table_is_marked_for_broadcast(spark):
     table = spark.range(5)
     assert broadcast_if_small(table, max_rows=4) is table
     assert broadcast_if_small(table, max_rows=5) is not table
+
+
+@pytest.mark.parametrize(("width", "is_salted"), [(1, False), (500, True)])
+def test_a_dimension_is_broadcast_only_while_its_bytes_fit(spark, width, is_salted):
+    table = spark.range(5).withColumn("text", F.repeat(F.lit("x"), width))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        joined = dimension_lookup(spark.range(1000), table, ["id"], "inner", spread_by="id")
+        assert ("_salt" in plan_of(joined), joined.count()) == (is_salted, 5)

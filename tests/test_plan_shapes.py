@@ -2,23 +2,14 @@
 
 from __future__ import annotations
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
-from pyspark.sql import DataFrame
 
 from fleetmill.plans.catalog import JOBS
 from fleetmill.plans.fleet import Fleet
 from tests.building import session_settings
-
-
-def plan_of(rows: DataFrame, mode: str = "simple") -> str:
-    unabridged = {"spark.sql.maxMetadataStringLength": "2000"}
-    with session_settings(rows.sparkSession, unabridged), redirect_stdout(io.StringIO()) as text:
-        rows.explain(mode=mode)
-    return text.getvalue()
+from tests.comparing import plan_of
 
 
 def test_the_clean_fact_takes_one_shuffle_and_parses_each_trip_once(spark, sample_dir):

@@ -115,7 +115,7 @@ def test_only_filled_cells_under_a_header_land(spark, damaged_dir):
 def test_any_file_name_and_kind_survive_the_drop_folder(spark, data_dir):
     names = [
         "_a.xlsx", ".b.xlsx", "c:d.xlsx", "[e]*{f}?.xlsx", "50%20+año #1.xlsx", "g.gz", "h._COPYING_", "i=j",
-        "k\nl",
+        "k\nl", "ñ_" * 70,
     ]
     kinds = ["usage", "", "_x/y"]
     archive = [
