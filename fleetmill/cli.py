@@ -7,7 +7,9 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import astuple
 
-from fleetmill.model.forest import FULL_FOREST, ForestSettings
+from pyspark.errors import AnalysisException
+
+from fleetmill.model.forest import FULL_FOREST, ForestSettings, store_forest
 from fleetmill.plans.catalog import JOBS
 from fleetmill.plans.publishing import run_from_workbooks
 from fleetmill.plans.streams import STREAMS
@@ -23,8 +25,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     try:
         options.command(options)
-    except FileNotFoundError as error:
-        parser.exit(1, f"{error}\n")
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
+        parser.exit(1, f"fleetmill: {error}\n")
 
 
 def _parser() -> ArgumentParser:
@@ -82,15 +84,22 @@ def _run(options: Namespace) -> None:
         result.show(truncate=40)
         return
     store = TableStore(spark, options.output)
-    store.publish({options.job: result}, options.format)
-    print(*store.folders(options.job))
+    # A result that is just one of the job's own tables isn't written a second time.
+    name = next((name for name in store.table_names if result.sameSemantics(store.read(name))), None)
+    if name is None or options.format != "parquet":
+        name = options.job
+        store.publish({name: result}, options.format)
+    print(*store.folders(name), sep="\n")
 
 
 def _etl(options: Namespace) -> None:
-    """Go from two folders of workbooks to published tables and an evaluated forest."""
+    """Go from two folders of workbooks to published tables and an evaluated, stored forest."""
     folders = options.usage_dir, options.orders_dir, options.output
     forest = ForestSettings(trees=options.trees, max_depth=options.max_depth)
-    print(run_from_workbooks(build_session(), *folders, YearRange(*options.years), forest, options.format).summary)
+    years = YearRange(*options.years)
+    run = run_from_workbooks(build_session(), *folders, years, forest, options.format)
+    store_forest(run.store, run.forest)
+    print(run.summary)
 
 
 def _follow(options: Namespace) -> None:

@@ -14,7 +14,7 @@ from fleetmill.functions.headers import column_names, header_cells, is_filled
 from fleetmill.functions.numbers import to_number
 from fleetmill.functions.text import null_if_empty
 from fleetmill.operators.conform import type_order_cells
-from fleetmill.operators.joins import salted_lookup
+from fleetmill.operators.joins import dimension_lookup, salted_lookup
 from fleetmill.operators.roles import ROLE_PATTERNS, ROLES, best_column
 from fleetmill.workspace import computed_once, materialize
 
@@ -114,7 +114,8 @@ def conform_sheets(rows: DataFrame) -> DataFrame:
 
 
 def _below_header(rows: DataFrame, per_sheet: DataFrame) -> DataFrame:
-    return salted_lookup(rows.where(F.col("row_no") > 1), per_sheet, SHEET, "inner", spread_by="row_no")
+    below = rows.where(F.col("row_no") > 1)
+    return dimension_lookup(below, materialize(per_sheet), SHEET, "inner", spread_by="row_no")
 
 
 def _place() -> Column:
