@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmill.incremental.parts import order_part, period_part
+from fleetmill.incremental.parts import in_order_blocks, period_part
 from fleetmill.operators.conform import conform_orders, conform_trips
 from fleetmill.operators.dedupe import newest_versions
 from fleetmill.operators.facts import add_up, ledger_entries, measures_of, order_entries, reversed_entries
@@ -22,7 +22,6 @@ LEDGER = Table(
 COUNTED_ORDERS = Table(
     "counted_orders",
     "orden bigint, loaded_at timestamp_ntz, equipo string, year int, month int, clase string, dias_om double",
-    order_part,
 )
 
 
@@ -32,8 +31,9 @@ def refresh_fact(store: TableStore, load: str, haulage: DataFrame, orders: DataF
         return
     versions = conform_orders(orders, ["orden", "loaded_at"]).drop("inicio", "fin")
     arrived = materialize(newest_versions(versions, ["orden"]))
-    parts = COUNTED_ORDERS.parts_of(arrived)
-    counted = store.read(COUNTED_ORDERS, parts)
+    order_table = in_order_blocks(COUNTED_ORDERS, store, arrived)
+    parts = order_table.parts_of(arrived)
+    counted = store.read(order_table, parts)
 
     paired = arrived.join(counted.select("orden", F.struct("*").alias("old")), "orden", "left")
     newer = paired.where("old is null or loaded_at > old.loaded_at")
@@ -42,7 +42,7 @@ def refresh_fact(store: TableStore, load: str, haulage: DataFrame, orders: DataF
 
     with store.transaction():
         store.merge(LEDGER, changes, lambda stored, new: add_up(stored.unionByName(new)).where("trips + om_total > 0"))
-        store.replace(COUNTED_ORDERS, newest_versions(counted.unionByName(arrived), ["orden"]), parts)
+        store.replace(order_table, newest_versions(counted.unionByName(arrived), ["orden"]), parts)
         store.notes["fact_loads"] = [*applied_loads(store), load]
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmill.incremental.parts import order_part
+from fleetmill.incremental.parts import in_order_blocks
 from fleetmill.operators.dedupe import summarize_versions
 from fleetmill.operators.orders import order_versions
 from fleetmill.sources.store import Table, TableStore
@@ -14,7 +14,6 @@ CURRENT_ORDERS = Table(
     "current_orders",
     "orden bigint, equipo string, clase string, inicio timestamp_ntz, fin timestamp_ntz, costo double, "
     "first_loaded_at timestamp_ntz, loaded_at timestamp_ntz",
-    order_part,
 )
 
 
@@ -23,8 +22,9 @@ def upsert_orders(store: TableStore, export: DataFrame) -> None:
     versions = order_versions(export).select(
         "orden", "equipo", "clase", "inicio", "fin", "costo", F.col("loaded_at").alias("first_loaded_at"), "loaded_at"
     )
-    parts = CURRENT_ORDERS.parts_of(export)
-    known = store.read(CURRENT_ORDERS, parts).unionByName(versions)
+    table = in_order_blocks(CURRENT_ORDERS, store, export)
+    parts = table.parts_of(export)
+    known = store.read(table, parts).unionByName(versions)
     merged = summarize_versions(known, ["orden"], first_loaded_at=F.min("first_loaded_at"))
     with store.transaction():
-        store.replace(CURRENT_ORDERS, merged, parts)
+        store.replace(table, merged, parts)

@@ -54,6 +54,13 @@ def class_weights(train: DataFrame) -> DataFrame:
     )
 
 
+def trainable_check(train: DataFrame) -> DataFrame:
+    """One row: the number of rows, how many of them have label 1, and whether both labels occur."""
+    rows, corrective = F.count("*"), F.count_if(F.col(LABEL) == 1)
+    trainable = (corrective > 0) & (corrective < rows)
+    return train.agg(rows.alias("train_rows"), corrective.alias("corrective_rows"), trainable.alias("trainable"))
+
+
 def panel_with_conditions(trips: DataFrame, orders: DataFrame, trucks: DataFrame) -> DataFrame:
     """The clean panel with each month's share of rainy and of unpaved trips, and the truck's age in months.
 

@@ -50,6 +50,11 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.class_weights(train_rows(Fleet(spark, data_dir).split_panel()))
 
 
+def trainable_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say in one row, even for an empty panel, how many training rows there are and whether a forest can be fitted."""
+    return features.trainable_check(train_rows(Fleet(spark, data_dir).split_panel()))
+
+
 def baseline_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the held-out confusion matrix of the rule that a truck which failed last time fails again."""
     return metrics.confusion_matrix(metrics.failed_last_time(held_out_rows(Fleet(spark, data_dir).split_panel())))
@@ -82,6 +87,16 @@ def predict_corrective(
     return predict(forest, split).select(*PANEL_KEY, "split", LABEL, "probability", "prediction")
 
 
+def confusion_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Count how the stored forest's predictions fall on the months that are held out now."""
+    return metrics.confusion_matrix(held_out_rows(predict_corrective(spark, data_dir, output_dir)))
+
+
+def classification_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give the stored forest's precision, recall and F1 on the months held out now, to see if it needs retraining."""
+    return metrics.classification_report(held_out_rows(predict_corrective(spark, data_dir, output_dir)))
+
+
 def forest_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ForestSettings = FULL_FOREST
 ) -> DataFrame:

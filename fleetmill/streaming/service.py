@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetmill.functions.equipment import is_named
 from fleetmill.functions.numbers import total
-from fleetmill.incremental.parts import month_part, order_part
+from fleetmill.incremental.parts import in_order_blocks, month_part
 from fleetmill.operators.conform import conform_trips
 from fleetmill.operators.dedupe import newest_versions
 from fleetmill.operators.joins import dimension_lookup
@@ -26,7 +26,7 @@ TRIP_HISTORY = Table(
     "trip_history", "equipo string, fecha timestamp_ntz, toneladas double", lambda: month_part(F.col("fecha"))
 )
 # Every order's newest version; ``service`` is its start if it is a preventive one.
-SERVICES = Table("services", "orden bigint, loaded_at timestamp_ntz, equipo string, service timestamp_ntz", order_part)
+SERVICES = Table("services", "orden bigint, loaded_at timestamp_ntz, equipo string, service timestamp_ntz")
 
 
 def start_tonnes_since_service(feed_dir: str, store: TableStore, every: str | None = None) -> StreamingQuery:
@@ -41,7 +41,7 @@ def start_tonnes_since_service(feed_dir: str, store: TableStore, every: str | No
     def apply(batch: DataFrame) -> None:
         batch = materialize(batch)
         new_versions = batch.where("fecha is null").select(*versions.columns)
-        store.merge(SERVICES, new_versions, lambda stored, new: newest_versions(stored.unionByName(new), ["orden"]))
+        store.merge(in_order_blocks(SERVICES, store, new_versions), new_versions, _keep_newest)
         new_trips = batch.where("fecha is not null").select(*trips.columns)
         store.replace(SINCE_SERVICE, _updated_totals(store, new_trips))
         store.append(TRIP_HISTORY, new_trips)
@@ -49,6 +49,10 @@ def start_tonnes_since_service(feed_dir: str, store: TableStore, every: str | No
     return keep_current(both, store, apply, every)
 
 
+def _keep_newest(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return newest_versions(stored.unionByName(new), ["orden"])
+
+
 def _updated_totals(store: TableStore, new_trips: DataFrame) -> DataFrame:
     """Add the new trips to each truck's totals. Only a truck whose last service moved is counted afresh."""
     services = store.read(SERVICES).dropna(subset="service")

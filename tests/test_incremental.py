@@ -45,6 +45,18 @@ def test_upserts_may_come_in_any_order(spark, awkward_dir):
     assert_matches_sql(store.read(CURRENT_ORDERS), "upsert_orders", awkward_dir)
 
 
+def test_an_upsert_leaves_the_blocks_of_other_orders_alone(spark, tmp_path):
+    def upsert(*numbers: int) -> set[str]:
+        store = TableStore(spark, tmp_path)
+        upsert_orders(store, raw_frame(spark, "work_orders", [order(number, "101", None) for number in numbers]))
+        return set(store.folders(CURRENT_ORDERS.name))
+
+    assert upsert() == set()
+    before, after = upsert(*range(0, 10**12, 10**10)), upsert(10**10, 10**10 + 1)
+    assert 10 < len(before) < 30 and len(before - after) == 1
+    assert TableStore(spark, tmp_path).read(CURRENT_ORDERS).count() == 101
+
+
 def test_a_new_version_moves_an_order_and_a_stop_or_a_repeat_counts_nothing_twice(spark, tmp_path):
     first = exports(
         spark, [trip("101", "1/1/2021", "5")], [order(1, "102", "PMM1", "1/2/2021", "3/2/2021", loaded_at=FEBRUARY)]

@@ -195,3 +195,11 @@ def test_scoring_reuses_the_forest_that_ranking_stored(spark, sample_dir, tmp_pa
     both = risks.join(modelling.predict_corrective(spark, sample_dir, tmp_path), ["equipo", "periodo"]).collect()
     assert sorted(row.risk_rank for row in both) == list(range(1, risks.count() + 1))
     assert all(row.risk == row.probability for row in both)
+
+
+def test_the_stored_forest_is_evaluated_as_it_predicted(spark, sample_dir, tmp_path):
+    scored = modelling.train_forest(spark, sample_dir, tmp_path, SMALL)
+    outcome_counts = scored.groupBy("y_pmm1", "prediction").count().collect()
+    assert_same_rows(modelling.confusion_matrix(spark, sample_dir, tmp_path).collect(), outcome_counts)
+    accuracy = modelling.classification_report(spark, sample_dir, tmp_path).where("label = 'accuracy'").first()
+    assert accuracy.f1 == pytest.approx(scored.where("y_pmm1 = prediction").count() / accuracy.support)
