@@ -10,6 +10,7 @@ from fleetmill.operators.dedupe import summarize_versions
 from fleetmill.operators.orders import order_versions
 from fleetmill.sources.store import Table, TableStore
 
+# Its parts depend on the size of the fleet, so it is always written through in_order_blocks.
 CURRENT_ORDERS = Table(
     "current_orders",
     "orden bigint, equipo string, clase string, inicio timestamp_ntz, fin timestamp_ntz, costo double, "

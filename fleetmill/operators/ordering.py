@@ -32,7 +32,11 @@ _BEFORE, _AFTER = 1, -1
 
 @dataclass(frozen=True)
 class Scan:
-    """An aggregate of ``value`` over the rows of a group on one side of each row, the row itself left out."""
+    """An aggregate of ``value`` over the rows of a group on one side of each row, the row itself left out.
+
+    ``over_frame`` is its window function, ``of_slice`` sums up a whole slice, and ``combine`` joins the result
+    within a row's own slice to the one carried over from the others.
+    """
 
     value: Column
     side: int

@@ -6,9 +6,9 @@ WITH episodes AS {{downtime_episodes}}, months AS (
 ), totals AS (
     SELECT
         equipo, opens::DATE AS periodo, (24 * day(last_day(opens)))::DOUBLE AS calendar_hours,
-        sum(greatest(0,
-        date_diff('second', greatest(down_from, opens), least(down_to, opens + INTERVAL 1 MONTH)))) / 3600
-            AS downtime_hours
+        sum(greatest(
+            0, date_diff('second', greatest(down_from, opens), least(down_to, opens + INTERVAL 1 MONTH))
+        )) / 3600 AS downtime_hours
     FROM months JOIN episodes USING (equipo)
     GROUP BY equipo, opens
 )

@@ -1,8 +1,8 @@
 WITH spans AS (
-    SELECT *, max(fin)
-        OVER (PARTITION BY equipo ORDER BY inicio, orden ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+    SELECT *, max(fin) OVER earlier AS reach
     FROM {{latest_orders}}
     WHERE equipo <> '' AND horas > 0
+    WINDOW earlier AS (PARTITION BY equipo ORDER BY inicio, orden ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ), numbered AS (
     SELECT *, count(*) FILTER (inicio > reach) OVER (PARTITION BY equipo ORDER BY inicio, orden) AS episode FROM spans
 )

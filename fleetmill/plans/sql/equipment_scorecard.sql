@@ -1,10 +1,13 @@
 SELECT
-    equipo, equipo_id, active_months, toneladas, coalesce(failures, 0) AS failures, mtbf_hours, mttr_hours,
-    corrective_rate,
+    equipo, equipo_id, active_months, toneladas,
+    coalesce(failures, 0) AS failures, mtbf_hours, mttr_hours, corrective_rate,
     coalesce(percent_up, 100) AS availability_pct, coalesce(cost, 0) AS total_cost,
     coalesce(cost, 0) / toneladas AS cost_per_tonne
-FROM (SELECT equipo, equipo_id, count(*) AS active_months, fsum(toneladas_total) AS toneladas
-    FROM {{clean_fact}} GROUP BY ALL)
+FROM (
+    SELECT equipo, equipo_id, count(*) AS active_months, fsum(toneladas_total) AS toneladas
+    FROM {{clean_fact}}
+    GROUP BY ALL
+)
 LEFT JOIN {{mtbf}} USING (equipo)
 LEFT JOIN {{mttr}} USING (equipo)
 LEFT JOIN {{corrective_rate}} USING (equipo)

@@ -68,15 +68,17 @@ def _updated_totals(store: TableStore, new_trips: DataFrame) -> DataFrame:
     first_month = trucks.where("moved").agg(F.min(month_part(F.col("last_service")))).first()[0]
     months = () if first_month is None else range(first_month, (PLAUSIBLE_YEARS.last + 1) * 100)
 
-    def since_service(trips: DataFrame, of: DataFrame) -> DataFrame:
-        dated = dimension_lookup(trips, of.select("equipo", "last_service"), ["equipo"], "inner", spread_by="fecha")
-        return dated.where("last_service is null or fecha >= last_service").drop("fecha").withColumn("trips", F.lit(1))
-
     still_valid = (F.when(~F.col("moved"), F.col(name)).alias(name) for name in ("trips", "toneladas"))
     standing = trucks.select("equipo", "last_service", *still_valid)
     return (
-        standing.unionByName(since_service(new_trips, trucks))
-        .unionByName(since_service(store.read(TRIP_HISTORY, months), trucks.where("moved")))
+        standing.unionByName(_since_service(new_trips, trucks))
+        .unionByName(_since_service(store.read(TRIP_HISTORY, months), trucks.where("moved")))
         .groupBy("equipo", "last_service")
         .agg(F.zeroifnull(F.sum("trips")).alias("trips"), total("toneladas").alias("toneladas"))
     )
+
+
+def _since_service(trips: DataFrame, trucks: DataFrame) -> DataFrame:
+    """The trips of the given trucks from their last service on, each as a row of totals."""
+    dated = dimension_lookup(trips, trucks.select("equipo", "last_service"), ["equipo"], "inner", spread_by="fecha")
+    return dated.where("last_service is null or fecha >= last_service").drop("fecha").withColumn("trips", F.lit(1))
