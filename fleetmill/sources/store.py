@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
@@ -23,6 +24,7 @@ from fleetmill.sources.filesystem import Location
 from fleetmill.sources.formats import FORMATS
 from fleetmill.workspace import materialize, new_folder, no_rows, run_together
 
+MOST_FOLDERS_PER_PART = 200
 _WHOLE = 0
 _ATTACHMENTS = "attachments"
 
@@ -119,12 +121,15 @@ class TableStore:
         else:
             rows.write.parquet(f"{self.folder}/{folder}")
             written = {folder: _WHOLE}
-        earlier = self._version.tables.get(table.name, {}).get("folders", {})
+        earlier = self._listed(table)
         kept = {folder: part for folder, part in earlier.items() if parts is not None and part not in parts}
         self._record(table.name, rows, kept | written, "parquet")
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        self.replace(table, rows, parts=())
+    def append(self, table: Table, rows: DataFrame, most_folders: int = MOST_FOLDERS_PER_PART) -> None:
+        """Add rows. A part that many small appends have scattered over ``most_folders`` is gathered into one."""
+        folder_counts = Counter(self._listed(table).values())
+        scattered = {part for part, count in folder_counts.items() if table.part and count >= most_folders}
+        self.replace(table, rows.unionByName(self.read(table, scattered)) if scattered else rows, scattered)
 
     def merge(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the parts that ``rows`` touch with ``combine(stored rows, rows)``. No other part is read."""
@@ -153,6 +158,9 @@ class TableStore:
     def _at(self, path: str) -> Location:
         return Location(self.spark, f"{self.folder}/{path}")
 
+    def _listed(self, table: Table) -> dict[str, int]:
+        return self._version.tables.get(table.name, {}).get("folders", {})
+
     def _new_folder(self, name: str) -> str:
         return f"{name}/v{self._version.number}-{uuid.uuid4().hex[:12]}"
 

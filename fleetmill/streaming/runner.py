@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetmill.sources.filesystem import Location, as_pattern
 from fleetmill.sources.store import TableStore
 from fleetmill.sources.tables import SCHEMAS
-from fleetmill.workspace import no_rows
+from fleetmill.workspace import is_single_machine, no_rows
 
 # Used unless the session has chosen otherwise. State grows with the fleet, so it is kept off the executors' heaps.
 # No result waits for a watermark, so a batch without data has nothing to do.
@@ -52,13 +52,17 @@ def keep_current(
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{store.folder}/_progress")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _defaults(stream.sparkSession, _STREAM_SETTINGS):
+    with _stream_defaults(stream.sparkSession):
         return writer.foreachBatch(apply_once).start()
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply those settings that the session leaves unset. A query copies them when it starts."""
+    settings = dict(_STREAM_SETTINGS)
+    if is_single_machine(spark):
+        # Partitions of state are never merged, and Spark's default of 200 would each be committed in every batch.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

@@ -12,8 +12,10 @@ from fleetmill.session import build_session
 from tests.awkward import awkward_tables
 from tests.building import session_settings, write_tables
 
-# Without its native library, Hadoop starts a process for every local file that it writes.
-JVM_OPTIONS = "-XX:+UseParallelGC" + (" -Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "")
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+if sys.platform == "linux":
+    # Without its native library, Hadoop starts a process for every local file that it writes.
+    JVM_OPTIONS += " -Djdk.lang.Process.launchMechanism=VFORK"
 
 
 @pytest.fixture(scope="session")

@@ -84,6 +84,15 @@ def test_a_merge_rewrites_only_the_parts_it_touches(spark, tmp_path):
     assert store.folders("numbers", {0, 2}) == untouched
 
 
+def test_small_appends_are_gathered(spark, tmp_path):
+    store = TableStore(spark, tmp_path)
+    for number in (10, 0, 1, 2, 3):
+        with store.transaction():
+            store.append(NUMBERS, spark.range(number, number + 1), most_folders=3)
+    assert ids(store) == [0, 1, 2, 3, 10]
+    assert len(store.folders("numbers")) == 2
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     first, second = TableStore(spark, tmp_path), TableStore(spark, tmp_path)
     first.publish({"a": spark.range(1)})
