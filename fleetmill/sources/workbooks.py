@@ -20,7 +20,7 @@ from fleetmill.workspace import materialize
 
 OK, BAD_SHEET, BAD_FILE = "ok", "bad_sheet", "bad_file"
 
-BYTES_PER_TASK = 2 * 2**20
+BYTES_PER_TASK = 2**20
 _MOST_TASKS_PER_FILE = 16
 _ROWS_PER_BATCH = 5000
 _DECODED = pa.schema(
@@ -93,6 +93,8 @@ def _decode_share(file_name: str, kind: str, content: bytes, task: int, tasks: i
     file = {"file_name": file_name, "kind": kind}
     try:
         workbook = xlsx.Workbook(content)
+        if task < len(workbook.sheets):
+            workbook.read_strings()
     except xlsx.DAMAGE as error:
         if task == 0:
             yield {**file, "sheet_no": 0, "status": BAD_FILE, "reason": f"{type(error).__name__}: {error}"}

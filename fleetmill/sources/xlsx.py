@@ -49,8 +49,12 @@ class Workbook:
             raise ValueError("the workbook lists no sheets")
         self._from_1904 = any(entry.get("date1904") in ("1", "true") for entry in book.iterfind("{*}workbookPr"))
         self._date_styles = _date_styles(self._parse(links["styles"])) if "styles" in links else set()
-        shared = self._elements(links["sharedStrings"], "si") if "sharedStrings" in links else ()
-        self._strings = [_text(item) for item in shared]
+        self._unread_strings = self._elements(links["sharedStrings"], "si") if "sharedStrings" in links else ()
+        self._strings: list[str] = []
+
+    def read_strings(self) -> None:
+        """Read the texts that all sheets share, once. They can be much of the file, so opening it doesn't."""
+        self._strings.extend(map(_text, self._unread_strings))
 
     def check(self, member: str) -> None:
         """Raise unless a sheet is well-formed to its end, so that its rows can be passed on as they are read."""
@@ -59,6 +63,7 @@ class Workbook:
 
     def rows(self, member: str) -> Iterator[tuple[int, list[str | None]]]:
         """Each row's own number and its cells from column A on, with None in the gaps."""
+        self.read_strings()
         row_no = 0
         for row in self._elements(member, "row"):
             row_no = int(row.get("r")) if re.fullmatch("[0-9]{1,9}", row.get("r", "")) else row_no + 1

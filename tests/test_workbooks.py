@@ -81,6 +81,7 @@ def damaged_dir(tmp_path_factory):
         "mixed.xlsx": workbook(tabs),
         "empty.xlsx": b"",
         "page.xlsx": b"<html/>",
+        "texts.xlsx": workbook({"A": GOOD}, strings="<si>"),
         "cut.XLSX": workbook({"A": GOOD})[:-30],
     }
     archive = [{"file_name": name, "kind": "usage", "content": content} for name, content in files.items()]
@@ -98,10 +99,10 @@ def test_damage_is_reported_and_affects_nothing_else(spark, damaged_dir, tmp_pat
             ("mixed.xlsx", 3, "Blank", "ok", 0),
             ("mixed.xlsx", 4, "Headless", "ok", 0),
             ("mixed.xlsx", 5, "Good", "ok", 2),
-            *((name, 0, None, "bad_file", 0) for name in ("empty.xlsx", "page.xlsx", "cut.XLSX")),
+            *((name, 0, None, "bad_file", 0) for name in ("empty.xlsx", "page.xlsx", "texts.xlsx", "cut.XLSX")),
         ],
     )
-    assert TableStore(spark, tmp_path).read("rejects").count() == 5
+    assert TableStore(spark, tmp_path).read("rejects").count() == 6
 
 
 def test_only_filled_cells_under_a_header_land(spark, damaged_dir):
