@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +34,16 @@ class Location:
         self._system.mkdirs(self._path)
         return self
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator[Location]:
+        """Make this folder for the length of a block. One that is already there is refused, and never removed."""
+        if self._system.exists(self._path):
+            raise FileExistsError(f"{self} was made by someone else")
+        try:
+            yield self.make_folder()
+        finally:
+            self._system.delete(self._path, True)
+
     def names(self) -> list[str]:
         """The entries of a small folder; none if it doesn't exist."""
         if not self._system.exists(self._path):

@@ -6,8 +6,9 @@ Nothing is left on an executor's own disk or memory, so losing an executor only
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from tempfile import TemporaryDirectory
 from typing import TypeVar
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetmill.sources.filesystem import Location, as_pattern
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -57,6 +60,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, divided_by: Sequence[str] = ()) -> DataFrame:
+    """``materialize`` for a large or wide result: it is compressed, and readers skip what they don't need."""
+    return _written(rows, new_folder(rows.sparkSession, "table"), divided_by)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yields a function like ``stored`` whose tables are removed again at the end of the block."""
+    with Location(spark, new_folder(spark, "scratch")).temporary_folder() as folder:
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _written(rows: DataFrame, folder: str, divided_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.partitionBy(*divided_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(as_pattern(folder))
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that unions and joins with it cost nothing."""
     return spark.createDataFrame([], schema).where(F.lit(False))
