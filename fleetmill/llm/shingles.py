@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmill.llm.support.chunks import Columns, map_chunks, offsets_of
-from fleetmill.llm.support.tokens import MULTIPLIER, Words
+from fleetmill.llm.support.tokens import MULTIPLIER, Words, sorted_distinct
 
 SUBSET_SIZE = 2
 PARITY_WORDS = 8
@@ -93,7 +93,7 @@ class Shingling:
         shortness = np.maximum(_LONGEST - length, 0)
         codes = shortness << _HASH_BITS | (mixed >> np.uint64(64 - _HASH_BITS)).view(np.int64)
         counts = np.maximum(words.per_text - blanks, words.per_text > 0)
-        return [_distinct(codes[start : start + count]) for start, count in zip(starts, counts)]
+        return [sorted_distinct(codes[start : start + count]) for start, count in zip(starts, counts)]
 
     def _prefix(self, shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
         length = len(shingles) - ceil(self.threshold * len(shingles)) + SUBSET_SIZE
@@ -122,13 +122,6 @@ def _cells(shingles: np.ndarray) -> np.ndarray:
     return shingles & (_FREQUENCY_CELLS - 1)
 
 
-def _distinct(codes: np.ndarray) -> np.ndarray:
-    ordered = np.sort(codes)
-    is_new = np.ones(len(ordered), bool)
-    is_new[1:] = ordered[1:] != ordered[:-1]
-    return ordered[is_new]
-
-
 def _parity(shingles: np.ndarray) -> np.ndarray:
     bits = 64 * PARITY_WORDS
     return np.packbits(np.bincount(shingles & (bits - 1), minlength=bits) & 1).view(np.int64)

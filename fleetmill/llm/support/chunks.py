@@ -9,7 +9,8 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -38,6 +39,20 @@ def map_chunks(
     return rows.mapInArrow(run, spark_schema)
 
 
+def chunked_column(work: Callable[[pa.RecordBatch], Columns], schema: str, *inputs: Column) -> Column:
+    """``map_chunks`` for work that gives one row per row, as a struct column. Only ``inputs`` leave the JVM."""
+    spark_schema = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(spark_schema)
+
+    def run(packed: pa.Array) -> pa.Array:
+        chunks = split_batch(pa.RecordBatch.from_struct_array(packed))
+        results = [pa.RecordBatch.from_pydict(work(chunk), arrow_schema).to_struct_array() for chunk in chunks]
+        return pa.chunked_array(results, pa.struct(arrow_schema)).combine_chunks()
+
+    # The optimizer would copy a deterministic function into every filter and field that uses it.
+    return F.arrow_udf(run, spark_schema).asNondeterministic()(F.struct(*inputs))
+
+
 def split_batch(batch: pa.RecordBatch, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     sizes = np.full(batch.num_rows, _ROW_OVERHEAD)
     for column in batch.columns:
@@ -54,6 +69,12 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def counting_within(lengths: np.ndarray) -> np.ndarray:
+    """0, 1, 2 and so on, starting again for each of several stretches."""
+    offsets = offsets_of(lengths)
+    return np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
+
+
 def as_lists(values: pa.Array | np.ndarray, owners: np.ndarray, rows: int) -> pa.ListArray:
     """One list per row, from values that are sorted by the row that owns them."""
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(rows + 1)).astype(np.int32), values)

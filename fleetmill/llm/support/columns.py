@@ -29,6 +29,12 @@ def lottery(*columns: Column | str, seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(2**53)
 
 
+def bounded_sample(rows: DataFrame, size: int, draw: Column) -> DataFrame:
+    """At most ``size`` rows: those whose ``lottery`` number ``draw`` is lowest. Hopeless ones are never sorted."""
+    hopeful = rows.where(draw * rows.count() < 1.2 * size + 100)
+    return hopeful.orderBy(draw).limit(size)
+
+
 def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows listed in ``keys``, which should be cheap to read twice. Few keys spare ``rows`` a shuffle."""
     return rows.join(broadcast_if_small(keys, BROADCAST_KEYS), keys.columns, "left_semi")

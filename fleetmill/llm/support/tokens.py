@@ -78,6 +78,14 @@ def bucket(bits: int, family: int, *parts: np.ndarray) -> np.ndarray:
     return (mixed >> np.uint64(64 - bits)).view(np.int64)
 
 
+def sorted_distinct(hashes: np.ndarray) -> np.ndarray:
+    """What ``np.unique`` gives, several times faster on the short arrays of single texts."""
+    ordered = np.sort(hashes)
+    is_new = np.ones(len(ordered), bool)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    return ordered[is_new]
+
+
 def _powers(base: np.uint64, count: int) -> np.ndarray:
     powers = np.full(count, base)
     return np.cumprod(powers, out=powers)
