@@ -1,0 +1 @@
+"""Find and redact credentials: ``patterns`` knows the obvious ones, ``tagger`` learns the rest, ``scan`` runs both."""

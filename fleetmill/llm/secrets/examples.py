@@ -1,0 +1,129 @@
+"""Labelled examples for a corpus that has none: its own passages, with made-up secrets and look-alikes put in.
+
+Every credential here is drawn at random and opens nothing.
+"""
+
+from __future__ import annotations
+
+import random
+import re
+import string
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from fleetmill.llm.secrets.patterns import pattern_matches
+
+
+@dataclass(frozen=True)
+class Example:
+    """A text, the start and end of each secret in it, and the path of its file if that is known."""
+
+    text: str
+    secrets: Sequence[tuple[int, int]]
+    path: str | None = None
+
+
+# In a form, <name low-high> stands for that many random characters of the named alphabet.
+_ALPHABETS = {
+    "hex": "0123456789abcdef",
+    "HEX": "0123456789ABCDEF",
+    "digits": string.digits,
+    "lower": string.ascii_lowercase,
+    "upper": string.ascii_uppercase,
+    "caps": string.ascii_uppercase + string.digits,
+    "small": string.ascii_lowercase + string.digits,
+    "mixed": string.ascii_letters + string.digits,
+    "base64": string.ascii_letters + string.digits + "+/",
+    "urlsafe": string.ascii_letters + string.digits + "-_",
+}
+
+# Keys that give themselves away wherever they stand.
+_KEY_FORMS = (
+    "<mixed 24-48>",
+    "<base64 32-64>",
+    "<urlsafe 32-48>",
+    "<hex 32-64>",
+    "<HEX 32-64>",
+    "AKIA<caps 16-16>",
+    "<lower 2-4>_<mixed 30-40>",
+    "sk_live_<mixed 24-32>",
+    "sk-<mixed 32-48>",
+    "xoxb-<digits 11-13>-<digits 11-13>-<mixed 24-24>",
+    "AIza<urlsafe 35-35>",
+    "eyJ<mixed 17-33>.eyJ<mixed 30-70>.<urlsafe 43-43>",
+)
+# Passwords, which only their surroundings tell from other strings.
+_PASSWORD_FORMS = ("<mixed 10-20>", "<small 10-24>", "<upper 1-1><lower 4-8><digits 2-4>", "<hex 16-24>")
+_SECRET_SETTINGS = (
+    'password = "{}"',
+    "passwd: {}",
+    "DB_PASS={}",
+    "pwd={};",
+    "the password is {}",
+    "passphrase: {}",
+    "--password {}",
+    'token = "{}"',
+    "API_KEY={}",
+    '"client_secret": "{}",',
+    "secret_key = '{}'",
+    "access_key: {}",
+    "private_key={}",
+    "credentials: {}",
+    "Authorization: Bearer {}",
+    "x-api-key: {}",
+    "postgres://<lower 4-8>:{}@db.example.com/<lower 3-8>",
+)
+
+# Strings that are just as unlike prose, and harmless.
+_HARMLESS_FORMS = (
+    "<hex 8-8>-<hex 4-4>-<hex 4-4>-<hex 4-4>-<hex 12-12>",
+    "commit <hex 7-12>",
+    "#<hex 6-6>",
+    "0x<HEX 4-16>",
+    "<digits 1-20>",
+    "<digits 4-4>-<digits 2-2>-<digits 2-2>T<digits 2-2>:<digits 2-2>:<digits 2-2>Z",
+    "<digits 1-3>.<digits 1-3>.<digits 1-3>.<digits 1-3>",
+    "+<digits 1-2> (<digits 3-3>) <digits 3-3>-<digits 4-4>",
+    "v<digits 1-2>.<digits 1-2>.<digits 1-2>-rc<digits 1-1>",
+    "<upper 2-4>-<upper 2-3> <digits 1-1>.<digits 1-1>",
+    "<upper 2-4>-<digits 3-8>",
+    "<lower 2-16>.<digits 1-3>@<lower 3-8><digits 0-2>.example.com",
+    "https://www.example.org/<lower 2-10>/<digits 2-6>/<lower 4-9>-<lower 4-9>.html?page=<digits 1-2>",
+    "/usr/<lower 3-7>/<lower 4-9><digits 1-2>/<lower 4-12>.py",
+    "<lower 3-6><upper 1-1><lower 3-9><upper 1-1><lower 3-9><upper 1-1><lower 3-9>()",
+    "<lower 3-8>_<lower 3-8>_<lower 3-12><digits 0-2>",
+    "<upper 3-8>_<upper 3-8>_<upper 3-12>",
+    "<lower 16-40>",
+    "<upper 16-30>",
+    "the password is <lower 4-9> and the token <lower 3-9>",
+)
+_HARMLESS_SETTINGS = ("{}", "{}", "{}", "({})", 'name = "{}"', "id: {}", '"<lower 3-9>": "{}",', "<upper 3-9>={}")
+_PATHS = (None, None, None, "notes.txt", "README.md", "app.py", "index.js", "config.yaml", "data.json", ".env")
+
+
+def planted_examples(passages: Sequence[str], count: int, seed: int = 0) -> list[Example]:
+    """``count`` examples made by going round ``passages``. What the patterns find in those is labelled as well."""
+    chance = random.Random(seed)
+    return [_example(passages[number % len(passages)] if passages else "", chance) for number in range(count)]
+
+
+def _example(passage: str, chance: random.Random) -> Example:
+    def drawn(forms: Sequence[str]) -> str:
+        def characters(slot: re.Match) -> str:
+            return "".join(chance.choices(_ALPHABETS[slot[1]], k=chance.randint(int(slot[2]), int(slot[3]))))
+
+        return re.sub(r"<(\w+) (\d+)-(\d+)>", characters, chance.choice(forms))
+
+    words = passage.split(" ")
+    for _ in range(2):
+        words.insert(chance.randint(0, len(words)), drawn(_HARMLESS_SETTINGS).format(drawn(_HARMLESS_FORMS)))
+    cut = chance.randint(0, len(words))
+
+    is_key = chance.random() < 0.65
+    secret = drawn(_KEY_FORMS if is_key else _PASSWORD_FORMS)
+    opening, closing = drawn(_HARMLESS_SETTINGS if is_key and chance.random() < 0.6 else _SECRET_SETTINGS).split("{}")
+    space = chance.choice("  \n")
+    before = (" ".join(words[:cut]) + space).lstrip() + opening
+    text = (before + secret + closing + space + " ".join(words[cut:])).rstrip()
+    matched = [match.span("value") for _, match in pattern_matches(text)]
+    return Example(text, [*matched, (len(before), len(before) + len(secret))], chance.choice(_PATHS))

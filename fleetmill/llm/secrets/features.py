@@ -1,0 +1,119 @@
+"""Tokens and what the tagger sees of them: their shape, their neighbours and the file they stand in."""
+
+from __future__ import annotations
+
+import string
+import zlib
+from collections.abc import Iterator, Sequence
+from posixpath import basename
+
+import numpy as np
+
+from fleetmill.llm.support.tokens import Characters, StretchHasher, bucket
+
+FEATURE_BITS = 20
+
+_LOWER, _UPPER, _DIGIT, _NOT_HEX, _NOT_ASCII, _JOINER = 1, 2, 4, 8, 16, 32
+_CASE = _LOWER | _UPPER | _DIGIT
+_IN_TOKEN = _JOINER - 1
+# Upper ends of the bands into which lengths and counts fall.
+_BANDS = np.searchsorted([0, 1, 2, 3, 5, 7, 11, 15, 19, 23, 31, 47], np.arange(49))
+
+
+def _character_traits() -> np.ndarray:
+    """By ASCII code, with one more entry for everything else."""
+    traits = np.zeros(129, np.uint8)
+    groups = {
+        _LOWER: string.ascii_lowercase,
+        _UPPER: string.ascii_uppercase,
+        _DIGIT: string.digits,
+        _NOT_HEX: set(string.ascii_letters) - set(string.hexdigits),
+        _JOINER: "+/_-",
+    }
+    for trait, members in groups.items():
+        traits[[ord(member) for member in members]] |= trait
+    traits[128] = _NOT_ASCII
+    return traits
+
+
+_TRAITS = _character_traits()
+
+
+class Tokens:
+    """Runs of letters and digits, from ``starts`` to ``ends`` of the texts that ``rows`` names."""
+
+    def __init__(self, texts: Sequence[str], paths: Sequence[str | None]) -> None:
+        self._characters = Characters(texts)
+        self._traits = _TRAITS.take(self._characters.points, mode="clip")
+        self._starts, self._ends, self.rows = self._characters.runs(self._traits & _IN_TOKEN > 0)
+        self._paths = paths
+        self.per_text = np.bincount(self.rows, minlength=len(texts))
+        self.opens_text = np.diff(self.rows, prepend=-1) > 0
+        self.starts = self._starts - self._characters.offsets[self.rows]
+        self.ends = self.starts + (self._ends - self._starts)
+
+    def features(self) -> Iterator[np.ndarray]:
+        """For each family of features, the weight slot of every token."""
+        points, traits, starts, ends = self._characters.points, self._traits, self._starts, self._ends
+        closes_text = np.roll(self.opens_text, -1)
+
+        def previous(values: np.ndarray, edge: np.ndarray | int = 0) -> np.ndarray:
+            return np.where(self.opens_text, edge, np.roll(values, 1))
+
+        def following(values: np.ndarray, edge: np.ndarray | int = 0) -> np.ndarray:
+            return np.where(closes_text, edge, np.roll(values, -1))
+
+        hashed = StretchHasher(np.where(traits & _UPPER, points | 0x20, points))
+        word, opening = hashed(starts, ends), hashed(starts, np.minimum(starts + 3, ends))
+        gap_before = hashed(np.maximum(previous(ends, starts - self.starts - 1), starts - 3), starts)
+        text_ends = self._characters.offsets[self.rows + 1]
+        gap_after = hashed(ends, np.minimum(following(starts, text_ends), ends + 3))
+
+        case = traits & _CASE
+        changes = np.cumsum((case != np.roll(case, 1)) & (case > 0) & (np.roll(case, 1) > 0), dtype=np.int32)
+        kinds, shape = _shapes(traits & _IN_TOKEN, changes, starts, ends)
+        # Keys often have dashes or slashes in them, so a token also sees the whole cluster that it is part of.
+        cluster_starts, cluster_ends, _ = self._characters.runs(traits > 0)
+        cluster = np.searchsorted(cluster_starts, starts, side="right") - 1
+        cluster_shape = _shapes(traits, changes, cluster_starts, cluster_ends)[1][cluster]
+        opens_cluster = np.diff(cluster, prepend=-1) > 0
+        word_before = previous(word)
+        lead_in = word_before[opens_cluster][np.cumsum(opens_cluster) - 1]
+
+        file_type, file_density = (trait[self.rows] for trait in self._file_traits())
+        families = (
+            (kinds,),
+            (shape,),
+            (cluster_shape,),
+            (cluster_shape, opens_cluster),
+            (word, gap_after),
+            (opening, shape),
+            (gap_before,),
+            (gap_before, kinds),
+            (gap_after, kinds),
+            (word_before, gap_before),
+            (previous(word_before), word_before),
+            (lead_in, opens_cluster),
+            (following(word), gap_after),
+            (previous(shape), gap_before),
+            (following(shape), gap_after),
+            (file_type, kinds),
+            (file_density, kinds),
+        )
+        return (bucket(FEATURE_BITS, family, *parts) for family, parts in enumerate(families))
+
+    def _file_traits(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each file's extension, and whether it is mostly words, as prose is, or has many symbols, as code has."""
+        extensions = [basename(path or "").rpartition(".")[2].lower() for path in self._paths]
+        in_tokens = np.bincount(self.rows, self._ends - self._starts, len(extensions))
+        is_prose = in_tokens > 0.75 * np.diff(self._characters.offsets)
+        return np.array([zlib.crc32(extension.encode()) for extension in extensions], np.uint64), is_prose
+
+
+def _shapes(
+    traits: np.ndarray, changes: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The kinds of characters in each run, alone and together with its length and its changes of kind."""
+    kinds = np.bitwise_or.reduceat(traits, starts).astype(np.int64)
+    length, mixing = (_BANDS.take(count, mode="clip") for count in (ends - starts, changes[ends - 1] - changes[starts]))
+    return kinds.view(np.uint64), (kinds << 8 | length << 4 | mixing).view(np.uint64)

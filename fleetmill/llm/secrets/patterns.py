@@ -1,0 +1,48 @@
+"""Secrets that are found by their form alone."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+@dataclass(frozen=True)
+class Pattern:
+    """A match counts if its group ``value`` has ``shortest`` characters. Every text with one also has ``hint``."""
+
+    kind: str
+    expression: str
+    shortest: int
+    hint: str
+
+
+# A value assigned to a telling name, a cloud access key id, and a long hexadecimal string.
+PATTERNS = (
+    Pattern(
+        "assign",
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?(?P<value>[A-Za-z0-9+/_.=-]+)""",
+        shortest=8,
+        hint=r"(?i:passw|secret|token|api_?key)",
+    ),
+    Pattern("access", r"(?P<value>AKIA[A-Z0-9]+)", shortest=16, hint=r"AKIA"),
+    Pattern("hex", r"(?P<value>[0-9a-f]+)", shortest=32, hint=r"[0-9a-f]{32}"),
+)
+
+
+def pattern_matches(text: str) -> Iterator[tuple[str, re.Match]]:
+    """The leftmost matches of each kind that don't overlap each other, less those whose value is too short."""
+    for pattern in PATTERNS:
+        for match in re.finditer(pattern.expression, text):
+            if match.end("value") - match.start("value") >= pattern.shortest:
+                yield pattern.kind, match
+
+
+def worth_matching(texts: pa.Array) -> np.ndarray:
+    """The numbers of the texts that may have a match, found in one linear pass."""
+    hinted = pc.match_substring_regex(texts, "|".join(pattern.hint for pattern in PATTERNS))
+    return pc.indices_nonzero(hinted).to_numpy()

@@ -1,0 +1,107 @@
+"""Scan a corpus for secrets with the fixed patterns and a trained tagger, without a shuffle."""
+
+from __future__ import annotations
+
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fleetmill.llm.secrets.examples import Example, planted_examples
+from fleetmill.llm.secrets.features import Tokens
+from fleetmill.llm.secrets.patterns import pattern_matches, worth_matching
+from fleetmill.llm.secrets.tagger import SecretTagger
+from fleetmill.llm.support.chunks import Columns, chunked_column
+from fleetmill.llm.support.columns import bounded_sample, lottery, whole_text
+
+TAGGED = "tagged"
+PLACEHOLDER = "[REDACTED]"
+# Training examples are passages of this many characters, so a sample of them has a bounded size.
+PASSAGE_LENGTH = 240
+
+_RESULT = "secrets array<struct<kind:string,start:int,end:int>>, redacted string"
+
+Secret = tuple[str, int, int]
+
+
+def train_on_corpus(docs: DataFrame, sample_size: int = 4_000, seed: int = 0) -> SecretTagger:
+    """A tagger for a corpus without labels, fitted on passages of up to ``sample_size`` texts with secrets put in.
+
+    An empty corpus gives a tagger that has seen the made-up strings only.
+    """
+    texts = docs.select("doc_id", whole_text())
+    sample = bounded_sample(texts.select("doc_id", _passage_of("text", seed)), sample_size, lottery("doc_id", seed=seed))
+    return SecretTagger.fit(planted_examples([row.passage for row in sample.collect()], sample_size, seed))
+
+
+def train_on_labels(labelled: DataFrame, sample_size: int = 4_000, seed: int = 0) -> SecretTagger:
+    """A tagger fitted on the passages around up to ``sample_size`` labelled secrets.
+
+    ``labelled`` has ``text``, ``path`` and ``secrets``, an array of ``start`` and ``end`` as the scan gives them.
+    """
+    each = labelled.select(whole_text(), "path", "secrets", F.explode("secrets").alias("own"))
+    start = F.greatest(F.col("own.start") - PASSAGE_LENGTH // 2, F.lit(0))
+    nearby = F.filter("secrets", lambda other: (other.end > start) & (other.start < start + 2 * PASSAGE_LENGTH))
+    passages = each.select(
+        F.substring("text", start + 1, 2 * PASSAGE_LENGTH).alias("text"),
+        F.transform(nearby, lambda secret: F.array(secret.start - start, secret.end - start)).alias("secrets"),
+        "path",
+    )
+    sample = bounded_sample(passages, sample_size, lottery("text", seed=seed))
+    return SecretTagger.fit([Example(*row) for row in sample.collect()])
+
+
+def scan_secrets(docs: DataFrame, tagger: SecretTagger, path: Column | None = None) -> DataFrame:
+    """For each row, its ``doc_id`` and the ``secrets`` of its whole ``text``. ``path`` names its file, if any.
+
+    A secret has a ``kind``, ``start`` and ``end`` in code points from 0, the end excluded. Every pattern match is
+    listed, and so is every tagged span that no match contains. They are ordered by start, and then as the patterns
+    are. Null and empty texts have none. Rows are judged singly, so repeats and null ids come back as they are.
+    """
+    return docs.select("doc_id", _findings(tagger, path)["secrets"].alias("secrets"))
+
+
+def redact_secrets(docs: DataFrame, tagger: SecretTagger, path: Column | None = None) -> DataFrame:
+    """``docs`` with a placeholder in ``text`` for each run of secrets. Texts without any stay as they are."""
+    return docs.withColumn("text", F.coalesce(_findings(tagger, path)["redacted"], "text"))
+
+
+def _passage_of(text: str, seed: int) -> Column:
+    room = F.greatest(F.length(text) - PASSAGE_LENGTH, F.lit(0))
+    return F.substring(text, (lottery(text, seed=seed) * room).cast("int") + 1, PASSAGE_LENGTH).alias("passage")
+
+
+def _findings(tagger: SecretTagger, path: Column | None) -> Column:
+    path = F.lit(None) if path is None else path
+    return chunked_column(partial(_scan_chunk, tagger), _RESULT, whole_text(), path.cast("string").alias("path"))
+
+
+def _scan_chunk(tagger: SecretTagger, chunk: pa.RecordBatch) -> Columns:
+    texts = chunk["text"].to_pylist()
+    found: list[list[Secret]] = [[] for _ in texts]
+    for row in worth_matching(chunk["text"]):
+        found[row] = [(kind, *match.span()) for kind, match in pattern_matches(texts[row])]
+    for row, start, end in tagger.secrets(Tokens(texts, chunk["path"].to_pylist())):
+        found[row].append((TAGGED, start, end))
+    secrets = [_in_order(of_text) for of_text in found]
+    return {"secrets": secrets, "redacted": [_redacted(*both) for both in zip(texts, secrets)]}
+
+
+def _in_order(found: list[Secret]) -> list[Secret]:
+    """Sorted by start, without the tagged spans that add nothing to a match."""
+    kept, reached = [], 0
+    for kind, start, end in sorted(found, key=lambda secret: secret[1]):
+        if kind != TAGGED or end > reached:
+            kept.append((kind, start, end))
+            reached = max(reached, end)
+    return kept
+
+
+def _redacted(text: str, secrets: list[Secret]) -> str | None:
+    pieces, reached = [], 0
+    for _, start, end in secrets:
+        if start >= reached:
+            pieces += [text[reached:start], PLACEHOLDER]
+        reached = max(reached, end)
+    return "".join([*pieces, text[reached:]]) if secrets else None

@@ -1,0 +1,111 @@
+"""A linear-chain conditional random field that tags tokens as beginning, inside or outside a secret."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+
+from fleetmill.llm.secrets.examples import Example
+from fleetmill.llm.secrets.features import FEATURE_BITS, Tokens
+from fleetmill.llm.support.chains import Chains
+from fleetmill.llm.support.chunks import offsets_of
+
+OUTSIDE, BEGIN, INSIDE = TAGS = range(3)
+
+_BATCH_EXAMPLES = 200
+_LEARNING_RATE = 0.3
+
+
+@dataclass(frozen=True)
+class SecretTagger:
+    """``weights`` by hashed feature and tag, and ``transitions`` from one token's tag to that of the next."""
+
+    weights: np.ndarray
+    transitions: np.ndarray
+
+    @classmethod
+    def fit(cls, examples: Sequence[Example], epochs: int = 5) -> SecretTagger:
+        """Raise the conditional likelihood of the examples' tags, by AdaGrad steps on small batches."""
+        tagger = cls(np.zeros((2**FEATURE_BITS, len(TAGS)), np.float32), np.zeros((len(TAGS), len(TAGS))))
+        tagger.transitions[OUTSIDE, INSIDE] = -np.inf
+        weight_squares, transition_squares = np.ones_like(tagger.weights), np.ones_like(tagger.transitions)
+        batches = [_Batch(examples[at : at + _BATCH_EXAMPLES]) for at in range(0, len(examples), _BATCH_EXAMPLES)]
+        for batch in batches * epochs:
+            of_weights, of_transitions = batch.gradients(tagger)
+            weight_squares[batch.slots] += of_weights**2
+            transition_squares += of_transitions**2
+            tagger.weights[batch.slots] += _LEARNING_RATE * of_weights / np.sqrt(weight_squares[batch.slots])
+            tagger.transitions[:] += _LEARNING_RATE * of_transitions / np.sqrt(transition_squares)
+        return tagger
+
+    def scores(self, features: Iterator[np.ndarray], opens_text: np.ndarray) -> np.ndarray:
+        """By token and tag, the sum of its features' weights. No text starts inside a secret."""
+        scores = sum(self.weights.take(slots, axis=0) for slots in features)
+        scores[opens_text, INSIDE] = -np.inf
+        return scores
+
+    def tag(self, tokens: Tokens) -> np.ndarray:
+        """The most likely tags of each text, by Viterbi's algorithm.
+
+        A token that prefers to be outside by more than the transitions around it can make up is outside on the best
+        path, even if the next token must then begin a secret rather than continue one. Nearly all tokens are like
+        that, so only the stretches of other tokens are decoded, each with the sure token on either side.
+        """
+        scores = self.scores(tokens.features(), tokens.opens_text)
+        lead = scores[:, OUTSIDE] - np.maximum(scores[:, BEGIN], scores[:, INSIDE])
+        next_loses = np.roll(np.maximum(scores[:, INSIDE] - scores[:, BEGIN], 0), -1)
+        is_open = lead <= 3 * np.ptp(self.transitions[np.isfinite(self.transitions)]) + next_loses
+
+        decoded = np.flatnonzero(is_open | np.roll(is_open, 1) | np.roll(is_open, -1))
+        scores = scores[decoded]
+        scores[~is_open[decoded], BEGIN:] = -np.inf
+        firsts = np.flatnonzero((np.diff(decoded, prepend=-2) > 1) | tokens.opens_text[decoded])
+        tags = np.full(len(is_open), OUTSIDE)
+        tags[decoded] = Chains(np.diff(firsts, append=len(decoded))).viterbi(scores, self.transitions)
+        return tags
+
+    def secrets(self, tokens: Tokens) -> Iterator[tuple[int, int, int]]:
+        """The text, start and end of every tagged secret."""
+        tags = self.tag(tokens)
+        firsts = np.flatnonzero(tags == BEGIN)
+        lasts = np.flatnonzero((tags != OUTSIDE) & (np.roll(tags, -1) != INSIDE))
+        return zip(tokens.rows[firsts].tolist(), tokens.starts[firsts].tolist(), tokens.ends[lasts].tolist())
+
+
+class _Batch:
+    """Examples with their features and true tags, prepared once for all epochs."""
+
+    def __init__(self, examples: Sequence[Example]) -> None:
+        tokens = Tokens([example.text for example in examples], [example.path for example in examples])
+        self._features = np.stack(list(tokens.features())).astype(np.int32)
+        self.slots, numbers = np.unique(self._features.ravel(), return_inverse=True)
+        self._slot_numbers = numbers.astype(np.int32)
+        self._opens_text, self._chains = tokens.opens_text, Chains(tokens.per_text)
+
+        tags = _true_tags(examples, tokens)
+        self._true_tags = np.eye(len(TAGS))[tags]
+        self._true_transitions = np.zeros((len(TAGS), len(TAGS)))
+        later = np.flatnonzero(~tokens.opens_text)
+        np.add.at(self._true_transitions, (tags[later - 1], tags[later]), 1)
+
+    def gradients(self, tagger: SecretTagger) -> tuple[np.ndarray, np.ndarray]:
+        """Observed less expected counts, for the weights in ``slots`` and for the transitions."""
+        scores = tagger.scores(iter(self._features), self._opens_text)
+        tags, transitions = self._chains.marginals(scores, tagger.transitions)
+        surprise = np.tile(self._true_tags - tags, (len(self._features), 1))
+        of_weights = np.stack([np.bincount(self._slot_numbers, column) for column in surprise.T], axis=1)
+        return of_weights, self._true_transitions - transitions
+
+
+def _true_tags(examples: Sequence[Example], tokens: Tokens) -> np.ndarray:
+    """A token belongs to every secret that it overlaps, and secrets that overlap each other are one."""
+    tags = np.full(len(tokens.rows), OUTSIDE)
+    for example, first, count in zip(examples, offsets_of(tokens.per_text), tokens.per_text):
+        own = slice(first, first + count)
+        for start, end in example.secrets:
+            covered = first + np.flatnonzero((tokens.starts[own] < end) & (tokens.ends[own] > start))
+            tags[covered[:1]] = np.maximum(tags[covered[:1]], BEGIN)
+            tags[covered[1:]] = INSIDE
+    return tags
