@@ -2,15 +2,115 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fleetmill.llm.curriculum import plan_curriculum, word_count
+from fleetmill.llm.decontamination import find_contamination
 from fleetmill.llm.jaccard_join import jaccard_components
+from fleetmill.llm.language_id import identify_languages, train_language_model
+from fleetmill.llm.lattice import Vocabulary
+from fleetmill.llm.lm_scoring import score_documents, train_lattice_model
+from fleetmill.llm.neighbours import nearest_neighbours
+from fleetmill.llm.secrets.patterns import PATTERNS
+from fleetmill.llm.secrets.scan import TAGGED, scan_secrets, train_on_corpus
+from fleetmill.llm.toxicity import score_toxicity, train_toxicity_model
+from fleetmill.operators.joins import dimension_lookup
+from fleetmill.operators.ordering import number_rows
+from fleetmill.workspace import stored
+
+VOCABULARY_FILE = "piece_bpe_32k.model"
+
+# Weights at the start, middle and end of training: one fades, one is steady, one grows. They average 5, 2 and 1.
+SCHEDULES = [[7.0, 5.0, 3.0], [2.0, 2.0, 2.0], [0.5, 0.75, 2.0]]
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def lattice_scores(spark: SparkSession, data_dir: str, vocabulary_file: str | None = None) -> DataFrame:
+    """Every document's log probability under a subword model fitted on six sevenths of them."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(2, of=7)
+    vocabulary = Vocabulary.read(vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    return _marked(score_documents(docs, train_lattice_model(docs.where(~held_out), vocabulary)), held_out)
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in a run of 13 that the benchmark has too, and in which items."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    n_items = F.size("item_ids").cast("long").alias("n_items")
+    found = find_contamination(docs, benchmark)
+    return found.select("doc_id", "n_words", "n_hit", n_items, F.sha2(listed, 256).alias("items_sha256"), "contaminated")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's main language and number of spans, by a model of four fifths of them."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(0, of=5)
+    found = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return _marked(found.withColumn("n_spans", F.size("spans")).drop("spans"), held_out)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, learnt from four fifths of the labels."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _in_fold(0, of=5)
+    return _marked(score_toxicity(docs, train_toxicity_model(docs, labels.where(~held_out))), held_out)
+
+
+def rotating_schedules(docs: DataFrame) -> DataFrame:
+    """``SCHEDULES`` dealt in turn to the sources, in the order of their names with null last."""
+    sources = number_rows(docs.select("source").distinct(), [F.asc_nulls_last("source")], "number", start=0)
+    return sources.select("source", F.get(F.lit(SCHEDULES), (F.col("number") % 3).cast("int")).alias("weights"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the curriculum takes from each document, and where in training it first does."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    sized = stored(docs.select("doc_id", "source", word_count().alias("size")))
+    curriculum = plan_curriculum(sized, rotating_schedules(sized), size=F.col("size"))
+    uses = curriculum.sequence.unionByName(sized.withColumn("taken", F.lit(0)), allowMissingColumns=True)
+    totals = uses.groupBy(*sized.columns).agg(F.sum("taken").alias("taken"), F.min("position").alias("first_position"))
+    aimed = dimension_lookup(totals, curriculum.targets, ["source"], spread_by="doc_id", counted_in=sized)
+    return aimed.select("doc_id", "size", "source_size", "target", "taken", "first_position")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets of every document: the pattern matches counted and digested, and all spans listed."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda one: one.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return scan_secrets(docs, train_on_corpus(docs)).select(
+        "doc_id",
+        *(count(pattern.kind) for pattern in PATTERNS),
+        F.sha2(listed(F.filter("secrets", lambda one: one.kind != TAGGED)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        count(TAGGED),
+    )
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product with each vector whose id is divisible by 20."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies: those joined by a Jaccard similarity of 0.9 on three-word shingles."""
     return jaccard_components(read_corpus_table(spark, data_dir, "documents"), width=3, threshold=0.9).drop("n_rows")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % of == fold
+
+
+def _marked(results: DataFrame, held_out: Column) -> DataFrame:
+    return results.select("doc_id", held_out.alias("held_out"), *results.drop("doc_id").columns)
