@@ -16,6 +16,8 @@ OUTSIDE, BEGIN, INSIDE = TAGS = range(3)
 
 _BATCH_EXAMPLES = 200
 _LEARNING_RATE = 0.3
+# The first gradients are huge, and would otherwise freeze the transitions and the common features for good.
+_GRADIENT_MEMORY = 0.7
 
 
 @dataclass(frozen=True)
@@ -27,17 +29,15 @@ class SecretTagger:
 
     @classmethod
     def fit(cls, examples: Sequence[Example], epochs: int = 5) -> SecretTagger:
-        """Raise the conditional likelihood of the examples' tags, by AdaGrad steps on small batches."""
+        """Raise the conditional likelihood of the examples' tags, by RMSprop steps on small batches."""
         tagger = cls(np.zeros((2**FEATURE_BITS, len(TAGS)), np.float32), np.zeros((len(TAGS), len(TAGS))))
         tagger.transitions[OUTSIDE, INSIDE] = -np.inf
-        weight_squares, transition_squares = np.ones_like(tagger.weights), np.ones_like(tagger.transitions)
+        weight_squares, transition_squares = np.zeros_like(tagger.weights), np.zeros_like(tagger.transitions)
         batches = [_Batch(examples[at : at + _BATCH_EXAMPLES]) for at in range(0, len(examples), _BATCH_EXAMPLES)]
         for batch in batches * epochs:
             of_weights, of_transitions = batch.gradients(tagger)
-            weight_squares[batch.slots] += of_weights**2
-            transition_squares += of_transitions**2
-            tagger.weights[batch.slots] += _LEARNING_RATE * of_weights / np.sqrt(weight_squares[batch.slots])
-            tagger.transitions[:] += _LEARNING_RATE * of_transitions / np.sqrt(transition_squares)
+            _ascend(tagger.weights, weight_squares, batch.slots, of_weights)
+            _ascend(tagger.transitions, transition_squares, np.array(TAGS), of_transitions)
         return tagger
 
     def scores(self, features: Iterator[np.ndarray], opens_text: np.ndarray) -> np.ndarray:
@@ -99,6 +99,11 @@ class _Batch:
         return of_weights, self._true_transitions - transitions
 
 
+def _ascend(parameters: np.ndarray, squares: np.ndarray, rows: np.ndarray, gradients: np.ndarray) -> None:
+    squares[rows] = _GRADIENT_MEMORY * squares[rows] + gradients**2
+    parameters[rows] += _LEARNING_RATE * gradients / np.sqrt(1 + squares[rows])
+
+
 def _true_tags(examples: Sequence[Example], tokens: Tokens) -> np.ndarray:
     """A token belongs to every secret that it overlaps, and secrets that overlap each other are one."""
     tags = np.full(len(tokens.rows), OUTSIDE)
