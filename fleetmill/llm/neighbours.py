@@ -33,6 +33,7 @@ BLOCK_ROWS = 8_192
 BATCH_QUERIES = 256
 
 _LEAST_SAMPLE_PER_LEAF = 8
+# Few queries are routed at once, because each may visit thousands of leaves.
 _ROUTING_CHUNK_BYTES = 2**12
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "leaf": pa.int32(), "score": pa.float64()})
 _RESULT = "query_id long, rank int, vec_id long, score double"
@@ -127,14 +128,15 @@ def _as_queries(index: TreeIndex, queries: DataFrame) -> DataFrame:
 
 def _best_found(index: TreeIndex, queries: DataFrame, k: int, visits: int) -> DataFrame:
     route = partial(_route, index.tree, index.leaf_sizes, index.block_rows, k, visits)
-    routed = stored(map_chunks(queries, route, "query_id long, vector array<double>, block long, leaves array<int>"))
+    schema = "query_id long, vector array<double>, block long, leaves array<int>"
+    routed = stored(map_chunks(queries, route, schema, _ROUTING_CHUNK_BYTES))
     demand = routed.groupBy("block").agg(F.ceil(F.count("*") / BATCH_QUERIES).alias("batches"))
     demand = broadcast_if_small(demand, max_rows=1_000_000)
     visitors = routed.join(demand, "block").withColumn("batch", F.pmod(F.xxhash64("query_id"), F.col("batches")))
     every_batch = F.explode(F.sequence(F.lit(0), F.col("batches") - 1))
     residents = index.vectors.join(demand, "block").withColumn("batch", every_batch)
 
-    cells = visitors.drop("batches").groupBy("block", "batch").cogroup(residents.drop("batches").groupBy("block", "batch"))
+    cells = visitors.groupBy("block", "batch").cogroup(residents.drop("batches").groupBy("block", "batch"))
     found = cells.applyInArrow(
         lambda batch, block: _search_block(k, batch, block), "query_id long, vec_id long, leaf int, score double"
     )

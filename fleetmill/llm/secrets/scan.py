@@ -20,6 +20,7 @@ PLACEHOLDER = "[REDACTED]"
 # Training examples are passages of this many characters, so a sample of them has a bounded size.
 PASSAGE_LENGTH = 240
 
+_CHUNK_BYTES = 2**19
 _RESULT = "secrets array<struct<kind:string,start:int,end:int>>, redacted string"
 
 Secret = tuple[str, int, int]
@@ -30,8 +31,8 @@ def train_on_corpus(docs: DataFrame, sample_size: int = 4_000, seed: int = 0) ->
 
     An empty corpus gives a tagger that has seen the made-up strings only.
     """
-    texts = docs.select("doc_id", whole_text())
-    sample = bounded_sample(texts.select("doc_id", _passage_of("text", seed)), sample_size, lottery("doc_id", seed=seed))
+    passages = docs.select("doc_id", whole_text()).select("doc_id", _passage_of("text", seed))
+    sample = bounded_sample(passages, sample_size, lottery("doc_id", seed=seed))
     return SecretTagger.fit(planted_examples([row.passage for row in sample.collect()], sample_size, seed))
 
 
@@ -73,8 +74,8 @@ def _passage_of(text: str, seed: int) -> Column:
 
 
 def _findings(tagger: SecretTagger, path: Column | None) -> Column:
-    path = F.lit(None) if path is None else path
-    return chunked_column(partial(_scan_chunk, tagger), _RESULT, whole_text(), path.cast("string").alias("path"))
+    path = (F.lit(None) if path is None else path).cast("string").alias("path")
+    return chunked_column(partial(_scan_chunk, tagger), _RESULT, whole_text(), path, chunk_bytes=_CHUNK_BYTES)
 
 
 def _scan_chunk(tagger: SecretTagger, chunk: pa.RecordBatch) -> Columns:

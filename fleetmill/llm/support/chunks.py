@@ -39,13 +39,15 @@ def map_chunks(
     return rows.mapInArrow(run, spark_schema)
 
 
-def chunked_column(work: Callable[[pa.RecordBatch], Columns], schema: str, *inputs: Column) -> Column:
+def chunked_column(
+    work: Callable[[pa.RecordBatch], Columns], schema: str, *inputs: Column, chunk_bytes: int = CHUNK_BYTES
+) -> Column:
     """``map_chunks`` for work that gives one row per row, as a struct column. Only ``inputs`` leave the JVM."""
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
     def run(packed: pa.Array) -> pa.Array:
-        chunks = split_batch(pa.RecordBatch.from_struct_array(packed))
+        chunks = split_batch(pa.RecordBatch.from_struct_array(packed), chunk_bytes)
         results = [pa.RecordBatch.from_pydict(work(chunk), arrow_schema).to_struct_array() for chunk in chunks]
         return pa.chunked_array(results, pa.struct(arrow_schema)).combine_chunks()
 
