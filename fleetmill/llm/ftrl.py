@@ -14,9 +14,9 @@ class FtrlSettings:
     Its weight is exactly 0 until its gradients add up to ``l1``. A learner follows ``2**table_bits`` features.
     """
 
-    alpha: float = 1.0
+    alpha: float = 3.0
     beta: float = 1.0
-    l1: float = 2.0
+    l1: float = 3.0
     l2: float = 0.1
     table_bits: int = 22
 

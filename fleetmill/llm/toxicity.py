@@ -24,14 +24,15 @@ from fleetmill.llm.support.columns import bounded_sample, lottery, whole_text
 from fleetmill.llm.support.tokens import MULTIPLIER, Characters, StretchHasher, every_character, sorted_distinct
 from fleetmill.workspace import scratch_tables
 
-# A feature's lowest two bits say how far apart its words are; 0 is a single word. These are their values.
-_VALUE_BY_DISTANCE = np.array([1.0, 0.5, 0.5, 0.5], np.float32)
+# A feature's lowest two bits say how far apart its words are; 0 is a single word. Pairs are far more numerous
+# than words and each is seen less often, so they count for less.
+_VALUE_BY_DISTANCE = np.array([1.0, 0.25, 0.25, 0.25], np.float32)
 _DISTANCE_MASK = len(_VALUE_BY_DISTANCE) - 1
 _BIAS = np.int64(1 << 62)
 
 # One task learns from this many examples, and passes over fewer several times, but never more than so often.
 _SHARD_EXAMPLES = 10_000
-_MOST_EPOCHS = 10
+_MOST_EPOCHS = 30
 _SIEVE_BITS = 22
 
 
