@@ -55,7 +55,7 @@ def usage_between_failures(orders: DataFrame, trips: DataFrame) -> DataFrame:
     # Failures come first among equal times, so a trip at the very start of one counts towards the next.
     failure_start = F.when(F.col("orden").isNotNull(), F.col("at"))
     timeline = (
-        SortedGroups(both, ["equipo"], ["at", F.asc_nulls_last("orden")])
+        SortedGroups(both, ["equipo"], ["at", F.isnull("orden"), "orden"])
         .scan(next_failure=first_after(F.col("orden")), last_start=last_before(failure_start))
         .rows
     )
@@ -95,7 +95,7 @@ def failure_pareto(orders: DataFrame, vital_percent: int = 80) -> DataFrame:
     )
     failures, above = F.col("failures"), F.col("above")
     ranked = (
-        SortedGroups(components, ["centro_trabajo"], [F.desc("failures"), F.asc_nulls_last("componente")])
+        SortedGroups(components, ["centro_trabajo"], [-failures, F.isnull("componente"), "componente"])
         .scan(above=sum_before(failures), below=sum_after(failures), ranks_above=sum_before(F.lit(1)))
         .rows
     )

@@ -1,15 +1,16 @@
 """Running totals, neighbouring rows and row numbers for groups of any size.
 
 A window partitioned by truck sends all of a truck's rows to one task, and one shared code can hold a third of
-the fleet's rows. Here the rows are range-partitioned on their whole sort key instead, which cuts even the
-largest group into slices of ordinary size. Windows run inside each slice, and a group that crosses a cut
-passes a single summary row on to its next slice.
+the fleet's rows. Here the rows are cut into ranges of their whole sort key instead, which turns even the largest
+group into slices of ordinary size. Each row is shuffled once, to its slice. Windows run inside each slice, and a
+group that crosses a cut passes a single summary row on to its next slice.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterable, Sequence
 from copy import copy
 from dataclasses import dataclass
 from functools import partial
@@ -21,8 +22,12 @@ from pyspark.sql import functions as F
 from fleetmill.operators.joins import lookup
 from fleetmill.workspace import materialize
 
+ROWS_PER_SLICE = 20_000
+_SAMPLES_PER_SLICE = 100
+
 _SLICE = "_slice"
 _POSITION = "_position"
+_ROW = "_row_id"
 
 # monotonically_increasing_id() holds a row's number within its partition in its lower 33 bits.
 _POSITION_MASK = 2**33 - 1
@@ -34,14 +39,14 @@ _BEFORE, _AFTER = 1, -1
 class Scan:
     """An aggregate of ``value`` over the rows of a group on one side of each row, the row itself left out.
 
-    ``over_frame`` is its window function, ``of_slice`` sums up a whole slice, and ``combine`` joins the result
-    within a row's own slice to the one carried over from the others.
+    ``over_frame`` is its window function, ``of_slice`` sums up a whole slice given its sort key, and ``combine``
+    joins the result within a row's own slice to the one carried over from the others.
     """
 
     value: Column
     side: int
     over_frame: Callable[[Column], Column]
-    of_slice: Column
+    of_slice: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
 
 
@@ -57,7 +62,7 @@ def sum_after(value: Column) -> Scan:
 
 def max_before(value: Column) -> Scan:
     """The greatest value of the earlier rows."""
-    return Scan(value, _BEFORE, F.max, F.max(value), F.greatest)
+    return Scan(value, _BEFORE, F.max, lambda place: F.max(value), F.greatest)
 
 
 def last_before(value: Column) -> Scan:
@@ -71,11 +76,16 @@ def first_after(value: Column) -> Scan:
 
 
 def _sum(value: Column, side: int) -> Scan:
-    return Scan(value, side, F.sum, F.sum(value), lambda near, far: F.coalesce(near + far, near, far, F.lit(0)))
+    def combine(near: Column, far: Column) -> Column:
+        return F.coalesce(near + far, near, far, F.lit(0))
+
+    return Scan(value, side, F.sum, lambda place: F.sum(value), combine)
 
 
 def _nearest(value: Column, side: int) -> Scan:
-    of_slice = F.max_by(value, F.when(value.isNotNull(), F.col(_POSITION) * side))
+    def of_slice(place: Column) -> Column:
+        return (F.max_by if side == _BEFORE else F.min_by)(value, F.when(value.isNotNull(), place))
+
     return Scan(value, side, partial(F.last, ignorenulls=True), of_slice, F.coalesce)
 
 
@@ -83,44 +93,51 @@ class SortedGroups:
     """Rows sorted within groups, to which columns computed from earlier or later rows can be added."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> None:
-        """Sort now. ``order`` should leave few ties, because tied rows cannot be cut apart."""
+        """Compute ``rows`` and fix the cuts now. Each expression of ``order`` sorts ascending, nulls first."""
         self._keys = keys
-        self._sliced = _sort_into_slices(rows, [*keys, *order])
+        self._order = [F.col(part) if isinstance(part, str) else part for part in (*order, _ROW)]
+        self._group, self._place = _numbered(map(F.col, keys)), _numbered(self._order)
+        sort_key = F.struct(self._group.alias("group"), self._place.alias("place"))
+
+        rows = materialize(rows.withColumn(_ROW, F.monotonically_increasing_id()))
+        self._cuts, self._slices = _choose_cuts(rows, sort_key)
+        self._sliced = rows.withColumn(_SLICE, _cuts_below(sort_key, self._cuts, self._slices))
         # Each slice goes to a task of its own. Hashing would let several slices of a hot group collide.
-        self._placed = self._sliced.repartitionById(max(1, self._sliced.rdd.getNumPartitions()), _SLICE)
+        self._placed = self._sliced.repartitionById(self._slices, _SLICE)
 
     @property
     def rows(self) -> DataFrame:
-        return self._sliced.drop(_SLICE, _POSITION)
+        return self._sliced.drop(_SLICE, _ROW)
 
     def scan(self, **scans: Scan) -> SortedGroups:
         """Add one column per scan. A scan that uses the result of another needs a call of its own."""
-        local = self._placed.withColumns(
+        scanned = self._placed.withColumns(
             {
-                name: scan.over_frame(scan.value).over(_one_side([_SLICE, *self._keys], _POSITION, scan.side))
+                name: scan.over_frame(scan.value).over(_one_side([_SLICE, *self._keys], self._order, scan.side))
                 for name, scan in scans.items()
             }
         )
-        # Only one group can cross each cut, so there are at most two carries per slice and they can be broadcast.
-        whole = lookup(local, F.broadcast(self._carries(scans)), [_SLICE, *self._keys]).withColumns(
-            {name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()}
-        )
+        if self._slices > 1:
+            # Only one group can cross each cut, so there are at most two carries per slice and they can be broadcast.
+            scanned = lookup(scanned, F.broadcast(self._carries(scans)), [_SLICE, *self._keys])
+        carried = {name: F.col("_carried")[name] if self._slices > 1 else F.lit(None) for name in scans}
+        whole = scanned.withColumns({name: scan.combine(F.col(name), carried[name]) for name, scan in scans.items()})
         extended = copy(self)
         extended._sliced = extended._placed = whole.drop("_carried")
         return extended
 
     def _carries(self, scans: dict[str, Scan]) -> DataFrame:
-        """For each slice of a group that has several, the scans' results over the group's other slices."""
-        summaries = self._sliced.groupBy(_SLICE, *self._keys).agg(
-            *(scan.of_slice.alias(name) for name, scan in scans.items())
+        """For each slice of a group that a cut runs through, the scans' results over the group's other slices."""
+        cut_below, cut_above = (F.get(self._cuts["group"], F.col(_SLICE) + step) for step in (-1, 0))
+        crossing = self._sliced.where((self._group == cut_below) | (self._group == cut_above))
+        summaries = crossing.groupBy(_SLICE, *self._keys).agg(
+            *(scan.of_slice(self._place).alias(name) for name, scan in scans.items())
         )
         carried = (
-            scan.over_frame(F.col(name)).over(_one_side(self._keys, _SLICE, scan.side)).alias(name)
+            scan.over_frame(F.col(name)).over(_one_side(self._keys, [F.col(_SLICE)], scan.side)).alias(name)
             for name, scan in scans.items()
         )
-        slices = F.count("*").over(Window.partitionBy(*self._keys))
-        spread = summaries.select(_SLICE, *self._keys, F.struct(*carried).alias("_carried"), slices.alias("_slices"))
-        return spread.where("_slices > 1").drop("_slices")
+        return summaries.select(_SLICE, *self._keys, F.struct(*carried).alias("_carried"))
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
@@ -139,6 +156,41 @@ def _sort_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFra
     return materialize(ordered.withColumns({_SLICE: F.spark_partition_id(), _POSITION: position}))
 
 
-def _one_side(partition: Sequence[str], order: str, side: int) -> WindowSpec:
-    towards_row = F.asc(order) if side == _BEFORE else F.desc(order)
-    return Window.partitionBy(*partition).orderBy(towards_row).rowsBetween(Window.unboundedPreceding, -1)
+def _numbered(parts: Iterable[Column]) -> Column:
+    return F.struct(*(part.alias(f"part{number}") for number, part in enumerate(parts)))
+
+
+def _choose_cuts(rows: DataFrame, sort_key: Column) -> tuple[Column, int]:
+    """A constant array with the last sort key of every slice but the final one, and the number of slices."""
+    settings, count = rows.sparkSession.conf, rows.count()
+    slices = int(settings.get("spark.sql.shuffle.partitions"))
+    if settings.get("spark.sql.adaptive.coalescePartitions.enabled") == "true":
+        slices = min(slices, math.ceil(count / ROWS_PER_SLICE))
+    if min(slices, count) <= 1:
+        return F.array(), 1
+
+    one_in = max(1, count // (slices * _SAMPLES_PER_SLICE))
+    drawn = rows.where(F.pmod(F.xxhash64(_ROW), F.lit(one_in)) == 0)
+    sample = drawn.agg(F.sort_array(F.collect_list(sort_key)).alias("sample"))
+    places = F.sequence(F.lit(1), F.lit(slices - 1))
+    cuts = F.transform(places, lambda cut: F.get("sample", (cut / slices * F.size("sample")).cast("int")))
+    # As JSON, values of any type make the round trip unread. One that changes on the way only moves its cut.
+    exact_times = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    text = sample.select(F.to_json(cuts, exact_times)).first()[0]
+    return F.sort_array(F.from_json(F.lit(text), sample.schema["sample"].dataType, exact_times)), slices
+
+
+def _cuts_below(sort_key: Column, cuts: Column, slices: int) -> Column:
+    """The number of cuts below a sort key, by binary search."""
+    if slices == 1:
+        return F.lit(0)
+
+    def advance(below: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, below + step - 1) < sort_key, below + step).otherwise(below)
+
+    return F.aggregate(F.lit([2**power for power in reversed(range((slices - 1).bit_length()))]), F.lit(0), advance)
+
+
+def _one_side(partition: Sequence[str], order: Sequence[Column], side: int) -> WindowSpec:
+    towards_row = [part.asc() if side == _BEFORE else part.desc() for part in order]
+    return Window.partitionBy(*partition).orderBy(*towards_row).rowsBetween(Window.unboundedPreceding, -1)

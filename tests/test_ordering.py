@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import statistics
 from collections import Counter
 from datetime import datetime, timedelta
@@ -23,7 +24,7 @@ from fleetmill.operators.ordering import (
 )
 from fleetmill.operators.quantiles import exact_median
 from fleetmill.workspace import materialize
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 
 pytestmark = pytest.mark.usefixtures("many_slices")
 
@@ -36,7 +37,7 @@ def test_scans_across_slices(spark):
     rows = [(dice.choice(KEYS), place, dice.randrange(-9, 9) if dice.random() < 0.03 else None) for place in range(400)]
     rows.append(("alone", 400, 5))
     value = F.col("value")
-    groups = SortedGroups(spark.createDataFrame(rows, "key string, place int, value int"), ["key"], [F.desc("place")])
+    groups = SortedGroups(spark.createDataFrame(rows, "key string, place int, value int"), ["key"], [-F.col("place")])
     found = groups.scan(
         a=sum_before(value), b=sum_after(value), c=max_before(value), d=last_before(value), e=first_after(value)
     )
@@ -59,6 +60,23 @@ def test_one_group_is_shared_evenly_by_all_tasks(spark):
     assert all(task.right and task.n < 2000 for task in tasks.collect())
 
 
+def test_rows_are_shuffled_once_and_only_groups_on_a_cut_are_summarized(spark):
+    rows = spark.range(8000).withColumn("key", F.col("id") % 900)
+    plan = plan_of(SortedGroups(rows, ["key"], ["id"]).scan(earlier=sum_before(F.lit(1))).rows)
+    of_rows, of_carries = plan.split("BroadcastExchange")
+    assert re.findall(r"Exchange (\w+)", of_rows) == ["shufflepartitionidpassthrough"]
+    assert re.search(r"partial_sum.*\n(.*Project.*\n)?.*Filter", of_carries) and "rangepartitioning" not in plan
+
+
+@pytest.mark.parametrize("order", ["0", "double('NaN')", "timestamp_ntz'9999-12-31 23:59:59.999999'", "id % 2 = 0"])
+def test_rows_that_tie_are_cut_apart_too(spark, order):
+    rows = spark.range(4000).select(F.lit("hot").alias("key"), F.expr(order).alias("order"))
+    scanned = SortedGroups(rows, ["key"], ["order"]).scan(earlier=sum_before(F.lit(1)), later=sum_after(F.lit(1))).rows
+    found = scanned.select("earlier", "later", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row[:2] for row in found) == [(place, 3999 - place) for place in range(4000)]
+    assert max(Counter(row.task for row in found).values()) < 1000
+
+
 @pytest.mark.parametrize("size", [0, 1, 3, 500])
 def test_number_rows(spark, size):
     words = [f"{random.Random(index).random()}" for index in range(size)]
