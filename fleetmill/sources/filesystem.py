@@ -25,8 +25,14 @@ class Location:
     def __str__(self) -> str:
         return self._path.toString()
 
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def is_folder(self) -> bool:
+        return self._system.isDirectory(self._path)
+
     def require_folder(self) -> Location:
-        if not self._system.isDirectory(self._path):
+        if not self.is_folder():
             raise FileNotFoundError(f"No such folder: {self}")
         return self
 
@@ -37,7 +43,7 @@ class Location:
     @contextmanager
     def temporary_folder(self) -> Iterator[Location]:
         """Make this folder for the length of a block. One that is already there is refused, and never removed."""
-        if self._system.exists(self._path):
+        if self.exists():
             raise FileExistsError(f"{self} was made by someone else")
         try:
             yield self.make_folder()
@@ -46,10 +52,16 @@ class Location:
 
     def names(self) -> list[str]:
         """The entries of a small folder; none if it doesn't exist."""
-        if not self._system.exists(self._path):
+        if not self.exists():
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
 
+    def move_to(self, target: Location) -> None:
+        """Rename. Anything that is already at ``target`` is left alone."""
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"Could not move {self} to {target}")
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -65,7 +77,7 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(self._path) or not self._system.rename(draft, self._path):
+        if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(f"{self} was written by someone else")
 
 

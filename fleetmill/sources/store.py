@@ -1,8 +1,10 @@
 """A folder of result tables that change together or not at all.
 
-Overwriting a table in place leaves it broken if the job stops halfway. Here every write goes to a new folder
-under the table's name, and a small numbered file in ``_versions`` then lists the folders that are current.
-Readers follow the highest number. Nothing is ever deleted: ``superseded`` tells a retention job what may go.
+Overwriting a table in place leaves it broken if the job stops halfway. Here every write goes to a new folder, and
+a small numbered file in ``_versions`` then lists the folders that are current. Readers follow the highest number.
+
+A table that is published whole is then moved to ``<folder>/<name>``, where any tool can read it, and the one it
+replaces is kept in ``_replaced``. Nothing is ever deleted: ``superseded`` tells a retention job what may go.
 A store has one writer at a time.
 """
 
@@ -27,6 +29,8 @@ from fleetmill.workspace import materialize, new_folder, no_rows, run_together
 MOST_FOLDERS_PER_PART = 200
 _WHOLE = 0
 _ATTACHMENTS = "attachments"
+_STAGED = "_staged"
+_REPLACED = "_replaced"
 
 
 @dataclass(frozen=True)
@@ -43,7 +47,10 @@ class Table:
 
 @dataclass
 class _Version:
-    """A version file. Each table has a ``format``, a ``schema`` and its ``folders`` with the part each one holds."""
+    """A version file. Each table has a ``format``, a ``schema`` and its ``folders`` with the part each one holds.
+
+    A published table also has the folder in which it was ``staged``. While that exists, it hasn't been moved yet.
+    """
 
     number: int = 0
     tables: dict[str, dict[str, Any]] = field(default_factory=dict)
@@ -75,7 +82,8 @@ class TableStore:
 
     def folders(self, name: str, parts: Collection[int] | None = None) -> list[str]:
         """Where a table's current files are, for tools that read them directly."""
-        listed = self._version.tables[name]["folders"]
+        waiting = self._waiting(name)
+        listed = {waiting: _WHOLE} if waiting else self._version.tables[name]["folders"]
         return [f"{self.folder}/{folder}" for folder, part in listed.items() if parts is None or part in parts]
 
     def read(self, table: Table | str, parts: Collection[int] | None = None) -> DataFrame:
@@ -99,15 +107,25 @@ class TableStore:
             raise
 
     def publish(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> None:
-        """Replace whole tables in one transaction, writing them side by side."""
+        """Replace whole tables in one transaction, writing them side by side, and put each at its fixed path.
+
+        If the job stops before the commit, the old tables stay. If it stops after it, the next publication
+        finishes the moves, and until then this class reads the new tables where they are.
+        """
 
-        def write(name: str) -> None:
-            folder = self._new_folder(name)
-            FORMATS[file_format].write(tables[name], f"{self.folder}/{folder}")
-            self._record(name, tables[name], {folder: _WHOLE}, file_format)
+        def stage(name: str) -> None:
+            staged = self._new_folder(f"{_STAGED}/{name}")
+            FORMATS[file_format].write(tables[name], f"{self.folder}/{staged}")
+            self._record(name, tables[name], {name: _WHOLE}, file_format)
+            self._version.tables[name]["staged"] = staged
 
         with self.transaction():
-            run_together(self.spark, write, tables)
+            run_together(self.spark, stage, tables)
+        for name in self.table_names:
+            if waiting := self._waiting(name):
+                if self._at(name).exists():
+                    self._at(name).move_to(self._at(self._new_folder(f"{_REPLACED}/{name}")))
+                self._at(waiting).move_to(self._at(name))
 
     def replace(self, table: Table, rows: DataFrame, parts: Collection[int] | None = None) -> None:
         """Replace the table, or only the given parts, with ``rows``."""
@@ -125,10 +143,10 @@ class TableStore:
         kept = {folder: part for folder, part in earlier.items() if parts is not None and part not in parts}
         self._record(table.name, rows, kept | written, "parquet")
 
-    def append(self, table: Table, rows: DataFrame, most_folders: int = MOST_FOLDERS_PER_PART) -> None:
-        """Add rows. A part that many small appends have scattered over ``most_folders`` is gathered into one."""
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows. A part that many small appends have scattered over too many folders is gathered into one."""
         folder_counts = Counter(self._listed(table).values())
-        scattered = {part for part, count in folder_counts.items() if table.part and count >= most_folders}
+        scattered = {part for part, count in folder_counts.items() if count >= MOST_FOLDERS_PER_PART}
         self.replace(table, rows.unionByName(self.read(table, scattered)) if scattered else rows, scattered)
 
     def merge(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
@@ -151,9 +169,21 @@ class TableStore:
 
     def superseded(self) -> list[str]:
         """The folders that nothing current lies in. Ask only while no job is writing."""
-        current = {folder.split("/part=")[0] for entry in self._version.tables.values() for folder in entry["folders"]}
-        written = {f"{name}/{run}" for name in (*self.table_names, _ATTACHMENTS) for run in self._at(name).names()}
-        return sorted(f"{self.folder}/{folder}" for folder in written - current - {*self._version.attachments.values()})
+        current = {folder for name in self.table_names for folder in self.folders(name)}
+        current |= {f"{self.folder}/{folder}" for folder in self._version.attachments.values()}
+        partly_current = {folder.rpartition("/part=")[0] for folder in current}
+        piecemeal = (name for name, entry in self._version.tables.items() if "staged" not in entry)
+        set_aside = (f"{area}/{name}" for area in (_STAGED, _REPLACED) for name in self._at(area).names())
+        written = []
+        for parent in (*piecemeal, *set_aside, _ATTACHMENTS):
+            for run in (f"{parent}/{name}" for name in self._at(parent).names()):
+                parts = self._at(run).names() if f"{self.folder}/{run}" in partly_current else ()
+                written += [f"{run}/{part}" for part in parts if part.startswith("part=")] or [run]
+        return sorted({f"{self.folder}/{folder}" for folder in written} - current)
+
+    def _waiting(self, name: str) -> str | None:
+        staged = self._version.tables[name].get("staged")
+        return staged if staged and self._at(staged).exists() else None
 
     def _at(self, path: str) -> Location:
         return Location(self.spark, f"{self.folder}/{path}")

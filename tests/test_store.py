@@ -6,15 +6,20 @@ import math
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
+import pyarrow.dataset as ds
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from fleetmill.sources import xlsx
+from fleetmill.sources.filesystem import Location
 from fleetmill.sources.formats import FORMATS
 from fleetmill.sources.spreadsheets import read_spreadsheets, write_spreadsheets
 from fleetmill.sources.store import Table, TableStore
-from fleetmill.workspace import materialize, new_folder, shared_folder
+from fleetmill.workspace import materialize, new_folder, scratch_tables, shared_folder
+from tests.building import failing_commits
 from tests.comparing import rows_of
 
 NUMBERS = Table("numbers", "id bigint", lambda: (F.col("id") / 10).cast("int"))
@@ -52,14 +57,42 @@ def test_a_long_table_becomes_several_workbooks_and_a_damaged_one_is_noticed(spa
         read_spreadsheets(spark, table.schema, [tmp_path]).collect()
 
 
+def plainly_read(folder: Path, file_format: str) -> list[int]:
+    """What a tool that knows nothing of the store finds in a folder and all its subfolders."""
+    if file_format != "xlsx":
+        return sorted(ds.dataset(folder, format=file_format).to_table()["id"].to_pylist())
+    books = (xlsx.Workbook(file.read_bytes()) for file in folder.rglob("*.xlsx"))
+    return sorted(int(cells[0]) for book in books for row_no, cells in book.rows(book.sheets[0][1]) if row_no > 1)
+
+
+@pytest.mark.parametrize("file_format", FORMATS)
+def test_a_plain_reader_sees_exactly_the_current_rows_at_a_fixed_path(spark, tmp_path, file_format):
+    def publish(count: int) -> list[int]:
+        TableStore(spark, tmp_path).publish({"a": spark.range(count)}, file_format)
+        return plainly_read(tmp_path / "a", file_format)
+
+    assert (publish(3), publish(2)) == ([0, 1, 2], [0, 1])
+    for after_writing, committed in ((False, [0, 1]), (True, [0, 1, 2, 3])):
+        with failing_commits(after_writing), pytest.raises(OSError):
+            publish(4)
+        assert (plainly_read(tmp_path / "a", file_format), ids(TableStore(spark, tmp_path), "a")) == ([0, 1], committed)
+    assert (publish(4), publish(0)) == ([0, 1, 2, 3], [])
+
+
+def test_the_next_publication_finishes_the_moves_of_one_that_stopped(spark, tmp_path):
+    with patch.object(Location, "move_to", side_effect=OSError), pytest.raises(OSError):
+        TableStore(spark, tmp_path).publish({"a": spark.range(2)})
+    TableStore(spark, tmp_path).publish({"b": spark.range(1)})
+    assert plainly_read(tmp_path / "a", "parquet") == [0, 1]
+
+
 def test_publishing_replaces_rows_but_deletes_nothing(spark, tmp_path):
     store = TableStore(spark, tmp_path)
     store.publish({"a": spark.range(3), "b": spark.range(2)})
-    earlier = store.folders("a")
+    assert store.superseded() == []
     store.publish({"a": spark.range(0)})
-    assert (ids(store, "a"), ids(store, "b")) == ([], [0, 1])
-    assert store.superseded() == earlier
-    assert spark.read.parquet(*earlier).count() == 3
+    assert (ids(store, "a"), ids(store, "b"), store.folders("a")) == ([], [0, 1], [f"{tmp_path}/a"])
+    assert [plainly_read(Path(folder), "parquet") for folder in store.superseded()] == [[0, 1, 2]]
 
 
 def test_a_failed_publication_changes_no_table(spark, tmp_path):
@@ -77,18 +110,20 @@ def test_a_merge_rewrites_only_the_parts_it_touches(spark, tmp_path):
     assert ids(store) == []
     with store.transaction():
         store.append(NUMBERS, spark.range(5, 30, 5))
-    untouched = store.folders("numbers", {2})
+    touched, untouched = store.folders("numbers", {0, 1}), store.folders("numbers", {2})
     with store.transaction():
         store.merge(NUMBERS, spark.range(5, 15, 5), lambda stored, given: stored.subtract(given))
     assert ids(store) == [15, 20, 25]
     assert store.folders("numbers", {0, 2}) == untouched
+    assert store.superseded() == sorted(touched)
 
 
-def test_small_appends_are_gathered(spark, tmp_path):
+@pytest.mark.parametrize("table", [NUMBERS, Table("numbers", "id bigint")], ids=["parts", "whole"])
+def test_small_appends_are_gathered(spark, tmp_path, table):
     store = TableStore(spark, tmp_path)
     for number in (10, 0, 1, 2, 3):
-        with store.transaction():
-            store.append(NUMBERS, spark.range(number, number + 1), most_folders=3)
+        with patch("fleetmill.sources.store.MOST_FOLDERS_PER_PART", 3), store.transaction():
+            store.append(table, spark.range(number, number + 1))
     assert ids(store) == [0, 1, 2, 3, 10]
     assert len(store.folders("numbers")) == 2
 
@@ -110,6 +145,15 @@ def test_intermediate_results_lie_in_the_configured_folder(spark):
     assert kept.count() == 3
 
 
+def test_scratch_tables_go_but_a_folder_made_by_someone_else_stays(spark, tmp_path):
+    with scratch_tables(spark) as keep:
+        file = Location(spark, keep(spark.range(3)).inputFiles()[0])
+        assert file.exists()
+    with pytest.raises(FileExistsError), Location(spark, tmp_path).temporary_folder():
+        pass
+    assert tmp_path.exists() and not file.exists()
+
+
 def test_a_cluster_gets_no_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
