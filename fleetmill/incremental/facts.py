@@ -5,19 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmill.incremental.parts import in_order_blocks, period_part
+from fleetmill.incremental.parts import in_order_blocks, period_part, year_part
 from fleetmill.operators.conform import conform_orders, conform_trips
 from fleetmill.operators.dedupe import newest_versions
-from fleetmill.operators.facts import add_up, ledger_entries, measures_of, order_entries, reversed_entries
+from fleetmill.operators.facts import add_up, measures_of, order_entries, reversed_entries, trip_entries
+from fleetmill.operators.joins import broadcast_if_small
 from fleetmill.sources.store import Table, TableStore
 from fleetmill.workspace import materialize
 
-LEDGER = Table(
-    "month_ledger",
+_ENTRY = (
     "equipo string, year int, month int, toneladas_total double, order_days double, "
-    "trips bigint, om_total bigint, om_pmm1 bigint, om_pmm2 bigint, timed_orders bigint",
-    period_part,
+    "trips bigint, om_total bigint, om_pmm1 bigint, om_pmm2 bigint, timed_orders bigint"
 )
+LEDGER = Table("month_ledger", _ENTRY, period_part)
+# What each haulage export has added to the ledger, which is what has to be taken out when it comes again.
+COUNTED_TRIPS = Table("counted_trips", f"loaded_at timestamp_ntz, {_ENTRY}", lambda: year_part(F.col("loaded_at")))
 # The version of each order that the ledger holds, which is what has to be taken out when a newer one arrives.
 COUNTED_ORDERS = Table(
     "counted_orders",
@@ -25,30 +27,42 @@ COUNTED_ORDERS = Table(
 )
 
 
-def refresh_fact(store: TableStore, load: str, haulage: DataFrame, orders: DataFrame) -> None:
-    """Add the raw rows of one named load, rewriting only the months they touch. A known name is skipped."""
-    if load in applied_loads(store):
-        return
+def refresh_fact(store: TableStore, haulage: DataFrame, orders: DataFrame) -> None:
+    """Take in the raw rows of whole exports, rewriting only the months they touch.
+
+    Exports may come in any order. One whose ``loaded_at`` is known replaces itself, so repeating it changes nothing.
+    """
+
+    def posted(ledger: DataFrame, changes: DataFrame) -> DataFrame:
+        return add_up(ledger.unionByName(changes)).where("trips + om_total > 0")
+
+    with store.transaction():
+        store.merge(LEDGER, add_up(_count_trips(store, haulage).unionByName(_count_orders(store, orders))), posted)
+
+
+def stored_fact(store: TableStore) -> DataFrame:
+    return measures_of(store.read(LEDGER))
+
+
+def _count_trips(store: TableStore, haulage: DataFrame) -> DataFrame:
+    """Record the exports as counted, and return the entries by which the ledger must change."""
+    arrived = materialize(add_up(trip_entries(conform_trips(haulage, ["loaded_at"]), ["loaded_at"]), ["loaded_at"]))
+    parts, times = COUNTED_TRIPS.parts_of(arrived), broadcast_if_small(arrived.select("loaded_at").distinct())
+    counted = store.read(COUNTED_TRIPS, parts)
+    store.replace(COUNTED_TRIPS, counted.join(times, "loaded_at", "left_anti").unionByName(arrived), parts)
+    return arrived.unionByName(reversed_entries(counted.join(times, "loaded_at", "left_semi"))).drop("loaded_at")
+
+
+def _count_orders(store: TableStore, orders: DataFrame) -> DataFrame:
+    """Record the newest versions as counted, and return the entries by which the ledger must change."""
     versions = conform_orders(orders, ["orden", "loaded_at"]).drop("inicio", "fin")
     arrived = materialize(newest_versions(versions, ["orden"]))
     order_table = in_order_blocks(COUNTED_ORDERS, store, arrived)
     parts = order_table.parts_of(arrived)
     counted = store.read(order_table, parts)
+    store.replace(order_table, newest_versions(counted.unionByName(arrived), ["orden"]), parts)
 
     paired = arrived.join(counted.select("orden", F.struct("*").alias("old")), "orden", "left")
     newer = paired.where("old is null or loaded_at > old.loaded_at")
     withdrawn = reversed_entries(order_entries(newer.where("old is not null").select("old.*")))
-    changes = add_up(ledger_entries(conform_trips(haulage), newer).unionByName(withdrawn))
-
-    with store.transaction():
-        store.merge(LEDGER, changes, lambda stored, new: add_up(stored.unionByName(new)).where("trips + om_total > 0"))
-        store.replace(order_table, newest_versions(counted.unionByName(arrived), ["orden"]), parts)
-        store.notes["fact_loads"] = [*applied_loads(store), load]
-
-
-def applied_loads(store: TableStore) -> list[str]:
-    return store.notes.get("fact_loads", [])
-
-
-def stored_fact(store: TableStore) -> DataFrame:
-    return measures_of(store.read(LEDGER))
+    return order_entries(newer).unionByName(withdrawn)

@@ -57,7 +57,7 @@ class FactTables:
 
     @property
     def mantenimiento_detalle(self) -> DataFrame:
-        return maintenance_detail(self._orders, self._clean)
+        return maintenance_detail(self._orders, self._months, self._clean)
 
 
 def monthly_measures(trips: DataFrame, orders: DataFrame) -> DataFrame:
@@ -78,8 +78,8 @@ def trip_entries(trips: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     return parsed.select(*_entry(toneladas_total=F.col("toneladas"), trips=F.lit(1)), *also)
 
 
-def order_entries(orders: DataFrame) -> DataFrame:
-    """What each order adds to its truck-month."""
+def order_entries(orders: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """What each order adds to its truck-month, with the columns named in ``also``."""
     entry = _entry(
         om_total=F.lit(1),
         om_pmm1=is_corrective(),
@@ -87,7 +87,7 @@ def order_entries(orders: DataFrame) -> DataFrame:
         order_days=F.col("dias_om"),
         timed_orders=F.col("dias_om").isNotNull(),
     )
-    return computed_once(orders.select(*MONTH_KEY, "clase", "dias_om")).select(*entry)
+    return computed_once(orders.select(*MONTH_KEY, "clase", "dias_om", *also)).select(*entry, *also)
 
 
 def _entry(**values: Column) -> list[Column]:
@@ -104,10 +104,10 @@ def reversed_entries(entries: DataFrame) -> DataFrame:
     return entries.withColumns({name: -F.col(name) for name in (*LEDGER_AMOUNTS, *LEDGER_COUNTS)})
 
 
-def add_up(entries: DataFrame) -> DataFrame:
-    """One entry per truck-month. Missing periods and the key '' are groups like any other."""
-    counts = entries.drop(*MONTH_KEY, *LEDGER_AMOUNTS).columns
-    return entries.groupBy(*MONTH_KEY).agg(
+def add_up(entries: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
+    """One entry per truck-month and ``also_by``. Missing periods and the key '' are groups like any other."""
+    counts = entries.drop(*MONTH_KEY, *also_by, *LEDGER_AMOUNTS).columns
+    return entries.groupBy(*MONTH_KEY, *also_by).agg(
         *(total(name).alias(name) for name in LEDGER_AMOUNTS), *(F.sum(name).alias(name) for name in counts)
     )
 
@@ -185,8 +185,9 @@ def prune_dimension(ids: DataFrame, clean: DataFrame) -> DataFrame:
     return ids.join(distinct_equipment(clean), "equipo", "left_semi")
 
 
-def maintenance_detail(orders: DataFrame, clean: DataFrame) -> DataFrame:
-    """Every order row of the trucks that have at least one clean month."""
-    detail = computed_once(orders.select(*MONTH_KEY, "clase", "dias_om"))
-    trucks = distinct_equipment(clean)
-    return salted_lookup(detail, trucks, ["equipo"], "left_semi", spread_by="month", counted_in=orders)
+def maintenance_detail(orders: DataFrame, months: DataFrame, clean: DataFrame) -> DataFrame:
+    """Every order row of the trucks that have at least one clean month. ``months`` knows how many each truck has."""
+    detail, trucks = computed_once(orders.select(*MONTH_KEY, "clase", "dias_om")), distinct_equipment(clean)
+    return salted_lookup(
+        detail, trucks, ["equipo"], "left_semi", spread_by="month", counted_in=months, count_column="om_total"
+    )

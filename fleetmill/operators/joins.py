@@ -31,16 +31,19 @@ def salted_lookup(
     *,
     spread_by: str,
     counted_in: DataFrame | None = None,
+    count_column: str | None = None,
 ) -> DataFrame:
     """``lookup`` for rows of which one key may hold a large share.
 
     The rows of each frequent key are dealt out over several salts by their ``spread_by`` column, and the key's
     entry in ``table`` is repeated once per salt. Only the salt counts of the most frequent keys are broadcast;
     any other key holds too small a share to matter and joins unsalted. Finding them takes one pass over the keys
-    of ``counted_in``, which is ``rows`` itself unless something cheaper has the same keys.
+    of ``counted_in``, which is ``rows`` itself unless something cheaper has the same keys. If that is a summary,
+    its ``count_column`` says how many rows each of its own stands for.
     """
     salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MOST_SALTS))
-    counts = (rows if counted_in is None else counted_in).groupBy(F.xxhash64(*keys).alias("_key")).count()
+    by_key = (rows if counted_in is None else counted_in).groupBy(F.xxhash64(*keys).alias("_key"))
+    counts = by_key.agg(F.sum(count_column or F.lit(1)).alias("count"))
     frequent = counts.where(salts > 1).orderBy(F.desc("count"), "_key").limit(MOST_SALTED_KEYS)
     salt_counts = F.broadcast(frequent.select("_key", salts.alias("_salts")))
 

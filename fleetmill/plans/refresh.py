@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmill.incremental import equipment, facts, orders
-from fleetmill.incremental.loads import cut_into_loads
+from fleetmill.incremental.loads import cut_into_loads, unapplied_loads
 from fleetmill.sources.store import TableStore
 from fleetmill.sources.tables import read_table
 
@@ -23,18 +23,19 @@ def upsert_orders(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def incremental_fact_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the exports that the stored monthly fact hasn't seen, correcting the old months that they touch."""
-    haulage, exports = read_table(spark, data_dir, "haulage_records"), read_table(spark, data_dir, "work_orders")
     store = TableStore(spark, output_dir)
-    for load in cut_into_loads([haulage, exports], after=max(facts.applied_loads(store), default=None)):
-        facts.refresh_fact(store, load.through, load.rows_of(haulage), load.rows_of(exports))
+    for haulage, exports in unapplied_loads(store, "exports_in_fact", _both_sources(spark, data_dir)):
+        facts.refresh_fact(store, haulage, exports)
     return facts.stored_fact(store)
 
 
 def stable_equipment_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the trucks of new exports to the stored dimension, without ever changing an id."""
-    haulage, exports = read_table(spark, data_dir, "haulage_records"), read_table(spark, data_dir, "work_orders")
     store = TableStore(spark, output_dir)
-    last_seen = store.read(equipment.EQUIPMENT).agg(F.max("last_loaded_at").cast("string")).first()[0]
-    for load in cut_into_loads([haulage, exports], after=last_seen):
-        equipment.register_equipment(store, load.rows_of(haulage), load.rows_of(exports))
+    for haulage, exports in unapplied_loads(store, "exports_in_equipment", _both_sources(spark, data_dir)):
+        equipment.register_equipment(store, haulage, exports)
     return store.read(equipment.EQUIPMENT)
+
+
+def _both_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, folder, name) for name in ("haulage_records", "work_orders")}

@@ -59,23 +59,47 @@ def test_an_upsert_leaves_the_blocks_of_other_orders_alone(spark, tmp_path):
 
 def test_a_new_version_moves_an_order_and_a_stop_or_a_repeat_counts_nothing_twice(spark, tmp_path):
     first = exports(
-        spark, [trip("101", "1/1/2021", "5")], [order(1, "102", "PMM1", "1/2/2021", "3/2/2021", loaded_at=FEBRUARY)]
+        spark,
+        [trip("101", "1/1/2021", "5", loaded_at=FEBRUARY)],
+        [order(1, "102", "PMM1", "1/2/2021", "3/2/2021", loaded_at=FEBRUARY)],
+    )
+    moved = exports(
+        spark, [trip("101", "1/3/2021", "7", loaded_at=MARCH)], [order(1, "101", "PMM2", "1/3/2021", loaded_at=MARCH)]
     )
-    moved = exports(spark, [trip("101", "1/3/2021", "7")], [order(1, "101", "PMM2", "1/3/2021", loaded_at=MARCH)])
     stale = exports(spark, orders=[order(1, "103", "PMM1", "1/4/2021", loaded_at=JANUARY)])
     january = ("101", 2021, 1, 5.0, 1, 0, 0, 0, None)
 
-    refresh_fact(TableStore(spark, tmp_path), "first", *first)
+    refresh_fact(TableStore(spark, tmp_path), *first)
     january_files = TableStore(spark, tmp_path).folders(LEDGER.name, {202101})
     with failing_commits(), pytest.raises(OSError):
-        refresh_fact(TableStore(spark, tmp_path), "moved", *moved)
+        refresh_fact(TableStore(spark, tmp_path), *moved)
     store = TableStore(spark, tmp_path)
     assert_same_rows(stored_fact(store).collect(), [january, ("102", 2021, 2, 0.0, None, 1, 1, 0, 2.0)])
 
-    for name, load in (("moved", moved), ("moved", moved), ("stale", stale), ("first", first)):
-        refresh_fact(store, name, *load)
-    assert_same_rows(stored_fact(store).collect(), [january, ("101", 2021, 3, 7.0, 1, 1, 0, 1, None)])
+    for load in (moved, moved, stale):
+        refresh_fact(store, *load)
     assert store.folders(LEDGER.name, {202101}) == january_files
+    refresh_fact(store, *first)
+    assert_same_rows(stored_fact(store).collect(), [january, ("101", 2021, 3, 7.0, 1, 1, 0, 1, None)])
+
+
+def test_a_resumed_job_takes_in_rows_that_arrive_at_or_before_the_last_time(spark, data_dir, tmp_path):
+    trips = [trip("101", "1/1/2021", "10", loaded_at=MARCH)]
+    stragglers = [trip("101", "2/1/2021", "20", loaded_at=MARCH), trip("100", "2/1/2021", "4", loaded_at=JANUARY)]
+    early = data_dir(haulage_records=trips)
+    other_system = [order(1, "202", "PMM1", "1/1/2021", loaded_at=MARCH)]
+    grown = data_dir(haulage_records=trips + stragglers, work_orders=other_system)
+    for folder in (early, grown, grown):
+        fact = refresh.incremental_fact_refresh(spark, folder, tmp_path).collect()
+        ids = refresh.stable_equipment_ids(spark, folder, tmp_path).select("equipo", "equipo_id").collect()
+
+    expected = [
+        ("100", 2021, 1, 4.0, 1, 0, 0, 0, None),
+        ("101", 2021, 1, 30.0, 2, 0, 0, 0, None),
+        ("202", 2021, 1, 0.0, None, 1, 1, 0, None),
+    ]
+    assert_same_rows(fact, expected)
+    assert dict(ids) == {"101": 1, "100": 2, "202": 3}
 
 
 def test_ids_stay_when_a_truck_that_sorts_earlier_arrives(spark):

@@ -24,6 +24,10 @@ def test_indicators_read_only_their_columns(spark, sample_dir):
     assert f"ReadSchema: struct<{columns}>" in plan_of(JOBS["mtbf"](spark, sample_dir))
 
 
+def test_the_order_detail_takes_its_salts_from_the_fact(spark, sample_dir):
+    assert plan_of(JOBS["maintenance_detail"](spark, sample_dir)).count("work_orders.parquet") == 1
+
+
 @pytest.mark.parametrize("job", ["latest_orders", "worst_equipment_by_year"])
 def test_top_rows_per_key_are_cut_before_the_shuffle(spark, sample_dir, job):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan_of(JOBS[job](spark, sample_dir)))
