@@ -5,10 +5,13 @@ Times are wall-clock times without a zone, and no expression here consults the s
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetmill.functions.text import SPACE
+from fleetmill.functions.text import SPACE, strip
 
 SECONDS_PER_HOUR = 3600.0
 SECONDS_PER_DAY = 86400.0
@@ -17,18 +20,40 @@ SECONDS_PER_DAY = 86400.0
 _YEAR = r"2[01]\d\d|1[7-9]\d\d|167[89]|16[89]\d|22[0-5]\d|226[01]"
 _DAY_FIRST = rf"(\d\d?+)([/.-])(\d\d?+)\2({_YEAR})"
 _YEAR_FIRST = rf"({_YEAR})-(\d\d?+)-(\d\d?+)"
-_TIME = r"( \d\d?+:\d\d(?::\d\d)?+)"
-_DATE_OR_ANYTHING = rf"(?s)\A(?:{SPACE}*+(?:{_DAY_FIRST}|{_YEAR_FIRST}){_TIME}?{SPACE}*+\z|.*+)"
+# Decimals of a second count only behind a mark that a further form has put there.
+_DECIMALS_MARK = "\N{DECIMAL SEPARATOR KEY SYMBOL}"
+_TIME = r"( \d\d?+:\d\d(?::\d\d{decimals})?+)"
 _ISO_FROM_GROUPS = "$4$5-$3$6-$1$7$8"
 _ISO_WITHOUT_GROUPS = "--"
 
 
-def parse_date(text: Column) -> Column:
+class DateForm(NamedTuple):
+    """A further way to write dates: a regular expression, and the replacement that turns it into a standard way."""
+
+    pattern: str
+    replacement: str
+
+
+DATE_FORMS = {
+    "two_digit_year": DateForm(r"\A(\d\d?/\d\d?/)(\d\d)(?!\d)", r"$1\20$2"),
+    "t_before_time": DateForm(r"(?<=\d)T(?=\d)", " "),
+    "decimal_seconds": DateForm(r"(?<=:\d\d)\.(?=\d+\z)", _DECIMALS_MARK),
+}
+
+
+def parse_date(text: Column, further_forms: Sequence[DateForm] = ()) -> Column:
     """Read D/M/YYYY, D.M.YYYY, D-M-YYYY or YYYY-M-D, with an optional H:MM[:SS]; anything else is null.
 
     One match rewrites every form as an ISO text, and the cast then rejects days and hours that don't exist.
+    ``further_forms`` are applied to the trimmed text first, in turn.
     """
-    iso = F.regexp_replace(text, _DATE_OR_ANYTHING, _ISO_FROM_GROUPS)
+    text = strip(text) if further_forms else text
+    for form in further_forms:
+        text = F.regexp_replace(text, *form)
+    time = _TIME.format(decimals=rf"(?:{_DECIMALS_MARK}\d{{1,6}}+)?+" if further_forms else "")
+    date_or_anything = rf"(?s)\A(?:{SPACE}*+(?:{_DAY_FIRST}|{_YEAR_FIRST}){time}?{SPACE}*+\z|.*+)"
+    iso = F.regexp_replace(text, date_or_anything, _ISO_FROM_GROUPS)
+    iso = F.translate(iso, _DECIMALS_MARK, ".") if further_forms else iso
     return F.nullif(iso, F.lit(_ISO_WITHOUT_GROUPS)).try_cast("timestamp_ntz")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetmill.functions.text import SPACE, captured, fold_accents, longest_run
+from fleetmill.functions.text import SPACE, captured, fold_accents, longest_run, split_compounds
 
 SHORTEST_KEY = 3
 
@@ -30,7 +30,7 @@ def equipment_key(code: Column) -> Column:
     return F.coalesce(
         F.upper(captured(code, _PLAIN_CODE)),
         longest_run(folded, "A-Z0-9", SHORTEST_KEY),
-        F.regexp_replace(folded, _FILLER, ""),
+        split_compounds(F.regexp_replace(folded, _FILLER, "")),
         F.lit(""),
     )
 
@@ -40,6 +40,11 @@ def truck_number(code: Column) -> Column:
     return longest_run(code, "0-9", SHORTEST_KEY)
 
 
+def numbered_key(code: Column, digits: int = 5) -> Column:
+    """A key that trusts long fleet numbers: 'Tractomula 100021' gives '100021'. Other codes keep their usual key."""
+    return F.coalesce(longest_run(code, "0-9", digits), equipment_key(code))
+
+
 def is_named() -> Column:
     """True for rows whose ``equipo`` names a truck."""
     return F.col("equipo") != ""

@@ -33,9 +33,17 @@ def decimal_sum(value: Column | str) -> Column:
     come out just above zero in one run and not in the next. Whole millionths add up exactly (to nine billion
     units), so they are summed apart from what remains, which is nothing for values of up to six decimals.
     """
-    value = F.col(value) if isinstance(value, str) else value
+    return from_millionths(*map(F.sum, in_millionths(F.col(value) if isinstance(value, str) else value)))
+
+
+def in_millionths(value: Column) -> tuple[Column, Column]:
+    """A number as its whole millionths and what remains."""
     millionths = F.when(F.abs(value) < _BILLION, F.rint(value * _MILLION)).otherwise(0.0)
-    return F.sum(millionths) / _MILLION + F.sum(value - millionths / _MILLION)
+    return millionths, value - millionths / _MILLION
+
+
+def from_millionths(millionths: Column, remainder: Column) -> Column:
+    return millionths / _MILLION + remainder
 
 
 def total(value: Column | str) -> Column:

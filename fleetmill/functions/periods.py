@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetmill.functions.dates import parse_date
+from fleetmill.functions.dates import DateForm, parse_date
 from fleetmill.functions.numbers import to_whole_number
 from fleetmill.functions.text import SPACE, captured
 from fleetmill.settings import PLAUSIBLE_YEARS, YearRange
@@ -32,12 +34,12 @@ def month_from_name(text: Column) -> Column:
     return F.coalesce(F.try_element_at(numbers, name).cast("int"), to_whole_number(text))
 
 
-def split_period(text: Column) -> Column:
+def split_period(text: Column, date_forms: Sequence[DateForm] = ()) -> Column:
     """A struct of ``month`` and ``year`` from a date, '3.2021', '03/2021', '2021-3', 'enero 2021', 'marzo' or '3'.
 
     '10.202' is read too, since that is what a numeric cell makes of 10.2020. Nothing is checked or repaired.
     """
-    date = parse_date(text)
+    date = parse_date(text, date_forms)
     month = F.coalesce(
         F.month(date),
         captured(text, r"(\d\d?)(?:\.\d{3,4}|/\d{4})").cast("int"),
@@ -58,11 +60,11 @@ def repair_year(year: Column) -> Column:
     return F.when(year.between(100, 999), year * 10).otherwise(year)
 
 
-def resolve_period(date: Column, month_text: Column, year_text: Column) -> Column:
+def resolve_period(date: Column, month_text: Column, year_text: Column, date_forms: Sequence[DateForm] = ()) -> Column:
     """A struct of an order's ``month`` and ``year``: those of its date, or else what its two period cells say."""
 
     def from_cells(month_cell: Column) -> Column:
-        written = split_period(month_cell)
+        written = split_period(month_cell, date_forms)
         return _period(written["month"], F.coalesce(to_whole_number(year_text), written["year"]))
 
     # The lambda keeps this long fallback out of generated code. Inlined there, it makes a method too large for

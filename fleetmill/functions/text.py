@@ -17,6 +17,10 @@ SPACE = r"\p{IsWhite_Space}"
 
 # No character beyond the first three Unicode planes has a decomposition.
 _DECOMPOSABLE = range(0x80, 0x30000)
+# Hangul syllables are numbered by their leading consonant, one of 21 vowels and one of 28 endings (0 is none).
+_SYLLABLES = range(0xAC00, 0xD7A4)
+_FIRST_LEAD, _FIRST_VOWEL, _NO_ENDING = 0x1100, 0x1161, 0x11A7
+_VOWELS, _ENDINGS = 21, 28
 
 
 def strip(text: Column) -> Column:
@@ -53,6 +57,30 @@ def fold_accents(text: Column) -> Column:
     return F.regexp_replace(F.translate(text, *_base_letters()), r"\p{Mn}", "")
 
 
+@cache
+def _compound_letters() -> str:
+    """Every character other than a Hangul syllable that ``fold_accents`` leaves composed, and what it consists of."""
+    composed = (character for character in map(chr, _DECOMPOSABLE) if not unicodedata.is_normalized("NFD", character))
+    compounds = {character for character in composed if ord(character) not in _SYLLABLES} - set(_base_letters()[0])
+    return ",".join(f"{character}:{unicodedata.normalize('NFD', character)}" for character in sorted(compounds))
+
+
+def split_compounds(folded: Column) -> Column:
+    """Finish what ``fold_accents`` began on a short text: write each letter that consists of several as those."""
+
+    def letter(code: Column) -> Column:
+        return F.decode(F.unhex(F.hex(code)), "UTF-16BE")
+
+    def parts(character: Column) -> Column:
+        number = F.ascii(character) - _SYLLABLES.start
+        lead, vowel = F.floor(number / (_VOWELS * _ENDINGS)), F.floor(number / _ENDINGS) % _VOWELS
+        codes = lead + _FIRST_LEAD, vowel + _FIRST_VOWEL, F.when(number % _ENDINGS > 0, number % _ENDINGS + _NO_ENDING)
+        syllable = F.when(number.between(0, len(_SYLLABLES) - 1), F.concat_ws("", *map(letter, codes)))
+        return F.coalesce(syllable, F.try_element_at(F.str_to_map(F.lit(_compound_letters())), character), character)
+
+    return F.regexp_replace(F.array_join(F.transform(F.split(folded, ""), parts), ""), r"\p{Mn}", "")
+
+
 def normalize_class(text: Column) -> Column:
     """Trim and upper-case, so that ' pmm1 ' is 'PMM1'. Accents stay, and so does the difference of '' and null."""
     return F.upper(strip(text))

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmill.functions.dates import parse_date, whole_days_between, year_and_month
-from fleetmill.functions.equipment import equipment_key
 from fleetmill.functions.numbers import to_number
 from fleetmill.functions.periods import repair_year, resolve_period
 from fleetmill.functions.text import normalize_class, strip
+from fleetmill.operators.corrections import NO_CORRECTIONS, Corrections
 from fleetmill.operators.joins import broadcast_if_small, lookup
 from fleetmill.operators.roles import bind_roles
 from fleetmill.settings import ORDERS, USAGE
@@ -25,38 +25,51 @@ UNIT_MEASURES = {
 }
 
 
-def conform_trips(raw: DataFrame, keep: Sequence[str] = (), roles: RoleOverrides | None = None) -> DataFrame:
+def conform_trips(
+    raw: DataFrame,
+    keep: Sequence[str] = (),
+    roles: RoleOverrides | None = None,
+    corrections: Corrections = NO_CORRECTIONS,
+) -> DataFrame:
     """Haulage records as ``equipo``, ``fecha``, ``year``, ``month`` and ``toneladas``, after the ``keep`` columns."""
-    cells = _text_cells(raw, bind_roles(raw, USAGE, roles))
+    cells = _text_cells(raw, bind_roles(raw, USAGE, roles, corrections.role_patterns))
     parsed = raw.select(
         *keep,
-        equipment_key(cells["equipment"]).alias("equipo"),
-        parse_date(cells["date"]).alias("fecha"),
+        corrections.key(cells["equipment"]).alias("equipo"),
+        parse_date(cells["date"], corrections.date_forms).alias("fecha"),
         to_number(cells["tonnage"]).alias("toneladas"),
     )
     return parsed.select(*keep, "equipo", "fecha", *year_and_month("fecha"), "toneladas")
 
 
-def conform_orders(raw: DataFrame, keep: Sequence[str] = (), roles: RoleOverrides | None = None) -> DataFrame:
+def conform_orders(
+    raw: DataFrame,
+    keep: Sequence[str] = (),
+    roles: RoleOverrides | None = None,
+    corrections: Corrections = NO_CORRECTIONS,
+) -> DataFrame:
     """Work orders as ``equipo``, ``clase``, ``inicio``, ``fin``, ``year``, ``month`` and ``dias_om``."""
-    bound = bind_roles(raw, ORDERS, roles)
-    return type_order_cells(raw, _text_cells(raw, bound), F.lit(bool(bound["start"] and bound["end"])), keep)
+    bound = bind_roles(raw, ORDERS, roles, corrections.role_patterns)
+    has_span = F.lit(bool(bound["start"] and bound["end"]))
+    return type_order_cells(raw, _text_cells(raw, bound), has_span, keep, corrections)
 
 
-def type_order_cells(rows: DataFrame, cells: Mapping[str, Column], has_span: Column, keep: Sequence[str]) -> DataFrame:
+def type_order_cells(
+    rows: DataFrame, cells: Mapping[str, Column], has_span: Column, keep: Sequence[str], corrections: Corrections
+) -> DataFrame:
     """Type the text of each order role. The duration cell counts only in a layout without both start and end."""
     parsed = rows.select(
         *keep,
-        equipment_key(cells["equipment"]).alias("equipo"),
+        corrections.key(cells["equipment"]).alias("equipo"),
         normalize_class(cells["class"]).alias("clase"),
-        parse_date(cells["start"]).alias("inicio"),
-        parse_date(cells["end"]).alias("fin"),
-        parse_date(cells["date"]).alias("_date"),
+        parse_date(cells["start"], corrections.date_forms).alias("inicio"),
+        parse_date(cells["end"], corrections.date_forms).alias("fin"),
+        parse_date(cells["date"], corrections.date_forms).alias("_date"),
         cells["month"].alias("_month"),
         cells["year"].alias("_year"),
         to_number(F.when(~has_span, cells["duration"])).alias("_duration"),
     )
-    period = resolve_period(F.col("_date"), F.col("_month"), F.col("_year"))
+    period = resolve_period(F.col("_date"), F.col("_month"), F.col("_year"), corrections.date_forms)
     span = whole_days_between(F.col("inicio"), F.col("fin")).cast("double")
     return parsed.withColumn("_period", period).select(
         *keep,

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +11,8 @@ from pyspark.sql import functions as F
 from fleetmill.functions.headers import column_names
 from fleetmill.settings import ORDERS, USAGE
 
+RolePatterns = Mapping[str, Mapping[str, tuple[str, ...]]]
+
 # For each kind of export and role, the patterns that mark its column, best first. They are regular expressions
 # searched for in normalized column names; among the columns that fit a pattern, the leftmost wins.
 ROLE_PATTERNS = {
@@ -42,12 +43,12 @@ def normalize_columns(table: DataFrame) -> DataFrame:
     return table.toDF(*table.sparkSession.range(1).select(column_names(F.lit(names))).first()[0])
 
 
-def stack_tables(*tables: DataFrame) -> DataFrame:
-    """Stack tables whose headers drift, aligned by normalized name. A column that a table lacks is null."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), map(normalize_columns, tables))
-
-
-def bind_roles(table: DataFrame, kind: str, overrides: Mapping[str, str | None] | None = None) -> dict[str, str | None]:
+def bind_roles(
+    table: DataFrame,
+    kind: str,
+    overrides: Mapping[str, str | None] | None = None,
+    role_patterns: RolePatterns = ROLE_PATTERNS,
+) -> dict[str, str | None]:
     """The column of ``table`` for each role of its kind, or None. ``overrides`` settle misleading headers."""
     unknown = set(overrides or ()) - set(ROLE_PATTERNS[kind])
     if unknown:
@@ -55,12 +56,12 @@ def bind_roles(table: DataFrame, kind: str, overrides: Mapping[str, str | None]
     columns = dict(zip(normalize_columns(table).columns, table.columns))
     found = {
         role: next((columns[name] for pattern in patterns for name in columns if re.search(pattern, name)), None)
-        for role, patterns in ROLE_PATTERNS[kind].items()
+        for role, patterns in role_patterns[kind].items()
     }
     return found | dict(overrides or {})
 
 
-def best_column(role: str) -> Column:
+def best_column(role: str, role_patterns: RolePatterns = ROLE_PATTERNS) -> Column:
     """Aggregate: ``bind_roles`` for one role, over rows that hold a sheet's ``kind``, ``sheet_no`` and ``names``."""
     # With one name per line, the first line that fits a pattern is the leftmost such column.
     lines = F.array_join("names", "\n")
@@ -70,9 +71,9 @@ def best_column(role: str) -> Column:
         rank = F.struct(F.lit(priority).alias("priority"), "sheet_no", name.alias("name"))
         return F.when((F.col("kind") == kind) & lines.rlike(f"(?m){pattern}"), rank)
 
-    candidates = (
+    candidates = [
         candidate(kind, priority, pattern)
-        for kind, roles in ROLE_PATTERNS.items()
+        for kind, roles in role_patterns.items()
         for priority, pattern in enumerate(roles.get(role, ()))
-    )
-    return F.min(F.coalesce(*candidates))["name"]
+    ]
+    return F.min(F.coalesce(*candidates))["name"] if candidates else F.lit(None).cast("string")

@@ -14,8 +14,10 @@ from fleetmill.functions.headers import column_names, header_cells, is_filled
 from fleetmill.functions.numbers import to_number
 from fleetmill.functions.text import null_if_empty
 from fleetmill.operators.conform import type_order_cells
+from fleetmill.operators.corrections import NO_CORRECTIONS, Corrections
 from fleetmill.operators.joins import dimension_lookup, salted_lookup
 from fleetmill.operators.roles import ROLE_PATTERNS, ROLES, best_column
+from fleetmill.settings import ORDERS, USAGE
 from fleetmill.workspace import computed_once, materialize
 
 FILE = ("file_name", "kind")
@@ -74,14 +76,14 @@ def stack_sheets(rows: DataFrame) -> DataFrame:
     )
 
 
-def workbook_roles(headers: DataFrame) -> DataFrame:
+def workbook_roles(headers: DataFrame, corrections: Corrections) -> DataFrame:
     """One row per workbook, with the name of the column that serves each role over all its sheets, or null."""
-    return headers.groupBy(*FILE).agg(*(best_column(role).alias(role) for role in ROLES))
+    return headers.groupBy(*FILE).agg(*(best_column(role, corrections.role_patterns).alias(role) for role in ROLES))
 
 
-def role_report(rows: DataFrame) -> DataFrame:
+def role_report(rows: DataFrame, corrections: Corrections = NO_CORRECTIONS) -> DataFrame:
     """The ``column_name`` for each ``role`` of every workbook's kind, including workbooks without any header."""
-    workbooks = rows.select(*FILE).distinct().join(workbook_roles(sheet_headers(rows)), list(FILE), "left")
+    workbooks = rows.select(*FILE).distinct().join(workbook_roles(sheet_headers(rows), corrections), list(FILE), "left")
     by_kind = (
         F.when(F.col("kind") == kind, F.map_from_arrays(F.lit(list(roles)), F.array(*roles)))
         for kind, roles in ROLE_PATTERNS.items()
@@ -89,13 +91,13 @@ def role_report(rows: DataFrame) -> DataFrame:
     return workbooks.select(*FILE, F.explode(F.coalesce(*by_kind)).alias("role", "column_name"))
 
 
-def conform_sheets(rows: DataFrame) -> DataFrame:
+def conform_sheets(rows: DataFrame, corrections: Corrections = NO_CORRECTIONS) -> DataFrame:
     """Typed trips and orders in one schema, each workbook read through its own roles.
 
     Roles that a kind lacks read as null, so one projection types both kinds. Other kinds give no rows.
     """
     headers = materialize(sheet_headers(rows.where(F.col("kind").isin(*ROLE_PATTERNS))))
-    layouts = headers.join(workbook_roles(headers), list(FILE)).select(
+    layouts = headers.join(workbook_roles(headers, corrections), list(FILE)).select(
         *SHEET,
         F.size("names").alias("width"),
         (F.col("start").isNotNull() & F.col("end").isNotNull()).alias("has_span"),
@@ -109,10 +111,17 @@ def conform_sheets(rows: DataFrame) -> DataFrame:
         {role: F.col(role) for role in ROLES},
         F.col("has_span"),
         keep=[*origin, "toneladas"],
+        corrections=corrections,
     )
     return typed.select(*origin, "equipo", "year", "month", "toneladas", "clase", "dias_om")
 
 
+def trips_and_orders(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records of ``conform_sheets``, computed once, as the two inputs of the fact."""
+    typed = materialize(records.drop("file_name", "sheet_no", "sheet_name", "row_no"))
+    return typed.where(F.col("kind") == USAGE), typed.where(F.col("kind") == ORDERS)
+
+
 def _below_header(rows: DataFrame, per_sheet: DataFrame) -> DataFrame:
     below = rows.where(F.col("row_no") > 1)
     return dimension_lookup(below, materialize(per_sheet), SHEET, "inner", spread_by="row_no")
