@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmill.functions.dates import months_apart
@@ -29,11 +29,15 @@ def feature_matrix(panel: DataFrame, features: Sequence[str] = FEATURES) -> Data
     return panel.withColumns({name: F.zeroifnull(name).cast("double") for name in features})
 
 
+def divisor(feature: str) -> Column:
+    """Aggregate: a feature's population standard deviation, or 1 if it is constant or there are no rows."""
+    deviation = F.stddev_pop(feature)
+    is_usable = (F.min(feature) < F.max(feature)) & (deviation > 0) & (deviation < math.inf)
+    return F.when(is_usable, deviation).otherwise(1.0).alias(feature)
+
+
 def feature_divisors(train: DataFrame, features: Sequence[str] = FEATURES) -> dict[str, float]:
-    """Each feature's population standard deviation, or 1 if it is constant or there are no rows."""
-    deviations = (F.when(F.min(name) < F.max(name), F.stddev_pop(name)).alias(name) for name in features)
-    found = feature_matrix(train, features).agg(*deviations).first().asDict()
-    return {name: value if value and math.isfinite(value) else 1.0 for name, value in found.items()}
+    return feature_matrix(train, features).agg(*map(divisor, features)).first().asDict()
 
 
 def scale_features(split: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from fleetmill.operators.ordering import number_rows
 from fleetmill.operators.panel import PANEL_KEY
-from fleetmill.workspace import materialize
 
 TRAIN, TEST = "train", "test"
 
@@ -17,8 +16,10 @@ TRAIN, TEST = "train", "test"
 def temporal_split(
     panel: DataFrame, train_share: float = 0.9, min_periods: int = 10, fallback_share: float = 0.8
 ) -> DataFrame:
-    """Add ``cutoff`` and ``split``: the last months are held out. A short history is split by position instead."""
-    panel = materialize(panel)
+    """Add ``cutoff`` and ``split``: the last months are held out. A short history is split by position instead.
+
+    The months are listed at once, so ``panel`` should be stored or materialized.
+    """
     # The calendar bounds this list: it has one date per month.
     periods = sorted(row.periodo for row in panel.select("periodo").distinct().collect())
     if len(periods) < min_periods:

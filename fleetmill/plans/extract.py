@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmill.operators import sheets
+from fleetmill.operators.corrections import NO_CORRECTIONS, Corrections
 from fleetmill.sources.csv_exports import read_csv_rows
-from fleetmill.sources.folders import read_files, unpack_files
+from fleetmill.sources.folders import Files, unpack_files
 from fleetmill.sources.store import TableStore
 from fleetmill.sources.tables import read_table
 from fleetmill.sources.workbooks import read_delivery
@@ -23,21 +24,21 @@ def unpack_archive(spark: SparkSession, data_dir: str, table: str) -> str:
 
 def land_workbooks(drop_dir: str, store: TableStore) -> DataFrame:
     """Store the cells of all readable sheets in a drop folder, and the rejects. Returns the cells."""
-    delivery = read_delivery(read_files(store.spark, drop_dir))
+    delivery = read_delivery(Files(store.spark, drop_dir).read())
     store.publish({"workbook_cells": sheets.named_cells(delivery.rows), "rejects": delivery.rejects})
     return store.read("workbook_cells")
 
 
 def validate_workbooks(drop_dir: str, store: TableStore) -> DataFrame:
     """Store the rejects of a drop folder. Returns the verdict and the number of records of every sheet."""
-    delivery = read_delivery(read_files(store.spark, drop_dir))
+    delivery = read_delivery(Files(store.spark, drop_dir).read())
     store.publish({"rejects": delivery.rejects})
     return delivery.record_counts()
 
 
 def land_csv(drop_dir: str, store: TableStore) -> DataFrame:
     """Store the cells of all CSV files in a drop folder, each file read by its own header. Returns the cells."""
-    cells = sheets.named_cells(materialize(read_csv_rows(store.spark, drop_dir)))
+    cells = sheets.named_cells(materialize(read_csv_rows(Files(store.spark, drop_dir))))
     store.publish({"csv_cells": _by_record(cells)})
     return store.read("csv_cells")
 
@@ -58,10 +59,10 @@ def ingest_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return land_csv(unpack_archive(spark, data_dir, "csv_files"), TableStore(spark, output_dir))
 
 
-def conform_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_csv(spark: SparkSession, data_dir: str, corrections: Corrections = NO_CORRECTIONS) -> DataFrame:
     """Turn the archived CSV files, whatever their headers, into typed trips and orders with one schema."""
-    rows = materialize(read_csv_rows(spark, unpack_archive(spark, data_dir, "csv_files")))
-    return _by_record(sheets.conform_sheets(rows))
+    rows = materialize(read_csv_rows(Files(spark, unpack_archive(spark, data_dir, "csv_files"))))
+    return _by_record(sheets.conform_sheets(rows, corrections))
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,14 +75,14 @@ def union_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.stack_sheets(read_table(spark, data_dir, "sheet_rows")).drop("kind")
 
 
-def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_columns(spark: SparkSession, data_dir: str, corrections: Corrections = NO_CORRECTIONS) -> DataFrame:
     """Show which column of each uploaded workbook is read as the truck, the date, the tonnage and so on."""
-    return sheets.role_report(read_table(spark, data_dir, "sheet_rows"))
+    return sheets.role_report(read_table(spark, data_dir, "sheet_rows"), corrections)
 
 
-def conform_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_sheets(spark: SparkSession, data_dir: str, corrections: Corrections = NO_CORRECTIONS) -> DataFrame:
     """Turn uploaded sheets of any layout into typed trips and orders with one schema."""
-    return sheets.conform_sheets(read_table(spark, data_dir, "sheet_rows").drop("sheet_name"))
+    return sheets.conform_sheets(read_table(spark, data_dir, "sheet_rows").drop("sheet_name"), corrections)
 
 
 def ingest_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

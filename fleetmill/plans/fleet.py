@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmill.model.splits import temporal_split
 from fleetmill.operators import conform, facts, orders, quality
-from fleetmill.operators.panel import build_panel
+from fleetmill.operators.corrections import NO_CORRECTIONS, Corrections
+from fleetmill.operators.dedupe import collapse_copies, summarize_versions
+from fleetmill.operators.panel import LABEL, PANEL_KEY, build_panel
 from fleetmill.operators.register import registered_trucks
 from fleetmill.settings import PLAUSIBLE_YEARS, YearRange
 from fleetmill.sources.tables import read_table
+from fleetmill.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -22,6 +26,7 @@ class Fleet:
     spark: SparkSession
     data_dir: str
     years: YearRange = PLAUSIBLE_YEARS
+    corrections: Corrections = NO_CORRECTIONS
 
     def raw(self, table: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, table)
@@ -35,14 +40,22 @@ class Fleet:
         return quality.code_spellings(self.cells("raw_code", ["tractor"], ["equipo"]))
 
     def trips(self, *keep: str) -> DataFrame:
-        return conform.conform_trips(self.raw("haulage_records"), keep)
+        return conform.conform_trips(self.raw("haulage_records"), keep, corrections=self.corrections)
 
     def measured_trips(self, *keep: str) -> DataFrame:
         return conform.measure_trips(self.raw("haulage_records"), self.raw("unit_factors"), keep)
 
     def order_rows(self, *keep: str) -> DataFrame:
         """Every exported row of every order."""
-        return conform.conform_orders(self.raw("work_orders"), keep)
+        return conform.conform_orders(self.raw("work_orders"), keep, corrections=self.corrections)
+
+    @cached_property
+    def unrepeated(self) -> tuple[DataFrame, DataFrame]:
+        """Each distinct trip and the last row of each order, typed, with the number of raw rows as ``copies``."""
+        trips = collapse_copies(self.raw("haulage_records"))
+        trips = conform.conform_trips(trips, ["copies"], corrections=self.corrections)
+        newest = summarize_versions(self.order_rows("orden", "loaded_at"), ["orden"], copies=F.count("*"))
+        return materialize(trips), materialize(newest)
 
     def latest_orders(self) -> DataFrame:
         return orders.latest_orders(self.raw("work_orders"), self.years)
@@ -57,11 +70,14 @@ class Fleet:
     def clean_months(self) -> DataFrame:
         return facts.clean_months(self.months(), self.years)
 
-    def fact_tables(self) -> facts.FactTables:
-        return facts.FactTables(self.trips(), self.order_rows(), self.years)
+    def fact_tables(self, drop_repeats: bool = False) -> facts.FactTables:
+        trips, order_rows = self.unrepeated if drop_repeats else (self.trips(), self.order_rows())
+        return facts.FactTables(trips, order_rows, self.years)
 
     def panel(self) -> DataFrame:
         return build_panel(self.clean_months())
 
-    def split_panel(self) -> DataFrame:
-        return temporal_split(self.panel())
+    def split_panel(self, *only: str) -> DataFrame:
+        """The panel, computed once and split by time. Naming columns keeps ``only`` those, the key and the label."""
+        panel = self.panel()
+        return temporal_split(materialize(panel.select(*dict.fromkeys([*PANEL_KEY, LABEL, *only])) if only else panel))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetmill.model import features, forecast, metrics, splits
 from fleetmill.model.forest import (
+    FOLD_FOREST,
     FULL_FOREST,
-    LIGHT_FOREST,
     ForestSettings,
     fit_forest,
     predict,
@@ -18,15 +18,17 @@ from fleetmill.model.forest import (
 )
 from fleetmill.model.schedule import USUAL_PLANNING, PlanningSettings, plan_maintenance
 from fleetmill.model.splits import held_out_rows, train_rows
-from fleetmill.operators.panel import LABEL, PANEL_KEY, build_panel
+from fleetmill.operators.joins import broadcast_if_small, lookup
+from fleetmill.operators.panel import LABEL, PANEL_KEY, build_panel, lag_name
 from fleetmill.plans.fleet import Fleet
 from fleetmill.sources.filesystem import Location
 from fleetmill.sources.store import TableStore
+from fleetmill.workspace import materialize
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the panel by time, holding out the last tenth of the months."""
-    return Fleet(spark, data_dir).split_panel().select(*PANEL_KEY, LABEL, "cutoff", "split")
+    return Fleet(spark, data_dir).split_panel(LABEL).select(*PANEL_KEY, LABEL, "cutoff", "split")
 
 
 def positional_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,35 +43,35 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the six features divided by their standard deviations over the training rows."""
-    scaled = features.scale_features(Fleet(spark, data_dir).split_panel())
+    scaled = features.scale_features(Fleet(spark, data_dir).split_panel(*features.FEATURES))
     return scaled.select(*PANEL_KEY, LABEL, "split", *features.FEATURES)
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the training rows hold both labels, and give the weights that balance them."""
-    return features.class_weights(train_rows(Fleet(spark, data_dir).split_panel()))
+    return features.class_weights(train_rows(Fleet(spark, data_dir).split_panel(LABEL)))
 
 
 def trainable_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say in one row, even for an empty panel, how many training rows there are and whether a forest can be fitted."""
-    return features.trainable_check(train_rows(Fleet(spark, data_dir).split_panel()))
+    return features.trainable_check(train_rows(Fleet(spark, data_dir).split_panel(LABEL)))
 
 
 def baseline_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the held-out confusion matrix of the rule that a truck which failed last time fails again."""
-    return metrics.confusion_matrix(metrics.failed_last_time(held_out_rows(Fleet(spark, data_dir).split_panel())))
+    return metrics.confusion_matrix(_judged_by_last_time(Fleet(spark, data_dir)))
 
 
 def baseline_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give precision, recall and F1 of the failed-last-time rule: the bar that a model must clear."""
-    return metrics.classification_report(metrics.failed_last_time(held_out_rows(Fleet(spark, data_dir).split_panel())))
+    return metrics.classification_report(_judged_by_last_time(Fleet(spark, data_dir)))
 
 
 def train_forest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ForestSettings = FULL_FOREST
 ) -> DataFrame:
     """Train the forest on the earlier months, store it, and flag the held-out truck-months."""
-    split, store = Fleet(spark, data_dir).split_panel(), TableStore(spark, output_dir)
+    split, store = Fleet(spark, data_dir).split_panel(*features.FEATURES), TableStore(spark, output_dir)
     forest = fit_forest(train_rows(split), settings=settings)
     store_forest(store, forest)
     return predict(forest, held_out_rows(split)).select(*PANEL_KEY, LABEL, "probability", "prediction")
@@ -79,7 +81,7 @@ def predict_corrective(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ForestSettings = FULL_FOREST
 ) -> DataFrame:
     """Flag every truck-month with the forest stored in ``output_dir``, training one first if there is none."""
-    split, store = Fleet(spark, data_dir).split_panel(), TableStore(spark, output_dir)
+    split, store = Fleet(spark, data_dir).split_panel(*features.FEATURES), TableStore(spark, output_dir)
     forest = stored_forest(store)
     if forest is None:
         forest = fit_forest(train_rows(split), settings=settings)
@@ -87,21 +89,25 @@ def predict_corrective(
     return predict(forest, split).select(*PANEL_KEY, "split", LABEL, "probability", "prediction")
 
 
-def confusion_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def confusion_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ForestSettings = FULL_FOREST
+) -> DataFrame:
     """Count how the stored forest's predictions fall on the months that are held out now."""
-    return metrics.confusion_matrix(held_out_rows(predict_corrective(spark, data_dir, output_dir)))
+    return metrics.confusion_matrix(held_out_rows(predict_corrective(spark, data_dir, output_dir, settings)))
 
 
-def classification_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def classification_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ForestSettings = FULL_FOREST
+) -> DataFrame:
     """Give the stored forest's precision, recall and F1 on the months held out now, to see if it needs retraining."""
-    return metrics.classification_report(held_out_rows(predict_corrective(spark, data_dir, output_dir)))
+    return metrics.classification_report(held_out_rows(predict_corrective(spark, data_dir, output_dir, settings)))
 
 
 def forest_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ForestSettings = FULL_FOREST
 ) -> DataFrame:
     """Evaluate the forest on the held-out months, and store the report as a table and as text."""
-    split, store = Fleet(spark, data_dir).split_panel(), TableStore(spark, output_dir)
+    split, store = Fleet(spark, data_dir).split_panel(*features.FEATURES), TableStore(spark, output_dir)
     scored = predict(fit_forest(train_rows(split), settings=settings), held_out_rows(split))
     store.publish({"forest_report": metrics.evaluation(scored).drop("occurs")})
     report = store.read("forest_report")
@@ -120,23 +126,23 @@ def risk_scores(
 ) -> DataFrame:
     """Store a freshly trained forest, score each truck's latest month with the stored copy, and publish the ranking."""
     store = TableStore(spark, output_dir)
-    split = splits.temporal_split(build_panel(Fleet(spark, data_dir).fact_tables().fct_mes_equipo_clean))
+    split = splits.temporal_split(materialize(build_panel(Fleet(spark, data_dir).fact_tables().fct_mes_equipo_clean)))
     store_forest(store, fit_forest(train_rows(split), settings=settings))
     store.publish({"risk_scores": forecast.rank_by_risk(stored_forest(store), split)})
     return store.read("risk_scores")
 
 
-def next_month_forecast(spark: SparkSession, data_dir: str, settings: ForestSettings = LIGHT_FOREST) -> DataFrame:
+def next_month_forecast(spark: SparkSession, data_dir: str, settings: ForestSettings = FULL_FOREST) -> DataFrame:
     """Forecast corrective maintenance in the coming month, and in the held-out ones, from the month before alone."""
     return forecast.forecast_next_month(Fleet(spark, data_dir).split_panel(), settings)
 
 
-def forest_backtest(spark: SparkSession, data_dir: str, settings: ForestSettings = LIGHT_FOREST) -> DataFrame:
+def forest_backtest(spark: SparkSession, data_dir: str, settings: ForestSettings = FOLD_FOREST) -> DataFrame:
     """Replay yearly retraining, to see whether the forest would have kept working as the fleet changed."""
     return forecast.backtest(Fleet(spark, data_dir).panel(), settings)
 
 
-def forest_with_conditions(spark: SparkSession, data_dir: str, settings: ForestSettings = LIGHT_FOREST) -> DataFrame:
+def forest_with_conditions(spark: SparkSession, data_dir: str, settings: ForestSettings = FULL_FOREST) -> DataFrame:
     """Flag the held-out truck-months with a forest that also knows weather, route type and truck age."""
     fleet = Fleet(spark, data_dir)
     panel = features.panel_with_conditions(fleet.trips("clima", "tipo_ruta"), fleet.order_rows(), fleet.trucks())
@@ -146,8 +152,34 @@ def forest_with_conditions(spark: SparkSession, data_dir: str, settings: ForestS
     return scored.select(*PANEL_KEY, LABEL, *features.CONDITION_FEATURES, "probability", "prediction")
 
 
-def maintenance_schedule(spark: SparkSession, data_dir: str, settings: PlanningSettings = USUAL_PLANNING) -> DataFrame:
+def maintenance_schedule(
+    spark: SparkSession,
+    data_dir: str,
+    planning: PlanningSettings = USUAL_PLANNING,
+    settings: ForestSettings = FULL_FOREST,
+) -> DataFrame:
     """Book the coming month's preventive services for the trucks whose failure is likeliest and costliest."""
-    coming = next_month_forecast(spark, data_dir).where(F.col("split") == forecast.NEXT)
-    risks = coming.select(*PANEL_KEY, F.col("probability").alias("risk"))
-    return plan_maintenance(risks, Fleet(spark, data_dir).latest_orders(), settings)
+    fleet = Fleet(spark, data_dir)
+    return plan_maintenance(_coming_risks(fleet, settings), fleet.latest_orders(), planning)
+
+
+def book_offered_slots(
+    spark: SparkSession,
+    data_dir: str,
+    planning: PlanningSettings = USUAL_PLANNING,
+    settings: ForestSettings = FULL_FOREST,
+) -> DataFrame:
+    """Book the slots that workshops have offered for the coming month, pricing downtime by each truck's model."""
+    fleet = Fleet(spark, data_dir)
+    prices = lookup(fleet.trucks(), broadcast_if_small(fleet.raw("downtime_costs")), ["modelo"])
+    risks = _coming_risks(fleet, settings).join(prices.select("equipo", "costo_hora"), "equipo", "left")
+    return plan_maintenance(risks, fleet.latest_orders(), planning, offers=fleet.raw("workshop_capacity"))
+
+
+def _coming_risks(fleet: Fleet, settings: ForestSettings) -> DataFrame:
+    coming = forecast.forecast_next_month(fleet.split_panel(), settings).where(F.col("split") == forecast.NEXT)
+    return coming.select(*PANEL_KEY, F.col("probability").alias("risk"))
+
+
+def _judged_by_last_time(fleet: Fleet) -> DataFrame:
+    return metrics.failed_last_time(held_out_rows(fleet.split_panel(lag_name("om_pmm1"))))

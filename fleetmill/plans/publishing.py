@@ -1,4 +1,4 @@
-"""Load jobs: the six dashboard tables, and the whole run from workbooks to an evaluated forest."""
+"""Load jobs: the six dashboard tables, and the whole run from delivered files to an evaluated forest."""
 
 from __future__ import annotations
 
@@ -11,18 +11,21 @@ from pyspark.sql import functions as F
 from fleetmill.model import metrics
 from fleetmill.model.forest import FULL_FOREST, Forest, ForestSettings, fit_forest, predict, rank_features
 from fleetmill.model.splits import held_out_rows, temporal_split, train_rows
+from fleetmill.operators.corrections import NO_CORRECTIONS, Corrections
 from fleetmill.operators.facts import FactTables
 from fleetmill.operators.panel import LABEL, build_sorted_panel
 from fleetmill.operators.quality import activity_counts, control_totals
-from fleetmill.operators.sheets import conform_sheets
+from fleetmill.operators.sheets import conform_sheets, trips_and_orders
 from fleetmill.plans.extract import unpack_archive
 from fleetmill.plans.fleet import Fleet
 from fleetmill.settings import ORDERS, PLAUSIBLE_YEARS, USAGE, YearRange
+from fleetmill.sources.csv_exports import is_csv_name, read_csv_rows
 from fleetmill.sources.filesystem import Location
-from fleetmill.sources.folders import read_files
+from fleetmill.sources.folders import Files, Paths, unpack_files
 from fleetmill.sources.store import TableStore
-from fleetmill.sources.workbooks import read_delivery
-from fleetmill.workspace import materialize
+from fleetmill.sources.tables import read_table
+from fleetmill.sources.workbooks import Delivery, read_delivery
+from fleetmill.workspace import materialize, new_folder, stored
 
 log = logging.getLogger(__name__)
 
@@ -43,23 +46,25 @@ def dashboard_tables(facts: FactTables) -> dict[str, DataFrame]:
     return {**transformed, "ml_equipo_mes": panel, "ml_equipo_mes_clean": panel}
 
 
-def run_from_workbooks(
+def run_from_files(
     spark: SparkSession,
-    usage_dir: str,
-    orders_dir: str,
+    usage: Paths,
+    orders: Paths,
     output_dir: str | None = None,
     years: YearRange = PLAUSIBLE_YEARS,
     settings: ForestSettings = FULL_FOREST,
     file_format: str = "parquet",
+    corrections: Corrections = NO_CORRECTIONS,
+    with_csv: bool = False,
 ) -> Run:
-    """Read two folders of workbooks, publish the six tables and the rejects, then train and evaluate the forest.
+    """Read the delivered files, publish the six tables and the rejects, then train and evaluate the forest.
 
-    A missing input folder fails the run before anything is written. The tables are committed before training
-    starts, so dashboards are current even if it fails.
+    ``usage`` and ``orders`` are each a file, a folder or a list of them. All files are taken for workbooks, except
+    that ``with_csv`` those named '.csv' are read as such. A missing path fails the run before anything is written.
+    The tables are committed before training starts, so dashboards are current even if it fails.
     """
-    delivery = read_delivery(read_files(spark, usage_dir, USAGE).unionByName(read_files(spark, orders_dir, ORDERS)))
-    records = materialize(conform_sheets(delivery.rows).drop("file_name", "sheet_no", "sheet_name", "row_no"))
-    facts = FactTables(records.where(F.col("kind") == USAGE), records.where(F.col("kind") == ORDERS), years)
+    delivery = _read_exports(Files(spark, usage, USAGE), Files(spark, orders, ORDERS), with_csv)
+    facts = FactTables(*trips_and_orders(conform_sheets(delivery.rows, corrections)), years)
     store = TableStore(spark, output_dir)
     store.publish({**dashboard_tables(facts), "rejects": delivery.rejects}, file_format)
 
@@ -77,10 +82,15 @@ def run_from_workbooks(
 
 
 def publish_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "parquet"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    file_format: str = "parquet",
+    corrections: Corrections = NO_CORRECTIONS,
+    drop_repeats: bool = False,
 ) -> DataFrame:
     """Publish the six dashboard tables from the raw tables, and return control totals of what was written."""
-    tables = dashboard_tables(Fleet(spark, data_dir).fact_tables())
+    tables = dashboard_tables(Fleet(spark, data_dir, corrections=corrections).fact_tables(drop_repeats))
     store = TableStore(spark, output_dir)
     store.publish(tables, file_format)
     return control_totals({name: store.read(name) for name in tables})
@@ -91,15 +101,57 @@ def export_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None
     return publish_tables(spark, data_dir, output_dir, "xlsx")
 
 
-def full_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def full_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ForestSettings = FULL_FOREST,
+    corrections: Corrections = NO_CORRECTIONS,
+) -> DataFrame:
     """Run everything on the archived workbooks, and return the labelled panel as it was published."""
-    drop_dir = unpack_archive(spark, data_dir, "workbook_files")
-    usage_dir, orders_dir = (str(Location(spark, f"{drop_dir}/{kind}").make_folder()) for kind in (USAGE, ORDERS))
-    run = run_from_workbooks(spark, usage_dir, orders_dir, output_dir)
+    folders = _folders_by_kind(spark, unpack_archive(spark, data_dir, "workbook_files"))
+    run = run_from_files(spark, *folders, output_dir, settings=settings, corrections=corrections)
     log.info("%s", run.summary)
     return run.store.read("ml_equipo_mes_clean")
 
 
+def mixed_delivery_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ForestSettings = FULL_FOREST,
+    corrections: Corrections = NO_CORRECTIONS,
+) -> DataFrame:
+    """Run everything on the archived workbooks and CSV exports together, and return the published clean fact."""
+
+    def ending_in(ending: str, table: str) -> DataFrame:
+        # An archived name has no slash, so one that is given its ending this way can't be that of another file.
+        name = F.col("file_name")
+        marked = F.when(F.lower(name).endswith(ending), name).otherwise(F.concat(name, F.lit(f"/{ending}")))
+        return read_table(spark, data_dir, table).withColumn("file_name", marked)
+
+    exports = ending_in(".csv", "csv_files").withColumn("content", F.col("content").cast("binary"))
+    drop_dir = new_folder(spark, "drop")
+    unpack_files(ending_in(".xlsx", "workbook_files").unionByName(exports), drop_dir)
+    folders = _folders_by_kind(spark, drop_dir)
+    run = run_from_files(spark, *folders, output_dir, settings=settings, corrections=corrections, with_csv=True)
+    log.info("%s", run.summary)
+    return run.store.read("fct_mes_equipo_clean")
+
+
+def _folders_by_kind(spark: SparkSession, drop_dir: str) -> list[str]:
+    return [str(Location(spark, f"{drop_dir}/{kind}").make_folder()) for kind in (USAGE, ORDERS)]
+
+
+def _read_exports(usage: Files, orders: Files, with_csv: bool) -> Delivery:
+    is_csv = is_csv_name() if with_csv else F.lit(False)
+    delivery = read_delivery(usage.where(~is_csv).read().unionByName(orders.where(~is_csv).read()))
+    if not with_csv:
+        return delivery
+    records = stored(read_csv_rows(usage.where(is_csv)).unionByName(read_csv_rows(orders.where(is_csv))))
+    return delivery._replace(rows=delivery.rows.unionByName(records, allowMissingColumns=True))
+
+
 def _summary(store: TableStore, trained: bool) -> str:
     counts = store.read("quality_counts").first()
     lines = [

@@ -27,9 +27,6 @@ STREAMS = {
     "stop_bursts": stops.start_stop_bursts,
 }
 
-# A replay delivers events strictly in order of arrival, so any allowance for disorder is enough.
-_REPLAY_DISORDER = "1 day"
-
 
 def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the archived workbooks to a watched folder, and land each one's typed records exactly once."""
@@ -64,7 +61,7 @@ def _replay_exports(spark: SparkSession, data_dir: str, start: Callable[..., Str
 
 
 def _replay_events(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery]) -> TableStore:
-    return _replay(spark, data_dir, ["machine_events"], "received_at", partial(start, feed_disorder=_REPLAY_DISORDER))
+    return _replay(spark, data_dir, ["machine_events"], "received_at", start)
 
 
 def _replay(

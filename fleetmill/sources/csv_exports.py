@@ -7,13 +7,12 @@ regular expressions in the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmill.operators.ordering import SortedGroups, last_before, sum_after, sum_before
 from fleetmill.operators.sheets import FILE
-from fleetmill.sources.filesystem import Location, as_pattern
-from fleetmill.sources.folders import origin, plain_path, scan_files
+from fleetmill.sources.folders import COMPRESSED_ENDING, Files
 
 WHOLE_FILE_BYTES = 16 * 2**20
 
@@ -26,24 +25,22 @@ _ENDS_IN_QUOTES = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-def read_csv_rows(
-    spark: SparkSession, folder: str, kind: str | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The records of every file in a drop folder, or in a folder of one ``kind``. Each file is one sheet.
+def is_csv_name() -> Column:
+    return F.col("file_name").rlike(rf"\.(?i:csv)(?:{COMPRESSED_ENDING})?\z")
 
-    A file of up to ``whole_file_bytes`` is read by one task, without a shuffle. A larger one is shared by many.
+
+def read_csv_rows(files: Files, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """The records of every file, each file being one sheet.
+
+    A file whose name ends like '.gz' is decompressed, whatever its size, and is taken to end with a line break.
+    Any other of up to ``whole_file_bytes`` is read by one task, without a shuffle. A larger one is shared by many.
     """
-    location = Location(spark, folder).require_folder()
-    files, is_small = scan_files(spark, location), F.col("length") <= whole_file_bytes
-    records = _records_of_files(files.where(is_small).select(*origin(F.col("path"), location, kind), "content"))
-    if not files.where(~is_small).isEmpty():
-        lines = spark.read.text(as_pattern(location), lineSep="\n", recursiveFileLookup=True)
-        lines = lines.where(F.col("_metadata.file_size") > whole_file_bytes).select(
-            *origin(plain_path(F.col("_metadata.file_path")), location, kind),
-            "_metadata.file_size",
-            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-            F.col("value").alias("line"),
-        )
+    is_compressed = F.col("path").rlike(rf"{COMPRESSED_ENDING}\z")
+    by_lines, whole = is_compressed | (F.col("length") > whole_file_bytes), files.whole()
+    records = _records_of_files(whole.where(~by_lines))
+    if not whole.where(by_lines).isEmpty():
+        file_size = F.when(~is_compressed, F.col("length")).alias("file_size")
+        lines = files.lines(by_lines).select(*FILE, file_size, "place", "line")
         records = records.unionByName(_records_of_lines(lines))
     return records.select(*FILE, F.lit(1).alias("sheet_no"), "row_no", _fields(F.col("record")).alias("cells"))
 

@@ -8,36 +8,126 @@ from __future__ import annotations
 
 import posixpath
 import re
+import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from copy import copy
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from fleetmill.sources.filesystem import Location, as_pattern, listed_paths
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+Paths = str | Sequence[str]
+
+INLINE_BYTES = 2**20
+# A backlog is worked off in batches of this much input for each core.
+STREAM_BYTES_PER_CORE = 2**28
+# The endings by which Spark takes a text file to be compressed.
+COMPRESSED_ENDING = r"\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)"
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 # Encoding can make a name too long for the file system. It then continues in a subfolder.
 _CONTINUED = "%/%"
 
 
+class Files:
+    """The files at and under some paths: a drop folder, or any files and folders of one ``kind``.
+
+    A file is named by its path from the nearest folder that holds them all, and counts once however often it is
+    covered. A path that doesn't exist is an error.
+    """
+
+    def __init__(self, spark: SparkSession, paths: Paths | Location, kind: str | None = None) -> None:
+        given = [Location(spark, path) for path in (paths if isinstance(paths, (list, tuple)) else [paths])]
+        for location in given:
+            if not location.exists():
+                raise FileNotFoundError(f"No such file or folder: {location}")
+        named, folders = {*map(str, given)}, tuple(f"{path}".rstrip("/") + "/" for path in given if path.is_folder())
+        self._patterns = [as_pattern(path) for path in sorted(named) if not path.startswith(folders)]
+        self._root = posixpath.commonprefix([f"{path}/" if f"{path}/" in folders else path for path in named])
+        self._root = self._root.rpartition("/")[0]
+        self._spark, self._kind, self._is_wanted = spark, kind, F.lit(True)
+
+    def where(self, condition: Column) -> Files:
+        """Only the files whose ``file_name`` meets a condition. The others are never opened."""
+        chosen = copy(self)
+        chosen._is_wanted = self._is_wanted & condition
+        return chosen
+
+    def whole(self) -> DataFrame:
+        """``file_name``, ``kind``, ``path``, ``length`` and ``content`` of the files that aren't empty."""
+        return self._described(self._scan("binaryFile"), "content")
+
+    def lines(self, of_files: Column) -> DataFrame:
+        """Each ``line`` of some of the files with its ``place``, read by many tasks and decompressed if need be."""
+        lines = self._scan("text", lineSep="\n")
+        lines = self._described(lines, F.col("value").alias("line"), F.col("_metadata.file_block_start").alias("place"))
+        return lines.where(of_files).withColumn("place", F.struct("place", F.monotonically_increasing_id()))
+
+    def read(self) -> DataFrame:
+        """``whole`` with the empty files too, and with no ``content`` for those that are better read by path."""
+        scan = self._scan("binaryFile")
+        files = self._described(scan, "content")
+        return _small_contents(files).unionByName(self.empty_ones(listed_paths(scan), files))
+
+    def stream(self) -> DataFrame:
+        """``read`` for files as they arrive in one folder, except the empty ones."""
+        reader = stream_reader(self._spark).schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
+        return _small_contents(self._described(reader.load(*self._patterns, format="binaryFile"), "content"))
+
+    def empty_ones(self, listed: DataFrame, scanned: DataFrame) -> DataFrame:
+        """Rows for the files that Spark has ``listed`` but left out of a scan, as it does those of length zero."""
+        empty = listed.select(_plain_path(F.col("path"))).join(scanned.select("path"), "path", "left_anti")
+        nothing = F.lit(0).alias("length"), F.lit(b"").alias("content")
+        return empty.select(*self._origin(F.col("path")), "path", *nothing).where(self._is_wanted)
+
+    def _scan(self, file_format: str, **options: str) -> DataFrame:
+        return self._spark.read.load(self._patterns, file_format, recursiveFileLookup=True, **options)
+
+    def _described(self, scan: DataFrame, *columns: Column | str) -> DataFrame:
+        path, length = _plain_path(F.col("_metadata.file_path")), F.col("_metadata.file_size").alias("length")
+        return scan.select(*self._origin(path), path, length, *columns).where(self._is_wanted)
+
+    def _origin(self, path: Column) -> tuple[Column, Column]:
+        """A file's ``file_name`` and ``kind``. Deeper subfolders stay part of the name, which keeps names unique."""
+        relative = F.replace(F.substr(path, F.lit(len(self._root) + 2)), F.lit(_CONTINUED))
+        if self._kind is not None:
+            return _decoded(relative).alias("file_name"), F.lit(self._kind).alias("kind")
+        subfolder, name = (F.regexp_extract(relative, r"(?s)\A(?:([^/]*)/)?(.*)", group) for group in (1, 2))
+        return _decoded(name).alias("file_name"), _decoded(subfolder).alias("kind")
+
+
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    return spark.readStream.option("maxBytesPerTrigger", STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
+def arrow_location(path: str) -> tuple[FileSystem, str]:
+    """A path of Spark's as a Python task can reach it."""
+    return FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", path), safe=":/@"))
+
+
 def unpack_files(archive: DataFrame, folder: str) -> None:
     """Deliver the rows of an archive table (``file_name``, ``kind``, ``content``) as files in a drop folder.
 
     Executors write the files. Each appears whole or not at all, so a repeated task does no harm.
     """
     root = str(Location(archive.sparkSession, folder).make_folder())
-    uri = quote(re.sub(r"\As3[an]:", "s3:", root), safe=":/@")
 
     def encoded(name: str) -> str:
-        plain = re.sub(r"\A[._]|_\Z", lambda match: f"%{ord(match[0]):02X}", quote(name, safe=" ()"))
+        special = rf"\A[._]|_\Z|(?={COMPRESSED_ENDING}\Z)\."
+        plain = re.sub(special, lambda match: f"%{ord(match[0]):02X}", quote(name, safe=" ()"))
         return _CONTINUED.join(re.findall(".{1,200}", plain))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = FileSystem.from_uri(uri)
+        system, base = arrow_location(root)
         for batch in batches:
             for name, kind, content in zip(*batch.columns):
                 path = posixpath.join(base, encoded(kind.as_py()), encoded(name.as_py()))
@@ -52,45 +142,14 @@ def unpack_files(archive: DataFrame, folder: str) -> None:
     files.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
 
 
-def read_files(spark: SparkSession, folder: str, kind: str | None = None) -> DataFrame:
-    """``file_name``, ``kind``, ``length`` and ``content`` of the files of a drop folder, or of a folder of one kind."""
-    location = Location(spark, folder).require_folder()
-    files = scan_files(spark, location).select(*origin(F.col("path"), location, kind), "length", "content")
-    return files.unionByName(empty_files(spark, folder, kind))
-
-
-def stream_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a drop folder as they arrive, except the empty ones."""
-    location = Location(spark, folder).require_folder()
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
-    return reader.load(as_pattern(location)).select(*origin(F.col("path"), location), "length", "content")
-
-
-def empty_files(spark: SparkSession, folder: str, kind: str | None = None) -> DataFrame:
-    """The files of length zero, which Spark lists but leaves out of a scan. No file is opened."""
-    location = Location(spark, folder)
-    scan = scan_files(spark, location)
-    listed = listed_paths(scan).select(plain_path(F.col("path")).alias("path"))
-    empty = listed.join(scan.select("path"), "path", "left_anti")
-    return empty.select(*origin(F.col("path"), location, kind), F.lit(0).alias("length"), F.lit(b"").alias("content"))
-
-
-def scan_files(spark: SparkSession, location: Location) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(as_pattern(location))
-
-
-def origin(path: Column, location: Location, kind: str | None = None) -> tuple[Column, Column]:
-    """A file's ``file_name`` and ``kind``. Deeper subfolders stay part of the name, which keeps names unique."""
-    relative = F.replace(F.substr(path, F.lit(len(str(location).rstrip("/")) + 2)), F.lit(_CONTINUED))
-    if kind is not None:
-        return _decoded(relative).alias("file_name"), F.lit(kind).alias("kind")
-    subfolder, name = (F.regexp_extract(relative, r"(?s)\A(?:([^/]*)/)?(.*)", group) for group in (1, 2))
-    return _decoded(name).alias("file_name"), _decoded(subfolder).alias("kind")
+def _small_contents(files: DataFrame) -> DataFrame:
+    is_small = F.col("length") <= INLINE_BYTES
+    return files.where(is_small).unionByName(files.where(~is_small).drop("content"), allowMissingColumns=True)
 
 
-def plain_path(url: Column) -> Column:
-    """A URL-encoded path of Spark's file listing in the form that ``origin`` takes."""
-    return F.regexp_replace(_decoded(url), r"\A(\w+):///", "$1:/")
+def _plain_path(url: Column) -> Column:
+    """A URL-encoded path of Spark's file listing, written as a ``Location`` is."""
+    return F.regexp_replace(_decoded(url), r"\A(\w+):///", "$1:/").alias("path")
 
 
 def _decoded(name: Column) -> Column:

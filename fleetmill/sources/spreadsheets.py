@@ -10,7 +10,6 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterator, Sequence
-from functools import reduce
 from itertools import count, islice
 from xml.sax.saxutils import escape
 
@@ -20,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StructField, StructType
 
-from fleetmill.sources.folders import read_files, unpack_files
+from fleetmill.sources.folders import Files, unpack_files
 from fleetmill.sources.workbooks import decode_files
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -71,7 +70,7 @@ def write_spreadsheets(rows: DataFrame, folder: str, rows_per_workbook: int = RO
 
 def read_spreadsheets(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
     """Read back what ``write_spreadsheets`` wrote. Unlike in a delivery, a damaged file is an error here."""
-    decoded = decode_files(reduce(DataFrame.unionByName, (read_files(spark, folder) for folder in folders)))
+    decoded = decode_files(Files(spark, list(folders), kind="").read())
     damaged = F.raise_error(F.concat_ws(": ", "file_name", "reason"))
     records = decoded.where(F.when(F.col("reason").isNotNull(), damaged).otherwise(F.col("row_no") > 1))
     return records.select(

@@ -23,6 +23,8 @@ SCHEMAS = {
     ),
     "equipment_master": "activo_id bigint, equipo string, modelo string, fecha_alta date, capacidad_t double",
     "unit_factors": "unidad string, unidad_base string, factor double",
+    "workshop_capacity": "cupo_id bigint, centro_trabajo string, periodo date, cupos int",
+    "downtime_costs": "modelo string, costo_hora double",
     "workbook_files": "file_name string, kind string, content binary",
     "csv_files": "file_name string, kind string, content string",
     "sheet_rows": "file_name string, kind string, sheet_no int, sheet_name string, row_no int, cells array<string>",

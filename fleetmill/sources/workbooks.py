@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from contextlib import suppress
 from itertools import islice
 from typing import NamedTuple
 
@@ -16,11 +17,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from fleetmill.operators.joins import lookup
 from fleetmill.operators.sheets import FILE, SHEET, data_rows, sheet_headers
 from fleetmill.sources import xlsx
-from fleetmill.workspace import materialize
+from fleetmill.sources.folders import INLINE_BYTES, arrow_location
+from fleetmill.workspace import stored
 
 OK, BAD_SHEET, BAD_FILE = "ok", "bad_sheet", "bad_file"
 
-BYTES_PER_TASK = 2**20
+# A task holds a workbook's bytes and shared texts in memory, so a larger file is rejected unread.
+LARGEST_WORKBOOK = 2**31 - 1
 _MOST_TASKS_PER_FILE = 16
 _ROWS_PER_BATCH = 5000
 _DECODED = pa.schema(
@@ -59,25 +62,30 @@ class Delivery(NamedTuple):
 
 
 def read_delivery(files: DataFrame) -> Delivery:
-    """Decode workbook files once, for all the steps that read them."""
-    decoded = materialize(decode_files(files))
-    return Delivery(
-        rows=decoded.where(F.col("status").isNull()).drop("status", "reason"),
-        verdicts=decoded.where(F.col("status").isNotNull()).drop("row_no", "cells"),
-    )
+    """Decode workbook files once, and land headers, data and verdicts apart for the steps that read them."""
+    section = F.when(F.col("status").isNotNull(), "verdicts").when(F.col("row_no") == 1, "headers").otherwise("data")
+    decoded = stored(decode_files(files).withColumn("section", section), divided_by=["section"])
+    headers, data, verdicts = (decoded.where(F.col("section") == name) for name in ("headers", "data", "verdicts"))
+    # Saying again which rows a section has lets Spark skip it altogether when the others are asked for.
+    rows = headers.withColumn("row_no", F.lit(1)).unionByName(data.where(F.col("row_no") != 1))
+    return Delivery(rows.drop("section", "status", "reason"), verdicts.drop("section", "row_no", "cells"))
 
 
-def decode_files(files: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
-    """Decode each ``content`` on the executors into sheet rows and verdicts. Works on streams as well.
+def decode_files(files: DataFrame) -> DataFrame:
+    """Decode the rows of ``Files.read`` on the executors into sheet rows and verdicts.
 
     A sheet is one compressed stream and cannot be split, but the format limits it to a million rows, and they
-    leave the task in batches as they are read. The sheets of a large workbook are dealt out to several tasks.
+    leave the task in batches as they are read. The sheets of a large workbook are dealt out to several tasks,
+    which are sent only its path.
     """
-    is_large = F.col("length") > bytes_per_task
-    tasks = F.least(F.ceil(F.col("length") / bytes_per_task), F.lit(_MOST_TASKS_PER_FILE))
+    is_large = F.col("length") > INLINE_BYTES
+    tasks = F.least(F.ceil(F.col("length") / INLINE_BYTES), F.lit(_MOST_TASKS_PER_FILE))
     small = files.where(~is_large).withColumns({"tasks": F.lit(1), "task": F.lit(0)})
     large = files.where(is_large).withColumns({"tasks": tasks, "task": F.explode(F.sequence(F.lit(0), tasks - 1))})
-    shares = small.unionByName(large.repartition(*FILE, "task")).select(*FILE, "content", "task", "tasks")
+    # These rows are tiny but stand for much work, so the number of tasks isn't left to Spark's measurements.
+    spread = large.drop("content").repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    shares = small.unionByName(spread, allowMissingColumns=True)
+    shares = shares.select(*FILE, "path", "length", "content", "task", "tasks")
     return shares.mapInArrow(_decode_batches, from_arrow_schema(_DECODED))
 
 
@@ -88,13 +96,28 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_pylist(chunk, _DECODED)
 
 
-def _decode_share(file_name: str, kind: str, content: bytes, task: int, tasks: int) -> Iterator[dict]:
+def _fetch(path: str, task: int) -> bytes | None:
+    """A large workbook, unless it has no sheet for this task. A storage failure is no damage, and fails the task."""
+    system, name = arrow_location(path)
+    with system.open_input_file(name) as file:
+        with suppress(*xlsx.DAMAGE):
+            if task >= len(xlsx.Workbook(file).sheets):
+                return None
+        return file.read_at(file.size(), 0)
+
+
+def _decode_share(
+    file_name: str, kind: str, path: str, length: int, content: bytes | None, task: int, tasks: int
+) -> Iterator[dict]:
     """One task's sheets of a workbook. Damage to one file or sheet affects no other."""
     file = {"file_name": file_name, "kind": kind}
+    if content is None and length <= LARGEST_WORKBOOK and (content := _fetch(path, task)) is None:
+        return
     try:
+        if length > LARGEST_WORKBOOK:
+            raise ValueError(f"the file has {length} bytes, and at most {LARGEST_WORKBOOK} can be read")
         workbook = xlsx.Workbook(content)
-        if task < len(workbook.sheets):
-            workbook.read_strings()
+        workbook.read_strings()
     except xlsx.DAMAGE as error:
         if task == 0:
             yield {**file, "sheet_no": 0, "status": BAD_FILE, "reason": f"{type(error).__name__}: {error}"}

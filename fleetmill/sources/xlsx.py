@@ -10,6 +10,7 @@ import zlib
 from collections.abc import Iterator
 from contextlib import suppress
 from datetime import datetime, timedelta
+from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element, ParseError
 from xml.parsers.expat import ExpatError, ParserCreate
@@ -40,8 +41,8 @@ _COLUMN_LETTERS = re.compile("[A-Z]{0,3}")
 class Workbook:
     """An opened workbook. ``sheets`` lists each tab's name and archive member in tab order."""
 
-    def __init__(self, content: bytes) -> None:
-        self._archive = zipfile.ZipFile(io.BytesIO(content))
+    def __init__(self, content: bytes | BinaryIO) -> None:
+        self._archive = zipfile.ZipFile(io.BytesIO(content) if isinstance(content, bytes) else content)
         main = self._links("").get("officeDocument", "xl/workbook.xml")
         book, links = self._parse(main), self._links(main)
         self.sheets = [(tab.get("name"), links.get(_link_id(tab), "")) for tab in book.iterfind("{*}sheets/{*}sheet")]

@@ -6,9 +6,11 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetmill.sources.filesystem import Location, as_pattern
+from fleetmill.sources.folders import stream_reader
 from fleetmill.sources.store import TableStore
 from fleetmill.sources.tables import SCHEMAS
 from fleetmill.workspace import is_single_machine, no_rows
@@ -27,7 +29,7 @@ _STREAM_SETTINGS = {
 def read_feed(spark: SparkSession, feed_dir: str, table: str) -> DataFrame:
     """The stream of Parquet files that arrive in ``<feed_dir>/<table>``, with that raw table's schema."""
     folder = Location(spark, f"{feed_dir}/{table}").require_folder()
-    return spark.readStream.schema(SCHEMAS[table]).parquet(as_pattern(folder))
+    return stream_reader(spark).schema(SCHEMAS[table]).parquet(as_pattern(folder))
 
 
 def keep_current(
@@ -46,9 +48,9 @@ def keep_current(
             batch.write.format("noop").mode("append").save()
             return
         with store.transaction():
+            store.notes["last_batch"] = batch_no
             # The union moves the batch out of the stream's private session, in which adaptive execution is off.
             apply(no_rows(store.spark, batch.schema).unionByName(batch))
-            store.notes["last_batch"] = batch_no
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{store.folder}/_progress")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -56,6 +58,17 @@ def keep_current(
         return writer.foreachBatch(apply_once).start()
 
 
+def files_of_batch(store: TableStore) -> DataFrame:
+    """The URL-encoded ``path`` of every file in the batch being applied, for a stream that reads one folder.
+
+    They come from the stream's saved progress, because Spark passes no row at all for an empty file.
+    """
+    batch_no = store.notes["last_batch"]
+    logs = (Location(store.spark, f"{store.folder}/_progress/sources/0/{batch_no}{end}") for end in ("", ".compact"))
+    entries = store.spark.read.json(as_pattern(next(filter(Location.exists, logs))), "path string, batchId long")
+    return entries.where(F.col("batchId") == batch_no).select("path")
+
+
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply those settings that the session leaves unset. A query copies them when it starts."""

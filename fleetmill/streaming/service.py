@@ -1,25 +1,38 @@
-"""Tonnes hauled since each truck's last preventive service, kept current from streams of trips and orders."""
+"""Tonnes hauled since each truck's last preventive service, kept current from streams of trips and orders.
+
+A batch opens only the blocks of its orders and the parts of its trucks. Where a truck's last service has moved, the
+months after it are taken from monthly totals, and single trips are read for the month of the service alone.
+"""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetmill.functions.equipment import is_named
 from fleetmill.functions.numbers import total
-from fleetmill.incremental.parts import in_order_blocks, month_part
+from fleetmill.incremental.parts import hashed_part, in_order_blocks, month_part
 from fleetmill.operators.conform import conform_trips
 from fleetmill.operators.dedupe import newest_versions
 from fleetmill.operators.joins import dimension_lookup
 from fleetmill.operators.orders import if_plausible, is_preventive, order_versions
-from fleetmill.settings import PLAUSIBLE_YEARS
 from fleetmill.sources.store import Table, TableStore
 from fleetmill.streaming.runner import keep_current, read_feed
 from fleetmill.workspace import computed_once, materialize
 
 SINCE_SERVICE = Table(
-    "tonnes_since_service", "equipo string, last_service timestamp_ntz, trips bigint, toneladas double"
+    "tonnes_since_service",
+    "equipo string, last_service timestamp_ntz, trips bigint, toneladas double",
+    lambda: hashed_part("equipo"),
+)
+# A truck has a row for each ``month`` in which it hauled, and one for each ``service`` time that ``orders`` give.
+TRUCK_LEDGER = Table(
+    "truck_ledger",
+    "equipo string, month int, service timestamp_ntz, trips bigint, orders bigint, toneladas double",
+    SINCE_SERVICE.part,
 )
 # A corrected order can move a service backwards, so the trips have to be kept to count them again.
 TRIP_HISTORY = Table(
@@ -40,45 +53,60 @@ def start_tonnes_since_service(feed_dir: str, store: TableStore, every: str | No
 
     def apply(batch: DataFrame) -> None:
         batch = materialize(batch)
-        new_versions = batch.where("fecha is null").select(*versions.columns)
-        store.merge(in_order_blocks(SERVICES, store, new_versions), new_versions, _keep_newest)
         new_trips = batch.where("fecha is not null").select(*trips.columns)
-        store.replace(SINCE_SERVICE, _updated_totals(store, new_trips))
-        store.append(TRIP_HISTORY, new_trips)
+        hauled = new_trips.withColumns({"month": month_part(F.col("fecha")), "trips": F.lit(1)})
+        serviced = _service_changes(store, batch.where("fecha is null").select(*versions.columns))
+        changes = materialize(_added_up(hauled, serviced))
+        if parts := TRUCK_LEDGER.parts_of(changes):
+            store.replace(TRUCK_LEDGER, _added_up(store.read(TRUCK_LEDGER, parts), changes), parts)
+            store.append(TRIP_HISTORY, new_trips)
+            store.replace(SINCE_SERVICE, _updated_totals(store, parts, new_trips), parts)
 
     return keep_current(both, store, apply, every)
 
 
-def _keep_newest(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return newest_versions(stored.unionByName(new), ["orden"])
+def _service_changes(store: TableStore, new_versions: DataFrame) -> DataFrame:
+    """Store the newest version of each order. Returns ledger rows for its blocks: what was is out, what is is in."""
+    table = in_order_blocks(SERVICES, store, new_versions)
+    blocks = table.parts_of(new_versions)
+    before = store.read(table, blocks)
+    store.replace(table, newest_versions(before.unionByName(new_versions), ["orden"]), blocks)
+    both = before.withColumn("orders", F.lit(-1)).unionByName(store.read(table, blocks).withColumn("orders", F.lit(1)))
+    return both.select("equipo", "service", "orders").dropna(subset="service")
 
 
-def _updated_totals(store: TableStore, new_trips: DataFrame) -> DataFrame:
+def _added_up(some: DataFrame, more: DataFrame) -> DataFrame:
+    counts = (F.zeroifnull(F.sum(name)).alias(name) for name in ("trips", "orders"))
+    rows = some.unionByName(more, allowMissingColumns=True).groupBy("equipo", "month", "service")
+    return rows.agg(*counts, total("toneladas").alias("toneladas")).where("trips != 0 or orders != 0")
+
+
+def _updated_totals(store: TableStore, parts: set[int], new_trips: DataFrame) -> DataFrame:
     """Add the new trips to each truck's totals. Only a truck whose last service moved is counted afresh."""
-    services = store.read(SERVICES).dropna(subset="service")
-    last_services = services.groupBy("equipo").agg(F.max("service").alias("last_service"))
-    known = store.read(SINCE_SERVICE).withColumnRenamed("last_service", "counted_from")
-    trucks = materialize(
-        known.join(new_trips.select("equipo").distinct(), "equipo", "full")
-        .join(last_services, "equipo", "left")
-        .withColumn("moved", F.col("trips").isNotNull() & ~F.col("last_service").eqNullSafe(F.col("counted_from")))
+    ledger = store.read(TRUCK_LEDGER, parts)
+    hauling = ledger.groupBy("equipo").agg(F.max("service").alias("last_service"), F.sum("trips").alias("ever"))
+    known = store.read(SINCE_SERVICE, parts).withColumnRenamed("last_service", "counted_from")
+    has_moved = F.col("trips").isNotNull() & ~F.col("last_service").eqNullSafe(F.col("counted_from"))
+    trucks = materialize(hauling.where("ever > 0").join(known, "equipo", "left").withColumn("moved", has_moved))
+    steady, moved = trucks.where("not moved"), trucks.where("moved").select("equipo", "last_service")
+
+    # Without a service the part is 0, which all months come after.
+    service_month = month_part(F.col("last_service"))
+    history = store.read(TRIP_HISTORY, TRIP_HISTORY.parts_of(moved.toDF("equipo", "fecha")))
+    shares = (
+        steady,
+        _since_service(new_trips, steady),
+        _since_service(history, moved).where(month_part(F.col("fecha")) == service_month),
+        ledger.join(moved, "equipo").where(F.col("month") > service_month),
+        moved.withColumns({"trips": F.lit(0), "toneladas": F.lit(0.0)}),
     )
-
-    # History is read from the earliest moved service on. A withdrawn one has part 0, and so reads all of it.
-    first_month = trucks.where("moved").agg(F.min(month_part(F.col("last_service")))).first()[0]
-    months = () if first_month is None else range(first_month, (PLAUSIBLE_YEARS.last + 1) * 100)
-
-    still_valid = (F.when(~F.col("moved"), F.col(name)).alias(name) for name in ("trips", "toneladas"))
-    standing = trucks.select("equipo", "last_service", *still_valid)
-    return (
-        standing.unionByName(_since_service(new_trips, trucks))
-        .unionByName(_since_service(store.read(TRIP_HISTORY, months), trucks.where("moved")))
-        .groupBy("equipo", "last_service")
-        .agg(F.zeroifnull(F.sum("trips")).alias("trips"), total("toneladas").alias("toneladas"))
+    rows = reduce(DataFrame.union, (share.select("equipo", "last_service", "trips", "toneladas") for share in shares))
+    return rows.groupBy("equipo", "last_service").agg(
+        F.zeroifnull(F.sum("trips")).alias("trips"), total("toneladas").alias("toneladas")
     )
 
 
 def _since_service(trips: DataFrame, trucks: DataFrame) -> DataFrame:
     """The trips of the given trucks from their last service on, each as a row of totals."""
     dated = dimension_lookup(trips, trucks.select("equipo", "last_service"), ["equipo"], "inner", spread_by="fecha")
-    return dated.where("last_service is null or fecha >= last_service").drop("fecha").withColumn("trips", F.lit(1))
+    return dated.where("last_service is null or fecha >= last_service").withColumn("trips", F.lit(1))

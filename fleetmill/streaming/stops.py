@@ -1,13 +1,11 @@
 """Daily stop counts and burst alerts from the live feed of machine events.
 
-Events can be reported months late, so no result is ever closed by a watermark on the time of the event. The
-stored tables take that role: a batch reopens just the months that its events fall in.
+Events can be reported months late and feed files can be delayed, so nothing is ever closed by a watermark and
+the query holds no state. Stored tables take that role: a batch reopens just the months that its events fall in.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -39,47 +37,38 @@ DAILY_STOPS = Table(
     "equipo string, day date, unplanned bigint, planned bigint, late bigint",
     lambda: month_part(F.col("day")),
 )
+# Every delivery of an event has the same time, so a repeat need only be looked for in that month.
+SEEN_EVENTS = Table("seen_events", "evento_id bigint, month int", lambda: F.col("month"))
 
 
-def first_deliveries(events: DataFrame, states: Sequence[str], feed_disorder: str | None) -> DataFrame:
-    """Drop repeated deliveries from a raw event stream. The query must run in update mode.
-
-    If the feed hands events over in ``received_at`` order, give or take ``feed_disorder`` (such as '7 days'),
-    ids are forgotten after that time: a repeat carries its first arrival time, so the watermark stops the older
-    ones. With None nothing is assumed about the feed, and every id is remembered.
-    """
-    usable = usable_events(events, states)
-    if feed_disorder is not None:
-        # A watermark starts at 1970, so a clock that was reset to before then must not count as late.
-        arrived = F.greatest(F.col("received_at").cast("timestamp"), F.timestamp_seconds(F.lit(1)))
-        usable = usable.withColumn("arrived", arrived).withWatermark("arrived", feed_disorder)
-    # Unlike dropDuplicates, an aggregate collapses a flood of copies before the shuffle. Each batch has a
-    # timestamp of its own, so an event is new if the first and the last batch that brought it are the same.
-    deliveries = usable.withColumn("batch", F.current_timestamp()).groupBy(*usable.columns)
-    return deliveries.agg((F.min("batch") == F.max("batch")).alias("is_new")).where("is_new").drop("is_new", "arrived")
+def first_deliveries(store: TableStore, events: DataFrame) -> DataFrame:
+    """Each event of a batch that no earlier batch has brought, once. It is recorded as seen in the same transaction."""
+    arrived = materialize(events.distinct().withColumn("month", month_part(F.col("momento"))))
+    seen = store.read(SEEN_EVENTS, SEEN_EVENTS.parts_of(arrived))
+    new = materialize(arrived.join(seen, "evento_id", "left_anti"))
+    store.append(SEEN_EVENTS, new.select(*seen.columns))
+    return new.drop("month")
 
 
-def start_daily_stops(
-    feed_dir: str, store: TableStore, every: str | None = None, feed_disorder: str | None = None
-) -> StreamingQuery:
+def start_daily_stops(feed_dir: str, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Keep ``DAILY_STOPS`` current from the event feed."""
 
     def add_counts(stored: DataFrame, new: DataFrame) -> DataFrame:
         counts = (F.sum(name).alias(name) for name in ("unplanned", "planned", "late"))
         return stored.unionByName(new).groupBy("equipo", "day").agg(*counts)
 
+    def count_stops(stops: DataFrame) -> None:
+        store.merge(DAILY_STOPS, daily_stops(first_deliveries(store, stops)), add_counts)
+
     events = read_feed(store.spark, feed_dir, "machine_events")
-    stops = first_deliveries(events, [UNPLANNED_STOP, PLANNED_STOP], feed_disorder)
-    return keep_current(stops, store, lambda batch: store.merge(DAILY_STOPS, daily_stops(batch), add_counts), every)
+    return keep_current(usable_events(events, [UNPLANNED_STOP, PLANNED_STOP]), store, count_stops, every)
 
 
-def start_stop_bursts(
-    feed_dir: str, store: TableStore, every: str | None = None, feed_disorder: str | None = None
-) -> StreamingQuery:
+def start_stop_bursts(feed_dir: str, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Keep ``ALERTS`` current from the event feed. An alert that a late stop extends or joins is replaced."""
 
     def extend_bursts(stops: DataFrame) -> None:
-        new = materialize(single_stop_bursts(stops))
+        new = materialize(single_stop_bursts(first_deliveries(store, stops)))
         # A stop near the turn of a month can still reach a burst that lies well inside its own month.
         months = {row[0] for row in new.select(month_part(F.col("first_stop"))).distinct().collect()}
         if months:
@@ -89,4 +78,4 @@ def start_stop_bursts(
             store.replace(ALERTS, bursts.where(F.col("stops") >= STOPS_PER_ALERT), parts)
 
     events = read_feed(store.spark, feed_dir, "machine_events")
-    return keep_current(first_deliveries(events, [UNPLANNED_STOP], feed_disorder), store, extend_bursts, every)
+    return keep_current(usable_events(events, [UNPLANNED_STOP]), store, extend_bursts, every)

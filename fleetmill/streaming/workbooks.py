@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetmill.operators.sheets import FILE, conform_sheets
-from fleetmill.sources.folders import empty_files, stream_files
+from fleetmill.incremental.parts import hashed_part, period_part
+from fleetmill.operators.sheets import conform_sheets
+from fleetmill.sources.filesystem import Location
+from fleetmill.sources.folders import Files
 from fleetmill.sources.store import Table, TableStore
 from fleetmill.sources.workbooks import read_delivery
-from fleetmill.streaming.runner import keep_current
+from fleetmill.streaming.runner import files_of_batch, keep_current
+from fleetmill.workspace import materialize
 
 _ORIGIN = "file_name string, kind string, sheet_no int, sheet_name string"
 _TYPED = "equipo string, year int, month int, toneladas double, clase string, dias_om double"
-RECORDS = Table("records", f"{_ORIGIN}, row_no int, {_TYPED}")
-REJECTS = Table("rejects", f"{_ORIGIN}, status string, reason string")
+RECORDS = Table("records", f"{_ORIGIN}, row_no int, {_TYPED}", period_part)
+REJECTS = Table("rejects", f"{_ORIGIN}, status string, reason string", lambda: hashed_part("file_name"))
 
 
 def start_workbook_ingest(drop_dir: str, store: TableStore, every: str | None = None) -> StreamingQuery:
@@ -22,12 +25,12 @@ def start_workbook_ingest(drop_dir: str, store: TableStore, every: str | None =
 
     Files must appear in the folder complete, for instance by being renamed into it.
     """
+    watched = Files(store.spark, Location(store.spark, drop_dir).require_folder())
 
     def land(files: DataFrame) -> None:
-        # Spark passes no row for an empty file, so those are found by listing the folder.
-        unreported = empty_files(store.spark, drop_dir).join(store.read(REJECTS), list(FILE), "left_anti")
-        delivery = read_delivery(files.unionByName(unreported))
+        files = materialize(files)
+        delivery = read_delivery(files.unionByName(watched.empty_ones(files_of_batch(store), files)))
         store.append(RECORDS, conform_sheets(delivery.rows))
         store.append(REJECTS, delivery.rejects)
 
-    return keep_current(stream_files(store.spark, drop_dir), store, land, every)
+    return keep_current(watched.stream(), store, land, every)

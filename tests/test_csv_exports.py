@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import bz2
 import csv
+import gzip
 import io
 import random
 
@@ -12,6 +14,7 @@ import pytest
 from fleetmill.plans import extract
 from fleetmill.plans.sql import statement
 from fleetmill.sources.csv_exports import WHOLE_FILE_BYTES, read_csv_rows
+from fleetmill.sources.folders import Files
 from tests.building import session_settings, write_tables
 from tests.comparing import FILLED_CELLS, assert_same_rows, rows_of, run_sql
 
@@ -37,7 +40,7 @@ def test_random_texts(spark, tmp_path, many_slices, whole_file_bytes):
 
     small_splits = {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "50"}
     with session_settings(spark, small_splits):
-        found = read_csv_rows(spark, tmp_path, "usage", whole_file_bytes).drop("kind", "sheet_no").collect()
+        found = read_csv_rows(Files(spark, tmp_path, "usage"), whole_file_bytes).drop("kind", "sheet_no").collect()
     expected = [(name, *record) for name, text in texts.items() for record in enumerate(records_of(text), 1)]
     assert_same_rows(found, expected)
 
@@ -45,10 +48,24 @@ def test_random_texts(spark, tmp_path, many_slices, whole_file_bytes):
 @BOTH_WAYS
 def test_a_lone_carriage_return_is_text_and_a_long_field_stays_whole(spark, tmp_path, whole_file_bytes):
     (tmp_path / "a.csv").write_bytes(b'a\rb,c\r\r\n"' + b'x""\n' * 30_000 + b'"\nd\r')
-    found = read_csv_rows(spark, tmp_path, "usage", whole_file_bytes).select("row_no", "cells").collect()
+    found = read_csv_rows(Files(spark, tmp_path, "usage"), whole_file_bytes).select("row_no", "cells").collect()
     assert dict(found) == {1: ["a\rb", "c\r"], 2: ['x"\n' * 30_000], 3: ["d\r"]}
 
 
+@BOTH_WAYS
+def test_compressed_files_are_read_whatever_their_size(spark, tmp_path, whole_file_bytes):
+    text = f'{MARK}a,b\r\n\r\n"1\n2",ñ\r\n3,4'
+    for name, pack in {"a.csv": bytes, "a.csv.gz": gzip.compress, "a.csv.bz2": bz2.compress}.items():
+        (tmp_path / name).write_bytes(pack(text.encode()))
+    found = read_csv_rows(Files(spark, tmp_path, "usage"), whole_file_bytes).select("row_no", "cells").collect()
+    assert_same_rows(found, [*enumerate(records_of(text), 1)] * 3)
+
+
+def test_an_archived_text_is_plain_whatever_its_name(spark, data_dir):
+    folder = data_dir(csv_files=[{"file_name": "a.csv.gz", "kind": "usage", "content": "x\n1"}])
+    assert extract.ingest_csv(spark, folder).collect() == [("a.csv.gz", "usage", 1, 1, "x", "1")]
+
+
 @pytest.fixture(scope="module")
 def sample_as_sheet_rows(sample_dir, tmp_path_factory):
     rows = [

@@ -115,6 +115,12 @@ def test_a_stored_forest_ranks_the_fleet_as_the_original_does(spark, planted, fo
     assert stored_forest(TableStore(spark, tmp_path)) is None
 
 
+def test_trees_grow_in_full_but_their_size_follows_their_rows(planted):
+    noisy = planted.withColumn("y_pmm1", F.pmod(F.hash("equipo", "periodo"), F.lit(2)))
+    trees = fit_forest(noisy, settings=ForestSettings(trees=4, rows_per_tree=150)).stages.stages[-1].trees
+    assert all(tree.depth > 6 and tree.numNodes < 300 for tree in trees)
+
+
 def test_absurd_tonnage_does_not_stop_training(planted):
     absurd = planted.withColumn(
         "toneladas_total", F.when(F.col("equipo") == "T1", float("inf")).otherwise(F.col("toneladas_total"))

@@ -10,6 +10,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from fleetmill.model.forest import ForestSettings
 from fleetmill.model.schedule import PlanningSettings, plan_maintenance
 from fleetmill.plans import modelling
 from fleetmill.plans.fleet import Fleet
@@ -84,3 +85,24 @@ def test_the_sample_plan_covers_every_working_truck_and_serves_the_costliest(spa
     assert not served.empty
     assert all(day.replace(day=1) == month for day, month in zip(served.service_day, served.periodo))
     assert served.expected_loss.sum() == pytest.approx(plan.expected_loss.nlargest(len(served)).sum())
+
+
+def test_only_offered_slots_are_booked_and_a_costly_truck_goes_first(spark):
+    offers = [(" norte", MONTH, 1), ("NORTE", MONTH, 1)]
+    offers += [("SUR", date(2022, 3, 1), 5), ("SUR", MONTH, -1), (None, MONTH, 9)]
+    risks = [("A", MONTH, 0.5, None), ("B", MONTH, 0.25, 400.0), ("C", MONTH, 0.5, 10.0)]
+    plan = plan_maintenance(
+        spark.createDataFrame(risks, "equipo string, periodo date, risk double, costo_hora double"),
+        spark.createDataFrame([(1, "Z", "PMM1", 2021, 1, "SUR", 10.0, 0.0, True)], ORDER_SCHEMA),
+        offers=spark.createDataFrame(offers, "centro_trabajo string, periodo date, cupos int"),
+    )
+    assert_same_rows(
+        plan.select("equipo", "expected_loss", "centro_trabajo", "service_day").collect(),
+        [("B", 1000.0, "NORTE", MONTH), ("A", 250.0, "NORTE", date(2022, 2, 15)), ("C", 50.0, None, None)],
+    )
+
+
+def test_the_sample_s_offers_are_booked_for_the_riskiest_trucks(spark, sample_dir):
+    plan = modelling.book_offered_slots(spark, sample_dir, settings=ForestSettings(trees=10))
+    is_booked = [row.status != "deferred" for row in plan.orderBy("priority").collect()]
+    assert any(is_booked) and is_booked == sorted(is_booked, reverse=True)

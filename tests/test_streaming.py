@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from fleetmill.sources.store import TableStore
 from fleetmill.streaming import facts, service, stops, workbooks
-from tests.building import arrow_table, event, failing_commits, order, sheet_xml, trip, workbook
+from tests.building import arrow_table, event, failing_commits, order, session_settings, sheet_xml, trip, workbook
 from tests.comparing import assert_same_rows
 
 at = datetime.fromisoformat
@@ -51,16 +52,18 @@ def test_a_batch_that_failed_counts_exactly_once(arrive, after_writing):
     assert_same_rows(arrive(*job, machine_events=[first, late]), [("101", date(2021, 1, 5), 1, 1, 1)])
 
 
-def test_a_repeat_is_still_dropped_after_its_id_was_forgotten(arrive):
-    def start(feed_dir, store):
-        return stops.start_daily_stops(feed_dir, store, feed_disorder="1 day")
-
-    first = event(1, "101", "2021-01-05 10:00")
-    arrive(start, stops.DAILY_STOPS, machine_events=[first, event(2, "101", "2021-01-05 11:00", received="2021-06-01")])
-    counts = arrive(
-        start, stops.DAILY_STOPS, machine_events=[first, event(3, "101", "2021-01-05 09:00", received="2021-07-01")]
-    )
-    assert_same_rows(counts, [("101", date(2021, 1, 5), 3, 0, 2)])
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        ((stops.start_daily_stops, stops.DAILY_STOPS), ("101", date(2021, 1, 5), 3, 0, 1)),
+        ((stops.start_stop_bursts, stops.ALERTS), ("101", at("2021-01-05 10:00"), at("2021-01-05 11:00"), 3)),
+    ],
+    ids=["daily stops", "bursts"],
+)
+def test_a_first_delivery_that_is_handed_over_months_late_counts_once(arrive, job, expected):
+    first, delayed = event(1, "101", "2021-01-05 10:00"), event(3, "101", "2021-01-05 10:30")
+    arrive(*job, machine_events=[first, event(2, "101", "2021-01-05 11:00", received="2021-06-01")])
+    assert_same_rows(arrive(*job, machine_events=[first, delayed, delayed]), [expected])
 
 
 def test_a_late_stop_joins_two_alerts_across_the_turn_of_a_month(arrive):
@@ -94,6 +97,49 @@ def test_a_corrected_order_withdraws_a_service(arrive):
     assert ("101", None, 3, 111.0) in arrive(*job, work_orders=[reassigned, services[1]])
 
 
+@pytest.fixture
+def folders_read():
+    """The number of folders of each table that a store opens, one entry per read."""
+    reads, folders = [], TableStore.folders
+
+    def counting(store, name, parts=None):
+        reads.append((name, len(folders(store, name, parts))))
+        return folders(store, name, parts)
+
+    with patch.object(TableStore, "folders", counting), patch("fleetmill.sources.store.MOST_FOLDERS_PER_PART", 3):
+        yield reads
+
+
+def test_a_batch_of_trips_reads_few_folders_however_long_the_history(arrive, folders_read):
+    job = service.start_tonnes_since_service, service.SINCE_SERVICE
+    for year in range(2015, 2020):
+        trips = [trip("101", f"15/{month}/{year}", "1") for month in (2, 6, 10)]
+        arrive(*job, haulage_records=trips, work_orders=[order(year * 10**5, "101", "PMM2", f"1/6/{year}")])
+    withdrawn = order(2019 * 10**5, "101", "PMM1", loaded_at=at("2023-01-01"))
+    assert arrive(*job, work_orders=[withdrawn]) == [("101", at("2018-06-01"), 5, 5.0)]
+    assert max(count for _, count in folders_read) == 1
+
+    folders_read.clear()
+    all_withdrawn = [{**withdrawn, "orden": year * 10**5} for year in range(2015, 2019)]
+    assert arrive(*job, work_orders=all_withdrawn) == [("101", None, 15, 15.0)]
+    assert (service.TRIP_HISTORY.name, 0) in folders_read
+
+
+def test_a_batch_of_workbooks_reads_few_folders_however_many_came_before(spark, tmp_path, folders_read):
+    folder, content = tmp_path / "drop" / "usage", workbook({"A": sheet_xml(["Tractor", "Peso"], ["101", "30"])})
+    folder.mkdir(parents=True)
+    with session_settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
+        for wave in range(5):
+            (folder / f"{wave}.xlsx").write_bytes(content)
+            (folder / f"empty {wave}.xlsx").touch()
+            workbooks.start_workbook_ingest(folder.parent, TableStore(spark, tmp_path / "out")).awaitTermination()
+
+    assert folders_read == [(workbooks.RECORDS.name, 3)]
+    store = TableStore(spark, tmp_path / "out")
+    assert len(store.folders(workbooks.RECORDS.name)) == 2
+    assert store.read(workbooks.RECORDS).count() == store.read(workbooks.REJECTS).count() == 5
+
+
 def test_each_workbook_lands_once_and_each_reject_is_recorded_once(spark, tmp_path):
     folder = tmp_path / "drop" / "usage"
     folder.mkdir(parents=True)

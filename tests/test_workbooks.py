@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from fleetmill.plans import extract, publishing, streams
 from fleetmill.plans.sql import statement
 from fleetmill.sources import xlsx
-from fleetmill.sources.folders import read_files
+from fleetmill.sources.folders import Files
 from fleetmill.sources.store import TableStore
-from fleetmill.sources.workbooks import decode_files
+from fleetmill.sources.workbooks import LARGEST_WORKBOOK, decode_files, read_delivery
 from tests.building import sheet_xml, workbook, write_tables
-from tests.comparing import FILLED_CELLS, assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.comparing import FILLED_CELLS, assert_matches_sql, assert_same_rows, plan_of, rows_of, run_sql
 
 STYLES = """
     <numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy\\ hh:mm"/>
@@ -125,7 +125,7 @@ def test_any_file_name_and_kind_survive_the_drop_folder(spark, data_dir):
         for prefix, content in (("", b"full"), ("_empty ", b""))
     ]
     drop_dir = extract.unpack_archive(spark, data_dir(workbook_files=archive), "workbook_files")
-    assert_same_rows(rows_of(read_files(spark, drop_dir).drop("length")), [file.values() for file in archive])
+    assert_same_rows(rows_of(Files(spark, drop_dir).read().drop("path", "length")), [file.values() for file in archive])
 
 
 def test_a_missing_folder_is_an_error(spark, tmp_path):
@@ -136,13 +136,31 @@ def test_a_missing_folder_is_an_error(spark, tmp_path):
 def test_the_sheets_of_a_large_workbook_are_shared_by_tasks(spark, tmp_path, many_slices):
     folder = tmp_path / "año [1]"
     folder.mkdir()
-    (folder / "large.xlsx").write_bytes(workbook({f"Hoja{number}": GOOD for number in range(20)}))
-    (folder / "broken.xlsx").write_bytes(b"x" * 5000)
-    files = read_files(spark, folder, "usage")
-    shared = decode_files(files, bytes_per_task=1000)
-    assert shared.select(F.spark_partition_id()).distinct().count() > 2
-    assert shared.count() == 61
-    assert_same_rows(shared.collect(), decode_files(files).collect())
+    sheets = {f"Hoja{number}": GOOD for number in range(20)}
+    (folder / "large.xlsx").write_bytes(workbook(sheets, strings=" " * 5 * 2**20))
+    (folder / "small.xlsx").write_bytes(workbook(sheets))
+    (folder / "one sheet.xlsx").write_bytes(workbook({"A": GOOD}, strings=" " * 3 * 2**20))
+    (folder / "broken.xlsx").write_bytes(b"x" * 3 * 2**20)
+    shared = decode_files(Files(spark, folder, "usage").read())
+    large, small = (shared.where(F.col("file_name") == f"{size}.xlsx").drop("file_name") for size in ("large", "small"))
+    assert large.select(F.spark_partition_id()).distinct().count() > 2
+    assert shared.count() == 60 + 60 + 3 + 1
+    assert_same_rows(large.collect(), small.collect())
+    assert "content" not in plan_of(shared).split("RoundRobinPartitioning")[1]
+
+
+def test_an_oversized_workbook_is_rejected_unread(spark, tmp_path):
+    (tmp_path / "good.xlsx").write_bytes(workbook({"A": GOOD}))
+    with (tmp_path / "huge.xlsx").open("wb") as sparse:
+        sparse.truncate(LARGEST_WORKBOOK + 1)
+    verdicts = read_delivery(Files(spark, tmp_path, "usage").read()).verdicts
+    assert dict(verdicts.select("file_name", "status").collect()) == {"good.xlsx": "ok", "huge.xlsx": "bad_file"}
+
+
+def test_headers_are_read_without_opening_the_data(spark, tmp_path):
+    (tmp_path / "good.xlsx").write_bytes(workbook({"A": GOOD}))
+    plan = plan_of(read_delivery(Files(spark, tmp_path, "usage").read()).rows.where("row_no = 1"))
+    assert plan.count("FileScan") == 1 and re.search(r"PartitionFilters: [^\]]*= headers", plan)
 
 
 def rows_by_text_search(file: dict) -> list[dict]:
