@@ -5,13 +5,19 @@ from __future__ import annotations
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import astuple
+from dataclasses import astuple, replace
+from datetime import datetime
+from functools import partial
 
 from pyspark.errors import AnalysisException
 
+from fleetmill.functions.dates import DATE_FORMS, DateForm
+from fleetmill.functions.equipment import numbered_key
 from fleetmill.model.forest import FULL_FOREST, ForestSettings, store_forest
+from fleetmill.operators.corrections import NO_CORRECTIONS, Corrections
+from fleetmill.operators.history import fact_as_known
 from fleetmill.plans.catalog import JOBS
-from fleetmill.plans.publishing import run_from_workbooks
+from fleetmill.plans.publishing import run_from_files
 from fleetmill.plans.streams import STREAMS
 from fleetmill.session import build_session
 from fleetmill.settings import PLAUSIBLE_YEARS, YearRange
@@ -45,15 +51,24 @@ def _parser() -> ArgumentParser:
     run.add_argument("data_dir", help="folder of the raw Parquet tables")
     run.add_argument("--output", help="store the result and the job's own tables here, instead of showing a few rows")
     run.add_argument("--format", choices=FORMATS, default="parquet")
+    run.add_argument("--drop-repeats", action="store_true", help="count repeated trips and each order once")
+    _add_reading_and_forest_options(run)
 
     etl = command("etl", _etl)
-    etl.add_argument("usage_dir", help="folder of haulage workbooks")
-    etl.add_argument("orders_dir", help="folder of work-order workbooks")
+    etl.add_argument("usage", help="file or folder of haulage records")
+    etl.add_argument("orders", help="file or folder of work orders")
     etl.add_argument("output")
+    etl.add_argument("--more-usage", nargs="+", default=[], metavar="PATH")
+    etl.add_argument("--more-orders", nargs="+", default=[], metavar="PATH")
+    etl.add_argument("--csv", action="store_true", help="read files named .csv too, instead of rejecting them")
     etl.add_argument("--format", choices=FORMATS, default="parquet")
     etl.add_argument("--years", type=int, nargs=2, default=astuple(PLAUSIBLE_YEARS), metavar=("FIRST", "LAST"))
-    etl.add_argument("--trees", type=int, default=FULL_FOREST.trees)
-    etl.add_argument("--max-depth", type=int, default=FULL_FOREST.max_depth)
+    _add_reading_and_forest_options(etl)
+
+    as_of = command("as-of", _as_of)
+    as_of.add_argument("output", help="where the fact_history job has stored its table")
+    as_of.add_argument("moment", type=datetime.fromisoformat, help="such as 2023-06-30T23:59")
+    as_of.add_argument("--format", choices=FORMATS, default="parquet")
 
     follow = command("follow", _follow)
     follow.add_argument("stream", choices=STREAMS)
@@ -67,6 +82,35 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _add_reading_and_forest_options(parser: ArgumentParser) -> None:
+    reading = parser.add_argument_group("corrections")
+    role_help = "such as: orders date fecha_creacion; a COLUMN of - leaves the role unbound"
+    reading.add_argument("--role", nargs=3, action="append", metavar=("KIND", "ROLE", "COLUMN"), help=role_help)
+    reading.add_argument("--key-digits", type=int, metavar="N", help="a number of N digits or more is the truck's key")
+    reading.add_argument("--date-form", choices=DATE_FORMS, action="append", help="accept this form of dates too")
+    rewrite_help = "accept dates that this replacement turns into a standard form"
+    reading.add_argument("--date-rewrite", nargs=2, action="append", metavar=("REGEX", "TEXT"), help=rewrite_help)
+
+    forest = parser.add_argument_group("forest")
+    for option in ("--trees", "--max-depth", "--rows-per-tree"):
+        forest.add_argument(option, type=int, metavar="N")
+
+
+def _corrections(options: Namespace) -> Corrections:
+    roles: dict[str, dict[str, str | None]] = {}
+    for kind, role, column in options.role or ():
+        roles.setdefault(kind, {})[role] = None if column == "-" else column
+    forms = [DateForm(*rewrite) for rewrite in options.date_rewrite or ()]
+    forms += [DATE_FORMS[name] for name in options.date_form or ()]
+    key = partial(numbered_key, digits=options.key_digits) if options.key_digits else NO_CORRECTIONS.key
+    return Corrections(roles, key, tuple(forms))
+
+
+def _forest(options: Namespace, usual: ForestSettings) -> ForestSettings:
+    given = {name: getattr(options, name) for name in ("trees", "max_depth", "rows_per_tree")}
+    return replace(usual, **{name: value for name, value in given.items() if value is not None})
+
+
 def _list(options: Namespace) -> None:
     """List the jobs."""
     for name, job in JOBS.items():
@@ -76,8 +120,18 @@ def _list(options: Namespace) -> None:
 def _run(options: Namespace) -> None:
     """Run one job on a folder of raw tables."""
     spark, job = build_session(), JOBS[options.job]
-    offered = {"output_dir": options.output, "file_format": options.format}
-    accepted = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
+    parameters = inspect.signature(job).parameters
+    usual_forest = parameters["settings"].default if "settings" in parameters else FULL_FOREST
+    choices = {
+        "corrections": (_corrections(options), NO_CORRECTIONS),
+        "settings": (_forest(options, usual_forest), usual_forest),
+        "drop_repeats": (options.drop_repeats, False),
+    }
+    chosen = {name: value for name, (value, usual) in choices.items() if value != usual}
+    if refused := chosen.keys() - parameters.keys():
+        raise ValueError(f"{options.job} takes no {' or '.join(sorted(refused))}")
+    offered = {"output_dir": options.output, "file_format": options.format, **chosen}
+    accepted = {name: value for name, value in offered.items() if name in parameters}
     Location(spark, options.data_dir).require_folder()
     result = job(spark, options.data_dir, **accepted)
     if options.output is None:
@@ -93,15 +147,32 @@ def _run(options: Namespace) -> None:
 
 
 def _etl(options: Namespace) -> None:
-    """Go from two folders of workbooks to published tables and an evaluated, stored forest."""
-    folders = options.usage_dir, options.orders_dir, options.output
-    forest = ForestSettings(trees=options.trees, max_depth=options.max_depth)
-    years = YearRange(*options.years)
-    run = run_from_workbooks(build_session(), *folders, years, forest, options.format)
+    """Go from delivered workbooks and CSV exports to published tables and an evaluated, stored forest."""
+    run = run_from_files(
+        build_session(),
+        [options.usage, *options.more_usage],
+        [options.orders, *options.more_orders],
+        options.output,
+        YearRange(*options.years),
+        _forest(options, FULL_FOREST),
+        options.format,
+        _corrections(options),
+        options.csv,
+    )
     store_forest(run.store, run.forest)
     print(run.summary)
 
 
+def _as_of(options: Namespace) -> None:
+    """Publish the monthly fact as it was known at some time, from the stored history."""
+    spark = build_session()
+    store = TableStore(spark, options.output)
+    if "fact_history" not in store.table_names:
+        raise FileNotFoundError(f"{options.output} has no fact_history; run that job first")
+    store.publish({"fact_as_known": fact_as_known(store.read("fact_history"), options.moment)}, options.format)
+    print(*store.folders("fact_as_known"))
+
+
 def _follow(options: Namespace) -> None:
     """Keep a stored table current from a folder in which files arrive."""
     store = TableStore(build_session(), options.output)

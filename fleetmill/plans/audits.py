@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmill.operators import quality
+from fleetmill.functions.equipment import is_named
+from fleetmill.operators import outliers, quality
+from fleetmill.operators.dedupe import LINEAGE
 from fleetmill.plans.fleet import Fleet
 from fleetmill.settings import ORDERS, USAGE
 from fleetmill.sources.store import TableStore
-from fleetmill.workspace import materialize, run_together
+from fleetmill.workspace import materialize, run_together, stored
 
 
 def qc_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +53,17 @@ def source_quality_report(spark: SparkSession, data_dir: str, output_dir: str |
     return report
 
 
+def implausible_weights(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, factor: float = 10.0
+) -> DataFrame:
+    """Quarantine trips far too heavy for their truck, and show how much they inflate each month's tonnage."""
+    as_typed = ["tiquete", "tractor", "fecha_de_movimiento", "peso_neto", *LINEAGE]
+    flagged = outliers.flag_heavy_trips(stored(Fleet(spark, data_dir).trips(*as_typed)).where(is_named()), factor)
+    quarantine = flagged.where("implausible").select(*as_typed, "equipo", "toneladas", "median_t")
+    TableStore(spark, output_dir).publish({"quarantine_weights": quarantine})
+    return outliers.inflation_by_month(flagged)
+
+
 def equipment_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where the canonical key merges different trucks into one, or splits one truck into several."""
     return quality.key_conflicts(Fleet(spark, data_dir).code_spellings())

@@ -17,11 +17,14 @@ from fleetmill.plans import (
     publishing,
     refresh,
     reliability,
+    restating,
     steps,
     streams,
 )
 
-AREAS = (extract, cleaning, facts, publishing, refresh, audits, reliability, dashboards, modelling, streams, steps)
+AREAS = (
+    extract, cleaning, facts, publishing, refresh, restating, audits, reliability, dashboards, modelling, streams, steps
+)
 
 
 def _is_job(function: Callable) -> bool:
