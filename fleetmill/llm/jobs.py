@@ -41,10 +41,10 @@ def lattice_scores(spark: SparkSession, data_dir: str, vocabulary_file: str | No
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a run of 13 that the benchmark has too, and in which items."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    digest = F.sha2(F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ","), 256)
     n_items = F.size("item_ids").cast("long").alias("n_items")
     found = find_contamination(docs, benchmark)
-    return found.select("doc_id", "n_words", "n_hit", n_items, F.sha2(listed, 256).alias("items_sha256"), "contaminated")
+    return found.select("doc_id", "n_words", "n_hit", n_items, digest.alias("items_sha256"), "contaminated")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,6 +103,5 @@ def standard_templates(spark: SparkSession) -> DataFrame:
 def read_templates(spark: SparkSession, folder: str) -> DataFrame:
     """Templates from files named ``<licence>.txt``, such as the full texts of the SPDX licence list."""
     files = spark.read.text(as_pattern(folder), wholetext=True, pathGlobFilter="*.txt")
-    return files.select(F.regexp_replace("_metadata.file_name", r"\.txt$", "").alias("license"), "value").toDF(
-        "license", "text"
-    )
+    name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
+    return files.select(name.alias("license"), F.col("value").alias("text"))

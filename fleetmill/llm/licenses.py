@@ -136,8 +136,8 @@ def _match(evidence: Column, license_name: Column, similarity: Column) -> Column
 
 def _inherited(judged: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """For each directory, the match of the nearest licence file: one join of all its ancestors' paths."""
-    license_files = judged.where("is_license_file")
-    declared = keep(license_files.groupBy("repo", F.col("directory").alias("ancestor")).agg(F.max("match").alias("match")))
+    license_files = judged.where("is_license_file").withColumnRenamed("directory", "ancestor")
+    declared = keep(license_files.groupBy("repo", "ancestor").agg(F.max("match").alias("match")))
     directories = judged.select("repo", "directory").where("directory is not null").distinct()
     depths = directories.withColumn("depth", F.explode(F.sequence(F.lit(0), F.size("directory"))))
     ancestors = depths.withColumn("ancestor", F.slice("directory", 1, F.col("depth")))

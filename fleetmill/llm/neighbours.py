@@ -91,7 +91,9 @@ def build_index(
     return TreeIndex(tree, placed.select(*filed.columns, F.floor(place / BLOCK_ROWS).alias("block")), sizes, BLOCK_ROWS)
 
 
-def calibrate(index: TreeIndex, queries: DataFrame, k: int, recall: float, sample_size: int = 256, seed: int = 0) -> int:
+def calibrate(
+    index: TreeIndex, queries: DataFrame, k: int, recall: float, sample_size: int = 256, seed: int = 0
+) -> int:
     """The fewest leaf visits that reach ``recall`` on a sample of ``queries``, with two standard errors to spare."""
     sample = stored(bounded_sample(_as_queries(index, queries), sample_size, lottery("query_id", seed=seed)))
     exact = _best_found(index, sample, k, visits=len(index.leaf_sizes))
@@ -142,7 +144,9 @@ def _best_found(index: TreeIndex, queries: DataFrame, k: int, visits: int) -> Da
     )
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     best = found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
-    once = best.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"), F.max_by("leaf", "score").alias("leaf"))
+    once = best.groupBy("query_id", "vec_id").agg(
+        F.max("score").alias("score"), F.max_by("leaf", "score").alias("leaf")
+    )
     return once.withColumn("rank", F.row_number().over(nearest_first))
 
 

@@ -93,10 +93,10 @@ def _word_characters() -> np.ndarray:
     return np.char.isalnum(every_character())
 
 
-def _features(texts: pa.Array, word_characters: np.ndarray) -> list[np.ndarray]:
+def _features(texts: pa.Array, in_words: np.ndarray) -> list[np.ndarray]:
     """The hashed features of each text, with repeats. Where a pair would reach past its text, the bias stands."""
     characters = Characters(pc.utf8_lower(texts).to_pylist())
-    starts, ends, rows = characters.runs(word_characters.take(characters.points))
+    starts, ends, rows = characters.runs(in_words.take(characters.points))
     words = StretchHasher(characters.points)(starts, ends)
     features = np.full((len(words), len(_VALUE_BY_DISTANCE)), _BIAS)
     for distance in range(len(_VALUE_BY_DISTANCE)):
@@ -107,19 +107,19 @@ def _features(texts: pa.Array, word_characters: np.ndarray) -> list[np.ndarray]:
 
 
 def _learn_shard(settings: FtrlSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    learner, word_characters = FtrlLearner(settings), _word_characters()
+    learner, in_words = FtrlLearner(settings), _word_characters()
     for chunk in (chunk for batch in batches for chunk in split_batch(batch)):
-        for features, label in zip(_features(chunk["text"], word_characters), chunk["toxic"].to_pylist()):
+        for features, label in zip(_features(chunk["text"], in_words), chunk["toxic"].to_pylist()):
             features = sorted_distinct(features)
             learner.learn(features, _VALUE_BY_DISTANCE[features & _DISTANCE_MASK], label)
     yield pa.record_batch(list(learner.nonzero_weights()), names=["feature", "weight"])
 
 
-def _score_chunk(model: ToxicityModel, sieve: np.ndarray, word_characters: np.ndarray, chunk: pa.RecordBatch) -> Columns:
+def _score_chunk(model: ToxicityModel, sieve: np.ndarray, in_words: np.ndarray, chunk: pa.RecordBatch) -> Columns:
     def logit(features: np.ndarray) -> float:
         likely = sorted_distinct(features[sieve.take(slots_of(features, _SIEVE_BITS))])
         places = np.searchsorted(model.features, likely).clip(max=len(model.features) - 1)
         weights = np.where(model.features[places] == likely, model.weights[places], 0)
         return np.sum(weights * _VALUE_BY_DISTANCE[likely & _DISTANCE_MASK])
 
-    return {"score": sigmoid(np.array([logit(features) for features in _features(chunk["text"], word_characters)]))}
+    return {"score": sigmoid(np.array([logit(features) for features in _features(chunk["text"], in_words)]))}
