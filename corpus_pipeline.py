@@ -70,10 +70,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read back by the next."""
+    """Apply the stages to the folder's documents. Each reads what the one before it has written as Parquet."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for number, (_, stage) in enumerate(STAGES):
+        docs = stage(spark, stored(docs) if number else docs, sf_dir)
     return docs
 
 
@@ -82,5 +82,4 @@ if __name__ == "__main__":
     parser.add_argument("data_folder", help="holds documents.parquet and benchmark.parquet")
     parser.add_argument("output_folder", help="must not exist yet")
     arguments = parser.parse_args()
-    sequence = run(build_session(), arguments.data_folder)
-    sequence.orderBy("position", "source", "doc_id").write.parquet(arguments.output_folder)
+    run(build_session(), arguments.data_folder).write.parquet(arguments.output_folder)
