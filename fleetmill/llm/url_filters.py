@@ -99,7 +99,7 @@ def _listed_patterns(parsed: DataFrame, intervals: DataFrame) -> DataFrame:
         .withColumn("labels", F.explode(F.sequence(F.when(host.rlike(_ADDRESS), labels).otherwise(1), labels)))
         .withColumn("depth", F.explode(F.sequence(F.lit(0), F.least(F.size("segments"), F.lit(deepest)))))
     )
-    domain = F.call_function("substring_index", host, F.lit("."), F.col("labels"))
+    domain = F.call_function("substring_index", host, F.lit("."), -F.col("labels"))
     probes = covering.select(
         F.concat_ws("/", domain, F.slice("segments", 1, F.col("depth"))).alias("pattern"),
         F.col("fetched_at").alias("time"),
