@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import cycle, islice
 
 import numpy as np
 
@@ -15,6 +16,7 @@ from fleetmill.llm.support.chunks import offsets_of
 OUTSIDE, BEGIN, INSIDE = TAGS = range(3)
 
 _BATCH_EXAMPLES = 200
+_FEWEST_STEPS = 100
 _LEARNING_RATE = 0.3
 # The first gradients are huge, and would otherwise freeze the transitions and the common features for good.
 _GRADIENT_MEMORY = 0.7
@@ -34,7 +36,7 @@ class SecretTagger:
         tagger.transitions[OUTSIDE, INSIDE] = -np.inf
         weight_squares, transition_squares = np.zeros_like(tagger.weights), np.zeros_like(tagger.transitions)
         batches = [_Batch(examples[at : at + _BATCH_EXAMPLES]) for at in range(0, len(examples), _BATCH_EXAMPLES)]
-        for batch in batches * epochs:
+        for batch in islice(cycle(batches), max(epochs * len(batches), _FEWEST_STEPS)):
             of_weights, of_transitions = batch.gradients(tagger)
             _ascend(tagger.weights, weight_squares, batch.slots, of_weights)
             _ascend(tagger.transitions, transition_squares, np.array(TAGS), of_transitions)
