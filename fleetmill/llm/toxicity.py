@@ -1,8 +1,9 @@
 """A toxicity classifier: sparse logistic regression over hashed word n-grams and skip-grams.
 
-A word is a run of letters and digits, lower-cased. A text's features are its words and its pairs of words that are
-neighbours or have one or two words between them. Each counts once however long the text is, so an insult isn't
-diluted by what surrounds it. The L1 penalty leaves few weights, which every task gets, so scoring has no shuffle.
+A word is a run of letters and digits, lower-cased. A text's features are its words, whole and cut to a stem, and
+its pairs of words that are neighbours or have one or two words between them. Each counts once however long the
+text is, so an insult isn't diluted by what surrounds it. The L1 penalty leaves few weights, which every task gets,
+so scoring has no shuffle.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from fleetmill.workspace import scratch_tables
 # than words and each is seen less often, so they count for less.
 _VALUE_BY_DISTANCE = np.array([1.0, 0.25, 0.25, 0.25], np.float32)
 _DISTANCE_MASK = len(_VALUE_BY_DISTANCE) - 1
+# Through its stem, a word shares what is learnt with its inflected forms.
+_STEM_LETTERS = 5
 _BIAS = np.int64(1 << 62)
 
 # One task learns from this many examples, and passes over fewer several times, but never more than so often.
@@ -97,12 +100,14 @@ def _features(texts: pa.Array, in_words: np.ndarray) -> list[np.ndarray]:
     """The hashed features of each text, with repeats. Where a pair would reach past its text, the bias stands."""
     characters = Characters(pc.utf8_lower(texts).to_pylist())
     starts, ends, rows = characters.runs(in_words.take(characters.points))
-    words = StretchHasher(characters.points)(starts, ends)
-    features = np.full((len(words), len(_VALUE_BY_DISTANCE)), _BIAS)
-    for distance in range(len(_VALUE_BY_DISTANCE)):
-        first = slice(max(len(words) - distance, 0))
-        hashes = ((words[first] * MULTIPLIER + words[distance:] + np.uint64(distance)) * MULTIPLIER).view(np.int64)
-        features[first, distance] = np.where(rows[first] == rows[distance:], hashes & ~_DISTANCE_MASK | distance, _BIAS)
+    hashed = StretchHasher(characters.points)
+    words, stems = hashed(starts, ends), hashed(starts, np.minimum(ends, starts + _STEM_LETTERS))
+    kinds = [(stems, 0), *((words, distance) for distance in range(len(_VALUE_BY_DISTANCE)))]
+    features = np.full((len(words), len(kinds)), _BIAS)
+    for column, (units, distance) in enumerate(kinds):
+        first = slice(max(len(units) - distance, 0))
+        hashes = ((units[first] * MULTIPLIER + units[distance:] + np.uint64(distance)) * MULTIPLIER).view(np.int64)
+        features[first, column] = np.where(rows[first] == rows[distance:], hashes & ~_DISTANCE_MASK | distance, _BIAS)
     return [np.append(own, _BIAS) for own in np.split(features, np.searchsorted(rows, np.arange(1, len(texts))))]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 from collections import defaultdict
 from unittest.mock import patch
@@ -88,8 +89,10 @@ def test_empty_tables(spark, model):
     assert score_toxicity(table(spark, [(1, "anything")]), untrained).first() == (1, 0.5, 1)
 
 
-def test_held_out_sample_documents_are_classified(spark, sample_dir):
-    truth = dict(sql_rows("SELECT doc_id, toxic FROM labels", sample_dir))
-    found = [row for row in jobs.toxicity_scores(spark, sample_dir).collect() if row.held_out and row.doc_id in truth]
+def test_held_out_sample_documents_are_classified(spark):
+    # The largest sample, because the smaller ones hold out only a handful of toxic documents.
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    truth = dict(sql_rows("SELECT doc_id, toxic FROM labels", folder))
+    found = [row for row in jobs.toxicity_scores(spark, folder).collect() if row.held_out and row.doc_id in truth]
     clean, toxic = ([row.predicted for row in found if truth[row.doc_id] == label] for label in (0, 1))
     assert np.mean(toxic) >= 0.75 and np.mean(clean) <= 0.02
