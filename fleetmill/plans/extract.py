@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +15,15 @@ from fleetmill.sources.folders import Files, unpack_files
 from fleetmill.sources.store import TableStore
 from fleetmill.sources.tables import read_table
 from fleetmill.sources.workbooks import read_delivery
-from fleetmill.workspace import materialize, new_folder
+from fleetmill.workspace import materialize, scratch_folder
 
 
-def unpack_archive(spark: SparkSession, data_dir: str, table: str) -> str:
-    """Deliver the files of an archive table to a new drop folder, and return that folder."""
-    drop_dir = new_folder(spark, "drop")
-    unpack_files(read_table(spark, data_dir, table), drop_dir)
-    return drop_dir
+@contextmanager
+def unpacked(archive: DataFrame) -> Iterator[str]:
+    """A drop folder that holds the files of an archive table for the length of a block."""
+    with scratch_folder(archive.sparkSession, "drop") as drop_dir:
+        unpack_files(archive, drop_dir)
+        yield drop_dir
 
 
 def land_workbooks(drop_dir: str, store: TableStore) -> DataFrame:
@@ -45,23 +49,27 @@ def land_csv(drop_dir: str, store: TableStore) -> DataFrame:
 
 def ingest_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land every filled cell of the archived workbooks as text, with its file, sheet, row and column."""
-    return land_workbooks(unpack_archive(spark, data_dir, "workbook_files"), TableStore(spark, output_dir))
+    with unpacked(read_table(spark, data_dir, "workbook_files")) as drop_dir:
+        return land_workbooks(drop_dir, TableStore(spark, output_dir))
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Say for every archived workbook and sheet whether it can be read, and how many records it holds."""
-    verdicts = validate_workbooks(unpack_archive(spark, data_dir, "workbook_files"), TableStore(spark, output_dir))
+    with unpacked(read_table(spark, data_dir, "workbook_files")) as drop_dir:
+        verdicts = validate_workbooks(drop_dir, TableStore(spark, output_dir))
     return verdicts.select("file_name", "sheet_no", "sheet_name", "status", "data_rows", "reason")
 
 
 def ingest_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land every filled field of the archived CSV files as text, with its file, record and column."""
-    return land_csv(unpack_archive(spark, data_dir, "csv_files"), TableStore(spark, output_dir))
+    with unpacked(read_table(spark, data_dir, "csv_files")) as drop_dir:
+        return land_csv(drop_dir, TableStore(spark, output_dir))
 
 
 def conform_csv(spark: SparkSession, data_dir: str, corrections: Corrections = NO_CORRECTIONS) -> DataFrame:
     """Turn the archived CSV files, whatever their headers, into typed trips and orders with one schema."""
-    rows = materialize(read_csv_rows(Files(spark, unpack_archive(spark, data_dir, "csv_files"))))
+    with unpacked(read_table(spark, data_dir, "csv_files")) as drop_dir:
+        rows = materialize(read_csv_rows(Files(spark, drop_dir)))
     return _by_record(sheets.conform_sheets(rows, corrections))
 
 

@@ -16,16 +16,16 @@ from fleetmill.operators.facts import FactTables
 from fleetmill.operators.panel import LABEL, build_sorted_panel
 from fleetmill.operators.quality import activity_counts, control_totals
 from fleetmill.operators.sheets import conform_sheets, trips_and_orders
-from fleetmill.plans.extract import unpack_archive
+from fleetmill.plans.extract import unpacked
 from fleetmill.plans.fleet import Fleet
 from fleetmill.settings import ORDERS, PLAUSIBLE_YEARS, USAGE, YearRange
 from fleetmill.sources.csv_exports import is_csv_name, read_csv_rows
 from fleetmill.sources.filesystem import Location
-from fleetmill.sources.folders import Files, Paths, unpack_files
+from fleetmill.sources.folders import Files, Paths
 from fleetmill.sources.store import TableStore
 from fleetmill.sources.tables import read_table
 from fleetmill.sources.workbooks import Delivery, read_delivery
-from fleetmill.workspace import materialize, new_folder, stored
+from fleetmill.workspace import materialize, stored
 
 log = logging.getLogger(__name__)
 
@@ -109,10 +109,8 @@ def full_run(
     corrections: Corrections = NO_CORRECTIONS,
 ) -> DataFrame:
     """Run everything on the archived workbooks, and return the labelled panel as it was published."""
-    folders = _folders_by_kind(spark, unpack_archive(spark, data_dir, "workbook_files"))
-    run = run_from_files(spark, *folders, output_dir, settings=settings, corrections=corrections)
-    log.info("%s", run.summary)
-    return run.store.read("ml_equipo_mes_clean")
+    archive = read_table(spark, data_dir, "workbook_files")
+    return _run_from_archive(archive, output_dir, settings, corrections, with_csv=False).read("ml_equipo_mes_clean")
 
 
 def mixed_delivery_run(
@@ -131,16 +129,19 @@ def mixed_delivery_run(
         return read_table(spark, data_dir, table).withColumn("file_name", marked)
 
     exports = ending_in(".csv", "csv_files").withColumn("content", F.col("content").cast("binary"))
-    drop_dir = new_folder(spark, "drop")
-    unpack_files(ending_in(".xlsx", "workbook_files").unionByName(exports), drop_dir)
-    folders = _folders_by_kind(spark, drop_dir)
-    run = run_from_files(spark, *folders, output_dir, settings=settings, corrections=corrections, with_csv=True)
-    log.info("%s", run.summary)
-    return run.store.read("fct_mes_equipo_clean")
+    archive = ending_in(".xlsx", "workbook_files").unionByName(exports)
+    return _run_from_archive(archive, output_dir, settings, corrections, with_csv=True).read("fct_mes_equipo_clean")
 
 
-def _folders_by_kind(spark: SparkSession, drop_dir: str) -> list[str]:
-    return [str(Location(spark, f"{drop_dir}/{kind}").make_folder()) for kind in (USAGE, ORDERS)]
+def _run_from_archive(
+    archive: DataFrame, output_dir: str | None, settings: ForestSettings, corrections: Corrections, with_csv: bool
+) -> TableStore:
+    spark = archive.sparkSession
+    with unpacked(archive) as drop_dir:
+        folders = (str(Location(spark, f"{drop_dir}/{kind}").make_folder()) for kind in (USAGE, ORDERS))
+        run = run_from_files(spark, *folders, output_dir, settings=settings, corrections=corrections, with_csv=with_csv)
+    log.info("%s", run.summary)
+    return run.store
 
 
 def _read_exports(usage: Files, orders: Files, with_csv: bool) -> Delivery:

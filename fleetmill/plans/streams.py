@@ -16,7 +16,7 @@ from fleetmill.sources.store import TableStore
 from fleetmill.sources.tables import read_table
 from fleetmill.streaming import facts, service, stops, workbooks
 from fleetmill.streaming.replay import replay_files, replay_tables
-from fleetmill.workspace import new_folder
+from fleetmill.workspace import scratch_folder
 
 # The live jobs. Each takes the folder to watch, the store to keep current, and the interval between batches.
 STREAMS = {
@@ -30,9 +30,10 @@ STREAMS = {
 
 def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the archived workbooks to a watched folder, and land each one's typed records exactly once."""
-    store, drop_dir = TableStore(spark), new_folder(spark, "drop")
-    start = partial(workbooks.start_workbook_ingest, drop_dir, store)
-    replay_files(read_table(spark, data_dir, "workbook_files"), drop_dir, start)
+    store = TableStore(spark)
+    with scratch_folder(spark, "drop") as drop_dir:
+        start = partial(workbooks.start_workbook_ingest, drop_dir, store)
+        replay_files(read_table(spark, data_dir, "workbook_files"), drop_dir, start)
     return store.read(workbooks.RECORDS).drop("sheet_name")
 
 
@@ -67,7 +68,7 @@ def _replay_events(spark: SparkSession, data_dir: str, start: Callable[..., Stre
 def _replay(
     spark: SparkSession, data_dir: str, names: list[str], arrival: str, start: Callable[..., StreamingQuery]
 ) -> TableStore:
-    store, feed_dir = TableStore(spark), new_folder(spark, "feeds")
-    tables = {name: read_table(spark, data_dir, name) for name in names}
-    replay_tables(tables, arrival, feed_dir, partial(start, feed_dir, store))
+    store, tables = TableStore(spark), {name: read_table(spark, data_dir, name) for name in names}
+    with scratch_folder(spark, "feeds") as feed_dir:
+        replay_tables(tables, arrival, feed_dir, partial(start, feed_dir, store))
     return store

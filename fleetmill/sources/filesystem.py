@@ -41,12 +41,12 @@ class Location:
         return self
 
     @contextmanager
-    def temporary_folder(self) -> Iterator[Location]:
+    def temporary_folder(self) -> Iterator[str]:
         """Make this folder for the length of a block. One that is already there is refused, and never removed."""
         if self.exists():
             raise FileExistsError(f"{self} was made by someone else")
         try:
-            yield self.make_folder()
+            yield str(self.make_folder())
         finally:
             self._system.delete(self._path, True)
 

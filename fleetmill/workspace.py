@@ -8,7 +8,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 from tempfile import TemporaryDirectory
 from typing import TypeVar
@@ -54,6 +54,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A ``new_folder`` that is removed again at the end of the block."""
+    return Location(spark, new_folder(spark, purpose)).temporary_folder()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, for a result that several later steps read."""
     shared_folder(rows.sparkSession)
@@ -68,7 +73,7 @@ def stored(rows: DataFrame, divided_by: Sequence[str] = ()) -> DataFrame:
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yields a function like ``stored`` whose tables are removed again at the end of the block."""
-    with Location(spark, new_folder(spark, "scratch")).temporary_folder() as folder:
+    with scratch_folder(spark, "scratch") as folder:
         yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
 
 

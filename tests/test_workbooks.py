@@ -20,7 +20,7 @@ from fleetmill.sources import xlsx
 from fleetmill.sources.folders import Files
 from fleetmill.sources.store import TableStore
 from fleetmill.sources.workbooks import LARGEST_WORKBOOK, decode_files, read_delivery
-from tests.building import sheet_xml, workbook, write_tables
+from tests.building import raw_frame, sheet_xml, workbook, write_tables
 from tests.comparing import FILLED_CELLS, assert_matches_sql, assert_same_rows, plan_of, rows_of, run_sql
 
 STYLES = """
@@ -113,7 +113,7 @@ def test_only_filled_cells_under_a_header_land(spark, damaged_dir):
     )
 
 
-def test_any_file_name_and_kind_survive_the_drop_folder(spark, data_dir):
+def test_any_file_name_and_kind_survive_the_drop_folder(spark):
     names = [
         "_a.xlsx", ".b.xlsx", "c:d.xlsx", "[e]*{f}?.xlsx", "50%20+año #1.xlsx", "g.gz", "h._COPYING_", "i=j",
         "k\nl", "ñ_" * 70,
@@ -124,8 +124,9 @@ def test_any_file_name_and_kind_survive_the_drop_folder(spark, data_dir):
         for index, name in enumerate(names)
         for prefix, content in (("", b"full"), ("_empty ", b""))
     ]
-    drop_dir = extract.unpack_archive(spark, data_dir(workbook_files=archive), "workbook_files")
-    assert_same_rows(rows_of(Files(spark, drop_dir).read().drop("path", "length")), [file.values() for file in archive])
+    with extract.unpacked(raw_frame(spark, "workbook_files", archive)) as drop_dir:
+        found = rows_of(Files(spark, drop_dir).read().drop("path", "length"))
+    assert_same_rows(found, [file.values() for file in archive])
 
 
 def test_a_missing_folder_is_an_error(spark, tmp_path):
