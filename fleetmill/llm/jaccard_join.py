@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
-from math import ceil, comb
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,18 +83,16 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     return plain.unionByName(among(docs, repeated).groupBy("doc_id").agg(longest.alias("row")).select("row.*"))
 
 
-def choose_boundary(sets: DataFrame, threshold: Fraction) -> int:
-    """The size up to which sets should list subsets: the one for which subsets plus scanned entries are fewest.
+def choose_boundary(sets: DataFrame) -> int:
+    """The size up to which sets should list subsets: the one with which all sets meet the fewest list entries.
 
     One row per distinct size is collected, and ``n`` shingles can't make more than ``sqrt(2 * n)`` of those.
     """
-    costs = sets.groupBy("size").agg(F.count("*"), F.sum("scan_cost")).collect()
-    best, lowest, change = 0, 0.0, 0.0
-    for size, count, scan_cost in sorted(costs):
-        prefix = min(size, size - ceil(threshold * size) + SUBSET_SIZE)
-        change += count * comb(prefix, SUBSET_SIZE) - scan_cost
-        if change < lowest:
-            best, lowest = size, change
+    best, lowest, total = 0, 0.0, 0.0
+    for size, surcharge in sorted(sets.groupBy("size").agg(F.sum("subset_surcharge")).collect()):
+        total += surcharge
+        if total < lowest:
+            best, lowest = size, total
     return best
 
 
@@ -121,7 +119,7 @@ class _Search:
         self.members = keep(_classes_of_equal_sets(described))
         self._sets = among(described, self.members.where("doc_id = class_id and n_shingles > 0").select("row_id"))
 
-        postings = self._all_postings(choose_boundary(self._sets, self._threshold) if boundary is None else boundary)
+        postings = self._all_postings(choose_boundary(self._sets) if boundary is None else boundary)
         lists = postings.groupBy("key").agg(F.count("*").alias("list_length")).where("list_length > 1")
         self._postings = keep(postings.join(lists, "key"))
         listed = self._postings.select("doc_id").distinct()

@@ -38,7 +38,7 @@ class Shingling:
 
         * ``size`` and ``digest`` of its set.
         * ``prefix``: its rarest shingles, so many that the prefixes of similar sets share ``SUBSET_SIZE``.
-        * ``scan_cost``: the estimated total length of the inverted lists of that prefix.
+        * ``subset_surcharge``: how many more list entries it meets by listing subsets than single shingles.
         * ``parity``: a bitmap. Two sets differ in at least as many shingles as their bitmaps differ in bits.
         """
         levels = self._frequency_levels(texts)
@@ -52,11 +52,11 @@ class Shingling:
                 "size": [len(shingles) for shingles in sets],
                 "digest": [hashlib.sha256(shingles).digest()[:16] for shingles in sets],
                 "prefix": prefixes,
-                "scan_cost": [np.ldexp(1.0, levels[_cells(prefix)]).sum() for prefix in prefixes],
+                "subset_surcharge": [_subset_surcharge(levels[_cells(prefix)]) for prefix in prefixes],
                 "parity": [_parity(shingles) for shingles in sets],
             }
 
-        described = "size int, digest binary, prefix array<long>, scan_cost double, parity array<long>"
+        described = "size int, digest binary, prefix array<long>, subset_surcharge double, parity array<long>"
         return map_chunks(texts, work, f"doc_id long, text_key long, {described}")
 
     def compare(self, pairs: DataFrame) -> DataFrame:
@@ -122,6 +122,12 @@ def _cells(shingles: np.ndarray) -> np.ndarray:
     return shingles & (_FREQUENCY_CELLS - 1)
 
 
+def _subset_surcharge(levels: np.ndarray) -> float:
+    """The shingles of a passage travel together, so a subset's list is taken to be that of its rarer shingle."""
+    subsets_led = np.arange(len(levels))[::-1]
+    return np.ldexp(subsets_led - 1.0, levels).sum()
+
+
 def _parity(shingles: np.ndarray) -> np.ndarray:
     bits = 64 * PARITY_WORDS
     return np.packbits(np.bincount(shingles & (bits - 1), minlength=bits) & 1).view(np.int64)
