@@ -8,7 +8,7 @@ the one with the lowest estimated cost. Every candidate is then compared on the
 
 Words are what stands between ASCII white space, with A to Z lower-cased. A text of fewer words than a shingle is
 one shingle. A null or blank text has none and is linked to nothing. A similarity exactly at the threshold links.
-Rows that share a ``doc_id`` are one document, which has the largest of their sets. Rows without one take no part,
+Rows that share a ``doc_id`` are one document, which has the longest of their texts. Rows without one take no part,
 and an empty table gives an empty result.
 """
 
@@ -31,6 +31,8 @@ from fleetmill.workspace import no_rows, scratch_tables, stored
 # A list longer than this is scanned in several tiles, each by a task of its own.
 LIST_TILE = 256
 
+_LEAST_SHARE_LED = 1 / 8
+# The position of a posting that stands for a subset.
 _SUBSET = -1
 
 
@@ -79,7 +81,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     repeated = components.where("doc_id = component_id and n_rows > 1").select("doc_id")
     if repeated.isEmpty():
         return plain
-    longest = F.max_by(F.struct("*"), F.struct(F.length("text"), "text"))
+    longest = F.max_by(F.struct("*"), _text_key())
     return plain.unionByName(among(docs, repeated).groupBy("doc_id").agg(longest.alias("row")).select("row.*"))
 
 
@@ -113,31 +115,28 @@ class _Search:
         self._shingling = Shingling(width, self._threshold)
         self._keep = keep
 
-        texts = docs.select(F.col("doc_id").cast("long"), whole_text()).where("doc_id is not null")
-        texts = texts.withColumn("text_key", F.xxhash64("text"))
-        described = keep(self._shingling.describe(texts).withColumn("row_id", F.monotonically_increasing_id()))
+        self._texts = docs.select(F.col("doc_id").cast("long"), whole_text(), _text_key()).where("doc_id is not null")
+        described = keep(self._shingling.describe(self._texts).withColumn("row_id", F.monotonically_increasing_id()))
         self.members = keep(_classes_of_equal_sets(described))
         self._sets = among(described, self.members.where("doc_id = class_id and n_shingles > 0").select("row_id"))
 
         postings = self._all_postings(choose_boundary(self._sets) if boundary is None else boundary)
         lists = postings.groupBy("key").agg(F.count("*").alias("list_length")).where("list_length > 1")
         self._postings = keep(postings.join(lists, "key"))
-        listed = self._postings.select("doc_id").distinct()
-        self._listed = keep(self._sets.select("doc_id", "text_key", "parity").join(listed, "doc_id"))
-        wanted = among(texts, self._listed.select("doc_id", "text_key"))
-        self._texts = keep(wanted.select("doc_id", "text").dropDuplicates(["doc_id"]))
 
     def leader_pairs(self) -> DataFrame:
         """Each set with two likely partners: the leader of most of its lists, and its leader of lowest id.
 
         A list's leader is the member with the fewest rarer shingles, which in a family is the most ordinary one.
+        One that leads only a sliver of a set's prefix was met by chance, and is left to the full search.
         """
         leaders = self._postings.groupBy("key").agg(F.min(F.struct("position", "doc_id", "size")).alias("leader"))
         sizes = F.col("size"), F.col("leader.size")
         led = self._postings.join(leaders, "key").where(
             (F.col("doc_id") != F.col("leader.doc_id")) & self._suffices(F.least(*sizes), sizes[0] + sizes[1])
         )
-        votes = led.groupBy("doc_id", F.col("leader.doc_id").alias("other_id")).count()
+        votes = led.groupBy("doc_id", "size", F.col("leader.doc_id").alias("other_id")).count()
+        votes = votes.where(F.col("count") >= _LEAST_SHARE_LED * (sizes[0] - self._least_overlap(sizes[0])))
         chosen = votes.groupBy("doc_id").agg(
             F.array(F.max(F.struct("count", "other_id"))["other_id"], F.min("other_id")).alias("leaders")
         )
@@ -171,12 +170,14 @@ class _Search:
         return counted.where("possible").drop("possible")
 
     def verified(self, candidates: DataFrame) -> DataFrame:
-        """The candidates whose whole sets reach the threshold."""
+        """The candidates whose whole sets reach the threshold. Only their texts are fetched."""
         candidates = self._keep(candidates)
-        one_text, others = candidates.join(self._texts, "doc_id"), self._texts.toDF("other_id", "other_text")
-        texts = salted_lookup(one_text, others, ["other_id"], "inner", spread_by="doc_id", counted_in=candidates)
+        involved = among(self._texts, candidates.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")))
+        texts = self._keep(involved.groupBy("doc_id").agg(F.max_by("text", "text_key").alias("text")))
+        one_text, others = candidates.join(texts, "doc_id"), texts.toDF("other_id", "other_text")
+        pairs = salted_lookup(one_text, others, ["other_id"], "inner", spread_by="doc_id", counted_in=candidates)
         similar = self._suffices(F.col("n_shared"), F.col("n_shared") + F.col("n_union"))
-        return self._keep(self._shingling.compare(texts).where(similar))
+        return self._keep(self._shingling.compare(pairs).where(similar))
 
     def _all_postings(self, boundary: int) -> DataFrame:
         """Subsets of the light sets, and single shingles of the heavy ones and of all that may resemble those."""
@@ -196,7 +197,7 @@ class _Search:
         lists = shares.groupBy("key").agg(F.max(F.struct("count", "family")).alias("largest"), F.count("*").alias("n"))
         mixed = entries.join(lists.where("n > 1").select("key", F.col("largest.family").alias("largest")), "key")
         marked = mixed.withColumn("in_largest", F.col("family") == F.col("largest")).drop("largest")
-        return self._keep(marked.join(self._listed.select("doc_id", "parity"), "doc_id"))
+        return self._keep(marked.join(self._sets.select("doc_id", "parity"), "doc_id"))
 
     def _suffices(self, shared: Column, sum_of_sizes: Column) -> Column:
         """Whether so many shared shingles reach the threshold, in whole numbers."""
@@ -208,10 +209,15 @@ class _Search:
         return F.call_function("div", size * numerator + (denominator - 1), F.lit(denominator))
 
 
+def _text_key() -> Column:
+    """Orders the texts of rows that share an id: by length, and then by checksum."""
+    return (F.shiftleft(F.octet_length(whole_text()).cast("long"), 32) + F.crc32(whole_text())).alias("text_key")
+
+
 def _classes_of_equal_sets(described: DataFrame) -> DataFrame:
     """One row per document, with the ``row_id`` that describes it and the smallest id that has the same set."""
     documents = described.groupBy("doc_id").agg(
-        F.max(F.struct("size", "digest", "row_id")).alias("set"), F.count("*").alias("n_rows")
+        F.max(F.struct("text_key", "size", "digest", "row_id")).alias("set"), F.count("*").alias("n_rows")
     )
     documents = documents.select("doc_id", "n_rows", "set.*")
     classes = documents.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
