@@ -144,11 +144,15 @@ class _Search:
 
     def pairs_across(self, roots: DataFrame) -> DataFrame:
         """Every pair that can be similar and that ``roots`` doesn't already connect, smaller id first."""
-        entries = self._entries_of_mixed_lists(roots)
+        entries = self._entries_of_open_lists(roots)
         tiles = F.ceil(F.col("list_length") / LIST_TILE)
-        # Members of a list's largest family have nothing to find in each other, so only the rest scan the list.
-        scanning = entries.where("not in_largest").withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        scanned = entries.withColumn("tile", F.pmod(F.xxhash64("doc_id"), tiles))
+        # Two kinds of crowd are never paired among themselves: the largest family, and sets that are too distinctive.
+        # So only the other families scan a list, and their distinctive members only its core.
+        scans_core = F.when(F.col("distinctive"), F.lit([True])).otherwise(F.lit([True, False]))
+        scanning = entries.where("not in_largest").withColumn("core", F.explode(scans_core))
+        scanning = scanning.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        is_core = F.col("in_largest") & ~F.col("distinctive")
+        scanned = entries.withColumns({"core": is_core, "tile": F.pmod(F.xxhash64("doc_id"), tiles)})
 
         def both(expression: str) -> list[Column]:
             return [F.expr(expression.format(side=side)) for side in ("one", "other")]
@@ -156,8 +160,9 @@ class _Search:
         ids, sizes, parities = both("{side}.doc_id"), both("{side}.size"), both("{side}.parity")
         total = sizes[0] + sizes[1]
         differing = sum(F.bit_count(parities[0][word].bitwiseXOR(parities[1][word])) for word in range(PARITY_WORDS))
-        meetings = scanning.alias("one").join(scanned.alias("other"), ["key", "tile"])
-        meetings = meetings.where("other.in_largest or one.family < other.family")
+        meetings = scanning.alias("one").join(scanned.alias("other"), ["key", "core", "tile"])
+        meetings = meetings.where("one.family != other.family")
+        meetings = meetings.where("other.in_largest or other.distinctive or one.family < other.family")
         meetings = meetings.where(self._suffices(F.least(*sizes, F.shiftright(total - differing, 1)), total))
 
         # Whatever else two sets share lies after their last meeting, and beyond the end of one of the prefixes.
@@ -189,14 +194,26 @@ class _Search:
         needs_lists = (size >= ceil(self._threshold * (boundary + 1))) | (self._least_overlap(size) < SUBSET_SIZE)
         return shingles.where(needs_lists).drop("prefix").union(subsets)
 
-    def _entries_of_mixed_lists(self, roots: DataFrame) -> DataFrame:
-        """The postings of lists that span several families, with ``family``, ``in_largest`` and ``parity``."""
-        rooted = self._postings.join(roots.toDF("doc_id", "root"), "doc_id", "left")
-        entries = rooted.withColumn("family", F.coalesce("root", "doc_id")).drop("root")
-        shares = entries.groupBy("key", "family").count()
-        lists = shares.groupBy("key").agg(F.max(F.struct("count", "family")).alias("largest"), F.count("*").alias("n"))
-        mixed = entries.join(lists.where("n > 1").select("key", F.col("largest.family").alias("largest")), "key")
-        marked = mixed.withColumn("in_largest", F.col("family") == F.col("largest")).drop("largest")
+    def _entries_of_open_lists(self, roots: DataFrame) -> DataFrame:
+        """The postings of lists that can hold a new link, with ``family``, ``in_largest`` and ``parity``.
+
+        A set is ``distinctive`` if so many of its rarest shingles are in no list that it can't be the smaller of a
+        similar pair. That is what most texts that merely contain the same boilerplate are.
+        """
+        listed = self._postings.groupBy("doc_id", "size").agg(F.min("position").alias("unlisted"))
+        sets = listed.join(roots.toDF("doc_id", "root"), "doc_id", "left").select(
+            "doc_id",
+            F.coalesce("root", "doc_id").alias("family"),
+            (~self._suffices(F.col("size") - F.col("unlisted"), 2 * F.col("size"))).alias("distinctive"),
+        )
+        entries = self._postings.join(sets, "doc_id")
+        shares = entries.groupBy("key", "family").agg(F.count("*").alias("n"), F.every("distinctive").alias("barren"))
+        lists = shares.groupBy("key").agg(
+            F.max(F.struct("n", "family"))["family"].alias("largest"),
+            ((F.count("*") > 1) & ~F.every("barren")).alias("is_open"),
+        )
+        in_open = entries.join(lists.where("is_open").drop("is_open"), "key")
+        marked = in_open.withColumn("in_largest", F.col("family") == F.col("largest")).drop("largest")
         return self._keep(marked.join(self._sets.select("doc_id", "parity"), "doc_id"))
 
     def _suffices(self, shared: Column, sum_of_sizes: Column) -> Column:

@@ -34,6 +34,8 @@ def drifting_families() -> dict[int, str | None]:
             family.append(words)
         texts += map(" ".join, family)
     texts += [babble(dice, dice.randint(3, 9), ["x"]) for _ in range(60)]
+    boilerplate = babble(dice, 60)
+    texts += [f"{babble(dice, dice.randrange(8))} {boilerplate} {babble(dice, dice.randrange(8))}" for _ in range(50)]
     long_text = babble(dice, 30_000)
     texts += [long_text, f"{long_text} {babble(dice, 900)}", f"{long_text[:60_000]} {babble(dice, 20_000)}"]
     return dict(zip(dice.sample(range(-50, 1000), len(texts)), texts))
