@@ -118,7 +118,7 @@ class _Search:
         self._texts = docs.select(F.col("doc_id").cast("long"), whole_text(), _text_key()).where("doc_id is not null")
         described = keep(self._shingling.describe(self._texts).withColumn("row_id", F.monotonically_increasing_id()))
         self.members = keep(_classes_of_equal_sets(described))
-        self._sets = among(described, self.members.where("doc_id = class_id and n_shingles > 0").select("row_id"))
+        self._sets = without(described, _redundant_rows(described, self.members)).where("size > 0")
 
         postings = self._all_postings(choose_boundary(self._sets) if boundary is None else boundary)
         lists = postings.groupBy("key").agg(F.count("*").alias("list_length")).where("list_length > 1")
@@ -231,6 +231,15 @@ def _text_key() -> Column:
     return (F.shiftleft(F.octet_length(whole_text()).cast("long"), 32) + F.crc32(whole_text())).alias("text_key")
 
 
+def _redundant_rows(described: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``row_id`` of every copy of another document's set, and of every further row of a repeated id."""
+    copies = members.where("doc_id != class_id").select("row_id")
+    repeated = members.where("n_rows > 1").select("doc_id", F.col("row_id").alias("chosen"))
+    if repeated.isEmpty():
+        return copies
+    return copies.union(described.join(repeated, "doc_id").where("row_id != chosen").select("row_id"))
+
+
 def _classes_of_equal_sets(described: DataFrame) -> DataFrame:
     """One row per document, with the ``row_id`` that describes it and the smallest id that has the same set."""
     documents = described.groupBy("doc_id").agg(
