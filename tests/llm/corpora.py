@@ -26,7 +26,8 @@ _LOWER_ASCII = str.maketrans(ascii_uppercase, ascii_lowercase)
 
 def table(spark: SparkSession, rows: Iterable[Sequence], schema: str = "doc_id long, text string") -> DataFrame:
     """The rows, with extra columns whose names an operator could mistake for its own."""
-    return spark.createDataFrame(list(rows), schema).select("*", *(F.lit("extra").alias(name) for name in CLASHING))
+    given = spark.createDataFrame(spark.sparkContext.parallelize(list(rows), 2), schema)
+    return given.select("*", *(F.lit("extra").alias(name) for name in CLASHING))
 
 
 def lowered(text: str | None) -> str:
