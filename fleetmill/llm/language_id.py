@@ -88,7 +88,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
     return docs.select("doc_id", _language(model, switch_penalty).alias("found")).select("doc_id", "found.*")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """``docs`` with all their columns, less those that have no main language with a score of ``min_score``."""
     judged = docs.select(F.struct("*").alias("row"), _language(model, SWITCH_PENALTY).alias("found"))
     accepted = (F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= min_score)
