@@ -116,9 +116,10 @@ def test_a_stored_forest_ranks_the_fleet_as_the_original_does(spark, planted, fo
 
 
 def test_trees_grow_in_full_but_their_size_follows_their_rows(planted):
-    noisy = planted.withColumn("y_pmm1", F.pmod(F.hash("equipo", "periodo"), F.lit(2)))
+    noise = {name: F.abs(F.hash("equipo", "periodo", F.lit(name)) % 1000) for name in (*FEATURES, "y_pmm1")}
+    noisy = planted.withColumns({**noise, "y_pmm1": noise["y_pmm1"] % 2})
     trees = fit_forest(noisy, settings=ForestSettings(trees=4, rows_per_tree=150)).stages.stages[-1].trees
-    assert all(tree.depth > 6 and tree.numNodes < 300 for tree in trees)
+    assert min(tree.depth for tree in trees) > 6 and max(tree.numNodes for tree in trees) < 300
 
 
 def test_absurd_tonnage_does_not_stop_training(planted):
