@@ -37,9 +37,15 @@ def bounded_sample(rows: DataFrame, size: int, draw: Column) -> DataFrame:
 
 def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows listed in ``keys``, which should be cheap to read twice. Few keys spare ``rows`` a shuffle."""
-    return rows.join(broadcast_if_small(keys, BROADCAST_KEYS), keys.columns, "left_semi")
+    return _filtered(rows, keys, "left_semi")
 
 
 def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that ``among`` leaves out."""
-    return rows.join(broadcast_if_small(keys, BROADCAST_KEYS), keys.columns, "left_anti")
+    return _filtered(rows, keys, "left_anti")
+
+
+def _filtered(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    # A join by column names would move the keys to the front.
+    same_keys = [F.col(f"candidate.{name}") == F.col(f"listed.{name}") for name in keys.columns]
+    return rows.alias("candidate").join(broadcast_if_small(keys, BROADCAST_KEYS).alias("listed"), same_keys, how)

@@ -78,9 +78,9 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     text, other = (babble(random.Random(seed), 60) for seed in (1, 2))
     rows = [(5, text), (5, text), (9, f"{text} more"), (2, "short"), (2, other), (3, other), (None, text), (7, None)]
     docs = table(spark, [*rows, (8, ""), *((copy, text) for copy in range(100, 400))])
-    kept = drop_near_duplicates(docs)
-    assert kept.columns == docs.columns
-    assert_same_rows((row[:2] for row in kept.collect()), [(5, text), (2, other), (None, text), (7, None), (8, "")])
+    kept = drop_near_duplicates(docs.select(*reversed(docs.columns)))
+    assert kept.columns == docs.columns[::-1]
+    assert_same_rows(kept.select("doc_id", "text").collect(), [(5, text), (2, other), (None, text), (7, None), (8, "")])
 
 
 def test_an_empty_table_has_no_components(spark):
