@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetmill.incremental import equipment, facts, orders
 from fleetmill.incremental.loads import cut_into_loads, unapplied_loads
