@@ -68,17 +68,23 @@ def _compound_letters() -> str:
 def split_compounds(folded: Column) -> Column:
     """Finish what ``fold_accents`` began on a short text: write each letter that consists of several as those."""
 
-    def letter(code: Column) -> Column:
-        return F.decode(F.unhex(F.hex(code)), "UTF-16BE")
-
-    def parts(character: Column) -> Column:
-        number = F.ascii(character) - _SYLLABLES.start
-        lead, vowel = F.floor(number / (_VOWELS * _ENDINGS)), F.floor(number / _ENDINGS) % _VOWELS
-        codes = lead + _FIRST_LEAD, vowel + _FIRST_VOWEL, F.when(number % _ENDINGS > 0, number % _ENDINGS + _NO_ENDING)
-        syllable = F.when(number.between(0, len(_SYLLABLES) - 1), F.concat_ws("", *map(letter, codes)))
-        return F.coalesce(syllable, F.try_element_at(F.str_to_map(F.lit(_compound_letters())), character), character)
-
-    return F.regexp_replace(F.array_join(F.transform(F.split(folded, ""), parts), ""), r"\p{Mn}", "")
+    def letter(first: int, offset: str) -> str:
+        return f"decode(unhex(hex({first} + {offset})), 'UTF-16BE')"
+
+    # Written as SQL, which takes one call to the JVM instead of a hundred in every plan that has a truck key.
+    number = f"(ascii(c) - {_SYLLABLES.start})"
+    parts = f"""c -> CASE
+        WHEN ascii(c) < {_DECOMPOSABLE.start} THEN c
+        WHEN {number} BETWEEN 0 AND {len(_SYLLABLES) - 1} THEN concat_ws(
+            '',
+            {letter(_FIRST_LEAD, f"{number} div {_VOWELS * _ENDINGS}")},
+            {letter(_FIRST_VOWEL, f"{number} div {_ENDINGS} % {_VOWELS}")},
+            {letter(_NO_ENDING, f"if({number} % {_ENDINGS} > 0, {number} % {_ENDINGS}, null)")}
+        )
+        ELSE coalesce(try_element_at(str_to_map('{_compound_letters()}'), c), c)
+    END"""
+    letters = F.call_function("transform", F.split(folded, ""), F.expr(parts))
+    return F.regexp_replace(F.array_join(letters, ""), r"\p{Mn}", "")
 
 
 def normalize_class(text: Column) -> Column:
