@@ -131,7 +131,9 @@ def _as_queries(index: TreeIndex, queries: DataFrame) -> DataFrame:
 def _best_found(index: TreeIndex, queries: DataFrame, k: int, visits: int) -> DataFrame:
     route = partial(_route, index.tree, index.leaf_sizes, index.block_rows, k, visits)
     schema = "query_id long, vector array<double>, block long, leaves array<int>"
-    routed = stored(map_chunks(queries, route, schema, _ROUTING_CHUNK_BYTES))
+    # Queries are small but stand for much work, so the number of tasks isn't left to Spark's measurements.
+    spread = queries.repartition(int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    routed = stored(map_chunks(spread, route, schema, _ROUTING_CHUNK_BYTES))
     demand = routed.groupBy("block").agg(F.ceil(F.count("*") / BATCH_QUERIES).alias("batches"))
     demand = broadcast_if_small(demand, max_rows=1_000_000)
     visitors = routed.join(demand, "block").withColumn("batch", F.pmod(F.xxhash64("query_id"), F.col("batches")))
