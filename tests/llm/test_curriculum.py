@@ -44,7 +44,7 @@ def test_each_document_stands_where_its_source_s_demand_reaches_its_middle(plann
         weights = SCHEDULES[use.source]
         rates = np.interp((grid[1:] + grid[:-1]) / 2, np.linspace(0, 1, len(weights)), weights)
         demand = np.append(0, np.cumsum(rates))
-        due = np.interp(use.position, grid, demand / demand[-1]) * round(targets[use.source])
+        due = np.interp(use.position, grid, demand / demand[-1]) * int(targets[use.source] + 0.5)
         assert given[use.source] + use.taken / 2 == pytest.approx(due, abs=0.001)
         given[use.source] += use.taken
     assert given == {source: int(target + 0.5) for source, target in targets.items()}
