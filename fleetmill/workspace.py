@@ -5,6 +5,7 @@ Nothing is left on an executor's own disk or memory, so losing an executor only
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -27,7 +28,8 @@ CONCURRENT_JOBS = 4
 
 
 def is_single_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run in this session's own process. Those of ``local-cluster`` don't."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def shared_folder(spark: SparkSession) -> str:
