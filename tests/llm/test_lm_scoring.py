@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import struct
 import zlib
 from collections import Counter
 
@@ -63,6 +64,20 @@ def test_expected_uses_weigh_all_segmentations():
     assert sorted(found[found > 0]) == pytest.approx(sorted(expected.values()))
 
 
+def test_a_unigram_model_file_keeps_its_own_scores(tmp_path):
+    def entry(piece: str, score: float, kind: int) -> bytes:
+        """A piece as SentencePiece's protocol buffer holds it. Kind 1 is ordinary, 2 unknown and 3 control."""
+        text = piece.replace(" ", "▁").encode()
+        fields = b"\x0a" + bytes([len(text)]) + text + b"\x15" + struct.pack("<f", score) + b"\x18" + bytes([kind])
+        return b"\x0a" + bytes([len(fields)]) + fields
+
+    ordinary = (entry(piece, math.log(share), 1) for piece, share in PIECES.items())
+    (tmp_path / "unigram.model").write_bytes(b"".join([entry("<unk>", 0, 2), entry("</s>", 0, 3), *ordinary]))
+    found, expected = Vocabulary.read(str(tmp_path / "unigram.model")), Vocabulary.of(PIECES)
+    assert found.edges.tolist() == expected.edges.tolist()
+    assert found.scores == pytest.approx(expected.scores, abs=1e-6)
+
+
 def test_a_very_long_word_does_not_underflow():
     found = Lattice(pa.array(["b" * 20_000]), VOCABULARY).log_likelihoods()
     assert found == pytest.approx([math.log(probability(b" ")) + 20_000 * math.log(probability(b"b"))])
