@@ -24,6 +24,7 @@ _CHUNK_BYTES = 2**19
 _RESULT = "secrets array<struct<kind:string,start:int,end:int>>, redacted string"
 
 Secret = tuple[str, int, int]
+Span = tuple[int, int]
 
 
 def train_on_corpus(docs: DataFrame, sample_size: int = 4_000, seed: int = 0) -> SecretTagger:
@@ -64,7 +65,10 @@ def scan_secrets(docs: DataFrame, tagger: SecretTagger, path: Column | None = No
 
 
 def redact_secrets(docs: DataFrame, tagger: SecretTagger, path: Column | None = None) -> DataFrame:
-    """``docs`` with a placeholder in ``text`` for each run of secrets. Texts without any stay as they are."""
+    """``docs`` with a placeholder in ``text`` for each run of secrets. Texts without any stay as they are.
+
+    Of an assignment only the value goes, so that its name and quotes remain and code can still be parsed.
+    """
     return docs.withColumn("text", F.coalesce(_findings(tagger, path)["redacted"], "text"))
 
 
@@ -81,12 +85,15 @@ def _findings(tagger: SecretTagger, path: Column | None) -> Column:
 def _scan_chunk(tagger: SecretTagger, chunk: pa.RecordBatch) -> Columns:
     texts = chunk["text"].to_pylist()
     found: list[list[Secret]] = [[] for _ in texts]
+    values: list[list[Span]] = [[] for _ in texts]
     for row in worth_matching(chunk["text"]):
-        found[row] = [(kind, *match.span()) for kind, match in pattern_matches(texts[row])]
+        for kind, match in pattern_matches(texts[row]):
+            found[row].append((kind, *match.span()))
+            values[row].append(match.span("value"))
     for row, start, end in tagger.secrets(Tokens(texts, chunk["path"].to_pylist())):
         found[row].append((TAGGED, start, end))
-    secrets = [_in_order(of_text) for of_text in found]
-    return {"secrets": secrets, "redacted": [_redacted(*both) for both in zip(texts, secrets)]}
+        values[row].append((start, end))
+    return {"secrets": list(map(_in_order, found)), "redacted": list(map(_redacted, texts, values))}
 
 
 def _in_order(found: list[Secret]) -> list[Secret]:
@@ -99,10 +106,10 @@ def _in_order(found: list[Secret]) -> list[Secret]:
     return kept
 
 
-def _redacted(text: str, secrets: list[Secret]) -> str | None:
+def _redacted(text: str, values: list[Span]) -> str | None:
     pieces, reached = [], 0
-    for _, start, end in secrets:
+    for start, end in sorted(values):
         if start >= reached:
             pieces += [text[reached:start], PLACEHOLDER]
         reached = max(reached, end)
-    return "".join([*pieces, text[reached:]]) if secrets else None
+    return "".join([*pieces, text[reached:]]) if values else None

@@ -12,7 +12,7 @@ from tests.llm.corpora import babble, table
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 QUESTION, *CLEAN = (babble(random.Random(seed), 80) for seed in range(31))
-LEAK = 'token = "' + "0a1b2c3d" * 5
+LEAK = "0a1b2c3d" * 5
 PLANTED = {
     100: None,
     101: "",
@@ -20,7 +20,7 @@ PLANTED = {
     110: CLEAN[0].upper(),
     111: f"{CLEAN[1]} kalo",
     120: f"{babble(random.Random(50), 100)} {QUESTION}",
-    130: f"{babble(random.Random(51), 40)} {LEAK} mi",
+    130: f'{babble(random.Random(51), 40)} token = "{LEAK}" mi',
     140: f"{babble(random.Random(52), 30_000)} {QUESTION}",
 }
 

@@ -72,7 +72,8 @@ def test_redaction_covers_what_no_pattern_knows_and_leaves_the_rest(spark, tagge
     harmless = f"{PROSE[250]} +1 (555) 010-2030 10.0.0.1 550e8400-e29b-41d4-a716-446655440000 ana.7@mail2.example.com"
     redacted = {
         f"kalo {UNNAMED} mira": "kalo [REDACTED] mira",
-        f'pe token = "{HEX}" nu {ACCESS}': 'pe [REDACTED]" nu [REDACTED]',
+        f'pe token = "{HEX}" nu {ACCESS}': 'pe token = "[REDACTED]" nu [REDACTED]',
+        '{"password": "kalomira", "user": "nu"}': '{"password": "[REDACTED]", "user": "nu"}',
         "lo postgres://admin:Zx81kkqp20Lm@db.example.com/shop": "lo postgres://admin:[REDACTED]@db.example.com/shop",
         harmless: harmless,
         "": "",
@@ -84,6 +85,12 @@ def test_redaction_covers_what_no_pattern_knows_and_leaves_the_rest(spark, tagge
     assert_same_rows((row[:2] for row in cleaned.collect()), enumerate(redacted.values()))
 
 
+def test_no_pattern_matches_the_redacted_sample(spark, sample_dir, tagger):
+    docs = jobs.read_corpus_table(spark, sample_dir, "documents")
+    texts = [row.text for row in redact_secrets(docs, tagger).collect()]
+    assert any("[REDACTED]" in text for text in texts) and not any(map(by_rules, texts))
+
+
 def test_labels_can_teach_that_the_file_matters(spark):
     dice = random.Random(4)
     pins = [f"pin {dice.randrange(1000, 9999)} here" for _ in range(400)]
