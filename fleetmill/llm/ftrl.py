@@ -16,7 +16,7 @@ class FtrlSettings:
 
     alpha: float = 3.0
     beta: float = 1.0
-    l1: float = 3.0
+    l1: float = 1.0
     l2: float = 0.1
     table_bits: int = 22
 

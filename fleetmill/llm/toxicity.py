@@ -4,6 +4,10 @@ A word is a run of letters and digits, lower-cased. A text's features are its wo
 its pairs of words that are neighbours or have one or two words between them. Each counts once however long the
 text is, so an insult isn't diluted by what surrounds it. The L1 penalty leaves few weights, which every task gets,
 so scoring has no shuffle.
+
+A text has far more harmless words than insults, and with few labels a plain fit would recognize it by those. So each
+feature is scaled by how unevenly the two labels share it (Wang and Manning, "Baselines and Bigrams", 2012). Each
+step also hides some features, so that an insult gains weight even where those beside it already settle the text.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from math import ceil
 
 import numpy as np
@@ -38,6 +43,14 @@ _SHARD_EXAMPLES = 10_000
 _MOST_EPOCHS = 30
 _SIEVE_BITS = 22
 
+# The pass before the first epoch only counts.
+_COUNTING = 0
+_SHOWN_SHARE = 0.6
+# Every feature starts as if so many ordinary examples had it.
+_PRIOR_EXAMPLES = 5
+# The shift of the log odds at which a feature has its plain value.
+_TELLING_LOG_ODDS = 3.0
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -58,7 +71,7 @@ def train_toxicity_model(
 
     The sample is dealt into shards, each learnt in a shuffled order by a task, and their weights are averaged.
     Labels other than 0 and 1 and null ids are ignored, and a document with both labels is toxic. Without any
-    labels every text scores 0.5.
+    labels every text scores 0.5, and with only one of the two every text leans to that.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("doc_id is not null and toxic in (0, 1)")
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -70,11 +83,11 @@ def train_toxicity_model(
         epochs = min(max(_SHARD_EXAMPLES // examples, 1), _MOST_EPOCHS)
         lessons = (
             sample.repartitionById(shards, F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"))
-            .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
+            .withColumn("epoch", F.explode(F.sequence(F.lit(_COUNTING), F.lit(epochs))))
             .sortWithinPartitions("epoch", lottery("doc_id", "epoch", seed=seed))
-            .select("text", "toxic")
+            .select("text", "toxic", "epoch")
         )
-        learnt = lessons.mapInArrow(partial(_learn_shard, settings), "feature long, weight float")
+        learnt = lessons.mapInArrow(partial(_learn_shard, settings, seed), "feature long, weight float")
         mean = learnt.groupBy("feature").agg((F.sum("weight") / shards).alias("weight")).toArrow().sort_by("feature")
     return ToxicityModel(mean["feature"].to_numpy(), mean["weight"].to_numpy())
 
@@ -111,13 +124,39 @@ def _features(texts: pa.Array, in_words: np.ndarray) -> list[np.ndarray]:
     return [np.append(own, _BIAS) for own in np.split(features, np.searchsorted(rows, np.arange(1, len(texts))))]
 
 
-def _learn_shard(settings: FtrlSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    learner, in_words = FtrlLearner(settings), _word_characters()
-    for chunk in (chunk for batch in batches for chunk in split_batch(batch)):
-        for features, label in zip(_features(chunk["text"], in_words), chunk["toxic"].to_pylist()):
-            features = sorted_distinct(features)
-            learner.learn(features, _VALUE_BY_DISTANCE[features & _DISTANCE_MASK], label)
-    yield pa.record_batch(list(learner.nonzero_weights()), names=["feature", "weight"])
+class _LabelCounts:
+    """How many clean and how many toxic examples have each feature, in a table of ``2**bits`` shared slots."""
+
+    def __init__(self, bits: int) -> None:
+        self._bits = bits
+        self._counts = np.zeros((2, 2**bits), np.float32)
+        self._examples = np.ones(2, np.float32)
+
+    def add(self, features: np.ndarray, label: int) -> None:
+        self._counts[label, slots_of(features, self._bits)] += 1
+        self._examples[label] += 1
+
+    def scales(self, features: np.ndarray) -> np.ndarray:
+        """How far each feature alone moves the log odds, either way. The bias is left as it is."""
+        prior = _PRIOR_EXAMPLES * self._examples / self._examples.sum()
+        clean, toxic = 1 + self._counts.take(slots_of(features, self._bits), axis=1) / prior[:, None]
+        return np.where(features == _BIAS, 1, np.abs(np.log(toxic / clean)) / _TELLING_LOG_ODDS)
+
+
+def _learn_shard(settings: FtrlSettings, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The weights have the scales multiplied in, so that scoring doesn't need the counts."""
+    learner, counts = FtrlLearner(settings), _LabelCounts(settings.table_bits)
+    chance, in_words = np.random.default_rng(seed), _word_characters()
+    for chunk in chain.from_iterable(map(split_batch, batches)):
+        examples = map(sorted_distinct, _features(chunk["text"], in_words))
+        for features, label, epoch in zip(examples, chunk["toxic"].to_pylist(), chunk["epoch"].to_pylist()):
+            if epoch == _COUNTING:
+                counts.add(features, label)
+            else:
+                shown = features[(chance.random(len(features)) < _SHOWN_SHARE) | (features == _BIAS)]
+                learner.learn(shown, _VALUE_BY_DISTANCE[shown & _DISTANCE_MASK] * counts.scales(shown), label)
+    features, weights = learner.nonzero_weights()
+    yield pa.record_batch([features, weights * counts.scales(features)], names=["feature", "weight"])
 
 
 def _score_chunk(model: ToxicityModel, sieve: np.ndarray, in_words: np.ndarray, chunk: pa.RecordBatch) -> Columns:

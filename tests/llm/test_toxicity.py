@@ -83,6 +83,13 @@ def test_odd_rows(spark, model):
     assert len({row.score for row in found}) == 2
 
 
+@pytest.mark.parametrize("label", [0, 1])
+def test_a_single_label_is_given_to_everything(spark, label):
+    one_sided = train_toxicity_model(table(spark, [(1, "kalo mi")]), spark.createDataFrame([(1, label)], LABELS))
+    found = score_toxicity(table(spark, [(1, "kalo mi"), (2, "other"), (3, None)]), one_sided)
+    assert {row.predicted for row in found.collect()} == {label}
+
+
 def test_empty_tables(spark, model):
     assert score_toxicity(table(spark, []), model).isEmpty()
     untrained = train_toxicity_model(table(spark, []), spark.createDataFrame([], LABELS))
@@ -95,4 +102,4 @@ def test_held_out_sample_documents_are_classified(spark):
     truth = dict(sql_rows("SELECT doc_id, toxic FROM labels", folder))
     found = [row for row in jobs.toxicity_scores(spark, folder).collect() if row.held_out and row.doc_id in truth]
     clean, toxic = ([row.predicted for row in found if truth[row.doc_id] == label] for label in (0, 1))
-    assert np.mean(toxic) >= 0.75 and np.mean(clean) <= 0.02
+    assert np.mean(toxic) >= 0.93 and np.mean(clean) <= 0.01
