@@ -13,12 +13,12 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmill.llm.credentials.scan import redact_secrets, train_on_corpus
 from fleetmill.llm.curriculum import plan_curriculum
 from fleetmill.llm.decontamination import drop_contaminated
 from fleetmill.llm.jaccard_join import drop_near_duplicates
 from fleetmill.llm.jobs import read_corpus_table, rotating_schedules
 from fleetmill.llm.language_id import keep_identified, train_language_model
-from fleetmill.llm.secrets.scan import redact_secrets, train_on_corpus
 from fleetmill.session import build_session
 from fleetmill.workspace import stored
 

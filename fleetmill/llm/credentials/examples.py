@@ -11,7 +11,7 @@ import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from fleetmill.llm.secrets.patterns import pattern_matches
+from fleetmill.llm.credentials.patterns import pattern_matches
 
 
 @dataclass(frozen=True)

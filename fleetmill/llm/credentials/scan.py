@@ -8,10 +8,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetmill.llm.secrets.examples import Example, planted_examples
-from fleetmill.llm.secrets.features import Tokens
-from fleetmill.llm.secrets.patterns import pattern_matches, worth_matching
-from fleetmill.llm.secrets.tagger import SecretTagger
+from fleetmill.llm.credentials.examples import Example, planted_examples
+from fleetmill.llm.credentials.features import Tokens
+from fleetmill.llm.credentials.patterns import pattern_matches, worth_matching
+from fleetmill.llm.credentials.tagger import SecretTagger
 from fleetmill.llm.support.chunks import Columns, chunked_column
 from fleetmill.llm.support.columns import bounded_sample, lottery, whole_text
 

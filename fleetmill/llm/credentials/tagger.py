@@ -8,8 +8,8 @@ from itertools import cycle, islice
 
 import numpy as np
 
-from fleetmill.llm.secrets.examples import Example
-from fleetmill.llm.secrets.features import FEATURE_BITS, Tokens
+from fleetmill.llm.credentials.examples import Example
+from fleetmill.llm.credentials.features import FEATURE_BITS, Tokens
 from fleetmill.llm.support.chains import Chains
 from fleetmill.llm.support.chunks import offsets_of
 

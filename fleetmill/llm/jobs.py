@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmill.llm.credentials.patterns import PATTERNS
+from fleetmill.llm.credentials.scan import TAGGED, scan_secrets, train_on_corpus
 from fleetmill.llm.curriculum import plan_curriculum, word_count
 from fleetmill.llm.decontamination import find_contamination
 from fleetmill.llm.jaccard_join import jaccard_components
@@ -14,8 +16,6 @@ from fleetmill.llm.language_id import identify_languages, train_language_model
 from fleetmill.llm.lattice import Vocabulary
 from fleetmill.llm.lm_scoring import score_documents, train_lattice_model
 from fleetmill.llm.neighbours import nearest_neighbours
-from fleetmill.llm.secrets.patterns import PATTERNS
-from fleetmill.llm.secrets.scan import TAGGED, scan_secrets, train_on_corpus
 from fleetmill.llm.toxicity import score_toxicity, train_toxicity_model
 from fleetmill.operators.joins import dimension_lookup
 from fleetmill.operators.ordering import number_rows

@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetmill.llm import jobs
-from fleetmill.llm.secrets.examples import planted_examples
-from fleetmill.llm.secrets.features import Tokens
-from fleetmill.llm.secrets.scan import redact_secrets, scan_secrets, train_on_corpus, train_on_labels
+from fleetmill.llm.credentials.examples import planted_examples
+from fleetmill.llm.credentials.features import Tokens
+from fleetmill.llm.credentials.scan import redact_secrets, scan_secrets, train_on_corpus, train_on_labels
 from fleetmill.llm.support.chains import Chains
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import babble, sql_rows, table
