@@ -14,9 +14,12 @@ from fleetmill.llm.decontamination import find_contamination
 from fleetmill.llm.jaccard_join import jaccard_components
 from fleetmill.llm.language_id import identify_languages, train_language_model
 from fleetmill.llm.lattice import Vocabulary
+from fleetmill.llm.license_templates import standard_templates
+from fleetmill.llm.licenses import scan_licenses
 from fleetmill.llm.lm_scoring import score_documents, train_lattice_model
 from fleetmill.llm.neighbours import nearest_neighbours
 from fleetmill.llm.toxicity import score_toxicity, train_toxicity_model
+from fleetmill.llm.url_filters import judge_captures
 from fleetmill.operators.joins import dimension_lookup
 from fleetmill.operators.ordering import number_rows
 from fleetmill.workspace import stored
@@ -38,6 +41,11 @@ def lattice_scores(spark: SparkSession, data_dir: str, vocabulary_file: str | No
     return _marked(score_documents(docs, train_lattice_model(docs.where(~held_out), vocabulary)), held_out)
 
 
+def source_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence of every source file, from its own notice or from the nearest licence file above it."""
+    return scan_licenses(read_corpus_table(spark, data_dir, "source_files"), standard_templates(spark))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a run of 13 that the benchmark has too, and in which items."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -108,6 +116,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_components(read_corpus_table(spark, data_dir, "documents"), width=3, threshold=0.9).drop("n_rows")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each web capture, by the block list as it stood when the page was fetched."""
+    return judge_captures(*(read_corpus_table(spark, data_dir, name) for name in ("captures", "block_list")))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold
 
