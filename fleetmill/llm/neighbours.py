@@ -28,9 +28,11 @@ from fleetmill.llm.support.columns import bounded_sample, lottery
 from fleetmill.operators.joins import broadcast_if_small
 from fleetmill.workspace import no_rows, stored
 
-# A task holds the scores of one block of vectors against one batch of queries: about 16 MB.
+# A block is shuffled once for every batch that visits it, and a batch once for every block, so both are large.
 BLOCK_ROWS = 8_192
-BATCH_QUERIES = 256
+BATCH_QUERIES = 4_096
+# A task holds the scores of so many queries against its block: about 16 MB.
+SCORED_AT_ONCE = 256
 
 _LEAST_SAMPLE_PER_LEAF = 8
 # Few queries are routed at once, because each may visit thousands of leaves.
@@ -193,11 +195,15 @@ def _search_block(k: int, batch: pa.Table, block: pa.Table) -> pa.Table:
     if not batch.num_rows or not block.num_rows:
         return _FOUND.empty_table()
     block = block.sort_by([("leaf", "ascending"), ("vec_id", "ascending")])
-    queries, vectors, ids = _matrix(batch["vector"]), _matrix(block["vector"]), block["vec_id"].to_numpy()
+    vectors, ids = _matrix(block["vector"]), block["vec_id"].to_numpy()
     is_new = np.append(True, (ids[1:] != ids[:-1]) | (vectors[1:] != vectors[:-1]).any(axis=1))
-    vectors, ids, homes = vectors[is_new], ids[is_new], block["leaf"].to_numpy()[is_new]
-    query_ids = batch["query_id"].to_numpy()
+    residents = vectors[is_new], ids[is_new], block["leaf"].to_numpy()[is_new]
+    return pa.concat_tables(_best_among(*residents, k, part) for part in batch.to_batches(SCORED_AT_ONCE))
 
+
+def _best_among(vectors: np.ndarray, ids: np.ndarray, homes: np.ndarray, k: int, batch: pa.RecordBatch) -> pa.Table:
+    """``homes`` gives each vector's leaf, in sorted order."""
+    queries, query_ids = _matrix(batch["vector"]), batch["query_id"].to_numpy()
     scores = np.full((len(queries), len(vectors)), -np.inf)
     wanted = np.asarray(pc.list_flatten(batch["leaves"]))
     visitors = np.asarray(pc.list_parent_indices(batch["leaves"]))[np.argsort(wanted, kind="stable")]

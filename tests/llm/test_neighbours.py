@@ -57,7 +57,7 @@ def test_a_crowded_leaf_is_split_over_blocks_and_ties_go_to_the_smaller_id(spark
     vectors = dict(enumerate(clustered(300).tolist()))
     vectors |= dict.fromkeys(range(0, 300, 3), [3.3] * 12)
     embeddings = table(spark, vectors.items(), SCHEMA)
-    with patch.object(neighbours, "BLOCK_ROWS", 30), patch.object(neighbours, "BATCH_QUERIES", 8):
+    with patch.multiple(neighbours, BLOCK_ROWS=30, BATCH_QUERIES=8, SCORED_AT_ONCE=3):
         index = build_index(embeddings)
         found = search(index, embeddings.where("vec_id % 10 = 0"), 7, visits=1000).collect()
     assert max(size for _, size in index.vectors.groupBy("block").count().collect()) < 50
