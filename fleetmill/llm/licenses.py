@@ -1,18 +1,21 @@
 """Tell the licence of every file of a collection of source trees, with Spark expressions only.
 
-A file's *notices* are its comment blocks and single lines that use a legal word, wherever in the text they stand.
-A licence file is also one notice as a whole. Each distinct notice becomes a sparse TF-IDF vector of words and word
-pairs, and meets the templates in a join on those terms, which gives the cosine to each. A file without a notice of
-its own inherits from the licence file of the nearest directory above it.
+A file's *notices* are its comments, lines, paragraphs and runs of lines that share enough wording with the templates
+for a match to be possible, wherever in the text they stand. A licence file is also one notice as a whole. Each
+distinct notice becomes a sparse TF-IDF vector of words and word pairs, and meets the templates in a join on those
+terms, which gives the cosine to each. A file without a notice of its own inherits from the licence file of the
+nearest directory above it.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetmill.llm.license_notices import NoticeFinder, pairs_of, words_of
 from fleetmill.llm.support.columns import whole_text
 from fleetmill.operators.joins import dimension_lookup
 from fleetmill.workspace import scratch_tables, stored
@@ -21,11 +24,6 @@ from fleetmill.workspace import scratch_tables, stored
 UNRECOGNIZED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)^(un)?(licen[sc]e|copying)([-_][\w-]+(\.\d+)?)?(\.(txt|md|rst|lesser))?$"
-_LEGAL_WORD = r"licen[sc]e|rights reserved|permission|redistribut|public domain|warrant"
-# A block comment, a run of line comments, or any other line.
-_BLOCK = r"(?md)^[ \t]*+(?:/\*|<!--)(?s:.*?)(?:\*/|-->|\z)|(?:^[ \t]*+(?:#|//|--|;|%).*+\n?)++|^.++"
-_COPYRIGHT_HOLDER = r"copyright\W{1,3}(?:c\W{1,3})?\d{4}[^.\n]*"
-_WORD = r"\p{L}+|\d+(?:\.\d+)?"
 
 
 def scan_licenses(files: DataFrame, templates: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -41,9 +39,12 @@ def scan_licenses(files: DataFrame, templates: DataFrame, threshold: float = 0.5
     Repeated rows and null ids come back as they are.
     """
     with scratch_tables(files.sparkSession) as keep:
-        described = keep(_described(files))
+        postings, rarities, unknown_rarity = _indexed(templates, keep)
+        finder = NoticeFinder(dict(rarities.collect()), unknown_rarity, threshold)
+        described = keep(_described(files, finder))
         notices = described.select("row_id", F.explode("notices").alias("text")).withColumn("notice", F.md5("text"))
-        matches = keep(_best_templates(notices.select("notice", "text").distinct(), templates, threshold, keep))
+        vectors = keep(_vectors(notices.select("notice", "text").distinct(), rarities, unknown_rarity))
+        matches = keep(_best_templates(vectors, postings, threshold))
         matched = dimension_lookup(notices.drop("text"), matches, ["notice"], "inner", spread_by="row_id")
         own = matched.groupBy("row_id").agg(F.max("match").alias("match"))
 
@@ -67,13 +68,12 @@ def scan_licenses(files: DataFrame, templates: DataFrame, threshold: float = 0.5
         )
 
 
-def _described(files: DataFrame) -> DataFrame:
+def _described(files: DataFrame, finder: NoticeFinder) -> DataFrame:
     """Each file with its ``directory`` as a list of names and its ``notices``, in place of its text."""
     names = F.filter(F.split("path", r"[/\\]"), lambda name: ~name.isin("", "."))
     named = files.select("doc_id", "repo", "path", F.lower(whole_text()).alias("text"), names.alias("names"))
     is_license_file = F.coalesce(F.try_element_at("names", F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False))
-    blocks = F.filter(F.regexp_extract_all("text", F.lit(_BLOCK), 0), lambda block: block.rlike(_LEGAL_WORD))
-    legal_blocks = F.when(F.col("text").rlike(_LEGAL_WORD), blocks).otherwise(F.array())
+    passages = finder.notices(F.col("text"))
     return named.select(
         F.monotonically_increasing_id().alias("row_id"),
         "doc_id",
@@ -81,23 +81,19 @@ def _described(files: DataFrame) -> DataFrame:
         "path",
         F.when(F.size("names") > 0, F.slice("names", 1, F.size("names") - 1)).alias("directory"),
         is_license_file.alias("is_license_file"),
-        F.array_union(legal_blocks, F.when(is_license_file, F.array("text")).otherwise(F.array())).alias("notices"),
+        F.array_union(passages, F.when(is_license_file, F.array("text")).otherwise(F.array())).alias("notices"),
     )
 
 
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
-    """Each ``term`` of each lower-cased ``text`` with its damped frequency. Who holds the copyright doesn't count."""
-    wording = F.regexp_replace(F.regexp_replace("text", _COPYRIGHT_HOLDER, " "), "licence", "license")
-    worded = texts.select(*keys, F.regexp_extract_all(wording, F.lit(_WORD), 0).alias("words"))
-    pairs = F.transform("words", lambda word, at: F.concat(word, F.lit(" "), F.get("words", at + 1)))
-    terms = worded.select(*keys, F.explode(F.concat("words", F.array_compact(pairs))).alias("term"))
+    """Each ``term`` of each lower-cased ``text`` with its damped frequency."""
+    worded = texts.select(*keys, words_of(F.col("text")).alias("words"))
+    terms = worded.select(*keys, F.explode(F.concat("words", pairs_of(F.col("words")))).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("frequency"))
 
 
-def _best_templates(
-    notices: DataFrame, templates: DataFrame, threshold: float, keep: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """The closest template of each notice that has one at ``threshold`` or above.
+def _indexed(templates: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame, float]:
+    """The templates' weights by term, the ``rarity`` of each of their terms, and that of any other term.
 
     A term's rarity is measured among the templates, so that no file's result depends on the other files. One that
     no template has weighs as much as the rarest, and so counts against a match.
@@ -106,18 +102,23 @@ def _best_templates(
     templates = keep(templates.withColumn("template", F.md5("text")))
     count = templates.count()
 
-    def rarity(templates_with_term: Column) -> Column:
-        return 1 + F.log((1 + count) / (1 + templates_with_term))
-
     of_templates = _term_frequencies(templates, "license", "template")
-    rarities = keep(of_templates.groupBy("term").agg(rarity(F.count("*")).alias("rarity")))
-    weight = F.col("frequency") * F.coalesce("rarity", rarity(F.lit(1)))
+    rarities = keep(of_templates.groupBy("term").agg((1 + F.log((1 + count) / (1 + F.count("*")))).alias("rarity")))
+    weight = F.col("frequency") * F.col("rarity")
     weighted = of_templates.join(rarities, "term").select("term", "license", "template", weight.alias("known_weight"))
     norms = weighted.groupBy("license", "template").agg(F.sqrt(F.sum(F.col("known_weight") ** 2)).alias("known_norm"))
-    postings = keep(weighted.join(norms, ["license", "template"]))
+    return keep(weighted.join(norms, ["license", "template"])), rarities, 1 + math.log((1 + count) / 2)
+
 
+def _vectors(notices: DataFrame, rarities: DataFrame, unknown_rarity: float) -> DataFrame:
+    """The ``weight`` of each ``term`` of each notice."""
     terms = dimension_lookup(_term_frequencies(notices, "notice"), rarities, ["term"], spread_by="notice")
-    vectors = keep(terms.select("notice", "term", weight.alias("weight")))
+    weight = F.col("frequency") * F.coalesce("rarity", F.lit(unknown_rarity))
+    return terms.select("notice", "term", weight.alias("weight"))
+
+
+def _best_templates(vectors: DataFrame, postings: DataFrame, threshold: float) -> DataFrame:
+    """The closest template of each notice that has one at ``threshold`` or above."""
     products = (
         dimension_lookup(vectors, postings, ["term"], "inner", spread_by="notice")
         .groupBy("notice", "license", "template", "known_norm")

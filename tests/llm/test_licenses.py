@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import textwrap
 from collections import Counter
 
@@ -82,6 +83,45 @@ def test_the_similarity_is_the_tf_idf_cosine(spark, tmp_path):
     assert (found.license, found.similarity) == ("One-1.0", pytest.approx(cosine))
 
 
+def test_wrapped_headers_are_found_outside_comments(spark):
+    prose = "".join(f"Step {n} turns the crank {n + 500} times and waits for the kettle.\n" for n in range(200))
+    layouts = {
+        "alone.txt": "{header}",
+        "readme.md": "# Kettle\n\n{prose}\n{header}\n\n{prose}",
+        "unspaced.txt": "{prose}{header}\n{prose}",
+        "docstring.py": '"""{header}\n\n{prose}"""\nimport os\n',
+    }
+    files = [("MIT", "LICENSE", STANDARD_TEXTS["ISC"])]
+    for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0"):
+        text = STANDARD_TEXTS[name]
+        in_paragraphs = "\n\n".join(textwrap.fill(sentence, 78) for sentence in text.split(". "))
+        headers = [textwrap.fill(text, 78), textwrap.fill(text, 30), in_paragraphs, in_paragraphs.replace("\n", "\r\n")]
+        for at, header in enumerate(headers):
+            files += [(name, f"{at}/{path}", form.format(header=header, prose=prose)) for path, form in layouts.items()]
+    found = scan_licenses(table(spark, [(None, *file) for file in files], SCHEMA), standard_templates(spark))
+    assert_same_rows(
+        found.where("path != 'LICENSE'").select("repo", "path", "license", "origin").collect(),
+        [(name, path, name, "header") for name, path, _ in files[1:]],
+    )
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_no_line_that_reaches_the_threshold_is_passed_over(spark, threshold):
+    wordings = {"Beer": "buy me a beer", "Tea": "pour me tea tea tea"}
+    templates = table(spark, wordings.items(), "name string, text string").selectExpr("name as license", "text")
+    dice, pieces = random.Random(1), [*wordings.values(), "a beer", "tea", "me", "ka", "lo", "mi nu", "pe ra su"]
+    lines = [" ".join(dice.choices(pieces, k=dice.randint(1, 8))) for _ in range(300)]
+    # A licence file is scored whatever its words, so it shows what the same line must get in any other file.
+    files = [(at, f"{at}{path}", path, line) for at, line in enumerate(lines) for path in ("LICENSE", "x.txt")]
+    found = scan_licenses(table(spark, files, SCHEMA), templates, threshold).where("similarity is not null")
+    whole, as_lines = (
+        found.where(found.path == path).select("doc_id", "license", "similarity").collect()
+        for path in ("LICENSE", "x.txt")
+    )
+    assert 0 < len(whole) < len(lines)
+    assert_same_rows(as_lines, whole)
+
+
 def test_empty_tables(spark):
     templates = standard_templates(spark)
     assert scan_licenses(table(spark, [], SCHEMA), templates).isEmpty()
