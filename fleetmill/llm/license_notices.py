@@ -16,6 +16,8 @@ _COMMENT_OR_DOCSTRING_QUOTE = _COMMENT + "|\"{3}|'{3}"
 _WORDLESS_LINES = r"\n[^\p{L}\d]*\n"
 _COPYRIGHT_HOLDER = r"copyright\W{1,3}(?:c\W{1,3})?\d{4}[^.\n]*"
 _WORD = r"\p{L}+|\d+(?:\.\d+)?"
+# This names no licence, though it is half the wording of some one-line notices.
+_BARE_VERSION = r"\A[\W_]*+version[\W\d_]*+\z"
 # No lower-cased text holds this.
 _BREAK = "BREAK"
 
@@ -64,7 +66,10 @@ class NoticeFinder:
                 F.split(F.array_join(familiar, "\n"), _BREAK),
             )
             ruled_out = F.filter(parts, lambda part: ~part["may_match"])["text"]
-            return F.filter(F.array_except(passages, ruled_out), lambda passage: self._judged(passage)["may_match"])
+            return F.filter(
+                F.array_except(passages, ruled_out),
+                lambda passage: self._judged(passage)["may_match"] & ~passage.rlike(_BARE_VERSION),
+            )
 
         parts = F.concat(F.split(text, "\n"), F.array(F.lit(_BREAK)), paragraphs)
         return _once(F.transform(parts, self._judged), among)

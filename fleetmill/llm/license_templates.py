@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,13 +90,54 @@ STANDARD_TEXTS = {
     PROPRIETARY: "All rights reserved.",
 }
 
+# What the AGPL says in place of the GPL, from where a passage of the GPL starts to where the next shared one does.
+_AFFERO_PASSAGES = {
+    ("GNU GENERAL PUBLIC LICENSE", "Copyright (C)"): "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    ("The GNU General Public License is a free", "The licenses for most"): (
+        "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works, "
+        "specifically designed to ensure cooperation with the community in the case of network server software."
+    ),
+    ("To protect your rights", "The precise terms"): (
+        "Developers that use our General Public Licenses protect your rights with two steps: (1) assert copyright on "
+        "the software, and (2) offer you this License which gives you legal permission to copy, distribute and/or "
+        "modify the software. The GNU Affero General Public License is designed specifically to ensure that, in such "
+        "cases, the modified source code becomes available to the community. It requires the operator of a network "
+        "server to provide the source code of the modified version running there to the users of that server."
+    ),
+    ("13. Use with the GNU Affero", "Notwithstanding any other"): (
+        "13. Remote Network Interaction; Use with the GNU General Public License. Notwithstanding any other "
+        "provision of this License, if you modify the Program, your modified version must prominently offer all "
+        "users interacting with it remotely through a computer network (if your version supports such interaction) "
+        "an opportunity to receive the Corresponding Source of your version by providing access to the "
+        "Corresponding Source from a network server at no charge, through some standard or customary means of "
+        "facilitating copying of software."
+    ),
+}
+
+
+def full_texts() -> dict[str, str]:
+    """The unabridged texts in ``license_texts``, by SPDX identifier."""
+    files = (file for file in (resources.files(__package__) / "license_texts").iterdir() if file.name.endswith(".txt"))
+    return dict(sorted((file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")) for file in files))
+
+
+def _as_affero(gpl: str) -> str:
+    """A template for the AGPL's full text, which would otherwise pass for the GPL's. It is close, not verbatim."""
+    for (first, following), passage in _AFFERO_PASSAGES.items():
+        start = gpl.index(first)
+        gpl = f"{gpl[:start]}{passage}\n\n{gpl[gpl.index(following, start) :]}"
+    return gpl
+
 
 def standard_templates(spark: SparkSession) -> DataFrame:
-    """``license`` and ``text``: identifier tags, one-line notices and standard texts of the common licences."""
+    """``license`` and ``text``: identifier tags, one-line notices, headers and full texts of the common licences."""
+    unabridged = full_texts()
     templates = [
         *((identifier, f"SPDX-License-Identifier: {identifier}") for identifier in NAMES),
         *((identifier, f"Licensed under {name}.") for identifier, names in NAMES.items() for name in names),
         *STANDARD_TEXTS.items(),
+        *unabridged.items(),
+        ("AGPL-3.0", _as_affero(unabridged["GPL-3.0"])),
     ]
     rows = (F.struct(F.lit(identifier).alias("license"), F.lit(text).alias("text")) for identifier, text in templates)
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))

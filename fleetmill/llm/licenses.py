@@ -33,20 +33,21 @@ def scan_licenses(files: DataFrame, templates: DataFrame, threshold: float = 0.5
     must reach ``threshold``. ``origin`` is ``header``, ``license_file`` or ``inherited``, and ``origin_path`` the file
     with the notice. All four are null where nothing applies.
 
-    Of several matching notices in a file or directory, the one with the most weight in common with its template
-    decides, and then the last name. A licence file that matches nothing is ``NOASSERTION``, and hides those above
-    it. Null texts are empty, a null repository is one like any other, and a file without a path inherits nothing.
+    A licence file that matches as a whole has that licence, whatever its parts match. Otherwise, of several matching
+    notices in a file or directory, the one with the most weight in common with its template decides, and then the
+    last name. A licence file that matches nothing is ``NOASSERTION``, and hides those above it.
+    Null texts are empty, a null repository is one like any other, and a file without a path inherits nothing.
     Repeated rows and null ids come back as they are.
     """
     with scratch_tables(files.sparkSession) as keep:
         postings, rarities, unknown_rarity = _indexed(templates, keep)
         finder = NoticeFinder(dict(rarities.collect()), unknown_rarity, threshold)
         described = keep(_described(files, finder))
-        notices = described.select("row_id", F.explode("notices").alias("text")).withColumn("notice", F.md5("text"))
+        notices = described.select("row_id", F.inline("notices")).withColumn("notice", F.md5("text"))
         vectors = keep(_vectors(notices.select("notice", "text").distinct(), rarities, unknown_rarity))
         matches = keep(_best_templates(vectors, postings, threshold))
         matched = dimension_lookup(notices.drop("text"), matches, ["notice"], "inner", spread_by="row_id")
-        own = matched.groupBy("row_id").agg(F.max("match").alias("match"))
+        own = matched.groupBy("row_id").agg(F.max(F.struct("is_whole", "match"))["match"].alias("match"))
 
         unrecognized = _match(F.lit(0.0), F.lit(UNRECOGNIZED), F.lit(None).cast("double"))
         match = F.coalesce("match", F.when(F.col("is_license_file"), unrecognized)).withField("path", F.col("path"))
@@ -73,7 +74,12 @@ def _described(files: DataFrame, finder: NoticeFinder) -> DataFrame:
     names = F.filter(F.split("path", r"[/\\]"), lambda name: ~name.isin("", "."))
     named = files.select("doc_id", "repo", "path", F.lower(whole_text()).alias("text"), names.alias("names"))
     is_license_file = F.coalesce(F.try_element_at("names", F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False))
-    passages = finder.notices(F.col("text"))
+
+    def notice(text: Column, is_whole: bool) -> Column:
+        return F.struct(text.alias("text"), F.lit(is_whole).alias("is_whole"))
+
+    passages = F.transform(finder.notices(F.col("text")), lambda passage: notice(passage, False))
+    whole = F.when(is_license_file, F.array(notice(F.col("text"), True))).otherwise(F.array())
     return named.select(
         F.monotonically_increasing_id().alias("row_id"),
         "doc_id",
@@ -81,7 +87,7 @@ def _described(files: DataFrame, finder: NoticeFinder) -> DataFrame:
         "path",
         F.when(F.size("names") > 0, F.slice("names", 1, F.size("names") - 1)).alias("directory"),
         is_license_file.alias("is_license_file"),
-        F.array_union(passages, F.when(is_license_file, F.array("text")).otherwise(F.array())).alias("notices"),
+        F.concat(passages, whole).alias("notices"),
     )
 
 

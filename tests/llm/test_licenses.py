@@ -9,13 +9,14 @@ from collections import Counter
 
 import pytest
 
-from fleetmill.llm.license_templates import PROPRIETARY, STANDARD_TEXTS, read_templates, standard_templates
+from fleetmill.llm.license_templates import PROPRIETARY, STANDARD_TEXTS, full_texts, read_templates, standard_templates
 from fleetmill.llm.licenses import UNRECOGNIZED, scan_licenses
 from tests.building import session_settings
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import SHUFFLED_JOINS, table
 
 SCHEMA = "doc_id long, repo string, path string, text string"
+FULL_TEXTS = full_texts()
 MIT_FILE = f"Copyright 2020 Ana\nAll rights reserved.\n{STANDARD_TEXTS['MIT']}"
 CODE = "int main() { return 0; }\n"
 
@@ -46,6 +47,11 @@ FILES = [
     ("b", "long.md", "# note\n" * 50_000 + "x\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "header", "long.md"),
     ("b", "closed.md", "Copyright (c) 2001 Someone. All rights reserved.", PROPRIETARY, "header", "closed.md"),
     ("b", "mit.md", "Released under the MIT Licence.", "MIT", "header", "mit.md"),
+    ("c", "COPYING", FULL_TEXTS["GPL-2.0"], "GPL-2.0", "license_file", "COPYING"),
+    ("c", "main.c", CODE, "GPL-2.0", "inherited", "COPYING"),
+    ("c", "NEWS", 'Version 2.0\n\nKettles boil.\n__version__ = "2.0"\n', "GPL-2.0", "inherited", "COPYING"),
+    ("c", "lib/LICENSE", FULL_TEXTS["LGPL-2.1"], "LGPL-2.1", "license_file", "lib/LICENSE"),
+    ("c", "lib/x.c", CODE, "LGPL-2.1", "inherited", "lib/LICENSE"),
     (None, "LICENSE-A", STANDARD_TEXTS["ISC"], "ISC", "license_file", "LICENSE-A"),
     (None, "LICENSE-B", STANDARD_TEXTS["ISC"], "ISC", "license_file", "LICENSE-B"),
     (None, "x.c", CODE, "ISC", "inherited", "LICENSE-B"),
@@ -122,6 +128,27 @@ def test_no_line_that_reaches_the_threshold_is_passed_over(spark, threshold):
     assert_same_rows(as_lines, whole)
 
 
+def test_full_licence_texts_are_told_apart_and_inherited(spark):
+    assert {"Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= FULL_TEXTS.keys()
+    files = []
+    for name, text in FULL_TEXTS.items():
+        without_appendix = text.split("END OF TERMS AND CONDITIONS")[0]
+        copies = [text, f"Kettle\nCopyright 2020 Ana\n\n{textwrap.fill(without_appendix, 60)}"]
+        for at, copy in enumerate(copies):
+            files += [(name, f"{at}/LICENSE", copy), (name, f"{at}/src/main.c", CODE)]
+    found = scan_licenses(table(spark, [(None, *file) for file in files], SCHEMA), standard_templates(spark))
+    assert_same_rows(found.select("repo", "path", "license").collect(), [(name, path, name) for name, path, _ in files])
+
+
+def test_a_licence_file_as_a_whole_outranks_its_lines(spark, tmp_path):
+    terms, aside = "you may copy this work and pass it on to anyone at all", "see the other license"
+    (tmp_path / "Own.txt").write_text(terms)
+    # Repeated, so that the line has more weight in common with this than the whole file has with its own terms.
+    (tmp_path / "Other.txt").write_text(f"{aside} " * 100)
+    files = table(spark, [(1, "r", "LICENSE", f"{terms}\n{aside}")], SCHEMA)
+    assert scan_licenses(files, read_templates(spark, str(tmp_path))).first().license == "Own"
+
+
 def test_empty_tables(spark):
     templates = standard_templates(spark)
     assert scan_licenses(table(spark, [], SCHEMA), templates).isEmpty()
