@@ -155,3 +155,19 @@ def test_each_workbook_lands_once_and_each_reject_is_recorded_once(spark, tmp_pa
     )
     rejects = store.read(workbooks.REJECTS).select("file_name", "sheet_no").collect()
     assert_same_rows(rejects, [("a.xlsx", 2), ("b.xlsx", 2), ("empty.xlsx", 0), ("also empty.xlsx", 0)])
+
+
+def test_many_small_workbooks_share_few_tasks(spark, tmp_path):
+    folder, content = tmp_path / "drop" / "usage", workbook({"A": sheet_xml(["Tractor", "Peso"], ["101", "30"])})
+    folder.mkdir(parents=True)
+    files = 40 * max(8, spark.sparkContext.defaultParallelism)
+    for number in range(files):
+        (folder / f"{number}.xlsx").write_bytes(content)
+    query = workbooks.start_workbook_ingest(folder.parent, TableStore(spark, tmp_path / "out"))
+    query.awaitTermination()
+
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(query.runId)))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) <= files / 4
+    assert TableStore(spark, tmp_path / "out").read(workbooks.RECORDS).count() == files

@@ -68,6 +68,15 @@ def test_gaps_and_the_1904_system():
     assert list(book.rows(book.sheets[0][1])) == [(3, [None] * 26 + ["1904-01-02 12:00:00", "7"]), (4, [])]
 
 
+def test_rows_and_shared_texts_survive_the_blocks_in_which_they_are_read():
+    texts = [f"caña {number}" * (number % 7 + 1) for number in range(3000)]
+    strings = "".join(f"<si><t>{text}</t></si>" for text in texts)
+    sheet = sheet_xml(*(f'<row><c t="s"><v>{number}</v></c><c><v>{number}.0</v></c></row>' for number in range(3000)))
+    book = xlsx.Workbook(workbook({"A": sheet}, strings))
+    expected = [(number + 1, [text, str(number)]) for number, text in enumerate(texts)]
+    assert list(book.rows(book.sheets[0][1])) == expected
+
+
 @pytest.fixture(scope="module")
 def damaged_dir(tmp_path_factory):
     tabs = {
