@@ -18,8 +18,8 @@ from fleetmill.plans import modelling
 from fleetmill.plans.fleet import Fleet
 from fleetmill.sources.filesystem import Location
 from fleetmill.sources.store import TableStore
-from tests.building import trip
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.building import order, trip
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of
 
 SMALL = ForestSettings(trees=12, max_depth=4)
 
@@ -173,6 +173,15 @@ def test_working_conditions(spark, awkward_dir):
     assert_matches_sql(panel.select("equipo", "periodo", "y_pmm1", *FEATURES), "feature_matrix", awkward_dir)
 
 
+def test_scoring_with_conditions_does_not_go_back_to_the_raw_records(spark, data_dir):
+    trips = [trip("101", f"1/1/{year}", "5", clima="lluvia") for year in range(2010, 2022)]
+    orders = [order(year, "101", "PMM1", f"2/1/{year}") for year in range(2010, 2022, 2)]
+    scored = modelling.forest_with_conditions(spark, data_dir(haulage_records=trips, work_orders=orders), SMALL)
+    assert "FileScan" not in plan_of(scored)
+    expected = [(date(2020, 1, 1), 1, 1.0), (date(2021, 1, 1), 0, 1.0)]
+    assert_same_rows(scored.select("periodo", "y_pmm1", "rain_share").collect(), expected)
+
+
 @pytest.mark.parametrize(
     "job",
     [
